@@ -6,5 +6,11 @@ The command line replaces ``AS_OF`` with today's date.
 
 from datetime import date
 
+from closebook.functions.pricing import PromoWindow
+
 AS_OF = date(2021, 4, 10)
 BOOKS_OPENED = date(2020, 1, 1)
+SHOP_PROMO = PromoWindow.between("2020-01-15", "2021-02-01")
+
+# Models learn from the orders before this day, and are checked on those from it on.
+CHECKED_FROM = date(2021, 1, 1)

@@ -1,10 +1,12 @@
 """Building blocks shared by the other column functions."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -26,3 +28,27 @@ def classify(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column
 def constant(value: list, data_type: str) -> Column:
     """Return a list of plain values or dicts as one typed literal, however long it is."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """Return a few known rows as a table, without starting Python workers; columns left out are null."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{schema}>>")))
+
+
+def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
+    """Alias columns by their keys."""
+    return [column(value).alias(name) for name, value in columns.items()]
+
+
+def record(**fields: ColumnOrName) -> Column:
+    return F.struct(*named(fields))
+
+
+def each_of(*records: Column) -> Column:
+    """Turn one row into one row per record, with the records' fields as columns."""
+    return F.inline(F.array(*records))
+
+
+def present(*columns: ColumnOrName) -> Column:
+    """Tell whether none of the columns is null."""
+    return reduce(and_, (column(value).isNotNull() for value in columns))

@@ -1,5 +1,7 @@
 """Exact sums of money. Nulls add nothing and a sum over nothing is zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ def as_total(amount: ColumnOrName) -> Column:
 
 
 def total(amount: ColumnOrName) -> Column:
-    return as_total(F.sum(amount))
+    """Sum in whole cents, which is exact and faster than Spark's wide decimal sums."""
+    return from_cents(F.coalesce(F.sum(to_cents(amount)), F.lit(0)))
 
 
 def total_if(condition: Column, amount: ColumnOrName) -> Column:
@@ -40,12 +43,20 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
 
 
+def whole_cents(amount: Decimal | int) -> int:
+    """Convert a job's money parameter, refusing fractions of a cent."""
+    cents = Decimal(str(amount)) * 100
+    if cents != int(cents):
+        raise ValueError(f"{amount} is not a whole number of cents")
+    return int(cents)
+
+
 def to_cents(amount: ColumnOrName) -> Column:
     return (column(amount) * 100).cast("bigint")
 
 
 def from_cents(cents: ColumnOrName) -> Column:
-    return (column(cents).cast("decimal(20,0)") / 100).cast(TOTAL)
+    return (column(cents).cast("decimal(18,0)") * F.expr("0.01")).cast(TOTAL)
 
 
 def net_revenue(revenue: ColumnOrName = "revenue") -> Column:

@@ -6,6 +6,7 @@ Month filters are plain ranges on the stored column so that they reach the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -34,6 +35,8 @@ class Month:
 
     @classmethod
     def of(cls, day: date) -> Month:
+        if not isinstance(day, date):
+            raise ValueError(f"a date is needed, not {day!r}")
         return cls(day.year, day.month)
 
     @classmethod
@@ -46,6 +49,11 @@ class Month:
         year, number = text.rsplit("-", 1)
         return cls(int(year), int(number))
 
+    @classmethod
+    def of_label(cls, label: str) -> Month:
+        _, name, year = label.rsplit("_", 2)
+        return cls(int(year), MONTH_NAMES.index(name) + 1)
+
     def __add__(self, months: int) -> Month:
         year, index = divmod(self.year * 12 + self.number - 1 + months, 12)
         return Month(year, index + 1)
@@ -82,6 +90,15 @@ class Period:
     def of(cls, month: Month) -> Period:
         return cls(month, month)
 
+    @classmethod
+    def runs_of(cls, months: Iterable[Month]) -> list[Period]:
+        """Return the fewest periods that hold exactly the given months."""
+        periods: list[Period] = []
+        for month in sorted(months):
+            follows = periods and periods[-1].last + 1 == month
+            periods.append(cls(periods.pop().first if follows else month, month))
+        return periods
+
     def __contains__(self, month: Month) -> bool:
         return month <= self.last and (self.first is None or self.first <= month)
 

@@ -5,54 +5,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.money import negative_part, positive_part, total, total_if
+from closebook.functions.columns import constant_rows, named
+from closebook.functions.money import from_cents, negative_part, positive_part, to_cents
 from closebook.functions.months import Month, month_text
 
 
-def roll_forward(movements: DataFrame, account: str, group: Sequence[str], first: Month, last: Month) -> DataFrame:
+def roll_forward(
+    movements: DataFrame, account: str, group: Sequence[str], increase: str, decrease: str, first: Month, last: Month
+) -> DataFrame:
     """Return one row per group and month from ``first`` to ``last``, with or without movements.
 
-    ``movements`` has the columns ``account``, ``group``, ``month`` (a first of the month), ``increase`` and
-    ``decrease``. The result has the month's ``increase`` and ``decrease`` and, at its end, the sum of the
+    ``movements`` has a ``month`` (a first of the month; null for never) and two amounts that ``increase`` and
+    ``decrease`` an account. The result has the month's sums of both and, at its end, the sum of the
     ``positive`` balances, their number ``n_positive`` and the sum of the ``negative`` ones.
 
     Accounts are never repeated for every month. Each movement month of an account records how it changes
     the three month-end figures, and only the totals of those changes are carried forward.
     """
-    monthly = (
-        movements.where(F.col("month") <= F.lit(last.first_day))
-        .groupBy(*group, account, "month")
-        .agg(total("increase").alias("increase"), total("decrease").alias("decrease"))
+    flows = {name: F.coalesce(F.sum(to_cents(name)), F.lit(0)) for name in (increase, decrease)}
+    monthly = movements.groupBy(account, *group, F.coalesce("month", F.lit((last + 1).first_day)).alias("moved_in"))
+    net, after = F.col(increase) - F.col(decrease), F.col("after")
+    so_far = Window.partitionBy(account, *group).orderBy("moved_in").rowsBetween(Window.unboundedPreceding, 0)
+    balances = monthly.agg(*named(flows)).withColumn("after", F.sum(net).over(so_far))
+
+    month_end = {"positive": positive_part, "n_positive": _is_positive, "negative": negative_part}
+    changes = balances.groupBy(*group, "moved_in").agg(
+        *(F.sum(name).alias(name) for name in flows),
+        *(F.sum(figure(after) - figure(after - net)).alias(name) for name, figure in month_end.items()),
     )
-    net = F.col("increase") - F.col("decrease")
-    balances = monthly.withColumn("after", F.sum(net).over(Window.partitionBy(*group, account).orderBy("month")))
-    after, before = F.col("after"), F.col("after") - net
-
-    def is_positive(balance: Column) -> Column:
-        return (balance > 0).cast("int")
-
-    changes = balances.groupBy(*group, F.col("month").alias("moved_in")).agg(
-        total("increase").alias("increase"),
-        total("decrease").alias("decrease"),
-        total(positive_part(after) - positive_part(before)).alias("positive"),
-        F.sum(is_positive(after) - is_positive(before)).alias("n_positive"),
-        total(negative_part(after) - negative_part(before)).alias("negative"),
-    )
-    in_month, by_month_end = F.col("moved_in") == F.col("month"), F.col("moved_in") <= F.col("month")
+    if not group:
+        blank = constant_rows(movements.sparkSession, [{}], "moved_in date")
+        changes = changes.unionByName(blank, allowMissingColumns=True)
+
+    def summed(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)).otherwise(0)).alias(name)
+
     return (
         changes.withColumn("month", F.explode(months_between(first, last)))
         .groupBy(*group, "month")
         .agg(
-            total_if(in_month, "increase").alias("increase"),
-            total_if(in_month, "decrease").alias("decrease"),
-            total_if(by_month_end, "positive").alias("positive"),
-            F.sum(F.when(by_month_end, F.col("n_positive")).otherwise(0)).alias("n_positive"),
-            total_if(by_month_end, "negative").alias("negative"),
+            *(summed(name, F.col("moved_in") == F.col("month")) for name in flows),
+            *(summed(name, F.col("moved_in") <= F.col("month")) for name in month_end),
         )
-        .withColumn("month", month_text("month"))
+        .withColumns({"month": month_text("month"), **{name: from_cents(name) for name in (*flows, "positive", "negative")}})
     )
 
 
+def _is_positive(balance: Column) -> Column:
+    return (balance > 0).cast("int")
+
+
 def months_between(first: Month, last: Month) -> Column:
     """Return the first days of the months from ``first`` to ``last`` as an array."""
     if first > last:

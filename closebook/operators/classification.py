@@ -1,16 +1,16 @@
 """Assigning orders to divisions and business units by the tables that finance maintains."""
 
 from collections import defaultdict
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import constant
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, same_key
 from closebook.sources import Source
 from closebook.sources.schemas import BUSINESS_UNITS, DIVISION_RULES, LOCATIONS
+from closebook.workspace import reusable
 
 NO_DIVISION = "Unidentified"
 NO_BUSINESS_UNIT = "Others"
@@ -112,8 +112,8 @@ class DivisionRules:
             .groupBy(*(F.col(name).alias(f"_{name}") for name in RULE_INPUTS))
             .agg(F.min("rule_id").alias("rule_id"), F.min_by("division", "rule_id").alias("division"))
         )
-        same_inputs = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in RULE_INPUTS))
-        return orders.join(broadcast_if_small(winners), same_inputs, "left").select(*orders.columns, "rule_id", "division")
+        decided = orders.join(broadcast_if_small(reusable(winners)), same_key(RULE_INPUTS, "_"), "left")
+        return decided.select(*orders.columns, "rule_id", "division")
 
 
 def _best_of_shape(tested: tuple[str, ...], contains: str | None, winners: dict[tuple, int]) -> Column:
@@ -137,7 +137,8 @@ def orders_with_division(rules: DivisionRules, orders: DataFrame, *columns: str)
 
     Classifying comes first, so that one label is shuffled in place of the four columns that decide it.
     """
-    return rules.classify(orders).select(F.col("id").alias("partner_order_id"), "division", *columns).distinct()
+    classified = rules.classify(orders).select(F.col("id").alias("partner_order_id"), "division", *columns)
+    return classified.dropDuplicates(["partner_order_id"])
 
 
 def division_or_default() -> Column:

@@ -1,11 +1,12 @@
 """Aggregations that shrink each group before the shuffle, so that no group is gathered in one task."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.money import TOTAL
+from closebook.functions.columns import named
+from closebook.functions.money import from_cents, to_cents
 
 
 def one_row_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], last: bool = False) -> DataFrame:
@@ -27,13 +28,8 @@ def pivot_sum(
     A row of another bucket adds zero. A sum is therefore null only if all of the key's rows are in that
     bucket and have a null value.
     """
-    sums = (F.sum(F.when(F.col(by) == name, F.col(value)).otherwise(0)).cast(TOTAL).alias(name) for name in buckets)
-    return rows.groupBy(*keys).agg(*sums, *named(more))
-
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Alias columns by their keys."""
-    return [value.alias(name) for name, value in columns.items()]
+    sums = {name: from_cents(F.sum(F.when(F.col(by) == name, to_cents(value)).otherwise(0))) for name in buckets}
+    return rows.groupBy(*keys).agg(*named({**sums, **more}))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Joins that stay balanced when one key dominates, and broadcasts that are checked first."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.text import text_columns
 from closebook.operators.skew import HotKeys, find_hot_keys
+from closebook.session import int_setting, reads_little
 
 # The most data that is sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.closebook.broadcast.maxBytes"
@@ -21,8 +24,10 @@ def _names(columns: str | Sequence[str]) -> list[str]:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Measure a table of flat columns, its text included, and tell whether it may be broadcast."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    """Tell whether a table of flat columns may be broadcast: its files are small, or it measures small."""
+    if reads_little(rows):
+        return True
+    limit = int_setting(rows.sparkSession, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in text_columns(rows))
     row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
@@ -64,6 +69,18 @@ def lookup(
     return salted.join(repeated, [*on, SALT], how).drop(SALT)
 
 
+def same_key(key: Sequence[str], prefix: str) -> Column:
+    """Return a join condition under which nulls are equal; the other side's key columns carry ``prefix``."""
+    return reduce(and_, (F.col(name).eqNullSafe(F.col(f"{prefix}{name}")) for name in key))
+
+
+def refuse_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise ``ValueError`` if ``rows`` already has a column that is about to be added."""
+    taken = sorted({name.lower() for name in rows.columns} & {name.lower() for name in names})
+    if taken:
+        raise ValueError(f"cannot add columns that are already there: {', '.join(taken)}")
+
+
 def enrich(
     rows: DataFrame, dimension: DataFrame, on: str, add: Mapping[str, str], row_id: str | Sequence[str] = "id"
 ) -> DataFrame:
@@ -71,9 +88,7 @@ def enrich(
 
     Rows without a match stay and get nulls. A new name that ``rows`` already has is refused.
     """
-    taken = sorted({name.lower() for name in rows.columns} & {name.lower() for name in add})
-    if taken:
-        raise ValueError(f"cannot add columns that are already there: {', '.join(taken)}")
+    refuse_columns(rows, add)
     wanted = dimension.select(F.col("id").alias(on), *(F.col(old).alias(new) for new, old in add.items()))
     return lookup(rows, wanted, on, row_id=row_id).select(*rows.columns, *add)
 

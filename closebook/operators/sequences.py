@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import ColumnOrName, column
-from closebook.operators.skew import HotKeys, Slicer, find_hot_keys
+from closebook.operators.joins import same_key
+from closebook.operators.skew import HotKeys, Slicer, find_hot_keys, whole_table
 
-SLICE = "_slice"
+SLICE, CARRIED = "_slice", "_carried_"
 
 THROUGH = (Window.unboundedPreceding, Window.currentRow)
 BEFORE = (Window.unboundedPreceding, -1)
@@ -106,12 +105,11 @@ class Sequences:
                 for name, m in measures.items()
             ),
         )
-        same_slice = reduce(and_, (F.col(name).eqNullSafe(F.col(_carried(name))) for name in slice_key))
         completed = {
             name: F.coalesce(_carried(name), name) if m.frame == WHOLE else m.combine(F.col(name), F.col(_carried(name)))
             for name, m in measures.items()
         }
-        joined = scanned.join(F.broadcast(carried), same_slice, "left")
+        joined = scanned.join(F.broadcast(carried), same_key(slice_key, CARRIED), "left")
         return replace(self, sliced=joined.withColumns(completed).drop(*carried.columns))
 
     def _summary(self, measure: Running) -> Column:
@@ -123,7 +121,7 @@ class Sequences:
 
 
 def _carried(name: str) -> str:
-    return f"_carried_{name}"
+    return f"{CARRIED}{name}"
 
 
 def in_order(
@@ -133,6 +131,7 @@ def in_order(
 
     The ``order`` columns must be free of nulls and unique within a key.
     """
-    hot = find_hot_keys(rows, key, order) if hot is None else hot
+    if hot is None:
+        hot = find_hot_keys(rows, key, order) if key else whole_table(rows, order)
     number = Slicer(rows, key, order, hot).slice_of(order) if hot else F.lit(0)
     return Sequences(rows.withColumn(SLICE, number), key, order, descending, hot)

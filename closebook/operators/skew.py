@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import ColumnOrName
-from closebook.session import task_count
+from closebook.functions.columns import ColumnOrName, column
+from closebook.session import int_setting, reads_little, task_count
 
 # Keys with fewer rows than this are never split.
 MIN_HOT_ROWS_SETTING = "spark.closebook.skew.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 4096
+DEFAULT_MIN_HOT_ROWS = 50_000
 
 MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 64
@@ -58,23 +58,30 @@ def _in_sample(row_id: Sequence[ColumnOrName], fraction: float, seed: int) -> Co
 def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: Sequence[str] = ("id",)) -> HotKeys:
     """Estimate the heaviest values of ``key`` from a sample; ``row_id`` tells the rows of a key apart.
 
-    As many keys are taken as there are tasks, so any other key holds less than one task's fair share.
+    A key is hot if it alone is half of what one task would get if the rows were spread evenly.
     """
+    if reads_little(rows):
+        return HotKeys()
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    min_rows, tasks = int_setting(spark, MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS), task_count(spark)
     fraction = min(1.0, SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_rows)
-    tasks = task_count(spark)
-    heaviest = (
+    counts = (
         rows.where(_in_sample([*key, *row_id], fraction, SAMPLE_SEED))
-        .groupBy(key_hash(key).alias("hash"))
-        .agg(F.count("*").alias("sampled"))
-        .where(F.col("sampled") >= min_rows * fraction)
-        .orderBy(F.desc("sampled"), "hash")
-        .take(min(tasks, MAX_HOT_KEYS))
+        .select(key_hash(key).alias("hash"))
+        .rollup("hash")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
+        .take(1 + min(2 * tasks, MAX_HOT_KEYS))
     )
-    hot_rows = round(sum(row.sampled for row in heaviest) / fraction)
+    heaviest = [count for count in counts[1:] if count.rows >= max(min_rows, counts[0].rows / tasks / 2)]
+    hot_rows = round(sum(count.rows for count in heaviest))
     pieces = max(1, min(tasks * PIECES_PER_TASK, hot_rows * PIECES_PER_TASK // min_rows))
-    return HotKeys(tuple(row.hash for row in heaviest), hot_rows, pieces)
+    return HotKeys(tuple(count.hash for count in heaviest), hot_rows, pieces)
+
+
+def whole_table(rows: DataFrame, row_id: Sequence[str]) -> HotKeys:
+    """Treat all rows as one key. That key is hot at any size, as it would leave all tasks but one idle."""
+    return find_hot_keys(rows, [], row_id) or HotKeys((0,), DEFAULT_MIN_HOT_ROWS, task_count(rows.sparkSession))
 
 
 class Slicer:
@@ -92,7 +99,7 @@ class Slicer:
         self._cuts = F.sort_array(F.from_json(F.lit(text), points.schema["points"].dataType, JSON_OPTIONS))
 
     def _position(self, order: Sequence[ColumnOrName]) -> Column:
-        parts = [key_hash(self._key), *(F.col(part) if isinstance(part, str) else part for part in order)]
+        parts = [key_hash(self._key), *map(column, order)]
         return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
 
     def slice_of(self, order: Sequence[ColumnOrName]) -> Column:

@@ -1,9 +1,12 @@
 """Spark session set-up and the settings that the operators size themselves by."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Input up to this size is not worth a job that looks for skew. The default is Spark's broadcast threshold.
+SMALL_INPUT_BYTES_SETTING = "spark.closebook.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 10 * 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``master`` defaults to the submitter's choice."""
@@ -21,11 +28,39 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks a shuffle is spread over, and at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Tell, without running a job, whether the files behind ``rows`` are small. Input of unknown size is not."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
+    return size <= int_setting(rows.sparkSession, SMALL_INPUT_BYTES_SETTING, DEFAULT_SMALL_INPUT_BYTES)
+
+
+def side_by_side(spark: SparkSession, jobs: Mapping[str, Callable[[], Any]]) -> Iterator[tuple[str, Future]]:
+    """Run independent Spark jobs at once, so that one fills the cores that another leaves idle.
+
+    Yields each job's name and outcome as it ends. A failure does not stop the others.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        names = {pool.submit(inheritable_thread_target(spark)(job)): name for name, job in jobs.items()}
+        for outcome in as_completed(names):
+            yield names[outcome], outcome
+
+
+def run_all(spark: SparkSession, **jobs: Callable[[], Any]) -> dict[str, Any]:
+    """Run jobs side by side and return their results by name, or raise the first failure."""
+    outcomes = dict(side_by_side(spark, jobs))
+    return {name: outcomes[name].result() for name in jobs}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

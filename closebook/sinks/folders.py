@@ -12,20 +12,20 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._to_path(path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._to_path(path)
+        self.files = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """Return the sorted names in the folder; none if it does not exist."""
-        if not self._files.exists(self._location):
+        if not self.files.exists(self.location):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
+        return sorted(status.getPath().getName() for status in self.files.listStatus(self.location))
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self._to_path(self._location, name))
+        return self.files.exists(self._to_path(self.location, name))
 
     def read(self, name: str) -> str:
-        stream = self._files.open(self._to_path(self._location, name))
+        stream = self.files.open(self._to_path(self.location, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -33,13 +33,13 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; an existing file is never replaced."""
-        draft = self._to_path(self._location, f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = self._to_path(self.location, f".draft-{uuid.uuid4().hex}")
+        stream = self.files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._to_path(self._location, name)):
+        if self.has(name) or not self.files.rename(draft, self._to_path(self.location, name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
 

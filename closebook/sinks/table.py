@@ -1,9 +1,7 @@
 """A Parquet table, stored by month, that can be updated safely without a table format library."""
 
 import uuid
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,25 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.months import month_text
-from closebook.operators.joins import broadcast_if_small
+from closebook.operators.joins import broadcast_if_small, narrow_to, same_key
 from closebook.sinks.folders import Folder, Journal
 
 PARTITION = "stored_month"
 NO_MONTH = "none"
 
+# A month that has been appended to this often is rewritten into one folder by the next append.
+MAX_FOLDERS_PER_MONTH = 200
+
 
 class MonthlyTable:
     """Rows filed by the month of one column; every change is atomic and rewrites only the months it touches.
 
     A change writes new Parquet folders and then commits a list of the folders that make up the table.
     A run that stops midway leaves the last committed state readable. ``notes`` are committed along with
-    the data, which lets a stream record how far it got. There is one writer at a time.
+    the data, which lets a job record how far it got. There is one writer at a time.
 
     Nothing is ever deleted: ``superseded_folders`` names what a retention job may expire.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month_from: str):
-        """``month_from`` is a date or time column, or one that already holds ``yyyy-MM``."""
+    def __init__(self, spark: SparkSession, path: str, month_from: str | None = None):
+        """``month_from`` is a date, time or ``yyyy-MM`` column; without one, all rows are filed together."""
         self.spark, self.path, self._month_from = spark, path, month_from
         self._journal = Journal(spark, f"{path}/_commits")
 
@@ -46,34 +47,47 @@ class MonthlyTable:
         """The folders that hold each month, relative to the table's path."""
         return self._journal.latest["folders"] if self.exists else {}
 
-    def read(self, months: Iterable[str] | None = None, schema: StructType | str | None = None) -> DataFrame:
-        """Return the table or some of its months; ``schema`` describes a table that may not exist yet."""
-        if self.exists:
-            schema = StructType.fromJson(self._journal.latest["schema"])
-        elif schema is None:
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        wanted = self.folders if months is None else set(months)
-        paths = [f"{self.path}/{folder}" for month in wanted for folder in self.folders.get(month, ())]
-        reader = self.spark.read.schema(schema)
-        if paths:
-            return reader.parquet(*paths)
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+        return StructType.fromJson(self._journal.latest["schema"])
+
+    def paths(self, months: Iterable[str] | None = None) -> list[str]:
+        wanted = sorted(self.folders if months is None else set(months))
+        return [f"{self.path}/{folder}" for month in wanted for folder in self.folders.get(month, ())]
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """Return the table or some of its months."""
+        return self.spark.read.schema(self.schema).parquet(*self.paths(months))
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """Return the months under which ``rows`` are filed."""
         return {row[0] for row in rows.select(self._month(rows)).distinct().collect()}
 
+    def create(self, schema: StructType | str) -> "MonthlyTable":
+        """Commit an empty table unless there is one already."""
+        if not self.exists:
+            self.commit(StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
+        return self
+
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, self.folders, notes)
+        scattered = [month for month, folders in self.folders.items() if len(folders) >= MAX_FOLDERS_PER_MONTH]
+        self.replace_months(rows.unionByName(self.read(scattered)) if scattered else rows, scattered, **notes)
+
+    def append_missing(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose ``key`` is not stored yet under their month, so that a rerun doubles nothing."""
+        if self.folders:
+            stored = narrow_to(self.read(self.months_of(rows)).select(key), rows.select(key))
+            rows = rows.join(stored, key, "left_anti")
+        self.append(rows)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
-        self._commit(rows, {}, notes)
+        self.replace_months(rows, self.folders, **notes)
 
     def replace_months(self, rows: DataFrame, months: Iterable[str], **notes: Any) -> None:
         """Empty ``months`` and add ``rows``."""
-        replaced = set(months)
-        self._commit(rows, {month: kept for month, kept in self.folders.items() if month not in replaced}, notes)
+        self._write(self._filed(rows).hint("rebalance", PARTITION), months, notes)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], rows_may_move: bool = False, keep: Column | None = None, **notes: Any
@@ -88,39 +102,50 @@ class MonthlyTable:
             self.append(arriving, **notes)
             return
         keys = broadcast_if_small(rows.select(*(F.col(name).alias(f"_{name}") for name in key)))
-        same_key = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key))
-        filed = rows.select(self._month_from)
-        if rows_may_move:
-            filed = filed.union(self.read().join(keys, same_key, "left_semi").select(self._month_from))
-        months = self.months_of(filed)
-        untouched = self.read(months).join(keys, same_key, "left_anti")
-        self.replace_months(untouched.unionByName(arriving), months, **notes)
+        months = self.months_of(self.read().join(keys, same_key(key, "_"), "left_semi") if rows_may_move else rows)
+        untouched = self.read(months).join(keys, same_key(key, "_"), "left_anti")
+        self._write(self._filed(untouched).unionByName(self._filed(arriving).hint("rebalance", PARTITION)), months, notes)
+
+    def new_folder(self) -> str:
+        """Return an unused folder, relative to the table's path, that readers ignore until it is committed."""
+        return f"data/{uuid.uuid4().hex}"
+
+    def partitions(self, folder: str) -> dict[str, str]:
+        """Return the folders that a write with one partition column has made, by that column's value."""
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return {name.rpartition("=")[2]: f"{folder}/{name}" for name in names if not name.startswith(("_", "."))}
+
+    def commit(self, schema: StructType, written: Mapping[str, str], replaced: Iterable[str] = (), **notes: Any) -> None:
+        """In one step, drop the ``replaced`` months and add the folder ``written`` for each month."""
+        replaced = set(replaced)
+        folders = {month: kept for month, kept in self.folders.items() if month not in replaced}
+        if folders and _types(schema) != _types(self.schema):
+            raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {schema.simpleString()}")
+        columns = self.schema if folders else schema
+        for month, folder in written.items():
+            folders[month] = [*folders.get(month, ()), folder]
+        self._journal.add({"schema": columns.jsonValue(), "folders": folders, "notes": {**self.notes, **notes}})
 
     def superseded_folders(self) -> list[str]:
         """Return the data folders that the current state does not use. Ask only while no writer is running."""
-        in_use = {folder for folders in self.folders.values() for folder in folders}
-        written = (
-            f"data/{write}/{name}"
-            for write in Folder(self.spark, f"{self.path}/data").names()
-            for name in self._month_folders(f"data/{write}")
-        )
-        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+        writes = self.partitions("data").values()
+        written = {f"{self.path}/{folder}" for write in writes for folder in self.partitions(write).values()}
+        return sorted(written - set(self.paths()))
 
     def _month(self, rows: DataFrame) -> Column:
+        if self._month_from is None:
+            return F.lit(NO_MONTH)
         is_text = dict(rows.dtypes)[self._month_from] == "string"
         return F.coalesce(self._month_from if is_text else month_text(self._month_from), F.lit(NO_MONTH))
 
-    def _month_folders(self, write: str) -> list[str]:
-        return [name for name in Folder(self.spark, f"{self.path}/{write}").names() if name.startswith(f"{PARTITION}=")]
-
-    def _commit(self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any]) -> None:
-        if kept and rows.dtypes != self.read(()).dtypes:
-            raise ValueError(f"{self.path} holds {self.read(()).dtypes}, not {rows.dtypes}")
-        write = f"data/{uuid.uuid4().hex}"
-        filed = rows.withColumn(PARTITION, self._month(rows)).hint("rebalance", PARTITION)
-        filed.write.partitionBy(PARTITION).parquet(f"{self.path}/{write}")
-        folders = dict(kept)
-        for name in self._month_folders(write):
-            month = name.removeprefix(f"{PARTITION}=")
-            folders[month] = [*folders.get(month, ()), f"{write}/{name}"]
-        self._journal.add({"schema": rows.schema.jsonValue(), "folders": folders, "notes": {**self.notes, **notes}})
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, self._month(rows))
+
+    def _write(self, filed: DataFrame, replaced: Iterable[str], notes: dict[str, Any]) -> None:
+        folder = self.new_folder()
+        filed.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
+        self.commit(filed.drop(PARTITION).schema, self.partitions(folder), replaced, **notes)
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

@@ -1,19 +1,24 @@
 """The interface through which every job reads its tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from closebook.functions.columns import ColumnOrName
+from closebook.session import run_all
 from closebook.sources.schemas import CREDIT_LOGS, ORDER_CHANGES, ORDERS, PAYMENTS, SCHEMAS, check_schema
 
+Condition = Column | str | None
+
 
 class Source(ABC):
     """A set of source tables, each checked against its declared schema on first use.
 
     The fact tables may hold identical copies of a row. ``table`` returns them as stored; ``payments``,
-    ``orders``, ``credit_logs`` and ``order_changes`` return each row once, with its id and the columns
-    asked for. Copies collapse before the shuffle, and later filters are still pushed to the scan.
+    ``orders``, ``credit_logs`` and ``order_changes`` return each row that meets ``where`` once, with its
+    id and the columns asked for. Copies collapse before the shuffle, however many there are.
     """
 
     def __init__(self, spark: SparkSession):
@@ -34,21 +39,33 @@ class Source(ABC):
             self._tables[name] = rows if columns == rows.columns else rows.select(columns)
         return self._tables[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def check(self, names: Iterable[str]) -> None:
+        """Open tables side by side, failing at once if one is missing or has the wrong columns."""
+        run_all(self.spark, **{name: partial(self.table, name) for name in names if name not in self._tables})
+
+    def stream(self, name: str) -> DataFrame:
         """Return a table as a stream of the rows delivered to it."""
         raise NotImplementedError(f"{type(self).__name__} cannot be read as a stream")
 
-    def payments(self, *columns: str) -> DataFrame:
-        return self.table(PAYMENTS).select("id", *columns).distinct()
+    def payments(self, *columns: ColumnOrName, where: Condition = None) -> DataFrame:
+        return self._rows(PAYMENTS, where).select("id", *columns).distinct()
+
+    def credit_logs(self, *columns: ColumnOrName, where: Condition = None) -> DataFrame:
+        return self._rows(CREDIT_LOGS, where).select("id", *columns).distinct()
+
+    def order_changes(self, *columns: ColumnOrName, where: Condition = None) -> DataFrame:
+        return self._rows(ORDER_CHANGES, where).select("change_id", *columns).distinct()
 
-    def orders(self, *columns: str) -> DataFrame:
-        return self.table(ORDERS).select("id", *columns).distinct()
+    def orders(self, *columns: ColumnOrName, where: Condition = None) -> DataFrame:
+        """Orders come partitioned by id, so that a join on the id needs no further shuffle of them."""
+        return self._rows(ORDERS, where).select("id", *columns).dropDuplicates(["id"])
 
-    def credit_logs(self, *columns: str) -> DataFrame:
-        return self.table(CREDIT_LOGS).select("id", *columns).distinct()
+    def orders_for_payments(self, *columns: ColumnOrName, where: Condition = None) -> DataFrame:
+        """Return ``orders`` with the id named ``partner_order_id``, as the other tables name it."""
+        return self.orders(*columns, where=where).withColumnRenamed("id", "partner_order_id")
 
-    def order_changes(self, *columns: str) -> DataFrame:
-        return self.table(ORDER_CHANGES).select("change_id", *columns).distinct()
+    def _rows(self, name: str, where: Condition) -> DataFrame:
+        return self.table(name) if where is None else self.table(name).where(where)
 
 
 class FrameSource(Source):

@@ -1,6 +1,7 @@
 """Source tables kept as Parquet."""
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,28 +11,35 @@ from closebook.sources.schemas import SCHEMAS
 SourceLike = Source | str | os.PathLike
 
 # Bounds the size of a micro-batch, and so what a stream has to redo after a failure.
-BYTES_PER_BATCH = "64g"
+BYTES_PER_BATCH = 64 * 1024**3
+
+# By default Spark skips a file that is a week older than the newest one; here no delivery is too late.
+MAX_FILE_AGE = "36500d"
 
 
 class ParquetSource(Source):
     """A folder with one ``<table>.parquet`` per table, each a single file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike):
+    def __init__(self, spark: SparkSession, folder: str | os.PathLike, files_per_batch: int | None = None):
         super().__init__(spark)
+        self._files_per_batch = files_per_batch
         self.folder = os.fspath(folder).rstrip("/")
 
     def _load(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """Return the table's files as a stream, oldest first, with the declared schema."""
         self.table(name)
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+        files = self._files_per_batch
+        limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # Written as a glob, the path may name a single file as well as a folder.
         path = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(path)
 
 
-def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """Return ``source`` itself, or the Parquet tables in the folder that it names."""
-    return source if isinstance(source, Source) else ParquetSource(spark, source)
+def open_source(spark: SparkSession, source: SourceLike, needed: Iterable[str] = ()) -> Source:
+    """Return ``source`` itself, or the Parquet tables in the folder that it names, having checked ``needed``."""
+    tables = source if isinstance(source, Source) else ParquetSource(spark, source)
+    tables.check(needed)
+    return tables

@@ -1,0 +1,180 @@
+"""Streams over arriving payments."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from closebook.functions.columns import present
+from closebook.functions.methods import is_cash, method_bucket
+from closebook.functions.money import TOTAL, to_cents, total
+from closebook.functions.months import block_of, epoch_micros, month_of, month_text
+from closebook.functions.text import collector_name, sanitize_text
+from closebook.operators.classification import DivisionRules, division_or_default, orders_with_division
+from closebook.operators.joins import lookup, narrow_to
+from closebook.operators.sequences import in_order, running_sum
+from closebook.session import run_all
+from closebook.sinks.table import MonthlyTable
+from closebook.sources import SourceLike, open_source
+from closebook.sources.schemas import DIVISION_RULES, LOCATIONS, ORDERS, PAYMENTS
+from closebook.streaming.batches import Batch, first_arrivals, follow, keep_current
+from closebook.workspace import output_folder
+
+COLLECTED = (
+    "payment_id bigint, report_month string, order_code string, sp_id bigint, divisions string,"
+    " collected_by string, method string, amount decimal(14,2)"
+)
+PAID_IN_FULL = "partner_order_id bigint, order_month date, payment_id bigint, paid_at timestamp_ntz, still_paid boolean"
+SHIFTS = f"collector string, shift_start timestamp_ntz, shift_end timestamp_ntz, n_payments bigint, amount {TOTAL}"
+
+
+def stream_collection_report(
+    spark: SparkSession, source: SourceLike, *, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Build the collection report as payments arrive, filing each under the month in which it was made."""
+    folder = f"{output_folder(spark, output)}/live_collections"
+    tables = open_source(spark, source, [PAYMENTS, ORDERS, DIVISION_RULES, LOCATIONS])
+    report, rules = MonthlyTable(spark, f"{folder}/table", "report_month").create(COLLECTED), DivisionRules.of(tables)
+
+    def add_payments(batch: Batch) -> None:
+        orders = narrow_to(tables.table(ORDERS), batch.rows.select(F.col("partner_order_id").alias("id")))
+        rows = lookup(batch.rows, orders_with_division(rules, orders, "order_code", "sp_id"), "partner_order_id").select(
+            F.col("id").alias("payment_id"),
+            month_text("created_at").alias("report_month"),
+            "order_code",
+            "sp_id",
+            division_or_default().alias("divisions"),
+            F.col("created_by_name").alias("collected_by"),
+            "method",
+            "amount",
+        )
+        batch.append(report, sanitize_text(rows))
+
+    columns = ("partner_order_id", "created_at", "created_by_name", "method", "amount")
+    follow(first_arrivals(tables, PAYMENTS, *columns, where=present("created_at")), folder, add_payments, every)
+    return report.read()
+
+
+def stream_daily_collections(
+    spark: SparkSession, source: SourceLike, *, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Keep live collection totals per day and method bucket, corrected whenever a late payment arrives."""
+    folder = f"{output_folder(spark, output)}/live_daily_collections"
+    day, bucket = F.col("created_at").cast("date").alias("day"), method_bucket().alias("method_bucket")
+    totals = (
+        first_arrivals(open_source(spark, source), PAYMENTS, day, bucket, "amount", where=present("created_at"))
+        .groupBy("day", "method_bucket")
+        .agg(F.count("*").alias("n_payments"), total("amount").alias("amount"))
+    )
+    return keep_current(totals, folder, ["day", "method_bucket"], None, every)
+
+
+def paid_in_full(payments: DataFrame) -> DataFrame:
+    """Return, for each order, the first payment at which the running sum of ``cents`` reaches what is ``billed``."""
+    running = in_order(payments, ["partner_order_id"], ["created_at", "id"]).running(paid=running_sum("cents")).rows
+    reaching = F.when(F.col("paid") >= F.col("billed"), F.struct("created_at", "id"))
+    return running.groupBy("partner_order_id", "order_month").agg(
+        F.min(reaching)["id"].alias("payment_id"),
+        F.min(reaching)["created_at"].alias("paid_at"),
+        (F.sum("cents") >= F.max("billed")).alias("still_paid"),
+    )
+
+
+def stream_order_paid_in_full(
+    spark: SparkSession, source: SourceLike, *, output: str | None = None, every: timedelta | None = None
+) -> DataFrame:
+    """Detect, as payments arrive, the moment at which each order becomes paid in full.
+
+    A late payment or refund can move that moment, so all payments are kept in a ledger, filed by their
+    order's month. Each batch works out its own orders again, with a very busy order spread over many tasks.
+    """
+    folder, tables = f"{output_folder(spark, output)}/live_paid_orders", open_source(spark, source, [PAYMENTS, ORDERS])
+    ledger = MonthlyTable(spark, f"{folder}/ledger", "order_month")
+    paid_orders = MonthlyTable(spark, f"{folder}/table", "order_month").create(PAID_IN_FULL)
+
+    def add_payments(batch: Batch) -> None:
+        paid_ids = batch.rows.select("partner_order_id")
+        orders = tables.table(ORDERS).where(F.col("billed_amount") > 0).select(
+            F.col("id").alias("partner_order_id"),
+            month_of("created_date").alias("order_month"),
+            to_cents("billed_amount").alias("billed"),
+        )
+        orders = narrow_to(orders, paid_ids).dropDuplicates(["partner_order_id"])
+        payments = arrived = batch.scratch.materialize(lookup(batch.rows, orders, "partner_order_id", "inner"))
+        if ledger.folders:
+            earlier = narrow_to(ledger.read(ledger.months_of(arrived)), paid_ids)
+            payments = earlier.unionByName(arrived) if batch.is_due(ledger) else earlier
+        run_all(
+            spark,
+            ledger=lambda: batch.append(ledger, arrived),
+            result=lambda: batch.upsert(paid_orders, paid_in_full(payments), ["partner_order_id"], keep=present("payment_id")),
+        )
+
+    columns = ("partner_order_id", "created_at", to_cents("amount").alias("cents"))
+    usable = present("partner_order_id", "created_at", "amount")
+    follow(first_arrivals(tables, PAYMENTS, *columns, where=usable), folder, add_payments, every)
+    return paid_orders.read().drop("order_month")
+
+
+def join_shifts(stretches: DataFrame, longest_break: timedelta) -> DataFrame:
+    """Merge each collector's stretches of work that overlap or lie at most ``longest_break`` apart."""
+    in_time = Window.partitionBy("collector").orderBy("shift_start")
+    worked_until = F.max("shift_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("after_break", F.col("shift_start") - worked_until > F.lit(longest_break))
+        .withColumn("shift", F.count_if("after_break").over(in_time))
+        .groupBy("collector", "shift")
+        .agg(
+            F.min("shift_start").alias("shift_start"),
+            F.max("shift_end").alias("shift_end"),
+            F.sum("n_payments").alias("n_payments"),
+            total("amount").alias("amount"),
+        )
+        .drop("shift")
+    )
+
+
+def stream_collector_shifts(
+    spark: SparkSession,
+    source: SourceLike,
+    *,
+    longest_break: timedelta = timedelta(hours=4),
+    output: str | None = None,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Group each collector's cash payments into shifts as they arrive, giving the cash to hand in after each.
+
+    Payments within one block of time as long as the break always share a shift, and are summed first.
+    Even the busiest collector then has only a few rows a day to merge with the stored shifts.
+    """
+    folder = f"{output_folder(spark, output)}/live_shifts"
+    shifts, pause = MonthlyTable(spark, f"{folder}/table", "shift_end").create(SHIFTS), F.lit(longest_break)
+
+    def add_payments(batch: Batch) -> None:
+        blocks = (
+            batch.rows.groupBy("collector", block_of(epoch_micros("created_at"), longest_break))
+            .agg(
+                F.min("created_at").alias("shift_start"),
+                F.max("created_at").alias("shift_end"),
+                F.count("*").alias("n_payments"),
+                total("amount").alias("amount"),
+            )
+            .select(shifts.schema.names)
+        )
+        reach = batch.rows.groupBy("collector").agg(
+            (F.min("created_at") - pause).alias("earliest"), (F.max("created_at") + pause).alias("latest")
+        )
+        first_month = batch.rows.agg(month_text(F.min("created_at") - pause)).first()[0] if shifts.folders else None
+        nearby = (
+            shifts.read(month for month in shifts.folders if first_month and month >= first_month)
+            .join(reach, "collector")
+            .where((F.col("shift_end") >= F.col("earliest")) & (F.col("shift_start") <= F.col("latest")))
+            .select(shifts.schema.names)
+        )
+        changes = join_shifts(blocks.union(nearby), longest_break).union(nearby.withColumn("n_payments", F.lit(0)))
+        batch.upsert(shifts, changes, ["collector", "shift_start"], keep=F.col("n_payments") > 0)
+
+    usable = is_cash() & present("created_at", collector_name())
+    columns = (collector_name().alias("collector"), "created_at", "amount")
+    follow(first_arrivals(open_source(spark, source), PAYMENTS, *columns, where=usable), folder, add_payments, every)
+    return shifts.read()

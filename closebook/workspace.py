@@ -1,10 +1,15 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
+from __future__ import annotations
+
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.session import reads_little
+from closebook.sinks.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="closebook-"))
     return context.getCheckpointDir()
@@ -25,13 +30,49 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/closebook/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Return where a job keeps what it writes: ``output``, or a fresh shared folder for a one-off run."""
+    if output is None:
+        return fresh_folder(spark, "output")
+    if not str(output).strip("/ "):
+        raise ValueError("the output folder must be named")
+    return str(output).rstrip("/")
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the written table.
 
     This cuts lineage like ``checkpoint()``, and in addition later readers get column pruning and
     true sizes for choosing joins.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows.sparkSession, rows, fresh_folder(rows.sparkSession, "step"))
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare ``rows`` for being read several times: materialize them, unless computing them again is cheaper."""
+    return rows if reads_little(rows) else materialize(rows)
+
+
+class Scratch:
+    """Materializes tables that are needed only inside a ``with`` block.
+
+    They go to a fresh folder of the block's own, which is removed when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = Folder(spark, fresh_folder(spark, "scratch"))
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return _write_and_read(self._spark, rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.files.delete(self._folder.location, True)
