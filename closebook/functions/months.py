@@ -42,22 +42,20 @@ class Month:
     @classmethod
     def before(cls, as_of: date) -> Month:
         """Return the last month that had ended by ``as_of``."""
-        return cls.of(as_of) + -1
+        return cls.of(as_of) - 1
 
     @classmethod
     def parse(cls, text: str) -> Month:
         year, number = text.rsplit("-", 1)
         return cls(int(year), int(number))
 
-    @classmethod
-    def of_label(cls, label: str) -> Month:
-        _, name, year = label.rsplit("_", 2)
-        return cls(int(year), MONTH_NAMES.index(name) + 1)
-
     def __add__(self, months: int) -> Month:
         year, index = divmod(self.year * 12 + self.number - 1 + months, 12)
         return Month(year, index + 1)
 
+    def __sub__(self, months: int) -> Month:
+        return self + -months
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.number:02d}"
 
@@ -137,11 +135,6 @@ def month_text(day: ColumnOrName) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def month_label(report: str, day: ColumnOrName) -> Column:
-    """Return ``Month.label`` for the month of each date."""
-    return F.concat_ws("_", F.lit(report), F.date_format(day, "MMMM"), F.year(day).cast("string"))
-
-
 def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Count the calendar months between two dates or times, whatever their days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from closebook.functions.columns import ColumnOrName
+from closebook.functions.columns import ColumnOrName, column
 
 # The characters that spreadsheet files cannot hold.
 CONTROL_CHARACTERS = r"[\x00-\x1F]"
@@ -36,7 +36,9 @@ def lowered_or_unknown(text: ColumnOrName) -> Column:
 
 
 def strip_control(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, CONTROL_CHARACTERS, "")
+    """Remove control characters. Nearly all text has none, and looking costs half as much as replacing."""
+    text = column(text)
+    return F.when(text.rlike(CONTROL_CHARACTERS), F.regexp_replace(text, CONTROL_CHARACTERS, "")).otherwise(text)
 
 
 def tidy(text: ColumnOrName) -> Column:

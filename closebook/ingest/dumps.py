@@ -25,14 +25,19 @@ def stored_payments(spark: SparkSession, folder: str) -> MonthlyTable:
     return MonthlyTable(spark, f"{folder}/payments", "created_at")
 
 
-def _accepted(parsed: DataFrame) -> DataFrame:
+def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).select("line_id", *DUMP_FIELDS)
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select("line_id", "file_name", "line", "reject_reason")
 
 
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """Return the accepted line that was delivered last for each payment."""
+    return one_row_per(lines, ["id"], order_by=["line_id"], last=True)
+
+
 def _parse_once(tables: Source, scratch: Scratch) -> DataFrame:
     """Only rejected lines keep their raw text."""
     parsed = parse_dump_lines(tables.table(DUMP_LINES).select("line_id", "file_name", "line"))
@@ -50,20 +55,21 @@ def payment_dump_ingest(spark: SparkSession, source: SourceLike, *, output: str
         parsed = _parse_once(tables, scratch)
         run_all(
             spark,
-            good=lambda: good.append_missing(_accepted(parsed), "line_id"),
-            bad=lambda: bad.append_missing(_rejected(parsed), "line_id"),
+            good=lambda: good.append_missing(accepted(parsed), "line_id"),
+            bad=lambda: bad.append_missing(rejected(parsed), "line_id"),
         )
-    return good.read().unionByName(bad.read(), allowMissingColumns=True).select("line_id", "reject_reason", *DUMP_FIELDS)
+    stored = good.read().unionByName(bad.read(), allowMissingColumns=True)
+    return stored.select("line_id", "reject_reason", *DUMP_FIELDS)
 
 
 def merge_lines(payments: MonthlyTable, lines: DataFrame, scratch: Scratch) -> None:
     """Let each payment's last line replace or add it, unless a later line has been merged already."""
-    latest = one_row_per(lines, ["id"], order_by=["line_id"], last=True)
     stored = narrow_to(payments.read(), lines.select("id")).select(
         "id", "recorded_at", "origin", F.col("line_id").alias("merged_line")
     )
     changed = (
-        latest.join(stored, "id", "left")
+        latest_lines(lines)
+        .join(stored, "id", "left")
         .where(F.col("merged_line").isNull() | (F.col("merged_line") < F.col("line_id")))
         .withColumn("origin", F.when(F.col("origin").isin(SNAPSHOT, UPDATED), UPDATED).otherwise(INSERTED))
     )
@@ -85,8 +91,8 @@ def payment_dump_merge(spark: SparkSession, source: SourceLike, *, output: str |
 
     def screen_lines(scratch: Scratch) -> DataFrame:
         parsed = _parse_once(tables, scratch)
-        quarantine(spark, folder).append_missing(_rejected(parsed), "line_id")
-        return _accepted(parsed)
+        quarantine(spark, folder).append_missing(rejected(parsed), "line_id")
+        return accepted(parsed)
 
     with Scratch(spark) as scratch:
         prepared = run_all(spark, snapshot=store_snapshot, lines=lambda: screen_lines(scratch))

@@ -64,9 +64,10 @@ def order_changes_upsert(spark: SparkSession, source: SourceLike, *, output: str
             "last_change_id": F.lit(None).cast("bigint"),
             "deleted": F.lit(False),
         }
-        orders.overwrite(tables.table(ORDERS).dropDuplicates(["id"]).withColumns(unchanged))
+        orders.overwrite(tables.table(ORDERS).distinct().withColumns(unchanged))
     merge_changes(orders, tables.table(ORDER_CHANGES))
-    return orders.read().where(~F.col("deleted")).select("id", "order_code", "sp_id", *CHANGED_COLUMNS, "last_change_id")
+    remaining = orders.read().where(~F.col("deleted"))
+    return remaining.select("id", "order_code", "sp_id", *CHANGED_COLUMNS, "last_change_id")
 
 
 def state_periods(changes: DataFrame) -> DataFrame:

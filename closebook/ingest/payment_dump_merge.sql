@@ -1,11 +1 @@
-WITH last_lines AS (
-    SELECT * FROM dump_lines WHERE reject_reason IS NULL
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY id)
-)
-SELECT id, partner_order_id, created_at, created_by_name, transaction_type, method, amount,
-    CASE WHEN id IN (SELECT id FROM payments) THEN 'updated' ELSE 'inserted' END AS origin
-FROM last_lines
-UNION ALL
-SELECT id, partner_order_id, created_at, created_by_name, transaction_type, method, amount, 'snapshot'
-FROM payments
-WHERE id NOT IN (SELECT id FROM last_lines)
+SELECT * FROM current_payments

@@ -39,7 +39,9 @@ def with_suggestion(training: DataFrame, units: list[str], orders: DataFrame) ->
     )
 
 
-def business_unit_suggestion(spark: SparkSession, source: SourceLike, *, checked_from: date = CHECKED_FROM) -> DataFrame:
+def business_unit_suggestion(
+    spark: SparkSession, source: SourceLike, *, checked_from: date = CHECKED_FROM
+) -> DataFrame:
     """Suggest a business unit for orders whose missing category keeps them out of the served-orders report.
 
     The model learns from the orders created before ``checked_from``. Later orders with a known unit get a

@@ -11,6 +11,7 @@ from closebook.functions.money import total
 from closebook.functions.text import collector_name
 from closebook.operators.joins import lookup
 from closebook.operators.sequences import in_order, running_count
+from closebook.operators.skew import find_hot_keys
 from closebook.plans.controls.payments import double_postings
 from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import ORDERS, PAYMENTS
@@ -25,24 +26,29 @@ NIGHT_STARTS, NIGHT_ENDS = 23, 6
 
 
 def _signal_counts(tables: Source) -> DataFrame:
-    """Count each collector's payments and signals per peer group."""
-    hour = F.hour("created_at")
+    """Count each collector's payments and signals per peer group; a double posting is a further row of its own."""
+    hour, who = F.hour("created_at"), (collector_name().alias("collector"), method_bucket().alias("bucket"))
     payments = tables.payments(
         "partner_order_id",
+        *who,
         "amount",
-        collector_name().alias("collector"),
-        method_bucket().alias("bucket"),
         (F.col("amount") < 0).alias("refunds"),
         (F.col("recorded_at") - F.col("created_at") > F.lit(LATE_ENTRY_AFTER)).alias("late_entries"),
         (is_cash() & ((hour >= NIGHT_STARTS) | (hour < NIGHT_ENDS))).alias("night_cash"),
-        where=present(collector_name()),
     )
-    doubles = double_postings(tables).select(F.col("payment_id").alias("id"), F.lit(True).alias("double_postings"))
+    doubles = double_postings(tables, "created_by_name").select(
+        "id", "partner_order_id", *who, F.lit(True).alias("double_postings")
+    )
+    events = payments.unionByName(doubles, allowMissingColumns=True).where(present("collector"))
+    hot_orders = find_hot_keys(tables.table(PAYMENTS), ["partner_order_id"])
     return (
-        lookup(payments, tables.orders_for_payments("master_category_id"), "partner_order_id")
-        .join(doubles, "id", "left")
+        lookup(events, tables.orders_for_payments("master_category_id"), "partner_order_id", hot=hot_orders)
         .groupBy("collector", "bucket", F.coalesce("master_category_id", F.lit(NO_CATEGORY)).alias("category"))
-        .agg(F.count("*").alias("n_payments"), total("amount").alias("amount"), *(F.count_if(name).alias(name) for name in SIGNALS))
+        .agg(
+            F.count_if(F.col("double_postings").isNull()).alias("n_payments"),
+            total("amount").alias("amount"),
+            *(F.count_if(name).alias(name) for name in SIGNALS),
+        )
     )
 
 
@@ -64,7 +70,9 @@ def collector_fraud_scores(spark: SparkSession, source: SourceLike) -> DataFrame
     and ``main_signal`` names the largest. A high score is a reason to look, not a finding.
     """
     counts = materialize(_signal_counts(open_source(spark, source, [PAYMENTS, ORDERS])))
-    rates = counts.groupBy(PEER_GROUP).agg(*((F.sum(name) / F.sum("n_payments")).alias(f"{name}_rate") for name in SIGNALS))
+    rates = counts.groupBy(PEER_GROUP).agg(
+        *((F.sum(name) / F.sum("n_payments")).alias(f"{name}_rate") for name in SIGNALS)
+    )
     strongest = F.greatest(*(record(excess=F.round(_excess(name), 4), signal=F.lit(name)) for name in SIGNALS))
     collectors = materialize(
         lookup(counts, rates, PEER_GROUP, "inner", row_id="collector")

@@ -10,7 +10,7 @@ from closebook.functions.columns import constant_rows, present
 from closebook.functions.methods import is_cash
 from closebook.functions.money import total
 from closebook.functions.months import Month, instant, month_of
-from closebook.sources import SourceLike, open_source
+from closebook.sources import Source, SourceLike, open_source
 
 CHANNELS = ("cash", "other")
 HISTORY = timedelta(weeks=52)
@@ -19,40 +19,56 @@ HISTORY = timedelta(weeks=52)
 MIN_DAYS_FOR_TREND = 56
 
 
-def daily_collection_forecast(spark: SparkSession, source: SourceLike, *, as_of: date = AS_OF) -> DataFrame:
-    """Forecast last month's daily cash and other collections from the year before it, beside what came in.
-
-    The forecast is a straight trend times a factor for the day of the week. The ``baseline`` to beat is the
-    mean day of the month before. Payments are summed by day first; the fit sees some 800 rows.
-    """
-    month = Month.before(as_of)
-    first_day, last_day = month.first_day - HISTORY, (month + 1).first_day - timedelta(days=1)
-    payments = open_source(spark, source).payments(
+def daily_totals(tables: Source, first_day: date, end: date) -> DataFrame:
+    """Return each channel's ``actual`` total and ``n_payments`` for every day from ``first_day`` up to ``end``."""
+    paid_at = F.col("created_at")
+    payments = tables.payments(
         F.when(is_cash(), "cash").otherwise("other").alias("channel"),
-        F.col("created_at").cast("date").alias("day"),
+        paid_at.cast("date").alias("day"),
         "amount",
-        where=present("amount") & (F.col("created_at") >= instant(first_day)) & (F.col("created_at") < instant(month.end)),
+        where=present("amount") & (paid_at >= instant(first_day)) & (paid_at < instant(end)),
     )
-    calendar = constant_rows(spark, [{"channel": name} for name in CHANNELS], "channel string").withColumn(
-        "day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    calendar = constant_rows(tables.spark, [{"channel": name} for name in CHANNELS], "channel string").withColumn(
+        "day", F.explode(F.sequence(F.lit(first_day), F.lit(end - timedelta(days=1))))
     )
-    days = (
+    return (
         payments.unionByName(calendar, allowMissingColumns=True)
         .groupBy("channel", "day")
         .agg(total("amount").alias("actual"), F.count("id").alias("n_payments"))
     )
 
+
+def with_forecast(days: DataFrame, first_unknown: date) -> DataFrame:
+    """Append a ``forecast`` fitted to the days before ``first_unknown``: a straight trend times a weekday factor.
+
+    The days before a channel's first payment are left out of the fit.
+    """
     channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", F.dayofweek("day"))
-    ahead, known = F.datediff("day", F.lit(month.first_day)), F.col("known")
+    ahead, known, trend = F.datediff("day", F.lit(first_unknown)), F.col("known"), F.col("trend")
     has_begun = F.sum("n_payments").over(channel.orderBy("day")) > 0
-    growth = F.when(F.count(known).over(channel) >= MIN_DAYS_FOR_TREND, F.regr_slope(known, ahead).over(channel)).otherwise(0)
-    trend = F.avg(known).over(channel) + growth * (ahead - F.regr_avgx(known, ahead).over(channel))
-    weekday_factor = F.try_divide(F.sum(known).over(weekday), F.sum(F.when(present(known), F.col("trend"))).over(weekday))
-    in_month_before = month_of("day") == F.lit((month + -1).first_day)
+    has_history = F.count(known).over(channel) >= MIN_DAYS_FOR_TREND
+    growth = F.when(has_history, F.regr_slope(known, ahead).over(channel)).otherwise(0)
+    weekday_factor = F.try_divide(F.sum(known).over(weekday), F.sum(F.when(present(known), trend)).over(weekday))
     return (
         days.withColumn("known", F.when((ahead < 0) & has_begun, F.col("actual").cast("double")))
-        .withColumns({"trend": trend, "baseline": F.avg(F.when(in_month_before, F.col("actual").cast("double"))).over(channel)})
-        .withColumn("forecast", F.coalesce(F.col("trend") * weekday_factor, "trend", F.lit(0.0)))
-        .where(ahead >= 0)
-        .select("day", "channel", "actual", "baseline", F.round("forecast", 2).alias("forecast"))
+        .withColumn("trend", F.avg(known).over(channel) + growth * (ahead - F.regr_avgx(known, ahead).over(channel)))
+        .withColumn("forecast", F.round(F.coalesce(trend * weekday_factor, trend, F.lit(0.0)), 2))
+        .drop("known", "trend")
+    )
+
+
+def daily_collection_forecast(spark: SparkSession, source: SourceLike, *, as_of: date = AS_OF) -> DataFrame:
+    """Forecast last month's daily cash and other collections from the year before it, beside what came in.
+
+    The ``baseline`` to beat is the mean day of the month before. Payments are summed by day first, so the
+    fit sees some 800 rows however many payments there are.
+    """
+    month = Month.before(as_of)
+    days = daily_totals(open_source(spark, source), month.first_day - HISTORY, (month + 1).first_day)
+    in_month_before = month_of("day") == F.lit((month - 1).first_day)
+    baseline = F.avg(F.when(in_month_before, F.col("actual").cast("double"))).over(Window.partitionBy("channel"))
+    return (
+        with_forecast(days.withColumn("baseline", baseline), month.first_day)
+        .where(F.col("day") >= F.lit(month.first_day))
+        .select("day", "channel", "actual", "baseline", "forecast")
     )

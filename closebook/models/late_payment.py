@@ -39,7 +39,8 @@ def labelled_orders(tables: Source, closed_before: date) -> DataFrame:
         "bill_size": F.floor(F.log2("billed_amount") * BILL_SIZES_PER_DOUBLING),
     }
     is_example = (F.col("closed_date") < instant(closed_before)) & (F.col("billed_amount") > 0)
-    payments = tables.payments("partner_order_id", "created_at", "amount", where=present("partner_order_id", "created_at", "amount"))
+    needed = ("partner_order_id", "created_at", "amount")
+    payments = tables.payments(*needed, where=present(*needed))
     paid = (
         lookup(payments, tables.orders_for_payments("closed_date", where=is_example), "partner_order_id", "inner")
         .groupBy(F.col("partner_order_id").alias("id"))
@@ -57,7 +58,9 @@ def with_risk(training: DataFrame, orders: DataFrame) -> DataFrame:
     examples, late = training.agg(F.count("*"), F.count_if("is_late")).first()
     if late in (0, examples):
         return orders.withColumn("risk", F.lit((late + 1) / (examples + 2)))
-    hasher = FeatureHasher(inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASHED_FEATURES, outputCol="features")
+    hasher = FeatureHasher(
+        inputCols=FEATURES, categoricalCols=FEATURES, numFeatures=HASHED_FEATURES, outputCol="features"
+    )
     regression = LogisticRegression(regParam=PRIOR_PRECISION / examples, standardization=False, tol=1e-4)
     fitted = regression.fit(hasher.transform(training.withColumn("label", F.col("is_late").cast("double"))))
     # A fitted model holds on to its session through its training summary; the saved copy can go to executors.
@@ -74,7 +77,7 @@ def late_payment_risk(spark: SparkSession, source: SourceLike, *, as_of: date =
     learns from the months whose outcome was known before those two began.
     """
     last = Month.before(as_of - PAYMENT_TERM)
-    scored = Period(last + (1 - SCORED_MONTHS), last)
+    scored = Period(last - (SCORED_MONTHS - 1), last)
     learned = Period(None, Month.before(scored.first.first_day - PAYMENT_TERM))
     orders = materialize(labelled_orders(open_source(spark, source, [ORDERS, PAYMENTS]), last.end))
     risks = with_risk(orders.where(learned.covers("closed_date")), orders.where(scored.covers("closed_date")))

@@ -17,6 +17,7 @@ COMMISSION, CATEGORY = "service_charge_percentage", "master_category_id"
 
 # Groups of comparable orders, from the closest to all orders. The first with enough examples is used.
 PEER_GROUPS = ((COMMISSION, CATEGORY), (COMMISSION,), (CATEGORY,), ())
+LEVELS = range(len(PEER_GROUPS))
 MIN_PEERS = 20
 
 # Cost ratios are compared in steps of 0.1%, so a median needs a few thousand counters for any number of orders.
@@ -28,6 +29,20 @@ def _peer_key(level: int) -> Column:
     return F.concat(F.lit(str(level)), *(F.concat(F.lit("/"), F.col(name).cast("string")) for name in columns))
 
 
+def cost_ratios(examples: DataFrame) -> DataFrame:
+    """Return the median ``ratio`` of cost to price for each group of ``peers`` that has enough examples."""
+    log_ratio = F.round(F.log(ratio("sp_cost_service", "gmv_service")), LOG_RATIO_DIGITS)
+    return (
+        examples.groupBy(COMMISSION, CATEGORY, log_ratio.alias("log_ratio"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("peers", F.explode(F.array_compact(F.array(*map(_peer_key, LEVELS)))))
+        .groupBy("peers")
+        .agg(F.exp(F.percentile("log_ratio", 0.5, F.col("n"))).alias("ratio"), F.sum("n").alias("n"))
+        .where((F.col("n") >= MIN_PEERS) | (F.col("peers") == _peer_key(LEVELS[-1])))
+        .drop("n")
+    )
+
+
 def partner_cost_imputation(spark: SparkSession, source: SourceLike, *, checked_from: date = CHECKED_FROM) -> DataFrame:
     """Estimate the missing service cost that leaves an order's partner share null, so that it can be accrued.
 
@@ -35,22 +50,13 @@ def partner_cost_imputation(spark: SparkSession, source: SourceLike, *, checked_
     closed before ``checked_from``. Later orders with a recorded cost are estimated too, as a check.
     """
     tables, cost = open_source(spark, source), F.col("sp_cost_service")
-    priced, is_early = present("closed_date") & (F.col("gmv_service") > 0), F.col("closed_date") < instant(checked_from)
-    log_ratio = F.round(F.log(ratio(cost, "gmv_service")), LOG_RATIO_DIGITS).alias("log_ratio")
-    levels = range(len(PEER_GROUPS))
-    ratios = (
-        tables.orders(COMMISSION, CATEGORY, log_ratio, where=priced & is_early & (cost > 0))
-        .groupBy(COMMISSION, CATEGORY, "log_ratio")
-        .agg(F.count("*").alias("n"))
-        .withColumn("peers", F.explode(F.array_compact(F.array(*map(_peer_key, levels)))))
-        .groupBy("peers")
-        .agg(F.exp(F.percentile("log_ratio", 0.5, F.col("n"))).alias("ratio"), F.sum("n").alias("n"))
-        .where((F.col("n") >= MIN_PEERS) | (F.col("peers") == _peer_key(levels[-1])))
-        .drop("n")
-    )
-    ratios = broadcast_if_small(reusable(ratios))
-    orders = tables.orders(COMMISSION, CATEGORY, "gmv_service", cost, where=priced & (cost.isNull() | (~is_early & (cost > 0))))
-    for level in levels:
-        orders = orders.withColumn("peers", _peer_key(level)).join(ratios.toDF("peers", f"ratio{level}"), "peers", "left")
-    closest = F.coalesce(*(f"ratio{level}" for level in levels), F.lit(1.0))
+    columns = (COMMISSION, CATEGORY, "gmv_service", cost)
+    is_priced = present("closed_date") & (F.col("gmv_service") > 0)
+    is_early = F.col("closed_date") < instant(checked_from)
+    ratios = broadcast_if_small(reusable(cost_ratios(tables.orders(*columns, where=is_priced & is_early & (cost > 0)))))
+    orders = tables.orders(*columns, where=is_priced & (cost.isNull() | (~is_early & (cost > 0))))
+    for level in LEVELS:
+        ratios_of_level = ratios.withColumnRenamed("ratio", f"ratio{level}")
+        orders = orders.withColumn("peers", _peer_key(level)).join(ratios_of_level, "peers", "left")
+    closest = F.coalesce(*(f"ratio{level}" for level in LEVELS), F.lit(1.0))
     return orders.select("id", cost.alias("actual"), (F.col("gmv_service") * closest).alias("estimate"))

@@ -22,10 +22,11 @@ STARTS = 4
 
 def payment_mix(tables: Source, min_payments: int) -> DataFrame:
     """Return each partner's number of payments and the share of them in each method bucket."""
+    counts = (F.count_if(F.col("bucket") == name).alias(name) for name in METHOD_BUCKETS)
     by_order = (
         tables.payments("partner_order_id", method_bucket().alias("bucket"), where=method_bucket() != OTHER_BUCKET)
         .groupBy("partner_order_id")
-        .agg(F.count("*").alias("n_payments"), *(F.count_if(F.col("bucket") == name).alias(name) for name in METHOD_BUCKETS))
+        .agg(F.count("*").alias("n_payments"), *counts)
     )
     shares = ((F.sum(bucket) / F.sum("n_payments")).alias(share) for bucket, share in zip(METHOD_BUCKETS, SHARES))
     return (
@@ -47,7 +48,8 @@ def partner_payment_segments(
     if partners.isEmpty():
         return partners.withColumn("segment", F.lit(0))
     points = partners.withColumn("features", array_to_vector(F.array(*SHARES)))
-    fits = run_all(spark, **{f"start {seed}": partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(STARTS)})
+    starts = {f"start {seed}": partial(KMeans(k=segments, seed=seed).fit, points) for seed in range(STARTS)}
+    fits = run_all(spark, **starts)
     clustered = min(fits.values(), key=lambda model: model.summary.trainingCost).transform(points)
     clusters = clustered.groupBy("prediction").agg(F.min("sp_id").alias("first")).orderBy("first").take(segments)
     segment = classify((F.col("prediction") == cluster.prediction, number) for number, cluster in enumerate(clusters))

@@ -15,15 +15,13 @@ parallel steps, using the fact that the rule builds a maximum matching in a conv
 """
 
 from collections.abc import Sequence
-from heapq import heappop, heappush
+from dataclasses import replace
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.skew import PIECES_PER_TASK, Slicer, find_hot_keys
-from closebook.session import task_count
+from closebook.operators.replay import replay
+from closebook.operators.skew import HotKeys, Slicer, find_hot_keys
 from closebook.workspace import materialize
 
 NEVER = 2**62
@@ -40,28 +38,36 @@ def draw_down(movements: DataFrame) -> DataFrame:
     movements = movements.where(F.col("cents") != 0).withColumn("granted", F.col("cents"))
     hot = find_hot_keys(movements, ["account"])
     if not hot:
-        return _replay_forwards(movements, ["account"]).select(*GRANT_COLUMNS, F.col("drawn").alias("used"))
-
+        return _draw_down_whole(movements)
     movements = materialize(movements)
     is_hot = hot.covers(["account"])
-    ordinary = _replay_forwards(movements.where(~is_hot), ["account"])
+    return _draw_down_whole(movements.where(~is_hot)).union(_draw_down_sliced(_sliced(movements.where(is_hot), hot)))
+
+
+def _draw_down_whole(movements: DataFrame) -> DataFrame:
+    return _replay_forwards(movements, ["account"]).select(*GRANT_COLUMNS, F.col("drawn").alias("used"))
 
-    # A lapse is an event too, so that grants are spread evenly by where they lapse as well as open.
+
+def _sliced(movements: DataFrame, hot: HotKeys) -> DataFrame:
+    """Append the ``slice`` in which a movement takes effect and the ``last_slice``, in which it lapses.
+
+    A lapse is an event too, so grants are spread evenly by where they lapse as well as by where they open.
+    A task sees one slice's rows or one row per pair of slices; the cube root keeps both equally small.
+    """
     takes_effect, lapses = ["at", F.lit(1), "at", "id"], ["lapses", F.lit(0), "at", "id"]
     order = ["time", "phase", "opened", "id"]
     events = movements.select("account", *takes_effect).union(movements.where("cents > 0").select("account", *lapses))
-    slicer = Slicer(events.toDF("account", *order), ["account"], order, hot)
-    sliced = movements.where(is_hot).withColumns(
-        {"slice": slicer.slice_of(takes_effect).cast("bigint"), "last_slice": slicer.slice_of(lapses).cast("bigint")}
-    )
-    return ordinary.select(*GRANT_COLUMNS, F.col("drawn").alias("used")).unionByName(_draw_down_sliced(sliced))
+    accounts = len(hot.hashes)
+    pieces = min(hot.pieces, round(accounts * (hot.rows / accounts) ** (1 / 3)))
+    slicer = Slicer(events.toDF("account", *order), ["account"], order, replace(hot, pieces=pieces))
+    return slicer.number(slicer.number(movements, "slice", takes_effect), "last_slice", lapses)
 
 
 def _draw_down_sliced(movements: DataFrame) -> DataFrame:
     spends = materialize(movements.where("cents < 0").withColumn("last_slice", F.col("slice")))
     parts = materialize(_parts_opening_on_boundaries(movements))
     earlier_draws = _draws_of_earlier_slices(parts, spends)
-    final = _replay(
+    final = replay(
         _stack(parts, spends, earlier_draws).withColumn("is_spend", F.col("cents") < 0),
         pool=["account", "last_slice"],
         sequence=["slice", "is_spend", "at"],
@@ -97,7 +103,7 @@ def _draws_of_earlier_slices(parts: DataFrame, spends: DataFrame) -> DataFrame:
         (-F.col("slice")).alias("latest_first"),
     )
     absorbed = (
-        _replay(backwards, pool=["account", "last_slice"], sequence=["at", "is_grant"], priority=["latest_first"])
+        replay(backwards, pool=["account", "last_slice"], sequence=["at", "is_grant"], priority=["latest_first"])
         .groupBy("account", F.col("slice").alias("at"), "last_slice")
         .agg(F.sum("drawn").alias("fits"), F.sum(F.col("cents") - F.col("drawn")).alias("does_not_fit"))
     )
@@ -105,7 +111,7 @@ def _draws_of_earlier_slices(parts: DataFrame, spends: DataFrame) -> DataFrame:
         "account", "at", "last_slice", "stack(2, fits, last_slice + 1, does_not_fit, last_slice) AS (cents, lapses)"
     )
     demand = spends.groupBy("account", F.col("slice").alias("at")).agg(F.sum("cents").alias("cents"))
-    draws = _replay(
+    draws = replay(
         _stack(supply, demand).withColumn("is_spend", F.col("cents") < 0),
         pool=["account"],
         sequence=["at", "is_spend"],
@@ -128,47 +134,4 @@ def _stack(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def _replay_forwards(movements: DataFrame, pool: Sequence[str]) -> DataFrame:
-    return _replay(movements, pool, sequence=["at", "id"], priority=["lapses", "at", "id"])
-
-
-def _replay(
-    rows: DataFrame, pool: Sequence[str], sequence: Sequence[str], priority: Sequence[str], itemise: bool = False
-) -> DataFrame:
-    """Go through each pool's rows in ``sequence`` and let spends draw on grants in order of ``priority``.
-
-    Returns the grants with the cents ``drawn`` from them, or with ``itemise`` one row per draw, with the
-    spend's time as ``drawn_at``. Many pools share one call, as most have only a few rows.
-    """
-    pool, sequence, priority = list(pool), list(sequence), list(priority)
-
-    def replay_pools(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(pool + sequence, ignore_index=True)
-        row_of_rank = frame.sort_values(priority).index.to_numpy()
-        rank_of_row, row_of_rank = np.argsort(row_of_rank).tolist(), row_of_rank.tolist()
-        starts_pool = (~frame.duplicated(pool)).tolist()
-        left, at, lapses = (frame[name].tolist() for name in ("cents", "at", "lapses"))
-        open_grants, draws = [], []
-        for row, cents in enumerate(frame["cents"].tolist()):
-            if starts_pool[row]:
-                open_grants = []
-            if cents > 0:
-                heappush(open_grants, rank_of_row[row])
-            while cents < 0 and open_grants:
-                grant = row_of_rank[open_grants[0]]
-                drawn = min(left[grant], -cents) if lapses[grant] > at[row] else 0
-                left[grant] -= drawn
-                cents += drawn
-                if itemise and drawn:
-                    draws.append((grant, drawn, at[row]))
-                if cents < 0:
-                    heappop(open_grants)
-        if itemise:
-            grants, drawn, drawn_at = np.array(draws, dtype=np.int64).reshape(-1, 3).T
-            return frame.take(grants).assign(drawn=drawn, drawn_at=drawn_at)
-        return frame.assign(drawn=frame["cents"] - np.array(left, dtype=np.int64))[frame["cents"] >= 0]
-
-    batches = task_count(rows.sparkSession) * PIECES_PER_TASK
-    batched = rows.withColumn("_batch", F.pmod(F.xxhash64(*pool), F.lit(batches)))
-    added = ", drawn bigint, drawn_at bigint" if itemise else ", drawn bigint"
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in batched.dtypes) + added
-    return batched.groupBy("_batch").applyInPandas(replay_pools, schema).drop("_batch")
+    return replay(movements, pool, sequence=["at", "id"], priority=["lapses", "at", "id"])

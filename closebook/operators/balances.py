@@ -47,7 +47,8 @@ def roll_forward(
             *(summed(name, F.col("moved_in") == F.col("month")) for name in flows),
             *(summed(name, F.col("moved_in") <= F.col("month")) for name in month_end),
         )
-        .withColumns({"month": month_text("month"), **{name: from_cents(name) for name in (*flows, "positive", "negative")}})
+        .withColumns({name: from_cents(name) for name in (*flows, "positive", "negative")})
+        .withColumn("month", month_text("month"))
     )
 
 

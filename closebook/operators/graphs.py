@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from closebook.functions.columns import present
 from closebook.operators.joins import lookup
 from closebook.operators.skew import HotKeys, find_hot_keys
 from closebook.workspace import materialize
@@ -50,7 +51,7 @@ def _large_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     joined = lookup(links, _smallest_neighbour(links, "low"), "low", row_id="high", hot=hot)
     return _without_repeats(
-        joined.select("high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("changed"))
+        joined.select("high", F.coalesce("smallest", "low").alias("low"), present("smallest").alias("changed"))
     )
 
 

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key dominates, and broadcasts that are checked first."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -54,19 +54,19 @@ def lookup(
     row_id: str | Sequence[str] = "id",
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``dimension`` with one row per key, salting the keys that are hot in ``rows``.
+    """Join many distinct ``rows`` to a ``dimension`` with one row per key, salting the keys that are hot.
 
     The rows of a hot key, null included, are spread by a hash of ``row_id``, and only the dimension
     rows of those keys are repeated. Pass ``hot`` when the keys are known or ``rows`` is costly to sample.
     """
-    on, row_id = _names(on), _names(row_id)
-    hot = find_hot_keys(rows, on, row_id) if hot is None else hot
+    key, row_id = _names(on), _names(row_id)
+    hot = find_hot_keys(rows, key, row_id) if hot is None else hot
     if not hot:
-        return rows.join(dimension, on, how)
-    salts = F.when(hot.covers(on), hot.pieces).otherwise(1).cast("bigint")
+        return rows.join(dimension, key, how)
+    salts = F.when(hot.covers(key), hot.pieces).otherwise(1).cast("bigint")
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(*row_id), salts))
     repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, SALT], how).drop(SALT)
+    return salted.join(repeated, [*key, SALT], how).drop(SALT)
 
 
 def same_key(key: Sequence[str], prefix: str) -> Column:
@@ -81,16 +81,21 @@ def refuse_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"cannot add columns that are already there: {', '.join(taken)}")
 
 
-def enrich(
-    rows: DataFrame, dimension: DataFrame, on: str, add: Mapping[str, str], row_id: str | Sequence[str] = "id"
-) -> DataFrame:
-    """Append columns of the dimension row whose ``id`` is in the column ``on``; ``add`` maps new to old names.
+def enrich(rows: DataFrame, dimension: DataFrame, on: str, add: Sequence[str]) -> DataFrame:
+    """Append the columns ``add`` of the dimension row whose unique ``id`` is in the column ``on``.
 
-    Rows without a match stay and get nulls. A new name that ``rows`` already has is refused.
+    Rows without a match stay and get nulls, and a name that ``rows`` already has is refused. ``rows`` may
+    hold copies, which no salt could tell apart. The rows of hot keys are therefore not shuffled at all:
+    their dimension rows, one per hot key, are broadcast.
     """
     refuse_columns(rows, add)
-    wanted = dimension.select(F.col("id").alias(on), *(F.col(old).alias(new) for new, old in add.items()))
-    return lookup(rows, wanted, on, row_id=row_id).select(*rows.columns, *add)
+    wanted = dimension.select(F.col("id").alias(on), *add)
+    hot = find_hot_keys(rows, [on], row_id=None)
+    if not hot:
+        return rows.join(wanted, on, "left").select(*rows.columns, *add)
+    is_hot = hot.covers([on])
+    in_place = rows.where(is_hot).join(F.broadcast(wanted.where(is_hot)), on, "left")
+    return rows.where(~is_hot).join(wanted, on, "left").union(in_place).select(*rows.columns, *add)
 
 
 def flag_in(rows: DataFrame, text: str, values: DataFrame, flag: str) -> DataFrame:

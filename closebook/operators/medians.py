@@ -14,11 +14,11 @@ def exact_median(histogram: DataFrame, key: Sequence[str], value: str, weight: s
     The median of an even count is the mean of the two middle values. Unlike Spark's own ``median``, this
     never holds a group's values in one task.
     """
-    ranked = in_order(histogram, key, [value]).running(_through=running_sum(weight), _all=running_sum(weight, WHOLE)).rows
+    ranked = in_order(histogram, key, [value]).running(_through=running_sum(weight), _all=running_sum(weight, WHOLE))
     through, before = F.col("_through"), F.col("_through") - F.col(weight)
     in_the_middle = (before * 2 <= F.col("_all")) & (through * 2 >= F.col("_all"))
     return (
-        ranked.where(in_the_middle)
+        ranked.rows.where(in_the_middle)
         .groupBy(*key)
         .agg(((F.min(value) + F.max(value)) * F.expr("0.5")).alias("median"), F.max("_all").alias(weight))
     )

@@ -7,10 +7,10 @@ summaries number one per slice, a few per task, whatever the size of the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import ColumnOrName, column
@@ -36,6 +36,16 @@ class Running:
     combine: Callable[[Column, Column], Column]
     frame: tuple[int, int]
 
+    def within(self, rows_of_slice: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(rows_of_slice.rowsBetween(*self.frame))
+
+    def carried(self, summary: str, slices_of_key: WindowSpec) -> Column:
+        """Return what a slice takes over from the others, given the ``summary`` of each."""
+        return self.aggregate(summary).over(slices_of_key.rowsBetween(*(WHOLE if self.frame == WHOLE else BEFORE)))
+
+    def completed(self, own: str, carried: str) -> Column:
+        return F.coalesce(carried, own) if self.frame == WHOLE else self.combine(F.col(own), F.col(carried))
+
 
 def _add(own: Column, earlier: Column) -> Column:
     return F.coalesce(own + earlier, own, earlier)
@@ -84,33 +94,30 @@ class Sequences:
 
     def running(self, **measures: Running) -> Sequences:
         """Add one column per measure. A further call may build on them and costs the rows no new shuffle."""
-        direction = F.desc if self.descending else F.asc
-        in_slice = Window.partitionBy(*self.key, SLICE).orderBy(*map(direction, self.order))
-        own = {name: m.aggregate(m.value).over(in_slice.rowsBetween(*m.frame)) for name, m in measures.items()}
-        scanned = self.sliced.withColumns(own)
+        in_slice = Window.partitionBy(*self.key, SLICE).orderBy(*map(self._sorted, self.order))
+        scanned = self.sliced.withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
         if not self.hot:
             return replace(self, sliced=scanned)
+        carried = self._carried_into_slices(measures)
+        completed = {name: measure.completed(name, f"{CARRIED}{name}") for name, measure in measures.items()}
+        joined = scanned.join(F.broadcast(carried), same_key([*self.key, SLICE], CARRIED), "left")
+        return replace(self, sliced=joined.withColumns(completed).drop(*carried.columns))
 
-        slice_key = [*self.key, SLICE]
-        summaries = (
+    def _carried_into_slices(self, measures: Mapping[str, Running]) -> DataFrame:
+        """Return one row per slice of a hot key: no more than the cut points and the hot keys together."""
+        across = Window.partitionBy(*self.key).orderBy(self._sorted(SLICE))
+        return (
             self.sliced.where(self.hot.covers(self.key))
-            .groupBy(*slice_key)
+            .groupBy(*self.key, SLICE)
             .agg(*(self._summary(measure).alias(name) for name, measure in measures.items()))
+            .select(
+                *(F.col(name).alias(f"{CARRIED}{name}") for name in (*self.key, SLICE)),
+                *(measure.carried(name, across).alias(f"{CARRIED}{name}") for name, measure in measures.items()),
+            )
         )
-        across = Window.partitionBy(*self.key).orderBy(direction(SLICE))
-        carried = summaries.select(
-            *(F.col(name).alias(_carried(name)) for name in slice_key),
-            *(
-                m.aggregate(name).over(across.rowsBetween(*(WHOLE if m.frame == WHOLE else BEFORE))).alias(_carried(name))
-                for name, m in measures.items()
-            ),
-        )
-        completed = {
-            name: F.coalesce(_carried(name), name) if m.frame == WHOLE else m.combine(F.col(name), F.col(_carried(name)))
-            for name, m in measures.items()
-        }
-        joined = scanned.join(F.broadcast(carried), same_key(slice_key, CARRIED), "left")
-        return replace(self, sliced=joined.withColumns(completed).drop(*carried.columns))
+
+    def _sorted(self, name: str) -> Column:
+        return F.desc(name) if self.descending else F.asc(name)
 
     def _summary(self, measure: Running) -> Column:
         """Aggregate a slice whose rows come in no particular order."""
@@ -120,10 +127,6 @@ class Sequences:
         return at_the_end(measure.value, F.when(measure.value.isNotNull(), F.struct(*self.order)))
 
 
-def _carried(name: str) -> str:
-    return f"{CARRIED}{name}"
-
-
 def in_order(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], descending: bool = False, hot: HotKeys | None = None
 ) -> Sequences:
@@ -133,5 +136,5 @@ def in_order(
     """
     if hot is None:
         hot = find_hot_keys(rows, key, order) if key else whole_table(rows, order)
-    number = Slicer(rows, key, order, hot).slice_of(order) if hot else F.lit(0)
-    return Sequences(rows.withColumn(SLICE, number), key, order, descending, hot)
+    sliced = Slicer(rows, key, order, hot).number(rows, SLICE, order) if hot else rows.withColumn(SLICE, F.lit(0))
+    return Sequences(sliced, key, order, descending, hot)

@@ -1,8 +1,8 @@
 """Finding the keys that are too large for one task, and cutting their rows into pieces.
 
 A sample decides only how the work is divided. Every row is still processed, and results are the same
-whichever keys the sample finds. Samples and pieces come from hashes of row values, so a task that is
-retried sends each row where it went before.
+whichever keys the sample finds. A row's piece follows from its values alone, so a task that is retried
+sends each row where it went before.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from closebook.session import int_setting, reads_little, task_count
 MIN_HOT_ROWS_SETTING = "spark.closebook.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 50_000
 
-MAX_HOT_KEYS = 1000
+# Pieces reach tasks by their hash, so it takes many small ones to load the tasks evenly.
+PIECES_PER_TASK = 16
+MAX_PIECES = 8192
+
 SAMPLED_ROWS_OF_SMALLEST_HOT_KEY = 64
-PIECES_PER_TASK = 4
+SAMPLED_ROWS_PER_SLICE = 16
 SAMPLE_SEED, CUT_SEED = 1, 2
 
 # Cut points pass through JSON text, which by default would drop microseconds.
@@ -31,7 +34,10 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table, known by their hashes; false when there are none."""
+    """The heaviest keys of a table, known by their ``hashes``; false when there are none.
+
+    Together they have about ``rows`` rows, which should be divided into ``pieces``.
+    """
 
     hashes: tuple[int, ...] = ()
     rows: int = 0
@@ -50,66 +56,76 @@ def key_hash(key: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*key) if key else F.lit(0).cast("bigint")
 
 
-def _in_sample(row_id: Sequence[ColumnOrName], fraction: float, seed: int) -> Column:
-    """Unlike ``DataFrame.sample``, this test can be pushed below a ``distinct`` or a union."""
-    return F.xxhash64(F.lit(seed), *row_id) / 2.0**64 + 0.5 <= fraction
+def _sample(rows: DataFrame, identity: Sequence[str], fraction: float, seed: int) -> DataFrame:
+    """Unlike ``DataFrame.sample``, this filter can be pushed below a ``distinct`` or a union."""
+    return rows.where(F.xxhash64(F.lit(seed), *identity) / 2.0**64 + 0.5 <= fraction)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: Sequence[str] = ("id",)) -> HotKeys:
-    """Estimate the heaviest values of ``key`` from a sample; ``row_id`` tells the rows of a key apart.
+def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: Sequence[str] | None = ("id",)) -> HotKeys:
+    """Estimate the heaviest values of ``key`` from a sample.
 
-    A key is hot if it alone is half of what one task would get if the rows were spread evenly.
+    ``row_id`` tells the rows of a key apart; pass None where copies of a row count as rows. A key is hot if
+    it alone is half of an even share of the work, so there are at most two hot keys per task.
     """
     if reads_little(rows):
         return HotKeys()
     spark = rows.sparkSession
     min_rows, tasks = int_setting(spark, MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS), task_count(spark)
     fraction = min(1.0, SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_rows)
-    counts = (
-        rows.where(_in_sample([*key, *row_id], fraction, SAMPLE_SEED))
-        .select(key_hash(key).alias("hash"))
+    sampled = _sample(rows, [*key, *row_id], fraction, SAMPLE_SEED) if row_id else rows.sample(fraction, SAMPLE_SEED)
+    all_then_heaviest = (
+        sampled.select(key_hash(key).alias("hash"))
         .rollup("hash")
         .agg((F.count("*") / fraction).alias("rows"))
         .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
-        .take(1 + min(2 * tasks, MAX_HOT_KEYS))
+        .take(1 + 2 * tasks)
     )
-    heaviest = [count for count in counts[1:] if count.rows >= max(min_rows, counts[0].rows / tasks / 2)]
-    hot_rows = round(sum(count.rows for count in heaviest))
-    pieces = max(1, min(tasks * PIECES_PER_TASK, hot_rows * PIECES_PER_TASK // min_rows))
-    return HotKeys(tuple(count.hash for count in heaviest), hot_rows, pieces)
+    if not all_then_heaviest:
+        return HotKeys()
+    everything, *heaviest = all_then_heaviest
+    hot = [count for count in heaviest if count.rows >= max(min_rows, everything.rows / tasks / 2)]
+    hot_rows = round(sum(count.rows for count in hot))
+    pieces = min(PIECES_PER_TASK * min(tasks, hot_rows // min_rows), MAX_PIECES)
+    return HotKeys(tuple(count.hash for count in hot), hot_rows, max(1, pieces))
 
 
 def whole_table(rows: DataFrame, row_id: Sequence[str]) -> HotKeys:
     """Treat all rows as one key. That key is hot at any size, as it would leave all tasks but one idle."""
-    return find_hot_keys(rows, [], row_id) or HotKeys((0,), DEFAULT_MIN_HOT_ROWS, task_count(rows.sparkSession))
+    return find_hot_keys(rows, [], row_id) or HotKeys((0,), DEFAULT_MIN_HOT_ROWS, PIECES_PER_TASK)
 
 
 class Slicer:
     """Cuts the ordered rows of each hot key into consecutive slices of about equal size.
 
-    The cut points are sampled rows, about ``hot.pieces`` of them. Slices are therefore even wherever the
-    rows bunch up, even if they all share one instant, provided that ``order`` tells them apart.
+    The cut points are evenly spaced rows of a sample, at most ``hot.pieces`` of them. Slices are therefore
+    even wherever the rows bunch up, even if they all share one instant, provided that ``order`` tells them apart.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], hot: HotKeys):
         self._key, self._hot = key, hot
-        sampled = rows.where(hot.covers(key) & _in_sample([*key, *order], hot.pieces / hot.rows, CUT_SEED))
-        points = sampled.agg(F.collect_set(self._position(order)).alias("points"))
-        text, self.cut_count = points.select(F.to_json("points", JSON_OPTIONS), F.size("points")).first()
-        self._cuts = F.sort_array(F.from_json(F.lit(text), points.schema["points"].dataType, JSON_OPTIONS))
+        fraction = hot.pieces * SAMPLED_ROWS_PER_SLICE / hot.rows
+        stride = F.ceil(F.size("sample") / hot.pieces)
+        cuts = (
+            _sample(rows.where(hot.covers(key)), [*key, *order], fraction, CUT_SEED)
+            .agg(F.sort_array(F.collect_set(self._position(order))).alias("sample"))
+            .select(F.filter("sample", lambda _, index: index % stride == 0).alias("cuts"))
+        )
+        text, self._cut_count = cuts.select(F.to_json("cuts", JSON_OPTIONS), F.size("cuts")).first()
+        self._cuts = F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType, JSON_OPTIONS))
 
     def _position(self, order: Sequence[ColumnOrName]) -> Column:
         parts = [key_hash(self._key), *map(column, order)]
         return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
 
-    def slice_of(self, order: Sequence[ColumnOrName]) -> Column:
-        """Return a number that never falls as ``order`` rises within a key; 0 for keys that are not hot."""
-        position = self._position(order)
-
-        def narrow(cuts_passed: Column, step: Column) -> Column:
-            further = cuts_passed + step
-            return F.when(F.get(self._cuts, further - 1) <= position, further).otherwise(cuts_passed)
-
-        halving_steps = [2**power for power in range(self.cut_count.bit_length(), -1, -1)]
-        binary_search = F.aggregate(F.lit(halving_steps), F.lit(0), narrow)
-        return F.when(self._hot.covers(self._key), binary_search).otherwise(0)
+    def number(self, rows: DataFrame, name: str, order: Sequence[ColumnOrName]) -> DataFrame:
+        """Append ``name``: a slice number that never falls as ``order`` rises within a key; 0 for other keys.
+
+        It is found by binary search, written out step by step so that it stays in generated code.
+        """
+        position = F.when(self._hot.covers(self._key), self._position(order))
+        rows = rows.withColumns({"_position": position, name: F.lit(0)})
+        for power in reversed(range(self._cut_count.bit_length())):
+            further = F.col(name) + 2**power
+            has_passed = F.col("_position") >= F.get(self._cuts, further - 1)
+            rows = rows.withColumn(name, F.when(has_passed, further).otherwise(F.col(name)))
+        return rows.drop("_position")

@@ -2,18 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.defaults import AS_OF
 from closebook.functions.channels import is_reported_media
 from closebook.functions.columns import classify, each_of, present, record
+from closebook.functions.methods import OTHER_BUCKET, method_bucket
 from closebook.functions.money import as_total, ratio, total, total_if
-from closebook.functions.months import Month, credit_month_of, instant, month_of, month_text
-from closebook.ingest.order_changes import latest_changes
+from closebook.functions.months import Month, Period, credit_month_of, month_of, month_text
 from closebook.operators.classification import BusinessUnits
+from closebook.reports.served_orders import reported_orders
 from closebook.sources import SourceLike, open_source
-from closebook.sources.schemas import BUSINESS_UNITS, CREDIT_LOGS, ORDER_CHANGES, ORDERS
+from closebook.sources.schemas import BUSINESS_UNITS, CREDIT_LOGS, ORDERS, PAYMENTS
 
 
 def served_orders_exclusions(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -24,13 +25,14 @@ def served_orders_exclusions(spark: SparkSession, source: SourceLike) -> DataFra
     tables = open_source(spark, source, [ORDERS, BUSINESS_UNITS])
     passes = F.col("outcome") == "reported"
     outcome = classify(
-        [(~F.col("reported"), "category"), (F.col("order_media").isNull(), "no_media"), (~is_reported_media(), "media")],
+        [(~F.col("reported"), "category"), (~present("order_media"), "no_media"), (~is_reported_media(), "media")],
         "reported",
     )
     served = (
         BusinessUnits.of(tables)
         .assign(tables.table(ORDERS).where(present("closed_date")))
-        .select("id", "order_unique_id", month_of("closed_date").alias("month"), outcome.alias("outcome"), "gmv", "revenue")
+        .withColumns({"month": month_of("closed_date"), "outcome": outcome})
+        .select("id", "order_unique_id", "month", "outcome", "gmv", "revenue")
         .distinct()
     )
     groups = served.groupBy("month", "outcome", F.when(passes, F.col("order_unique_id")).alias("booking")).agg(
@@ -92,47 +94,50 @@ def late_payment_entries(spark: SparkSession, source: SourceLike) -> DataFrame:
         "amount",
         where=present("created_at", "recorded_at"),
     )
-    entries = payments.groupBy(month_of("paid_on").alias("payment_month"), month_of("recorded_on").alias("recorded_month")).agg(
+    entries = payments.groupBy(
+        month_of("paid_on").alias("payment_month"), month_of("recorded_on").alias("recorded_month")
+    ).agg(
         F.count("*").alias("n_payments"),
         total("amount").alias("amount"),
         F.max(F.datediff("recorded_on", "paid_on")).alias("max_delay_days"),
     )
+    n_in_month = F.sum("n_payments").over(Window.partitionBy("payment_month"))
     return (
-        entries.withColumn("month_share", ratio("n_payments", F.sum("n_payments").over(Window.partitionBy("payment_month"))))
+        entries.withColumn("month_share", ratio("n_payments", n_in_month))
         .where(F.col("recorded_month") > F.col("payment_month"))
         .withColumns({"payment_month": month_text("payment_month"), "recorded_month": month_text("recorded_month")})
     )
 
 
-def closed_month_restatement(spark: SparkSession, source: SourceLike, *, as_of: date = AS_OF) -> DataFrame:
-    """Show how the change log restates the orders and revenue of months that had ended by ``as_of``."""
-    tables = open_source(spark, source, [ORDERS, ORDER_CHANGES, BUSINESS_UNITS])
-    figures = ("closed_date", "master_category_id", "revenue")
-    stored = tables.orders(*figures).select("id", F.struct(*figures).alias("stored"))
-    changes = latest_changes(tables.table(ORDER_CHANGES), *figures).select("id", "deleted", F.struct(*figures).alias("changed"))
-    current = F.when(F.col("deleted").isNull(), F.col("stored")).when(~F.col("deleted"), F.col("changed"))
-    versions = (
-        stored.join(changes, "id", "full")
-        .select(each_of(record(is_after=F.lit(False), order="stored"), record(is_after=F.lit(True), order=current)))
-        .select("is_after", "order.*")
-        .where(F.col("closed_date") < instant(Month.of(as_of).start))
+def served_orders_overstatement(spark: SparkSession, source: SourceLike, *, as_of: date = AS_OF) -> DataFrame:
+    """Show by how much repeated rows inflate each payment column of the served-orders report, month by month.
+
+    That report counts a repeated payment or order again, as finance has always received it. ``actual`` counts
+    each once, and ``n_orders_affected`` is the number of orders on which the two differ.
+    """
+    tables = open_source(spark, source, [ORDERS, PAYMENTS, BUSINESS_UNITS])
+    orders = (
+        reported_orders(tables, Period(None, Month.before(as_of)))
+        .groupBy(F.col("id").alias("partner_order_id"))
+        .agg(month_of(F.max("closed_date")).alias("month"), F.count("*").alias("order_copies"))
     )
-    after = F.col("is_after")
-    sides = (
-        BusinessUnits.of(tables)
-        .assign(versions)
-        .groupBy(month_of("closed_date").alias("month"), "sbu")
+    paid = (
+        tables.table(PAYMENTS)
+        .where(method_bucket() != OTHER_BUCKET)
+        .groupBy("id", "partner_order_id", method_bucket().alias("method_bucket"), "amount")
+        .agg(total("amount").alias("with_copies"))
+        .groupBy("partner_order_id", "method_bucket")
+        .agg(total("with_copies").alias("with_copies"), total("amount").alias("actual"))
+    )
+    reported = F.col("with_copies") * F.col("order_copies")
+    return (
+        paid.join(orders, "partner_order_id")
+        .groupBy("month", "method_bucket")
         .agg(
-            F.count_if(~after).alias("orders_before"),
-            F.count_if(after).alias("orders_after"),
-            total_if(~after, "revenue").alias("revenue_before"),
-            total_if(after, "revenue").alias("revenue_after"),
+            total(reported).alias("reported"),
+            total("actual").alias("actual"),
+            total(reported - F.col("actual")).alias("overstated"),
+            F.count_if(reported != F.col("actual")).alias("n_orders_affected"),
         )
-    )
-
-    def change(figure: str) -> Column:
-        return F.col(f"{figure}_after") - F.col(f"{figure}_before")
-
-    return sides.where((change("orders") != 0) | (change("revenue") != 0)).withColumns(
-        {"month": month_text("month"), "revenue_change": as_total(change("revenue"))}
+        .withColumn("month", month_text("month"))
     )

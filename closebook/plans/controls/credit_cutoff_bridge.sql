@@ -1,5 +1,6 @@
 WITH logs AS (
-    SELECT amount, strftime(created_at, '%Y-%m') AS by_calendar, strftime(created_at - INTERVAL 6 HOUR, '%Y-%m') AS by_credit
+    SELECT amount, strftime(created_at, '%Y-%m') AS by_calendar,
+        strftime(created_at - INTERVAL 6 HOUR, '%Y-%m') AS by_credit
     FROM bonus_logs
     WHERE created_at IS NOT NULL
 ),

@@ -12,7 +12,8 @@ chains AS (
     FROM gaps
 )
 SELECT id AS payment_id, previous_id,
-    first_value(id) OVER (PARTITION BY partner_order_id, amount, lower(method), chain_no ORDER BY created_at, id) AS first_id,
+    first_value(id) OVER (PARTITION BY partner_order_id, amount, lower(method), chain_no ORDER BY created_at, id)
+        AS first_id,
     partner_order_id, amount
 FROM chains
 QUALIFY follows_closely

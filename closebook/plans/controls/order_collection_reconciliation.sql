@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT coalesce(o.id, p.partner_order_id) AS partner_order_id, o.id IS NOT NULL AS is_order, o.collection AS recorded,
+    SELECT coalesce(o.id, p.partner_order_id) AS partner_order_id, o.id IS NOT NULL AS is_order,
+        o.collection AS recorded,
         count(p.id) AS n_payments, coalesce(sum(p.amount), 0)::DECIMAL(18, 2) AS paid
     FROM orders o FULL JOIN payments p ON p.partner_order_id = o.id
     GROUP BY ALL

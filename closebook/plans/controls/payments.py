@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import classify, present, record
+from closebook.functions.columns import ColumnOrName, classify, present, record
 from closebook.functions.money import from_cents, ratio, to_cents, whole_cents
 from closebook.functions.months import month_of
 from closebook.operators.joins import broadcast_if_small, lookup, narrow_to
@@ -20,13 +20,17 @@ from closebook.workspace import materialize, reusable
 DOUBLE_POSTING_GAP = timedelta(minutes=10)
 
 
-def double_postings(tables: Source, within: timedelta = DOUBLE_POSTING_GAP) -> DataFrame:
-    """Return the payments that follow one of the same order, amount and method ``within`` a short time."""
+def double_postings(tables: Source, *columns: ColumnOrName, within: timedelta = DOUBLE_POSTING_GAP) -> DataFrame:
+    """Return the payments that follow one of the same order, amount and method ``within`` a short time.
+
+    Each has any further ``columns`` asked for, its predecessor as ``previous_id`` and its chain's ``first_id``.
+    """
     payments = tables.payments(
         "partner_order_id",
         "amount",
         F.lower("method").alias("method"),
         "created_at",
+        *columns,
         where=present("partner_order_id", "created_at", "method") & (F.col("amount") > 0),
     )
     follows_closely = F.coalesce(F.col("created_at") - F.col("previous_at") <= F.lit(within), F.lit(False))
@@ -35,13 +39,16 @@ def double_postings(tables: Source, within: timedelta = DOUBLE_POSTING_GAP) -> D
         .running(previous_id=previous("id"), previous_at=previous("created_at"))
         .running(first_id=latest(F.when(~follows_closely, F.col("id"))))
         .rows.where(follows_closely)
-        .select(F.col("id").alias("payment_id"), "previous_id", "first_id", "partner_order_id", "amount")
     )
 
 
-def double_posted_payments(spark: SparkSession, source: SourceLike, *, within: timedelta = DOUBLE_POSTING_GAP) -> DataFrame:
+def double_posted_payments(
+    spark: SparkSession, source: SourceLike, *, within: timedelta = DOUBLE_POSTING_GAP
+) -> DataFrame:
     """Flag payments that were probably posted twice under different ids, with the one that began the chain."""
-    return double_postings(open_source(spark, source), within)
+    return double_postings(open_source(spark, source), within=within).select(
+        F.col("id").alias("payment_id"), "previous_id", "first_id", "partner_order_id", "amount"
+    )
 
 
 def refund_matching(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -53,8 +60,9 @@ def refund_matching(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
     is_refund, can_match = F.col("amount") < 0, present("partner_order_id", "created_at")
     payments = tables.table(PAYMENTS)
-    movements = (
-        narrow_to(payments.where(can_match & (F.col("amount") != 0)), payments.where(is_refund).select("partner_order_id"))
+    refunded_orders = payments.where(is_refund).select("partner_order_id")
+    movements = reusable(
+        narrow_to(payments.where(can_match & (F.col("amount") != 0)), refunded_orders)
         .select("id", "partner_order_id", "created_at", is_refund.alias("is_refund"), F.abs("amount").alias("refunded"))
         .distinct()
     )
@@ -95,8 +103,9 @@ def payment_amount_outliers(
     priced = materialize(lookup(payments, orders, "partner_order_id", "inner").select("id", category, "amount"))
     histogram = materialize(priced.groupBy(category, "amount").agg(F.count("*").alias("n")))
     medians = exact_median(histogram, [category], "amount", "n").where(F.col("n") >= min_payments)
+    centres = medians.select(category, F.col("median").alias("centre"))
     distances = (
-        lookup(histogram, medians.select(category, F.col("median").alias("centre")), category, "inner", row_id="amount")
+        lookup(histogram, centres, category, "inner", row_id="amount")
         .groupBy(category, "centre", F.abs(F.col("amount") - F.col("centre")).alias("distance"))
         .agg(F.sum("n").alias("n"))
     )
@@ -127,7 +136,8 @@ def monetary_unit_audit_sample(
     first_point, step = whole_cents(start), whole_cents(interval)
     if first_point <= 0 or step <= 0:
         raise ValueError("the start and the interval of a sample must be positive")
-    payments = open_source(spark, source).payments("created_at", "amount", where=present("created_at") & (F.col("amount") > 0))
+    is_received = present("created_at") & (F.col("amount") > 0)
+    payments = open_source(spark, source).payments("created_at", "amount", where=is_received)
 
     def points_up_to(cents: Column) -> Column:
         return F.when(cents >= first_point, F.call_function("div", cents - first_point, F.lit(step)) + 1).otherwise(0)
@@ -138,5 +148,6 @@ def monetary_unit_audit_sample(
         .running(through=running_sum(to_cents("amount")))
         .rows.withColumn("n_points", points_up_to(through) - points_up_to(through - to_cents("amount")))
         .where(F.col("n_points") > 0)
-        .select(F.col("id").alias("payment_id"), "created_at", "amount", from_cents(through).alias("cumulative"), "n_points")
+        .withColumn("cumulative", from_cents(through))
+        .select(F.col("id").alias("payment_id"), "created_at", "amount", "cumulative", "n_points")
     )

@@ -6,14 +6,46 @@ Each side is reduced to one row per order before the sides meet, so a very busy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import classify, present
+from closebook.functions.columns import classify, named, present
 from closebook.functions.methods import is_bonus
-from closebook.functions.money import as_total, negative_part, positive_part, total
+from closebook.functions.money import TOTAL, as_total, negative_part, positive_part, total
+from closebook.functions.months import month_of, month_text
 from closebook.operators.joins import lookup, narrow_to
 from closebook.operators.skew import find_hot_keys
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import CREDIT_LOGS, ORDERS, PAYMENTS
 
+# An order's total -> what its other columns say that it should be.
+ORDER_TOTALS = {
+    "discount": "discount_platform + discount_partner",
+    "collection": "collected_sp + collected_platform",
+    "due": "billed_amount - collection",
+    "sp_cost": "sp_cost_service + sp_cost_additional + sp_cost_delivery",
+}
+
+
+def order_total_checks(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Check, by served month, that each total on an order agrees with the columns that it is made of.
+
+    The served-orders report prints both, so its readers notice when they don't. ``gap`` sums the absolute
+    differences; an order with a null on either side is counted in ``n_incomplete``.
+    """
+    gaps = {name: F.expr(f"abs({name} - ({parts}))").cast(TOTAL) for name, parts in ORDER_TOTALS.items()}
+    month, gap = month_of("closed_date").alias("month"), F.col("gap")
+    return (
+        open_source(spark, source)
+        .orders(month, *named(gaps), where=present("closed_date"))
+        .unpivot("month", list(ORDER_TOTALS), "total_name", "gap")
+        .groupBy("month", "total_name")
+        .agg(
+            F.count_if(gap == 0).alias("n_agreeing"),
+            F.count_if(gap > 0).alias("n_differing"),
+            F.count_if(gap.isNull()).alias("n_incomplete"),
+            total(gap).alias("gap"),
+        )
+        .withColumn("month", month_text("month"))
+    )
+
 
 def order_collection_reconciliation(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Find orders whose recorded collection disagrees with their payments, and payments that have no order."""
@@ -26,7 +58,7 @@ def order_collection_reconciliation(spark: SparkSession, source: SourceLike) ->
     )
     no_order = F.col("is_order").isNull()
     issue = classify(
-        [(no_order, "no_order"), (F.col("recorded").isNull(), "not_recorded"), (F.col("n_payments") == 0, "no_payments")],
+        [(no_order, "no_order"), (~present("recorded"), "not_recorded"), (F.col("n_payments") == 0, "no_payments")],
         "different",
     )
     return (
@@ -83,7 +115,10 @@ def cancelled_orders_unrefunded(spark: SparkSession, source: SourceLike) -> Data
         .where(F.col("held") > 0)
     )
     served = (
-        tables.table(ORDERS).where(present("closed_date")).groupBy("order_unique_id").agg(F.min("id").alias("served_as_id"))
+        tables.table(ORDERS)
+        .where(present("closed_date"))
+        .groupBy("order_unique_id")
+        .agg(F.min("id").alias("served_as_id"))
     )
     unrefunded = tables.orders("order_unique_id", "cancelled_date", where=is_cancelled).join(held, "id")
     return lookup(unrefunded, served, "order_unique_id", hot=find_hot_keys(cancelled, ["order_unique_id"])).select(

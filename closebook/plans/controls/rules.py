@@ -9,8 +9,9 @@ from closebook.functions.methods import OTHER_BUCKET, intended_method, method_bu
 from closebook.functions.money import as_total, total, total_if
 from closebook.functions.months import month_of, month_text
 from closebook.operators.classification import RULE_INPUTS, BusinessUnits, DivisionRules
+from closebook.operators.joins import flag_in, narrow_to
 from closebook.sources import SourceLike, open_source
-from closebook.sources.schemas import BUSINESS_UNITS, DIVISION_RULES, LOCATIONS, ORDERS
+from closebook.sources.schemas import BUSINESS_UNITS, DIVISION_RULES, LOCATIONS, ORDERS, PAYMENTS
 
 
 def order_classification(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -27,7 +28,8 @@ def division_rule_coverage(spark: SparkSession, source: SourceLike) -> DataFrame
     """
     tables = open_source(spark, source, [ORDERS, DIVISION_RULES, LOCATIONS])
     rules = DivisionRules.of(tables)
-    kinds = tables.orders(*RULE_INPUTS, "gmv").groupBy(*RULE_INPUTS).agg(F.count("*").alias("n"), total("gmv").alias("gmv"))
+    orders = tables.orders(*RULE_INPUTS, "gmv")
+    kinds = orders.groupBy(*RULE_INPUTS).agg(F.count("*").alias("n"), total("gmv").alias("gmv"))
     decided = rules.classify(kinds).withColumnRenamed("rule_id", "winner").drop("division")
     won = F.col("rule_id") == F.col("winner")
     coverage = (
@@ -48,6 +50,40 @@ def division_rule_coverage(spark: SparkSession, source: SourceLike) -> DataFrame
     )
 
 
+def unidentified_collections(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """List the kinds of orders that no division rule matches, with the money collected on them.
+
+    Each row is a rule that finance could add. Where ``location_known`` is false, the order's location is
+    missing or not among the locations, which no location rule could ever match.
+    """
+    tables = open_source(spark, source, [ORDERS, PAYMENTS, DIVISION_RULES, LOCATIONS])
+    kind = ("master_category_id", "order_media", "location_known")
+    unmatched = DivisionRules.of(tables).classify(tables.table(ORDERS)).where(F.col("rule_id").isNull())
+    orders = (
+        flag_in(unmatched, "location", tables.table(LOCATIONS).select("name"), "location_known")
+        .withColumns({"partner_order_id": F.col("id"), "order_media": F.lower("order_media")})
+        .select("partner_order_id", *kind)
+    )
+    paid = (
+        narrow_to(tables.table(PAYMENTS), unmatched.select(F.col("id").alias("partner_order_id")))
+        .select("id", "partner_order_id", "created_at", "amount")
+        .distinct()
+        .groupBy("partner_order_id")
+        .agg(F.count("*").alias("n_payments"), total("amount").alias("amount"), F.max("created_at").alias("last_at"))
+    )
+    return (
+        orders.dropDuplicates(["partner_order_id"])
+        .join(paid, "partner_order_id")
+        .groupBy(*kind)
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.sum("n_payments").alias("n_payments"),
+            total("amount").alias("amount"),
+            F.max("last_at").alias("last_paid_at"),
+        )
+    )
+
+
 def unbucketed_payment_methods(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List, by month, the payment methods that no report column sums, with the method probably meant."""
     payments = open_source(spark, source).payments(

@@ -51,7 +51,9 @@ def text_profile(rows: DataFrame) -> DataFrame:
 def control_character_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Measure, per text column of the sources, what cleaning removes and what would overflow a spreadsheet cell."""
     tables = open_source(spark, source, TABLES_WITH_TEXT)
-    profiles = (text_profile(tables.table(name)).select(F.lit(name).alias("table_name"), "*") for name in TABLES_WITH_TEXT)
+    profiles = (
+        text_profile(tables.table(name)).select(F.lit(name).alias("table_name"), "*") for name in TABLES_WITH_TEXT
+    )
     return reduce(DataFrame.union, profiles)
 
 
@@ -106,7 +108,10 @@ def check_outcomes(tables: Source) -> DataFrame:
             "bonus_repeated",
             bonus_without_customer=~found,
         ),
-        _outcomes(_linked(customers, "profile_id", tables.table(PROFILES).select("id")), customer_without_profile=~found),
+        _outcomes(
+            _linked(customers, "profile_id", tables.table(PROFILES).select("id")),
+            customer_without_profile=~found,
+        ),
     ]
     return reduce(DataFrame.union, by_table)
 

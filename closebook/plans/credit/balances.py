@@ -46,9 +46,10 @@ def credit_liability_roll_forward(
     spark: SparkSession, source: SourceLike, *, since: date = BOOKS_OPENED, as_of: date = AS_OF
 ) -> DataFrame:
     """Roll the platform's liability for unspent customer credit forward from one credit month to the next."""
+    month = credit_month_of("created_at").alias("month")
     movements = (
         open_source(spark, source)
-        .credit_logs("user_id", credit_month_of("created_at").alias("month"), "amount", where=present(*MOVEMENT_COLUMNS))
+        .credit_logs("user_id", month, "amount", where=present(*MOVEMENT_COLUMNS))
         .withColumns({"granted": positive_part("amount"), "spent": negative_part("amount")})
     )
     rolled = roll_forward(movements, "user_id", [], "granted", "spent", Month.of(since), Month.before(as_of))

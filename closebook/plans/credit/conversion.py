@@ -10,33 +10,39 @@ from closebook.functions.money import total
 from closebook.functions.months import credit_month_of, month_text
 from closebook.functions.text import lowered_or_unknown
 from closebook.operators.sequences import in_order, latest
-from closebook.sources import SourceLike, open_source
+from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import CREDIT_LOGS, ORDERS
 
 
-def credit_to_order_conversion(spark: SparkSession, source: SourceLike, *, within: timedelta = timedelta(days=30)) -> DataFrame:
-    """Measure, by credit month and reason, how often a grant is followed by an order ``within`` a given time.
+def grants_with_next_order(tables: Source) -> DataFrame:
+    """Return each grant with the customer's ``next_order``: its ``id``, ``created_at`` and gmv as ``amount``.
 
     Each customer's grants and orders are walked backwards in one sequence, so that the order last passed
     is a grant's next one. An order at the very instant of a grant is passed after it and does not count.
     """
-    tables = open_source(spark, source, [CREDIT_LOGS, ORDERS])
-    grants = (
-        tables.table(CREDIT_LOGS)
-        .where(F.col("amount") > 0)
-        .select("id", "user_id", "created_at", F.lit(True).alias("is_grant"), "amount", lowered_or_unknown("reason").alias("reason"))
-    )
-    orders = tables.table(ORDERS).select("id", "customer_id", "created_date", F.lit(False), "gmv", F.lit(None))
+    grants = tables.table(CREDIT_LOGS).where(F.col("amount") > 0)
+    grants = grants.select("id", "user_id", "created_at", "amount", "reason", F.lit(True).alias("is_grant"))
+    orders = tables.table(ORDERS).select("id", "customer_id", "created_date", "gmv", F.lit(None), F.lit(False))
     events = grants.union(orders).where(present("user_id", "created_at")).distinct()
     sequence = in_order(events, ["user_id"], ["created_at", "is_grant", "id"], descending=True).running(
         next_order=latest(F.when(~F.col("is_grant"), F.struct("id", "created_at", "amount")))
     )
+    return sequence.rows.where("is_grant").drop("is_grant")
+
+
+def credit_to_order_conversion(
+    spark: SparkSession, source: SourceLike, *, within: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Measure, by credit month and reason, how often a grant is followed by an order ``within`` a given time.
+
+    Several grants may convert through one order, which then counts once in ``n_orders`` and ``gmv``.
+    """
     converts = F.col("next_order.created_at") - F.col("created_at") <= F.lit(within)
     by_order = (
-        sequence.rows.where("is_grant")
+        grants_with_next_order(open_source(spark, source, [CREDIT_LOGS, ORDERS]))
         .groupBy(
             credit_month_of("created_at").alias("month"),
-            "reason",
+            lowered_or_unknown("reason").alias("reason"),
             F.when(converts, F.col("next_order.id")).alias("order_id"),
             F.when(converts, F.col("next_order.amount")).alias("gmv"),
         )

@@ -8,6 +8,6 @@ covered AS (
     FROM balances
 )
 SELECT id, user_id, balance::DECIMAL(18, 2) AS balance, covered_balance::DECIMAL(18, 2) AS covered_balance,
-    greatest(-amount - lag(covered_balance, 1, 0) OVER (PARTITION BY user_id ORDER BY created_at, id), 0)::DECIMAL(18, 2)
-        AS uncovered
+    greatest(-amount - lag(covered_balance, 1, 0) OVER in_order, 0)::DECIMAL(18, 2) AS uncovered
 FROM covered
+WINDOW in_order AS (PARTITION BY user_id ORDER BY created_at, id)

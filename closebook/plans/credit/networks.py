@@ -27,29 +27,42 @@ def _contact_keys() -> Column:
     return F.array(mobile, F.when(email.contains("@"), email))
 
 
-def linked_customer_accounts(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Group the accounts that share a profile, mobile or email, even through others, and total their credit.
+def _links(profiles: DataFrame) -> DataFrame:
+    """Link the profiles that share a key to the first of them, so that a key shared by n costs n links."""
+    keys = profiles.select("node", F.explode("keys").alias("key")).dropna()
+    holders = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("holders"))
+    return lookup(keys, holders.where(F.col("holders") > 1), "key", "inner", row_id="node").select("node", "first")
+
 
-    Such groups show where one person collects sign-up credit many times. Accounts that share something are
-    linked only to the smallest of them, so a number shared by n accounts costs n links.
+def group_members(tables: Source) -> DataFrame:
+    """Return the ``id`` and ``group_id`` of every customer that is linked to another.
+
+    The accounts of one profile enter the graph as a single node, named after the smallest of them.
     """
-    tables = open_source(spark, source, [CUSTOMERS, PROFILES, CREDIT_LOGS])
     customers = tables.table(CUSTOMERS).select("id", "profile_id").dropna()
+    contacts = tables.table(PROFILES).select(F.col("id").alias("profile_id"), _contact_keys().alias("keys"))
     profiles = reusable(
         customers.groupBy("profile_id")
         .agg(F.min("id").alias("node"), F.count("*").alias("accounts"))
-        .join(tables.table(PROFILES).select(F.col("id").alias("profile_id"), _contact_keys().alias("keys")), "profile_id")
+        .join(contacts, "profile_id")
     )
-    keys = profiles.select("node", F.explode("keys").alias("key")).dropna()
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("users")).where(F.col("users") > 1)
-    components = connected_components(lookup(keys, shared, "key", "inner", row_id="node").select("node", "first"))
+    components = connected_components(_links(profiles))
     leaders = components.select(F.col("component").alias("node"), "component").distinct()
     linked_profiles = (
         profiles.join(components.union(leaders), "node", "left")
         .where(present("component") | (F.col("accounts") > 1))
         .select("profile_id", F.coalesce("component", "node").alias("group_id"))
     )
-    members = reusable(lookup(customers, linked_profiles, "profile_id", "inner").select("id", "group_id"))
+    return lookup(customers, linked_profiles, "profile_id", "inner").select("id", "group_id")
+
+
+def linked_customer_accounts(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Group the accounts that share a profile, mobile or email, even through others, and total their credit.
+
+    Such groups show where one person collects sign-up credit many times.
+    """
+    tables = open_source(spark, source, [CUSTOMERS, PROFILES, CREDIT_LOGS])
+    members = reusable(group_members(tables))
     groups = (
         members.join(_granted_by_customer(tables), "id", "left")
         .groupBy("group_id")

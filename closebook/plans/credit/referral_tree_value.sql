@@ -1,5 +1,6 @@
 WITH RECURSIVE placed(id, root_id, above) AS (
-    SELECT id, id, []::BIGINT[] FROM customers WHERE referrer_id IS NULL OR referrer_id NOT IN (SELECT id FROM customers)
+    SELECT id, id, []::BIGINT[] FROM customers
+    WHERE referrer_id IS NULL OR referrer_id NOT IN (SELECT id FROM customers)
     UNION ALL
     SELECT c.id, p.root_id, list_append(p.above, p.id) FROM placed p JOIN customers c ON c.referrer_id = p.id
 ),
@@ -12,7 +13,8 @@ downlines AS (
 ),
 trees AS (
     SELECT id, root_id, len(above)::INTEGER AS depth, coalesce(size, 0) AS downline_size,
-        coalesce(revenue, 0)::DECIMAL(18, 2) AS downline_revenue, coalesce(granted, 0)::DECIMAL(18, 2) AS downline_granted
+        coalesce(revenue, 0)::DECIMAL(18, 2) AS downline_revenue,
+        coalesce(granted, 0)::DECIMAL(18, 2) AS downline_granted
     FROM placed LEFT JOIN downlines USING (id)
 )
 SELECT id AS customer_id, root_id, depth, downline_size, downline_revenue, downline_granted

@@ -13,6 +13,7 @@ from closebook.functions.text import collector_name
 from closebook.operators.classification import DivisionRules, division_or_default, orders_with_division
 from closebook.operators.grouping import top_per_group
 from closebook.operators.joins import lookup
+from closebook.operators.skew import find_hot_keys
 from closebook.operators.spelling import commoner_spellings
 from closebook.session import task_count
 from closebook.sources import SourceLike, open_source
@@ -31,7 +32,11 @@ HEAVY_TOLERANCE = 0.1
 def collector_daily_cash_sheet(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Give each collector's cash takings per day, with a month-to-date total, for the cash hand-in check."""
     cash = open_source(spark, source).payments(
-        collector_name().alias("collector"), "partner_order_id", "created_at", "amount", where=present("created_at") & is_cash()
+        collector_name().alias("collector"),
+        "partner_order_id",
+        "created_at",
+        "amount",
+        where=present("created_at") & is_cash(),
     )
     days = cash.groupBy("collector", F.col("created_at").cast("date").alias("day")).agg(
         F.count("*").alias("n_payments"),
@@ -58,8 +63,9 @@ def top_collectors_by_division(spark: SparkSession, source: SourceLike, *, count
         "amount",
         where=present("created_at", "amount", collector_name()),
     )
+    orders = orders_with_division(DivisionRules.of(tables), tables.table(ORDERS))
     sums = (
-        lookup(payments, orders_with_division(DivisionRules.of(tables), tables.table(ORDERS)), "partner_order_id")
+        lookup(payments, orders, "partner_order_id", hot=find_hot_keys(tables.table(PAYMENTS), ["partner_order_id"]))
         .withColumn("division", division_or_default())
         .groupingSets([[*group, "collector"], group], *group, "collector")
         .agg(F.count("*").alias("n_payments"), total("amount").alias("amount"))
@@ -82,7 +88,8 @@ def collector_name_variants(spark: SparkSession, source: SourceLike) -> DataFram
         .agg(F.count("*").alias("n_payments"))
         .where(F.length("collector") >= MIN_COMPARED_NAME_LENGTH)
     )
-    return commoner_spellings(reusable(names), "collector", "n_payments").withColumnRenamed("suggested_count", "suggested_payments")
+    suggestions = commoner_spellings(reusable(names), "collector", "n_payments")
+    return suggestions.withColumnRenamed("suggested_count", "suggested_payments")
 
 
 def approx_heavy_collectors(spark: SparkSession, source: SourceLike, *, min_share: float = 0.005) -> DataFrame:
@@ -101,8 +108,9 @@ def approx_heavy_collectors(spark: SparkSession, source: SourceLike, *, min_shar
         F.expr(f"approx_top_k_accumulate(collector, {counters})").alias("sketch"), F.count("*").alias("n")
     )
     return (
-        sketches.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("n_total"))
-        .where(F.col("n_total") > 0)
+        # Grouping by a constant gives no row for no input, where combining no sketches at all would fail.
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("n_total"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "n_total")
         .where(F.col("count") >= F.col("n_total") * threshold)
         .toDF("collector", "estimated_rows", "n_total")

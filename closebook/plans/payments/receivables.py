@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook.defaults import AS_OF, BOOKS_OPENED
@@ -21,7 +21,8 @@ OLDEST_BUCKET = "91+"
 
 def receivables_aging(spark: SparkSession, source: SourceLike, *, as_of: date = AS_OF) -> DataFrame:
     """Age the money still owed on served orders at the end of last month, by division."""
-    tables, cut_off = open_source(spark, source, [ORDERS, PAYMENTS, DIVISION_RULES, LOCATIONS]), Month.of(as_of).first_day
+    tables = open_source(spark, source, [ORDERS, PAYMENTS, DIVISION_RULES, LOCATIONS])
+    cut_off = Month.of(as_of).first_day
     billed = tables.table(ORDERS).where((F.col("closed_date") < instant(cut_off)) & present("billed_amount"))
     paid = (
         tables.payments("partner_order_id", "amount", where=F.col("created_at") < instant(cut_off))
@@ -45,6 +46,10 @@ def receivables_aging(spark: SparkSession, source: SourceLike, *, as_of: date =
     )
 
 
+def _served_month() -> Column:
+    return month_of("closed_date").alias("served_month")
+
+
 def _order_movements(tables: Source, orders: DataFrame) -> DataFrame:
     """Repeat each order once for what was ``billed`` and once per ``month`` in which something was ``collected``.
 
@@ -58,7 +63,9 @@ def _order_movements(tables: Source, orders: DataFrame) -> DataFrame:
         .groupBy("partner_order_id")
         .agg(F.collect_list(F.struct("month", "billed", "collected", "n_payments")).alias("months"))
     )
-    billing = record(month="served_month", billed=as_total("billed_amount"), collected=nothing, n_payments=F.lit(0).cast("bigint"))
+    billing = record(
+        month="served_month", billed=as_total("billed_amount"), collected=nothing, n_payments=F.lit(0).cast("bigint")
+    )
     movements = F.array_append(F.coalesce("months", F.array()), billing)
     return orders.join(collected, "partner_order_id", "left").select(*orders.columns, F.inline(movements))
 
@@ -68,9 +75,10 @@ def receivables_roll_forward(
 ) -> DataFrame:
     """Roll each business unit's receivables and customer advances forward from month end to month end."""
     tables = open_source(spark, source, [ORDERS, PAYMENTS, BUSINESS_UNITS])
-    orders = tables.orders_for_payments("master_category_id", month_of("closed_date").alias("served_month"), "billed_amount")
+    orders = tables.orders_for_payments("master_category_id", _served_month(), "billed_amount")
     movements = BusinessUnits.of(tables).assign(_order_movements(tables, orders))
-    rolled = roll_forward(movements, "partner_order_id", ["sbu"], "billed", "collected", Month.of(since), Month.before(as_of))
+    first, last = Month.of(since), Month.before(as_of)
+    rolled = roll_forward(movements, "partner_order_id", ["sbu"], "billed", "collected", first, last)
     return rolled.withColumnsRenamed({"positive": "receivable", "n_positive": "n_owing", "negative": "advances"})
 
 
@@ -80,11 +88,11 @@ def served_month_collection_curve(spark: SparkSession, source: SourceLike) -> Da
     This ties the served-orders report, which goes by the served month, to the collection report.
     """
     tables = open_source(spark, source, [ORDERS, PAYMENTS])
-    served = tables.orders_for_payments(month_of("closed_date").alias("served_month"), "billed_amount", where=present("closed_date"))
+    served = tables.orders_for_payments(_served_month(), "billed_amount", where=present("closed_date"))
     lags = (
         _order_movements(tables, served)
         .groupBy("served_month", F.greatest(months_apart("month", "served_month"), F.lit(0)).alias("lag_months"))
-        .agg(F.sum("n_payments").alias("n_payments"), total("collected").alias("collected"), total("billed").alias("billed"))
+        .agg(F.sum("n_payments").alias("n_payments"), *(total(name).alias(name) for name in ("collected", "billed")))
     )
     month = Window.partitionBy("served_month")
     return (

@@ -8,7 +8,8 @@ balances AS (
     SELECT sbu, month,
         CASE WHEN served_month = month THEN bill ELSE 0 END AS billed,
         coalesce(sum(amount) FILTER (paid_month = month), 0) AS collected,
-        CASE WHEN served_month <= month THEN bill ELSE 0 END - coalesce(sum(amount) FILTER (paid_month <= month), 0) AS balance
+        CASE WHEN served_month <= month THEN bill ELSE 0 END
+            - coalesce(sum(amount) FILTER (paid_month <= month), 0) AS balance
     FROM order_months LEFT JOIN paid USING (id)
     GROUP BY id, sbu, month, served_month, bill
 )

@@ -1,4 +1,6 @@
-WITH billing AS (SELECT served_month, coalesce(sum(billed_amount), 0)::DECIMAL(18, 2) AS billed FROM orders GROUP BY ALL),
+WITH billing AS (
+    SELECT served_month, coalesce(sum(billed_amount), 0)::DECIMAL(18, 2) AS billed FROM orders GROUP BY ALL
+),
 lags AS (
     SELECT served_month, greatest(date_diff('month', closed_date, created_at), 0)::INTEGER AS lag_months,
         count(*) AS n_payments, sum(amount)::DECIMAL(18, 2) AS collected
@@ -7,7 +9,8 @@ lags AS (
     GROUP BY ALL
 ),
 curve AS (
-    SELECT *, (sum(collected) OVER (PARTITION BY served_month ORDER BY lag_months))::DECIMAL(18, 2) AS cumulative FROM lags
+    SELECT *, (sum(collected) OVER (PARTITION BY served_month ORDER BY lag_months))::DECIMAL(18, 2) AS cumulative
+    FROM lags
 )
 SELECT curve.*, billed, cumulative::DOUBLE / nullif(billed, 0)::DOUBLE AS collected_share
 FROM curve JOIN billing USING (served_month)

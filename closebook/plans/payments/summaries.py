@@ -9,7 +9,7 @@ from closebook.functions.money import as_total, negative_part, positive_part, to
 from closebook.functions.months import month_of, month_text
 from closebook.functions.text import in_ci, lowered_or_unknown
 from closebook.operators.classification import DivisionRules, division_or_default, orders_with_division
-from closebook.sources import SourceLike, open_source
+from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import DIVISION_RULES, LOCATIONS, ORDERS, PAYMENTS
 
 CHANNELS = ("cash", "credit", "other")
@@ -19,15 +19,19 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2000
 
 
-def division_collection_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Summarise collections by month, division and method (level 3), with subtotals down to a grand total (0).
+def _collection_sums() -> list[Column]:
+    return [F.sum("n_payments").alias("n_payments"), *(total(name).alias(name) for name in ("received", "refunded"))]
+
+
+def _collection_cells(tables: Source) -> DataFrame:
+    """Total the payments of each month, division and method, with three counts of orders that can be summed.
 
     Payments are reduced to one row per order, month and method before they meet the orders. Marking an
     order's first such row, overall and in each month, then counts distinct orders without another shuffle.
     """
-    tables = open_source(spark, source, [PAYMENTS, ORDERS, DIVISION_RULES, LOCATIONS])
     month, method = month_of("created_at").alias("month"), lowered_or_unknown("method").alias("method")
-    by_order = (
+    is_order, month_before = present("partner_order_id"), F.col("month_before")
+    return (
         tables.payments("partner_order_id", month, method, "amount", where=present("created_at"))
         .groupBy("partner_order_id", "month", "method")
         .agg(
@@ -35,61 +39,65 @@ def division_collection_rollup(spark: SparkSession, source: SourceLike) -> DataF
             total(positive_part("amount")).alias("received"),
             total(negative_part("amount")).alias("refunded"),
         )
-    )
-    sums = [F.sum("n_payments").alias("n_payments"), total("received").alias("received"), total("refunded").alias("refunded")]
-    is_order, month_before = present("partner_order_id"), F.col("month_before")
-    cells = (
-        by_order.withColumn("month_before", F.lag("month").over(Window.partitionBy("partner_order_id").orderBy("month")))
+        .withColumn("month_before", F.lag("month").over(Window.partitionBy("partner_order_id").orderBy("month")))
         .join(orders_with_division(DivisionRules.of(tables), tables.table(ORDERS)), "partner_order_id", "left")
         .groupBy("month", division_or_default().alias("division"), "method")
         .agg(
-            *sums,
+            *_collection_sums(),
             F.count_if(is_order).alias("orders"),
-            F.count_if(is_order & ~month_before.eqNullSafe(F.col("month"))).alias("orders_new_in_month"),
-            F.count_if(is_order & month_before.isNull()).alias("orders_new"),
+            F.count_if(is_order & ~month_before.eqNullSafe(F.col("month"))).alias("new_in_month"),
+            F.count_if(is_order & month_before.isNull()).alias("new_overall"),
         )
     )
+
+
+def division_collection_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Summarise collections by month, division and method (level 3), with subtotals down to a grand total (0)."""
+    cells = _collection_cells(open_source(spark, source, [PAYMENTS, ORDERS, DIVISION_RULES, LOCATIONS]))
     level = F.col("level")
-    n_orders = classify([(level == 3, F.col("orders")), (level > 0, F.col("orders_new_in_month"))], F.col("orders_new"))
+    n_orders = classify([(level == 3, F.col("orders")), (level > 0, F.col("new_in_month"))], F.col("new_overall"))
+    net = as_total(F.col("received") - F.col("refunded"))
     return (
         cells.rollup("month", "division", "method")
         .agg(
             (3 - F.bit_count(F.grouping_id())).alias("level"),
-            *sums,
-            *(F.sum(name).alias(name) for name in ("orders", "orders_new_in_month", "orders_new")),
+            *_collection_sums(),
+            *(F.sum(name).alias(name) for name in ("orders", "new_in_month", "new_overall")),
         )
-        .withColumns({"month": month_text("month"), "n_orders": n_orders, "net": as_total(F.col("received") - F.col("refunded"))})
+        .withColumns({"month": month_text("month"), "n_orders": n_orders, "net": net})
         .select("level", "month", "division", "method", "n_payments", "n_orders", "received", "refunded", "net")
     )
 
 
-def daily_collection_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Track collections per day and channel, with rolling totals and the same point of the previous month.
-
-    Days without payments are included. The windows run over daily totals, never over payments.
-    """
+def _daily_amounts(tables: Source) -> DataFrame:
+    """Return each channel's ``amount`` for every day from the first payment to the last, quiet days included."""
     channel = classify([(is_cash(), "cash"), (in_ci("method", METHOD_BUCKETS["platform_credit"]), "credit")], "other")
-    payments = open_source(spark, source).payments(
-        F.col("created_at").cast("date").alias("paid_on"), channel.alias("channel"), "amount", where=present("created_at", "amount")
-    )
-    daily = (
-        payments.groupBy("paid_on")
+    paid_on = F.col("created_at").cast("date").alias("paid_on")
+    day_before_next = F.date_sub(F.lead("paid_on").over(Window.partitionBy("channel").orderBy("paid_on")), 1)
+    return (
+        tables.payments(paid_on, channel.alias("channel"), "amount", where=present("created_at", "amount"))
+        .groupBy("paid_on")
         .agg(*(total_if(F.col("channel") == name, "amount").alias(name) for name in CHANNELS))
         .select("paid_on", each_of(*(record(channel=F.lit(name), amount=name) for name in CHANNELS)))
-    )
-    day_before_next = F.date_sub(F.lead("paid_on").over(Window.partitionBy("channel").orderBy("paid_on")), 1)
-    calendar = (
-        daily.withColumn("quiet_until", F.coalesce(day_before_next, "paid_on"))
+        .withColumn("quiet_until", F.coalesce(day_before_next, "paid_on"))
         .withColumn("day", F.explode(F.sequence("paid_on", "quiet_until")))
         .select("day", "channel", as_total(F.when(F.col("day") == F.col("paid_on"), F.col("amount"))).alias("amount"))
     )
 
+
+def daily_collection_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Track collections per day and channel, with rolling totals and the same point of the previous month.
+
+    Days without payments are included. The windows run over daily totals, never over payments.
+    """
+    days = _daily_amounts(open_source(spark, source))
+
     def last_days(count: int) -> Column:
         return as_total(F.sum("amount").over(Window.partitionBy("channel").orderBy("day").rowsBetween(1 - count, 0)))
 
     month_to_date = as_total(F.sum("amount").over(Window.partitionBy("channel", month_of("day")).orderBy("day")))
-    trend = calendar.withColumns({"sum_7d": last_days(7), "sum_28d": last_days(28), "month_to_date": month_to_date})
-    earlier = calendar.select("channel", F.col("day").alias("month_ago"), month_to_date.alias("previous_month_to_date"))
+    trend = days.withColumns({"sum_7d": last_days(7), "sum_28d": last_days(28), "month_to_date": month_to_date})
+    earlier = days.select("channel", F.col("day").alias("month_ago"), month_to_date.alias("previous_month_to_date"))
     return (
         trend.withColumn("month_ago", F.add_months("day", -1))
         .join(earlier, ["channel", "month_ago"], "left")
@@ -113,6 +121,7 @@ def approx_payment_quantiles(spark: SparkSession, source: SourceLike) -> DataFra
             F.max("amount").alias("max_amount"),
             F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
         )
-        .withColumns({"month": month_text("month"), **{name: F.col("quantiles")[at] for at, name in enumerate(QUANTILES)}})
+        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)})
+        .withColumn("month", month_text("month"))
         .drop("quantiles")
     )

@@ -4,10 +4,13 @@ WITH served AS (
     WHERE closed_date IS NOT NULL AND customer_id IS NOT NULL
 ),
 cohorts AS (
-    SELECT strftime(first_closed, '%Y-%m') AS cohort_month, count(DISTINCT customer_id) AS cohort_size FROM served GROUP BY ALL
+    SELECT strftime(first_closed, '%Y-%m') AS cohort_month, count(DISTINCT customer_id) AS cohort_size
+    FROM served
+    GROUP BY ALL
 ),
 cells AS (
-    SELECT strftime(first_closed, '%Y-%m') AS cohort_month, date_diff('month', first_closed, closed_date)::INTEGER AS months_since,
+    SELECT strftime(first_closed, '%Y-%m') AS cohort_month,
+        date_diff('month', first_closed, closed_date)::INTEGER AS months_since,
         count(DISTINCT customer_id) AS n_customers, coalesce(sum(revenue), 0)::DECIMAL(18, 2) AS revenue
     FROM served
     GROUP BY ALL

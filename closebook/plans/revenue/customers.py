@@ -20,9 +20,10 @@ SKETCH_BITS = 14
 
 def customer_cohort_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Follow the revenue and repeat rate of customers grouped by the month of their first served order."""
+    month = month_of("closed_date").alias("month")
     active_months = (
         open_source(spark, source)
-        .orders("customer_id", month_of("closed_date").alias("month"), "revenue", where=present("closed_date", "customer_id"))
+        .orders("customer_id", month, "revenue", where=present("closed_date", "customer_id"))
         .groupBy("customer_id", "month")
         .agg(total("revenue").alias("revenue"))
     )
@@ -65,7 +66,11 @@ def approx_served_customers(
     )
     sketches.replace_months(monthly, replaced)
 
-    merged = sketches.read().groupingSets([["month", "sbu"], ["month"]], "month", "sbu").agg(F.hll_union_agg("sketch").alias("sketch"))
+    merged = (
+        sketches.read()
+        .groupingSets([["month", "sbu"], ["month"]], "month", "sbu")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("sbu").orderBy("month"))
     return merged.select(
         month_text("month").alias("month"),

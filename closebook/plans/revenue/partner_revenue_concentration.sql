@@ -12,5 +12,6 @@ ranked AS (
     WINDOW by_size AS (PARTITION BY sbu ORDER BY revenue DESC, sp_id)
 )
 SELECT sbu, sp_id, revenue, "position", through::DOUBLE / whole::DOUBLE AS cumulative_share,
-    CASE WHEN through - revenue < 0.80 * whole THEN 'A' WHEN through - revenue < 0.95 * whole THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN through - revenue < 0.80 * whole THEN 'A' WHEN through - revenue < 0.95 * whole THEN 'B' ELSE 'C' END
+        AS abc_class
 FROM ranked

@@ -21,12 +21,15 @@ from closebook.workspace import reusable
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def partner_share_promo_window(spark: SparkSession, source: SourceLike, *, promo: PromoWindow = SHOP_PROMO) -> DataFrame:
+def partner_share_promo_window(
+    spark: SparkSession, source: SourceLike, *, promo: PromoWindow = SHOP_PROMO
+) -> DataFrame:
     """Price the partner's share of every served order with the promotional rate on, naming the rule applied."""
     if not isinstance(promo, PromoWindow):
         raise ValueError(f"the promo window must be a PromoWindow, not {promo!r}")
-    served = open_source(spark, source).table(ORDERS).where(present("closed_date")).withColumn("rule_no", share_rule(promo))
-    return served.select("id", "rule_no", partner_share(F.col("rule_no")).cast("double").alias("sp_share")).distinct()
+    served = open_source(spark, source).table(ORDERS).where(present("closed_date"))
+    share = partner_share(F.col("rule_no")).cast("double").alias("sp_share")
+    return served.withColumn("rule_no", share_rule(promo)).select("id", "rule_no", share).distinct()
 
 
 def partner_settlement_statement(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -40,8 +43,8 @@ def partner_settlement_statement(spark: SparkSession, source: SourceLike) -> Dat
         total("sp_cost").alias("earned"),
         total("collected_sp").alias("kept"),
     )
-    net = F.col("earned") - F.col("kept")
-    return months.withColumn("closing_balance", as_total(F.sum(net).over(Window.partitionBy("sp_id").orderBy("month")))).select(
+    net, so_far = F.col("earned") - F.col("kept"), Window.partitionBy("sp_id").orderBy("month")
+    return months.withColumn("closing_balance", as_total(F.sum(net).over(so_far))).select(
         "sp_id",
         month_text("month").alias("month"),
         strip_control("sp_name").alias("sp_name"),
@@ -69,7 +72,8 @@ def partner_revenue_concentration(spark: SparkSession, source: SourceLike) -> Da
     ranked = in_order(reusable(partners), ["sbu"], ["largest_first", "sp_id"]).running(
         position=running_count(), through=running_sum(cents), whole=running_sum(cents, WHOLE)
     )
-    classes = ((from_cents(through - cents) * 100 < from_cents(whole) * limit, name) for name, limit in ABC_LIMITS.items())
+    before = from_cents(through - cents)
+    classes = ((before * 100 < from_cents(whole) * limit, name) for name, limit in ABC_LIMITS.items())
     return ranked.rows.select(
         "sbu",
         "sp_id",

@@ -1,6 +1,7 @@
 WITH served AS (
     SELECT *, upper(regexp_replace(promo, '^ +| +$', '', 'g')) AS code,
-        customer_id IS NOT NULL AND row_number() OVER (PARTITION BY customer_id ORDER BY closed_date, id) = 1 AS is_first
+        customer_id IS NOT NULL AND row_number() OVER (PARTITION BY customer_id ORDER BY closed_date, id) = 1
+            AS is_first
     FROM orders
     WHERE closed_date IS NOT NULL
 ),

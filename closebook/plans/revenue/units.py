@@ -7,10 +7,10 @@ from closebook.functions.columns import present
 from closebook.functions.money import TOTAL, net_revenue, ratio, total
 from closebook.functions.months import month_of, month_text
 from closebook.functions.pricing import partner_share, standard_share_rule
-from closebook.operators.classification import BusinessUnits
+from closebook.operators.classification import BusinessUnits, DivisionRules, orders_with_division
 from closebook.operators.grouping import one_row_per
 from closebook.sources import SourceLike, open_source
-from closebook.sources.schemas import BUSINESS_UNITS, ORDERS
+from closebook.sources.schemas import BUSINESS_UNITS, DIVISION_RULES, LOCATIONS, ORDERS
 
 
 def business_unit_profit_and_loss(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -47,8 +47,25 @@ def business_unit_profit_and_loss(spark: SparkSession, source: SourceLike) -> Da
     return growth.withColumn("month", month_text("month"))
 
 
+def division_unit_bridge(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Cross each month's served revenue by division and business unit, with each division's share of a unit.
+
+    Collections are reported by division and revenue by business unit; this table converts one view to the other.
+    """
+    tables = open_source(spark, source, [ORDERS, DIVISION_RULES, LOCATIONS, BUSINESS_UNITS])
+    served = tables.table(ORDERS).where(present("closed_date")).withColumn("month", month_of("closed_date"))
+    cells = (
+        BusinessUnits.of(tables)
+        .assign(orders_with_division(DivisionRules.of(tables), served, "month", "master_category_id", "revenue"))
+        .groupBy("month", "sbu", "division")
+        .agg(F.count("*").alias("n_orders"), total("revenue").alias("revenue"))
+    )
+    unit_revenue = F.sum("revenue").over(Window.partitionBy("month", "sbu"))
+    return cells.withColumns({"month": month_text("month"), "share_of_unit": ratio("revenue", unit_revenue)})
+
+
 def promo_discount_cost(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Show what each promo code costs the platform and the partners per month, and how many first orders it brings."""
+    """Show what each promo code costs the platform and the partners per month, and the first orders it brings."""
     tables = open_source(spark, source)
     month, code = month_of("closed_date").alias("month"), F.upper(F.trim("promo"))
     money = ("gmv", "discount_platform", "discount_partner")
@@ -61,9 +78,9 @@ def promo_discount_cost(spark: SparkSession, source: SourceLike) -> DataFrame:
             *(total(name).alias(name) for name in money),
         )
     )
-    served = tables.table(ORDERS).where(present("closed_date", "customer_id"))
+    served = tables.table(ORDERS).where(present("closed_date", "customer_id")).withColumn("promo", code)
     first_orders = (
-        one_row_per(served.select("customer_id", "closed_date", "id", code.alias("promo")), ["customer_id"], ["closed_date", "id"])
+        one_row_per(served.select("customer_id", "closed_date", "id", "promo"), ["customer_id"], ["closed_date", "id"])
         .groupBy(month, "promo")
         .agg(F.count("*").alias("n_first_orders"))
     )

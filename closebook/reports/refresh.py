@@ -31,7 +31,8 @@ def refresh_collections(tables: Source, store: ReportStore) -> list[Month]:
     gaining = sorted(map(Month.parse, _months_gaining(recent, set(months), report)))
     if gaining or not report.exists:
         due = reduce(or_, (period.covers("created_at") for period in Period.runs_of(gaining)), F.lit(False))
-        rows = collection_rows(payments.where(due), tables.table(ORDERS), DivisionRules.of(tables), month_text("created_at"))
+        orders, rules = tables.table(ORDERS), DivisionRules.of(tables)
+        rows = collection_rows(payments.where(due), orders, rules, month_text("created_at"))
         store.write_months(COLLECTIONS.name, sanitize_text(rows), gaining, **({SEEN_THROUGH: latest} if latest else {}))
     return gaining
 

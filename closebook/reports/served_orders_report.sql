@@ -4,14 +4,16 @@ WITH kept AS (
 ),
 -- Repeats count on both sides, so the raw payment rows are joined.
 terms AS (
-    SELECT kept.order_unique_id AS booking, report_column, CASE WHEN bucket = report_column THEN raw.amount ELSE 0 END AS term
+    SELECT kept.order_unique_id AS booking, report_column,
+        CASE WHEN bucket = report_column THEN raw.amount ELSE 0 END AS term
     FROM kept
     LEFT JOIN partner_order_payments raw ON raw.partner_order_id = kept.id
     LEFT JOIN payments ON payments.id = raw.id,
         unnest(['cod', 'bkash', 'online', 'platform_credit', 'platform_pay']) AS buckets(report_column)
 ),
 paid AS (
-    PIVOT terms ON report_column IN ('cod', 'bkash', 'online', 'platform_credit', 'platform_pay') USING sum(term) GROUP BY booking
+    PIVOT terms ON report_column IN ('cod', 'bkash', 'online', 'platform_credit', 'platform_pay')
+        USING sum(term) GROUP BY booking
 ),
 priced AS (
     SELECT *,
@@ -44,7 +46,8 @@ SELECT order_unique_id,
     regexp_replace(customer_name, '[\x00-\x1F]', '', 'g') AS customer_name,
     resource_id,
     regexp_replace(COLUMNS(['resource_name', 'sp_name', 'sp_mobile', 'location', 'promo']), '[\x00-\x1F]', '', 'g'),
-    gmv, discount, discount_platform, discount_partner, billed_amount, revenue AS gr, round(revenue / 1.05)::BIGINT AS nr,
+    gmv, discount, discount_platform, discount_partner, billed_amount, revenue AS gr,
+    round(revenue / 1.05)::BIGINT AS nr,
     regexp_replace(COLUMNS(['status', 'job_status']), '[\x00-\x1F]', '', 'g'),
     collection, due, collected_sp, collected_platform, service_charge_percentage,
     gmv_service, gmv_material, sp_cost, sp_cost_service,

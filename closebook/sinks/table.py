@@ -61,6 +61,11 @@ class MonthlyTable:
         """Return the table or some of its months."""
         return self.spark.read.schema(self.schema).parquet(*self.paths(months))
 
+    def read_from(self, rows: DataFrame) -> DataFrame:
+        """Return the earliest month under which ``rows`` are filed, and all later months."""
+        first = min(self.months_of(rows), default=None) if self.folders else None
+        return self.read(month for month in self.folders if first and month >= first)
+
     def months_of(self, rows: DataFrame) -> set[str]:
         """Return the months under which ``rows`` are filed."""
         return {row[0] for row in rows.select(self._month(rows)).distinct().collect()}
@@ -86,8 +91,10 @@ class MonthlyTable:
         self.replace_months(rows, self.folders, **notes)
 
     def replace_months(self, rows: DataFrame, months: Iterable[str], **notes: Any) -> None:
-        """Empty ``months`` and add ``rows``."""
-        self._write(self._filed(rows).hint("rebalance", PARTITION), months, notes)
+        """Empty ``months`` and add ``rows``. There is no shuffle: each task writes a file for each of its months."""
+        folder = self.new_folder()
+        rows.withColumn(PARTITION, self._month(rows)).write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
+        self.commit(rows.schema, self._subfolders(folder), months, **notes)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], rows_may_move: bool = False, keep: Column | None = None, **notes: Any
@@ -104,18 +111,15 @@ class MonthlyTable:
         keys = broadcast_if_small(rows.select(*(F.col(name).alias(f"_{name}") for name in key)))
         months = self.months_of(self.read().join(keys, same_key(key, "_"), "left_semi") if rows_may_move else rows)
         untouched = self.read(months).join(keys, same_key(key, "_"), "left_anti")
-        self._write(self._filed(untouched).unionByName(self._filed(arriving).hint("rebalance", PARTITION)), months, notes)
+        self.replace_months(untouched.unionByName(arriving), months, **notes)
 
     def new_folder(self) -> str:
         """Return an unused folder, relative to the table's path, that readers ignore until it is committed."""
         return f"data/{uuid.uuid4().hex}"
 
-    def partitions(self, folder: str) -> dict[str, str]:
-        """Return the folders that a write with one partition column has made, by that column's value."""
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return {name.rpartition("=")[2]: f"{folder}/{name}" for name in names if not name.startswith(("_", "."))}
-
-    def commit(self, schema: StructType, written: Mapping[str, str], replaced: Iterable[str] = (), **notes: Any) -> None:
+    def commit(
+        self, schema: StructType, written: Mapping[str, str], replaced: Iterable[str] = (), **notes: Any
+    ) -> None:
         """In one step, drop the ``replaced`` months and add the folder ``written`` for each month."""
         replaced = set(replaced)
         folders = {month: kept for month, kept in self.folders.items() if month not in replaced}
@@ -128,8 +132,8 @@ class MonthlyTable:
 
     def superseded_folders(self) -> list[str]:
         """Return the data folders that the current state does not use. Ask only while no writer is running."""
-        writes = self.partitions("data").values()
-        written = {f"{self.path}/{folder}" for write in writes for folder in self.partitions(write).values()}
+        writes = self._subfolders("data").values()
+        written = {f"{self.path}/{folder}" for write in writes for folder in self._subfolders(write).values()}
         return sorted(written - set(self.paths()))
 
     def _month(self, rows: DataFrame) -> Column:
@@ -138,13 +142,10 @@ class MonthlyTable:
         is_text = dict(rows.dtypes)[self._month_from] == "string"
         return F.coalesce(self._month_from if is_text else month_text(self._month_from), F.lit(NO_MONTH))
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, self._month(rows))
-
-    def _write(self, filed: DataFrame, replaced: Iterable[str], notes: dict[str, Any]) -> None:
-        folder = self.new_folder()
-        filed.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
-        self.commit(filed.drop(PARTITION).schema, self.partitions(folder), replaced, **notes)
+    def _subfolders(self, folder: str) -> dict[str, str]:
+        """Return the folders inside ``folder`` by name, or by value where they are partitions."""
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return {name.rpartition("=")[2]: f"{folder}/{name}" for name in names if not name.startswith(("_", "."))}
 
 
 def _types(schema: StructType) -> dict[str, str]:

@@ -6,15 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
-from closebook.functions.columns import ColumnOrName
 from closebook.session import overridden
 from closebook.sinks.table import MonthlyTable
-from closebook.sources import Source
 from closebook.workspace import Scratch
 
 # The ids seen so far outgrow the heap, so state is kept in RocksDB unless the session says otherwise.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -24,36 +23,36 @@ STATE_SETTINGS = {
 class Batch:
     """A micro-batch, written to shared storage so that it can be read many times, as an ordinary table.
 
-    A table commits the batch's number along with its rows, and ignores that batch if Spark replays it.
+    A table commits the batch's number and stream along with its rows, and ignores that batch if Spark replays it.
     """
 
+    stream_id: str
     number: int
     rows: DataFrame
     scratch: Scratch
 
-    def is_due(self, table: MonthlyTable) -> bool:
-        applied = table.notes.get("batch", -1)
-        if self.number not in (applied, applied + 1):
-            raise RuntimeError(f"{table.path} is at batch {applied}, but the stream's checkpoint is at {self.number}")
-        return self.number > applied
-
     def append(self, table: MonthlyTable, rows: DataFrame) -> None:
-        if self.is_due(table):
-            table.append(rows, batch=self.number)
+        if self._is_due(table):
+            table.append(rows, **self._notes)
 
     def overwrite(self, table: MonthlyTable, rows: DataFrame) -> None:
-        if self.is_due(table):
-            table.overwrite(rows, batch=self.number)
+        if self._is_due(table):
+            table.overwrite(rows, **self._notes)
 
     def upsert(self, table: MonthlyTable, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
-        if self.is_due(table):
+        if self._is_due(table):
             is_read_again = table.folders and rows is not self.rows
-            table.upsert(self.scratch.materialize(rows) if is_read_again else rows, key, keep=keep, batch=self.number)
+            table.upsert(self.scratch.materialize(rows) if is_read_again else rows, key, keep=keep, **self._notes)
 
+    @property
+    def _notes(self) -> dict[str, str | int]:
+        return {"stream": self.stream_id, "batch": self.number}
 
-def first_arrivals(tables: Source, name: str, *columns: ColumnOrName, where: Column) -> DataFrame:
-    """Stream the rows of a table that meet ``where``, each once, however late a repeat of it arrives."""
-    return tables.stream(name).where(where).select("id", *columns).dropDuplicates(["id"])
+    def _is_due(self, table: MonthlyTable) -> bool:
+        applied = table.notes.get("batch", -1)
+        if table.notes.get("stream", self.stream_id) != self.stream_id or self.number not in (applied, applied + 1):
+            raise RuntimeError(f"{table.path} does not belong with this checkpoint; start again in a new output folder")
+        return self.number > applied
 
 
 def follow(
@@ -63,8 +62,9 @@ def follow(
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with Scratch(spark) as scratch:
-            apply(Batch(number, scratch.materialize(rows), scratch))
+            apply(Batch(stream_id, number, scratch.materialize(rows), scratch))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
@@ -76,7 +76,9 @@ def follow(
         query.stop()
 
 
-def keep_current(totals: DataFrame, folder: str, key: Sequence[str], month_from: str | None, every: timedelta | None) -> DataFrame:
+def keep_current(
+    totals: DataFrame, folder: str, key: Sequence[str], month_from: str | None, every: timedelta | None
+) -> DataFrame:
     """Keep one current row per ``key`` of a streaming aggregation in a stored table, and return that table."""
     table = MonthlyTable(totals.sparkSession, f"{folder}/table", month_from).create(totals.schema)
     follow(totals, folder, lambda batch: batch.upsert(table, batch.rows, key), every, mode="update")

@@ -2,31 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import present
-from closebook.functions.methods import is_bonus
-from closebook.functions.money import AMOUNT, negative_part, positive_part, total
-from closebook.functions.months import Month, credit_month_of, month_text
+from closebook.functions.money import negative_part, positive_part, total
+from closebook.functions.months import credit_month_of, month_text
 from closebook.functions.text import sanitize_text
-from closebook.operators.joins import narrow_to
-from closebook.operators.nearby import count_nearby
 from closebook.reports.credit import CONTACT_COLUMNS, with_contact
-from closebook.session import run_all
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import SourceLike, open_source
-from closebook.sources.schemas import CREDIT_LOGS, CUSTOMERS, PAYMENTS, PROFILES
-from closebook.streaming.batches import Batch, first_arrivals, follow, keep_current
+from closebook.sources.schemas import CREDIT_LOGS, CUSTOMERS, PROFILES
+from closebook.streaming.batches import Batch, follow, keep_current
+from closebook.streaming.repeats import first_arrivals
 from closebook.workspace import output_folder
 
 BURST_WINDOW, BURST_WINDOW_STEP = "1 hour", "15 minutes"
 
-# How far apart a bonus payment and the spend that paid for it may be logged.
-SPEND_TOLERANCE = timedelta(minutes=10)
-
-MATCHES = f"payment_id bigint, partner_order_id bigint, amount {AMOUNT}, created_at timestamp_ntz, n_matches bigint, log_id bigint"
-
 
 def stream_credit_disbursements(
     spark: SparkSession, source: SourceLike, *, output: str | None = None, every: timedelta | None = None
@@ -49,16 +41,21 @@ def stream_credit_disbursements(
     customers = MonthlyTable(spark, f"{folder}/table", "month").create(columns)
 
     def update_customers(batch: Batch) -> None:
-        batch.upsert(customers, sanitize_text(with_contact(tables, batch.rows, row_id="month")), ["month", "user_id"])
+        batch.upsert(customers, sanitize_text(with_contact(tables, batch.rows)), ["month", "user_id"])
 
     follow(totals, folder, update_customers, every, mode="update")
     return customers.read()
 
 
 def stream_credit_burst_alerts(
-    spark: SparkSession, source: SourceLike, *, min_grants: int = 5, output: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    *,
+    min_grants: int = 5,
+    output: str | None = None,
+    every: timedelta | None = None,
 ) -> DataFrame:
-    """Alert when one customer receives many credit grants within an hour, which suggests abuse or a faulty campaign."""
+    """Alert when one customer receives many credit grants within an hour, a sign of abuse or a faulty campaign."""
     folder = f"{output_folder(spark, output)}/live_credit_bursts"
     is_grant = present("user_id", "created_at") & (F.col("amount") > 0)
     bursts = (
@@ -68,47 +65,3 @@ def stream_credit_burst_alerts(
         .where(F.col("n_grants") >= min_grants)
     )
     return keep_current(bursts, folder, ["user_id", "window_start"], "window_start", every)
-
-
-def stream_bonus_spend_matching(
-    spark: SparkSession, source: SourceLike, *, output: str | None = None, every: timedelta | None = None
-) -> DataFrame:
-    """Match the payment stream with the credit log stream, to reveal bonus payments that used up no credit.
-
-    A payment shows at once, unmatched, and is corrected whenever its spend arrives; a join of two streams
-    would hold it back until a watermark had passed. Both sides are kept in a ledger, from which each batch
-    works out again the orders and amounts that it touches.
-    """
-    folder = f"{output_folder(spark, output)}/live_bonus_matches"
-    tables, key = open_source(spark, source, [PAYMENTS, CREDIT_LOGS]), ["partner_order_id", "amount"]
-    ledger = MonthlyTable(spark, f"{folder}/ledger", "created_at")
-    matches = MonthlyTable(spark, f"{folder}/table", "created_at").create(MATCHES)
-
-    def side(rows: DataFrame, amount: Column, is_payment: bool) -> DataFrame:
-        usable = rows.where(present("partner_order_id", "created_at") & (amount > 0))
-        return usable.select("partner_order_id", amount.alias("amount"), "id", "created_at", F.lit(is_payment).alias("is_payment"))
-
-    def earlier_entries(arrived: DataFrame) -> DataFrame:
-        """Return the stored payments that ``arrived`` may affect, and every stored spend that they may match."""
-        edges = F.array(*(F.col("created_at") + F.lit(sign * SPEND_TOLERANCE) for sign in (-1, 1)))
-        affected = ledger.months_of(arrived.select(F.explode(edges).alias("created_at")))
-        adjoining = {str(Month.parse(month) + step) for month in affected for step in (-1, 0, 1)}
-        entries = ledger.read(affected).where("is_payment").union(ledger.read(adjoining).where("NOT is_payment"))
-        return narrow_to(entries, arrived.select(key))
-
-    def add_entries(batch: Batch) -> None:
-        entries = batch.rows
-        if ledger.folders:
-            earlier = earlier_entries(batch.rows)
-            entries = earlier.unionByName(entries) if batch.is_due(ledger) else earlier
-        counted = count_nearby(entries, key, "created_at", "is_payment", SPEND_TOLERANCE).toDF(*matches.schema.names)
-        run_all(
-            spark,
-            ledger=lambda: batch.append(ledger, batch.rows),
-            result=lambda: batch.upsert(matches, counted, ["payment_id"]),
-        )
-
-    payments = side(tables.stream(PAYMENTS).where(is_bonus()), F.col("amount"), is_payment=True)
-    spends = side(tables.stream(CREDIT_LOGS), -F.col("amount"), is_payment=False)
-    follow(payments.union(spends).dropDuplicates(["is_payment", "id"]), folder, add_entries, every)
-    return matches.read().drop("created_at")

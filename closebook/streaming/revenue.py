@@ -57,8 +57,12 @@ def stream_unit_revenue(
     units = BusinessUnits.of(tables)
     versions, totals = MonthlyTable(spark, f"{folder}/versions", "changed_at"), MonthlyTable(spark, f"{folder}/table")
     if not versions.exists:
-        unchanged = {"changed_at": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("bigint")}
-        versions.overwrite(_versions(tables.orders(*FIGURES).withColumns({**unchanged, "deleted": F.lit(False)}), units))
+        unchanged = {
+            "changed_at": F.lit(None).cast("timestamp_ntz"),
+            "change_id": F.lit(None).cast("bigint"),
+            "deleted": F.lit(False),
+        }
+        versions.overwrite(_versions(tables.orders(*FIGURES).withColumns(unchanged), units))
     if not totals.exists:
         totals.overwrite(_summed(_contributions(versions.read())))
 
@@ -77,5 +81,6 @@ def stream_unit_revenue(
         batch.overwrite(totals, _summed(totals.read().union(_contributions(changed)).union(withdrawn)))
         batch.append(versions, changed.drop("old"))
 
-    follow(tables.stream(ORDER_CHANGES).select("partner_order_id", "op", *CHANGE_ORDER, *FIGURES), folder, apply_changes, every)
+    changes = tables.stream(ORDER_CHANGES).select("partner_order_id", "op", *CHANGE_ORDER, *FIGURES)
+    follow(changes, folder, apply_changes, every)
     return totals.read()

@@ -2,7 +2,8 @@
 WITH payments AS (
     SELECT DISTINCT *,
         strftime(created_at, '%Y-%m') AS paid_month,
-        nullif(lower(regexp_replace(regexp_replace(created_by_name, '[\x00-\x1F]', '', 'g'), '^ +| +$', '', 'g')), '') AS collector,
+        nullif(lower(regexp_replace(regexp_replace(created_by_name, '[\x00-\x1F]', '', 'g'), '^ +| +$', '', 'g')), '')
+            AS collector,
         CASE
             WHEN lower(method) = 'cash on delivery' THEN 'cod'
             WHEN lower(method) = 'bkash' THEN 'bkash'
@@ -82,6 +83,20 @@ dump_lines AS (
         good[7]::DECIMAL(14, 2) AS amount
     FROM judged
 ),
+-- The payments after the dumps have been merged in.
+current_payments AS (
+    WITH last_lines AS (
+        SELECT * FROM dump_lines WHERE reject_reason IS NULL
+        QUALIFY line_id = max(line_id) OVER (PARTITION BY id)
+    )
+    SELECT id, partner_order_id, created_at, created_by_name, transaction_type, method, amount,
+        CASE WHEN id IN (SELECT id FROM payments) THEN 'updated' ELSE 'inserted' END AS origin
+    FROM last_lines
+    UNION ALL
+    SELECT id, partner_order_id, created_at, created_by_name, transaction_type, method, amount, 'snapshot'
+    FROM payments
+    WHERE id NOT IN (SELECT id FROM last_lines)
+),
 -- The row count and control total of every report in every month.
 report_totals AS (
     WITH report_rows AS (
