@@ -64,7 +64,7 @@ def payment_dump_ingest(spark: SparkSession, source: SourceLike, *, output: str
 
 def merge_lines(payments: MonthlyTable, lines: DataFrame, scratch: Scratch) -> None:
     """Let each payment's last line replace or add it, unless a later line has been merged already."""
-    stored = narrow_to(payments.read(), lines.select("id")).select(
+    stored = narrow_to(payments.read(), "id", lines.select("id")).select(
         "id", "recorded_at", "origin", F.col("line_id").alias("merged_line")
     )
     changed = (

@@ -39,7 +39,7 @@ def stored_orders(spark: SparkSession, folder: str) -> MonthlyTable:
 
 def merge_changes(orders: MonthlyTable, changes: DataFrame) -> None:
     """Apply each order's last change, unless the table already reflects that one or a later one."""
-    stored = narrow_to(orders.read(), changes.select(F.col("partner_order_id").alias("id")))
+    stored = narrow_to(orders.read(), "id", changes.select("partner_order_id"))
     applied = record(changed_at="last_changed_at", change_id="last_change_id")
     changed = (
         latest_changes(changes, *CHANGED_COLUMNS)

@@ -75,11 +75,12 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     Nodes that lie on a loop, or lead into one, have no root and get nulls.
 
     Each pass doubles the ``reach``: ``ancestor`` is the node that many steps up, and the sums cover the
-    nodes fewer steps down. Once a pass roots no further node, only loops are left.
+    nodes fewer steps down. A node with no such ancestor is settled and is not written again, so passes
+    shrink quickly. Once a pass settles no further node, only loops are left.
     """
-    is_root = F.col("parent").isNull()
+    is_root, climbs = F.col("parent").isNull(), present("ancestor")
     below = {name: f"_below_{name}" for name in measures}
-    state = nodes.select(
+    start = nodes.select(
         "id",
         F.col("parent").alias("ancestor"),
         F.when(is_root, F.col("id")).alias("root"),
@@ -87,26 +88,34 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         *measures,
         *((F.col(name) * 0).alias(total) for name, total in below.items()),
     )
-    unrooted = F.col("ancestor").isNotNull()
-    state, waiting = _materialize_counting(state, unrooted)
-    reach, waiting_before = 1, None
-    while waiting and waiting != waiting_before:
-        waiting_before = waiting
-        state, waiting = _materialize_counting(_double_reach(state, below, reach), unrooted)
-        reach *= 2
-    totals = (F.when(~unrooted, F.col(total)).alias(name) for name, total in below.items())
-    return state.select("id", "root", "depth", *totals)
-
-
-def _double_reach(state: DataFrame, below: dict[str, str], reach: int) -> DataFrame:
-    climbing = state.where(F.col("ancestor").isNotNull())
-    ancestors = state.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("next"), "root", "depth")
-    climbed = lookup(climbing.drop("root", "depth"), ancestors, "ancestor").select(
+    last_pass, climbing = _materialize_counting(start, climbs)
+    all_passes, reach, climbing_before = last_pass, 1, None
+    while climbing and climbing != climbing_before:
+        climbing_before = climbing
+        doubled = _double_reach(last_pass.where(climbs), all_passes.where(climbs | present("root")), below, reach)
+        last_pass, climbing = _materialize_counting(doubled, climbs)
+        all_passes, reach = all_passes.where(~climbs).unionByName(last_pass), reach * 2
+    return all_passes.groupBy("id").agg(
+        F.max("root").alias("root"),
+        F.max("depth").alias("depth"),
+        *(F.when(present(F.max("root")), F.sum(total)).alias(name) for name, total in below.items()),
+    )
+
+
+def _double_reach(climbing: DataFrame, all_nodes: DataFrame, below: dict[str, str], reach: int) -> DataFrame:
+    """Return the climbing nodes' next state, and a row of further sums for each settled node that gains any."""
+    ancestors = all_nodes.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("next"), "root", "depth")
+    climbed = lookup(climbing.drop("root", "depth"), ancestors, "ancestor", "inner").select(
         "id", F.col("next").alias("ancestor"), "root", (F.col("depth") + reach).alias("depth"), *below, *below.values()
     )
-    handed_up = climbing.groupBy(F.col("ancestor").alias("id")).agg(
-        *(F.sum(F.col(name) + F.col(total)).alias(f"{total}_more") for name, total in below.items())
+    handed_up = climbing.select(
+        F.col("ancestor").alias("id"), *((F.col(name) + F.col(total)).alias(total) for name, total in below.items())
+    )
+    return (
+        climbed.unionByName(handed_up, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("ancestor", "root", "depth", *below)),
+            *(F.sum(total).alias(total) for total in below.values()),
+        )
     )
-    grown = {total: F.col(total) + F.coalesce(f"{total}_more", F.lit(0)) for total in below.values()}
-    moved = state.where(F.col("ancestor").isNull()).unionByName(climbed)
-    return moved.join(handed_up, "id", "left").withColumns(grown).select(state.columns)

@@ -16,6 +16,10 @@ MAX_BROADCAST_BYTES_SETTING = "spark.closebook.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 BYTES_PER_FIELD = 16
+
+# Blocks of ids are made so wide that most slots stay empty, and unrelated blocks seldom share one.
+SLOTS_PER_BLOCK = 32
+
 SALT = "_salt"
 
 
@@ -23,14 +27,19 @@ def _names(columns: str | Sequence[str]) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether a table of flat columns may be broadcast: its files are small, or it measures small."""
-    if reads_little(rows):
-        return True
-    limit = int_setting(rows.sparkSession, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
+def _max_broadcast_bytes(rows: DataFrame) -> int:
+    return int_setting(rows.sparkSession, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
+
+
+def _measured_bytes(rows: DataFrame) -> int:
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in text_columns(rows))
     row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether a table of flat columns may be broadcast: its files are small, or it measures small."""
+    return reads_little(rows) or _measured_bytes(rows) <= _max_broadcast_bytes(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -38,12 +47,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a later join the rows that cannot match ``keys``, if that is possible without a shuffle.
+def narrow_to(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
+    """Spare a later join, without a shuffle, most rows whose column ``on`` is not in the one-column table ``ids``.
 
-    With too many keys to broadcast ``rows`` comes back whole, so this is never a substitute for the join.
+    Few ids are broadcast as they are. Too many are coarsened to blocks of neighbouring ids, in a fixed number
+    of slots. Ids grow with time, so one month's blocks still shut out most of the history. Rows that do not
+    match may get through, so this is never a substitute for the join.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+    slots = _max_broadcast_bytes(rows) // BYTES_PER_FIELD
+    if reads_little(rows) or slots <= 0:
+        return rows
+    ids = ids.toDF("_wanted")
+    count = 0 if reads_little(ids) else ids.count()
+    if count <= slots:
+        return rows.join(F.broadcast(ids), F.col(on) == F.col("_wanted"), "left_semi")
+
+    def slot_of(name: str) -> Column:
+        return F.pmod(F.shiftright(name, (count * SLOTS_PER_BLOCK // slots).bit_length()), F.lit(slots))
+
+    taken = ids.select(slot_of("_wanted").alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot_of(on) == F.col("_slot"), "left_semi")
 
 
 def lookup(

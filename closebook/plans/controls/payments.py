@@ -62,7 +62,7 @@ def refund_matching(spark: SparkSession, source: SourceLike) -> DataFrame:
     payments = tables.table(PAYMENTS)
     refunded_orders = payments.where(is_refund).select("partner_order_id")
     movements = reusable(
-        narrow_to(payments.where(can_match & (F.col("amount") != 0)), refunded_orders)
+        narrow_to(payments.where(can_match & (F.col("amount") != 0)), "partner_order_id", refunded_orders)
         .select("id", "partner_order_id", "created_at", is_refund.alias("is_refund"), F.abs("amount").alias("refunded"))
         .distinct()
     )

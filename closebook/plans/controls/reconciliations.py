@@ -103,7 +103,7 @@ def cancelled_orders_unrefunded(spark: SparkSession, source: SourceLike) -> Data
     is_cancelled = present("cancelled_date") & F.col("closed_date").isNull()
     cancelled = tables.table(ORDERS).where(is_cancelled)
     held = (
-        narrow_to(tables.table(PAYMENTS), cancelled.select(F.col("id").alias("partner_order_id")))
+        narrow_to(tables.table(PAYMENTS), "partner_order_id", cancelled.select("id"))
         .select("id", "partner_order_id", "amount")
         .distinct()
         .groupBy(F.col("partner_order_id").alias("id"))

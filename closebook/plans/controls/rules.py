@@ -65,7 +65,7 @@ def unidentified_collections(spark: SparkSession, source: SourceLike) -> DataFra
         .select("partner_order_id", *kind)
     )
     paid = (
-        narrow_to(tables.table(PAYMENTS), unmatched.select(F.col("id").alias("partner_order_id")))
+        narrow_to(tables.table(PAYMENTS), "partner_order_id", unmatched.select("id"))
         .select("id", "partner_order_id", "created_at", "amount")
         .distinct()
         .groupBy("partner_order_id")

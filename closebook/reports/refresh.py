@@ -50,7 +50,7 @@ def _not_surely_seen(payments: DataFrame, seen_through: str | None) -> DataFrame
 def _months_gaining(recent: DataFrame, months: set[str], report: MonthlyTable) -> set[str]:
     if months.isdisjoint(report.folders):
         return months
-    reported = narrow_to(report.read(months).select("payment_id"), recent.select("payment_id"))
+    reported = narrow_to(report.read(months), "payment_id", recent.select("payment_id"))
     return report.months_of(recent.join(reported, "payment_id", "left_anti"))
 
 

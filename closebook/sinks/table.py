@@ -83,7 +83,7 @@ class MonthlyTable:
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose ``key`` is not stored yet under their month, so that a rerun doubles nothing."""
         if self.folders:
-            stored = narrow_to(self.read(self.months_of(rows)).select(key), rows.select(key))
+            stored = narrow_to(self.read(self.months_of(rows)).select(key), key, rows.select(key))
             rows = rows.join(stored, key, "left_anti")
         self.append(rows)
 

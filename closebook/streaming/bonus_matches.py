@@ -42,7 +42,7 @@ def _related_entries(ledger: MonthlyTable, arrived: DataFrame) -> DataFrame:
     affected = ledger.months_of(arrived.select(F.explode(edges).alias("created_at")))
     adjoining = {str(Month.parse(month) + step) for month in affected for step in (-1, 0, 1)}
     entries = ledger.read(affected).where("is_payment").union(ledger.read(adjoining).where("NOT is_payment"))
-    return narrow_to(entries, arrived.select(KEY))
+    return narrow_to(entries, "partner_order_id", arrived.select("partner_order_id"))
 
 
 def stream_bonus_spend_matching(

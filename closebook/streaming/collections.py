@@ -35,7 +35,7 @@ def stream_collection_report(
     rules = DivisionRules.of(tables)
 
     def add_payments(batch: Batch) -> None:
-        paid_orders = narrow_to(tables.table(ORDERS), batch.rows.select(F.col("partner_order_id").alias("id")))
+        paid_orders = narrow_to(tables.table(ORDERS), "id", batch.rows.select("partner_order_id"))
         orders = orders_with_division(rules, paid_orders, "order_code", "sp_id")
         rows = lookup(batch.rows, orders, "partner_order_id").select(
             F.col("id").alias("payment_id"),

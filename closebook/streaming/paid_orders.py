@@ -54,7 +54,7 @@ def _orders_paid_into(tables: Source, arrived: DataFrame) -> DataFrame:
         to_cents("billed_amount").alias("billed"),
     )
     earliest = arrived.groupBy(ORDER).agg(F.min("created_at").alias("since"))
-    return narrow_to(billed, arrived.select(ORDER)).dropDuplicates([ORDER]).join(earliest, ORDER)
+    return narrow_to(billed, ORDER, arrived.select(ORDER)).dropDuplicates([ORDER]).join(earliest, ORDER)
 
 
 def stream_order_paid_in_full(
@@ -72,9 +72,9 @@ def stream_order_paid_in_full(
     def add_payments(batch: Batch) -> None:
         """The progress is committed first: until the ledger follows, a replay finds the same payments new."""
         touched = batch.rows.select(ORDER)
-        earlier = narrow_to(progress.read().drop("order_month", "billed"), touched)
+        earlier = narrow_to(progress.read().drop("order_month", "billed"), ORDER, touched)
         orders = _orders_paid_into(tables, batch.rows).join(earlier, ORDER, "left")
-        stored = narrow_to(ledger.read_from(batch.rows), touched)
+        stored = narrow_to(ledger.read_from(batch.rows), ORDER, touched)
         hot = find_hot_keys(batch.rows.unionByName(stored), [ORDER])
         payments = lookup(with_stored(batch.rows, stored), orders, ORDER, "inner", hot=hot)
         replayed = batch.scratch.materialize(payments.where(F.col("created_at") >= F.col("since")))

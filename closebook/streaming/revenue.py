@@ -69,7 +69,7 @@ def stream_unit_revenue(
     def apply_changes(batch: Batch) -> None:
         """The totals are committed first: until the versions follow, a replay finds the same changes new."""
         current = (
-            narrow_to(versions.read(), batch.rows.select(F.col("partner_order_id").alias("id")))
+            narrow_to(versions.read(), "id", batch.rows.select("partner_order_id"))
             .groupBy("id")
             .agg(F.max(F.struct(*VERSION)).alias("old"))
         )

@@ -69,10 +69,14 @@ def test_text_counts_towards_the_size_of_a_broadcast(spark, as_if_large):
         assert not is_small(spark.range(100).withColumn("text", F.lit("x" * 100)))
 
 
-def test_narrowing_is_skipped_when_the_keys_are_too_many(spark, request):
-    assert narrow_to(spark.range(100), spark.range(10)).count() == 10
-    request.getfixturevalue("as_if_large")
-    assert narrow_to(spark.range(100), spark.range(10)).count() == 100
+@pytest.mark.parametrize(("max_bytes", "most_kept"), [(100_000, 5_002), (16_000, 15_000), (-1, 100_000)])
+def test_narrowing_keeps_every_match_however_little_may_be_broadcast(spark, as_if_large, max_bytes, most_kept):
+    odd_ids = spark.createDataFrame([(None,), (-49_999,), (7,), (10**18,)], "id bigint")
+    history, month = spark.range(-50_000, 50_000), spark.range(40_000, 45_000).union(odd_ids)
+    with overridden(spark, {MAX_BROADCAST_BYTES_SETTING: str(max_bytes)}):
+        kept = bag(narrow_to(history, "id", month))
+    assert bag(history.intersect(month)) <= kept
+    assert kept.total() <= most_kept
 
 
 def test_a_flag_never_multiplies_rows(spark, at_any_size):

@@ -4,6 +4,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.defaults import AS_OF
+from closebook.functions.months import in_previous_month
 from closebook.ingest.database import extract_month
 from closebook.reports.batch import monthly_report_batch
 from closebook.session import overridden
@@ -27,6 +29,16 @@ def embedded_database(spark, connections=3, **tables) -> JdbcSource:
     return JdbcSource(spark, settings)
 
 
+@pytest.fixture(autouse=True)
+def set_jvm_zone(spark):
+    """Start each test with the JVM in UTC, whatever the machine's zone, and let it choose another."""
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("UTC"))
+    yield lambda name: zones.setDefault(zones.getTimeZone(name))
+    zones.setDefault(original)
+
+
 @pytest.fixture
 def payments(spark, messy_books):
     return ParquetSource(spark, messy_books).table(PAYMENTS)
@@ -68,6 +80,22 @@ def test_an_extracted_month_is_the_same_however_it_is_divided(spark, messy_books
         assert_same_table(extract_month(spark, database, output=output).toArrow(), march)
 
 
+def test_the_time_zone_of_the_jvm_shifts_no_time(spark, payments, output, set_jvm_zone):
+    database = embedded_database(spark, **{PAYMENTS: payments})
+    set_jvm_zone("Asia/Dhaka")
+    assert bag(database.table(PAYMENTS)) == bag(payments)
+    extracted = extract_month(spark, database, output=output)
+    assert bag(extracted) == bag(payments.where(in_previous_month("created_at", AS_OF)))
+
+
+def test_a_month_filter_is_sent_to_the_database(spark, payments, capsys):
+    database = embedded_database(spark, **{PAYMENTS: payments})
+    march = database.table(PAYMENTS).where(in_previous_month("created_at", AS_OF))
+    march.explain("formatted")
+    assert "*GreaterThanOrEqual(CREATED_AT,2021-03-01" in capsys.readouterr().out
+    assert bag(march) == bag(payments.where(in_previous_month("created_at", AS_OF)))
+
+
 def test_an_extract_refuses_a_table_with_other_types(spark, payments, output):
     database = embedded_database(spark, **{PAYMENTS: payments.withColumn("amount", F.col("amount").cast("double"))})
     with pytest.raises(SchemaMismatch, match="amount is double"):
