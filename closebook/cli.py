@@ -13,9 +13,11 @@ from typing import Any, get_args
 from closebook.catalog import Job, jobs, options_of
 from closebook.functions.pricing import PromoWindow
 from closebook.session import build_session
-from closebook.sources import JdbcSettings, JdbcSource
+from closebook.sources import FrameSource, JdbcSettings, JdbcSource, ParquetSource
 from closebook.sources.jdbc import ENVIRONMENT
+from closebook.sources.schemas import BUSINESS_UNITS, DIVISION_RULES
 
+RULE_TABLES = (DIVISION_RULES, BUSINESS_UNITS)
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -70,6 +72,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     source.add_argument("--source", metavar="FOLDER", help="read <table>.parquet from this folder")
     source.add_argument("--database", action="store_true", help=f"connect by {', '.join(ENVIRONMENT.values())}")
     command.add_argument("--connections", type=int, default=8, metavar="N", help="database connections; default: 8")
+    command.add_argument("--rules", metavar="FOLDER", help=f"read {' and '.join(RULE_TABLES)} from this folder instead")
     command.add_argument("--result", metavar="FOLDER", help="a new folder for the result; default: print a preview")
     for option in options_of(job):
         kind = (get_args(option.annotation) or [option.annotation])[0]
@@ -97,8 +100,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("closebook").setLevel(logging.INFO)
 
     spark = build_session()
+    source = JdbcSource(spark, database) if database else ParquetSource(spark, given.source)
+    if given.rules:
+        rules = ParquetSource(spark, given.rules)
+        source = FrameSource(spark, {name: rules.table(name) for name in RULE_TABLES}, fallback=source)
     options = {option.name: getattr(given, option.name) for option in options_of(given.job)}
-    result = given.job(spark, JdbcSource(spark, database) if database else given.source, **options)
+    result = given.job(spark, source, **options)
     if given.result:
         result.write.parquet(given.result)
     else:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import constant
+from closebook.functions.text import contains_ci
 from closebook.operators.joins import broadcast_if_small, same_key
 from closebook.sources import Source
 from closebook.sources.schemas import BUSINESS_UNITS, DIVISION_RULES, LOCATIONS
@@ -129,7 +130,7 @@ def _best_of_shape(tested: tuple[str, ...], contains: str | None, winners: dict[
             entries = [{"key": dict(zip(tested, values)), "value": rule_id} for values, rule_id in winners.items()]
         table = F.map_from_entries(constant(entries, f"array<struct<key: {key_type}, value: bigint>>"))
         best = F.try_element_at(table, key)
-    return best if contains is None else F.when(F.lower("order_media").contains(contains), best)
+    return best if contains is None else F.when(contains_ci("order_media", contains), best)
 
 
 def orders_with_division(rules: DivisionRules, orders: DataFrame, *columns: str) -> DataFrame:

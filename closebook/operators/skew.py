@@ -77,13 +77,14 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: Sequence[str] | N
         sampled.select(key_hash(key).alias("hash"))
         .rollup("hash")
         .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") >= min_rows)
         .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
         .take(1 + 2 * tasks)
     )
     if not all_then_heaviest:
         return HotKeys()
     everything, *heaviest = all_then_heaviest
-    hot = [count for count in heaviest if count.rows >= max(min_rows, everything.rows / tasks / 2)]
+    hot = [count for count in heaviest if count.rows >= everything.rows / tasks / 2]
     hot_rows = round(sum(count.rows for count in hot))
     pieces = min(PIECES_PER_TASK * min(tasks, hot_rows // min_rows), MAX_PIECES)
     return HotKeys(tuple(count.hash for count in hot), hot_rows, max(1, pieces))

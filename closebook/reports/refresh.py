@@ -11,10 +11,8 @@ from closebook.functions.money import total_if
 from closebook.functions.months import Month, Period, instant, month_text
 from closebook.functions.text import sanitize_text
 from closebook.operators.classification import DivisionRules
-from closebook.operators.joins import narrow_to
 from closebook.reports.collection import COLLECTIONS, collection_rows
 from closebook.sinks.reports import MONTH, ReportStore
-from closebook.sinks.table import MonthlyTable
 from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import ORDERS, PAYMENTS
 from closebook.workspace import output_folder
@@ -27,8 +25,10 @@ def refresh_collections(tables: Source, store: ReportStore) -> list[Month]:
     """Rewrite exactly the months of the collection report that have gained a payment, and return them."""
     report, payments = store.table(COLLECTIONS.name), tables.table(PAYMENTS)
     recent = _not_surely_seen(payments, report.notes.get(SEEN_THROUGH))
-    months, latest = recent.agg(F.collect_set(MONTH), F.max("recorded_at").cast("string")).first()
-    gaining = sorted(map(Month.parse, _months_gaining(recent, set(months), report)))
+    # An entry time mistyped into the future must not hide the payments that are entered until then.
+    latest_entry = F.max(F.when(F.col("recorded_at") <= F.localtimestamp(), F.col("recorded_at"))).cast("string")
+    months, latest = report.missing(recent, "payment_id").agg(F.collect_set(MONTH), latest_entry).first()
+    gaining = sorted(map(Month.parse, months))
     if gaining or not report.exists:
         due = reduce(or_, (period.covers("created_at") for period in Period.runs_of(gaining)), F.lit(False))
         orders, rules = tables.table(ORDERS), DivisionRules.of(tables)
@@ -47,13 +47,6 @@ def _not_surely_seen(payments: DataFrame, seen_through: str | None) -> DataFrame
     )
 
 
-def _months_gaining(recent: DataFrame, months: set[str], report: MonthlyTable) -> set[str]:
-    if months.isdisjoint(report.folders):
-        return months
-    reported = narrow_to(report.read(months), "payment_id", recent.select("payment_id"))
-    return report.months_of(recent.join(reported, "payment_id", "left_anti"))
-
-
 def refresh_collection_report(spark: SparkSession, source: SourceLike, *, output: str | None = None) -> DataFrame:
     """Bring the stored collection report up to date, and return each month's rows before and after.
 

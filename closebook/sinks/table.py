@@ -70,6 +70,13 @@ class MonthlyTable:
         """Return the months under which ``rows`` are filed."""
         return {row[0] for row in rows.select(self._month(rows)).distinct().collect()}
 
+    def missing(self, rows: DataFrame, key: str) -> DataFrame:
+        """Return the ``rows`` whose id, in the column ``key``, is not stored yet under their month."""
+        if not self.folders:
+            return rows
+        stored = narrow_to(self.read(self.months_of(rows)).select(key), key, rows.select(key))
+        return rows.join(stored, key, "left_anti")
+
     def create(self, schema: StructType | str) -> "MonthlyTable":
         """Commit an empty table unless there is one already."""
         if not self.exists:
@@ -81,11 +88,8 @@ class MonthlyTable:
         self.replace_months(rows.unionByName(self.read(scattered)) if scattered else rows, scattered, **notes)
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose ``key`` is not stored yet under their month, so that a rerun doubles nothing."""
-        if self.folders:
-            stored = narrow_to(self.read(self.months_of(rows)).select(key), key, rows.select(key))
-            rows = rows.join(stored, key, "left_anti")
-        self.append(rows)
+        """Append only the rows that are ``missing``, so that a rerun doubles nothing."""
+        self.append(self.missing(rows, key))
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         self.replace_months(rows, self.folders, **notes)

@@ -69,7 +69,7 @@ class Source(ABC):
 
 
 class FrameSource(Source):
-    """Tables that the caller already has as DataFrames, for example from a catalog.
+    """Tables that the caller already has as DataFrames, for example from a catalog or a message queue.
 
     Tables that are not given come from ``fallback``.
     """
@@ -85,3 +85,10 @@ class FrameSource(Source):
         if self._fallback is None:
             raise KeyError(f"no table named {name} was given")
         return self._fallback.table(name)
+
+    def stream(self, name: str) -> DataFrame:
+        if name not in self._frames and self._fallback:
+            return self._fallback.stream(name)
+        if not self.table(name).isStreaming:
+            raise ValueError(f"{name} must be given as a streaming DataFrame")
+        return self.table(name)

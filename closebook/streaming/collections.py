@@ -12,6 +12,7 @@ from closebook.functions.months import month_text
 from closebook.functions.text import sanitize_text
 from closebook.operators.classification import DivisionRules, division_or_default, orders_with_division
 from closebook.operators.joins import lookup, narrow_to
+from closebook.operators.skew import find_hot_keys
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import DIVISION_RULES, LOCATIONS, ORDERS, PAYMENTS
@@ -28,7 +29,10 @@ COLLECTED = (
 def stream_collection_report(
     spark: SparkSession, source: SourceLike, *, output: str | None = None, every: timedelta | None = None
 ) -> DataFrame:
-    """Build the collection report as payments arrive, filing each under the month in which it was made."""
+    """Build the collection report as payments arrive, filing each under the month in which it was made.
+
+    The report itself tells which payments have been seen, so this stream keeps no other state.
+    """
     folder = f"{output_folder(spark, output)}/live_collections"
     tables = open_source(spark, source, [PAYMENTS, ORDERS, DIVISION_RULES, LOCATIONS])
     report = MonthlyTable(spark, f"{folder}/table", "report_month").create(COLLECTED)
@@ -36,21 +40,25 @@ def stream_collection_report(
 
     def add_payments(batch: Batch) -> None:
         paid_orders = narrow_to(tables.table(ORDERS), "id", batch.rows.select("partner_order_id"))
-        orders = orders_with_division(rules, paid_orders, "order_code", "sp_id")
-        rows = lookup(batch.rows, orders, "partner_order_id").select(
-            F.col("id").alias("payment_id"),
-            month_text("created_at").alias("report_month"),
-            "order_code",
-            "sp_id",
-            division_or_default().alias("divisions"),
-            F.col("created_by_name").alias("collected_by"),
-            "method",
-            "amount",
+        rows = lookup(
+            report.missing(batch.rows.distinct(), "payment_id"),
+            orders_with_division(rules, paid_orders, "order_code", "sp_id"),
+            "partner_order_id",
+            row_id="payment_id",
+            hot=find_hot_keys(batch.rows, ["partner_order_id"], ["payment_id"]),
         )
+        rows = rows.withColumn("divisions", division_or_default()).select(report.schema.names)
         batch.append(report, sanitize_text(rows))
 
-    columns = ("partner_order_id", "created_at", "created_by_name", "method", "amount")
-    follow(first_arrivals(tables, PAYMENTS, *columns, where=present("created_at")), folder, add_payments, every)
+    payments = tables.stream(PAYMENTS).where(present("created_at")).select(
+        F.col("id").alias("payment_id"),
+        month_text("created_at").alias("report_month"),
+        "partner_order_id",
+        F.col("created_by_name").alias("collected_by"),
+        "method",
+        "amount",
+    )
+    follow(payments, folder, add_payments, every)
     return report.read()
 
 

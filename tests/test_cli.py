@@ -60,6 +60,12 @@ def test_a_result_is_written_where_asked(spark, messy_books, output):
     assert_matches_statement(spark.read.parquet(output), "credit_cutoff_bridge", messy_books)
 
 
+def test_the_rules_may_come_from_a_folder_of_their_own(spark, books, output):
+    source, rules = books(orders=[{"id": 1}]), books(rules=[{"rule_id": 1, "division": "Everything"}])
+    main(["order_classification", "--source", str(source.folder), "--rules", str(rules.folder), "--result", output])
+    assert spark.read.parquet(output).first().division == "Everything"
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(closebook.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in jobs() if f"`{name}`" not in readme] == []

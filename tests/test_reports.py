@@ -4,6 +4,7 @@ import csv
 import logging
 from dataclasses import replace
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,7 @@ from closebook.reports.credit import CREDITS, credit_disbursement_report
 from closebook.reports.export import credit_report_text_export, export_store, monthly_report_export
 from closebook.reports.refresh import refresh_collection_report
 from closebook.reports.served_orders import served_orders_report
-from closebook.sinks.delimited import write_csv
+from closebook.sinks.delimited import read_csv, write_csv
 from closebook.sinks.reports import ReportStore
 from closebook.sources import FrameSource, ParquetSource
 from closebook.sources.schemas import CREDIT_LOGS, PROFILES, SchemaMismatch
@@ -182,6 +183,21 @@ def test_a_refresh_rewrites_exactly_the_months_that_gain_a_payment(spark, books,
     assert files_in(output) == files
 
 
+def test_an_entry_time_in_the_future_hides_no_later_payment(spark, books, output):
+    source = books(payments=[{"id": 1, "created_at": "2021-01-05", "recorded_at": "2921-01-05"}])
+    refresh_collection_report(spark, source, output=output)
+    source.deliver(payments=[{"id": 2, "created_at": "2021-02-05", "recorded_at": "2021-02-05"}])
+    months = refresh_collection_report(spark, source, output=output)
+    assert by_key(months, "report_month", "rewritten") == {"2021-01": False, "2021-02": True}
+
+
+def test_every_short_text_of_awkward_characters_survives_an_export(spark, output):
+    texts = ["".join(letters) for length in range(5) for letters in product('",\\ #\ufeff\u2028a', repeat=length)]
+    rows = spark.createDataFrame(list(zip(texts, reversed(texts))), "first string, second string")
+    write_csv(rows, output)
+    assert bag(read_csv(spark, output, rows.schema)) == bag(rows)
+
+
 def test_an_export_is_plain_csv_and_a_rerun_replaces_it(spark, books, output):
     note = ' "নোট", a\\b '
     source = books(

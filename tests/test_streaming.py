@@ -10,7 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from closebook.sinks.table import MonthlyTable
-from closebook.sources import ParquetSource
+from closebook.sources import FrameSource, ParquetSource
+from closebook.sources.schemas import PAYMENTS, SCHEMAS
 from closebook.streaming.bonus_matches import stream_bonus_spend_matching
 from closebook.streaming.collections import stream_collection_report, stream_daily_collections
 from closebook.streaming.credit import stream_credit_burst_alerts, stream_credit_disbursements
@@ -103,6 +104,12 @@ def test_a_late_payment_joins_two_shifts(spark, books, output):
     assert bag(stream_collector_shifts(spark, source, output=output)) == bag([joined])
 
 
+def test_any_streaming_frame_can_be_the_source(spark, messy_books):
+    payments = spark.readStream.schema(SCHEMAS[PAYMENTS]).parquet(f"{messy_books.folder}/{PAYMENTS}.parquet")
+    totals = stream_daily_collections(spark, FrameSource(spark, {PAYMENTS: payments}))
+    assert_matches_statement(totals, "stream_daily_collections", messy_books)
+
+
 def test_a_lost_checkpoint_is_noticed_instead_of_doubling_rows(spark, books, output):
     source = books(payments=[{"id": 1, "created_at": "2021-03-01"}])
     stream_collection_report(spark, source, output=output)
