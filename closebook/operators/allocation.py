@@ -57,8 +57,7 @@ def _sliced(movements: DataFrame, hot: HotKeys) -> DataFrame:
     takes_effect, lapses = ["at", F.lit(1), "at", "id"], ["lapses", F.lit(0), "at", "id"]
     order = ["time", "phase", "opened", "id"]
     events = movements.select("account", *takes_effect).union(movements.where("cents > 0").select("account", *lapses))
-    accounts = len(hot.hashes)
-    pieces = min(hot.pieces, round(accounts * (hot.rows / accounts) ** (1 / 3)))
+    pieces = min(hot.pieces, round(hot.rows ** (1 / 3)))
     slicer = Slicer(events.toDF("account", *order), ["account"], order, replace(hot, pieces=pieces))
     return slicer.number(slicer.number(movements, "slice", takes_effect), "last_slice", lapses)
 

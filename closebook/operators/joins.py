@@ -31,15 +31,13 @@ def _max_broadcast_bytes(rows: DataFrame) -> int:
     return int_setting(rows.sparkSession, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in text_columns(rows))
-    row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def is_small(rows: DataFrame) -> bool:
     """Tell whether a table of flat columns may be broadcast: its files are small, or it measures small."""
-    return reads_little(rows) or _measured_bytes(rows) <= _max_broadcast_bytes(rows)
+    if reads_little(rows):
+        return True
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in text_columns(rows))
+    row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _max_broadcast_bytes(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -42,8 +42,10 @@ def _not_surely_seen(payments: DataFrame, seen_through: str | None) -> DataFrame
     if seen_through:
         entered = F.col("recorded_at")
         payments = payments.where(entered.isNull() | (entered >= instant(datetime.fromisoformat(seen_through))))
-    return payments.where(F.col("created_at").isNotNull()).select(
-        F.col("id").alias("payment_id"), month_text("created_at").alias(MONTH), "recorded_at"
+    return (
+        payments.where(F.col("created_at").isNotNull())
+        .select(F.col("id").alias("payment_id"), month_text("created_at").alias(MONTH), "recorded_at")
+        .distinct()
     )
 
 

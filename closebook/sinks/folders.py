@@ -15,6 +15,10 @@ class Folder:
         self.location = self._to_path(path)
         self.files = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self.files.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """Return the sorted names in the folder; none if it does not exist."""
         if not self.files.exists(self.location):

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from closebook.sinks.folders import Folder, Journal
 
 PARTITION = "stored_month"
 NO_MONTH = "none"
+WRITE_TIME = "%Y%m%dT%H%M%S"
 
 # A month that has been appended to this often is rewritten into one folder by the next append.
 MAX_FOLDERS_PER_MONTH = 200
@@ -119,7 +121,7 @@ class MonthlyTable:
 
     def new_folder(self) -> str:
         """Return an unused folder, relative to the table's path, that readers ignore until it is committed."""
-        return f"data/{uuid.uuid4().hex}"
+        return f"data/{datetime.now(UTC):{WRITE_TIME}}-{uuid.uuid4().hex[:12]}"
 
     def commit(
         self, schema: StructType, written: Mapping[str, str], replaced: Iterable[str] = (), **notes: Any
@@ -134,9 +136,10 @@ class MonthlyTable:
             folders[month] = [*folders.get(month, ()), folder]
         self._journal.add({"schema": columns.jsonValue(), "folders": folders, "notes": {**self.notes, **notes}})
 
-    def superseded_folders(self) -> list[str]:
-        """Return the data folders that the current state does not use. Ask only while no writer is running."""
-        writes = self._subfolders("data").values()
+    def superseded_folders(self, min_age: timedelta = timedelta(days=7)) -> list[str]:
+        """Return the data folders that the current state does not use; ``min_age`` must outlast any running write."""
+        cut_off = f"{datetime.now(UTC) - min_age:{WRITE_TIME}}"
+        writes = [folder for name, folder in self._subfolders("data").items() if name.partition("-")[0] <= cut_off]
         written = {f"{self.path}/{folder}" for write in writes for folder in self._subfolders(write).values()}
         return sorted(written - set(self.paths()))
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 
 from closebook.session import overridden
+from closebook.sinks.folders import Folder
 from closebook.sinks.table import MonthlyTable
 from closebook.workspace import Scratch
 
@@ -18,6 +19,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's usual way of renaming a checkpoint file starts several helper processes each time.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -68,7 +76,8 @@ def follow(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with overridden(spark, {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}):
+    defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if Folder(spark, folder).is_local else {})
+    with overridden(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()

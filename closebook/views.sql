@@ -65,7 +65,7 @@ dump_lines AS (
         SELECT line_id, [nullif(field, '\N') FOR field IN string_split(regexp_replace(line, '\r\z', ''), chr(9))] AS f
         FROM payment_dump_lines
     ),
-    judged AS (
+    screened AS (
         SELECT line_id,
             CASE
                 WHEN len(f) <> 7 THEN 'field_count'
@@ -81,7 +81,7 @@ dump_lines AS (
     SELECT line_id, reject_reason, good[1]::BIGINT AS id, good[2]::BIGINT AS partner_order_id,
         good[3]::TIMESTAMP AS created_at, good[4] AS created_by_name, good[5] AS transaction_type, good[6] AS method,
         good[7]::DECIMAL(14, 2) AS amount
-    FROM judged
+    FROM screened
 ),
 -- The payments after the dumps have been merged in.
 current_payments AS (

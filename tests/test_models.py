@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from, and must cope with messy or missing examples."""
+"""Models are measured on rows that they did not learn from, and must cope with messy or missing examples."""
 
 import math
 from datetime import date, datetime, timedelta

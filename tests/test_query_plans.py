@@ -13,6 +13,7 @@ from closebook.operators.sequences import SLICE
 from closebook.plans.payments.collectors import top_collectors_by_division
 from closebook.plans.payments.orders import order_payment_split
 from closebook.reports.batch import REPORTS
+from closebook.reports.served_orders import BOOKING, served_orders_of
 from closebook.session import overridden
 from closebook.sources import ParquetSource
 
@@ -50,6 +51,12 @@ def test_no_analysis_pairs_all_rows_or_sorts_them_in_one_task(spark, messy_books
     assert all(f"HashAggregate(keys=[{SLICE}#" in rows for rows in sorted_in_one_task), "only slice summaries may be"
 
 
+def test_bookings_are_joined_where_they_were_grouped(spark, messy_books, as_if_large):
+    plan = plan_of(served_orders_of(ParquetSource(spark, messy_books), Period.of(Month(2021, 3))))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((booking_number.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert sorted(key.split(", ") for key in shuffle_keys) == [BOOKING, BOOKING, [*BOOKING, "partner_order_id"]]
+
+
 def test_only_the_needed_columns_are_read(spark, messy_books):
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan_of(order_payment_split(spark, messy_books)))) == [
         "id:bigint",

@@ -54,7 +54,7 @@ def test_a_payment_without_an_order_stays_and_repeats_count_once(spark, books):
 
 def test_a_booking_has_its_first_order_and_the_payments_of_all(spark, books):
     orders = table(
-        "id order_unique_id revenue", (2, 7, 9), (2, 7, 9), (1, 7, 105), (3, 8, None), (4, None, 1), **SERVED
+        "id order_unique_id revenue", (2, 7, 9), (2, 7, 9), (1, 7, 105), (3, 0, None), (4, None, 1), **SERVED
     )
     payments = table(
         "id partner_order_id method amount",
@@ -67,7 +67,7 @@ def test_a_booking_has_its_first_order_and_the_payments_of_all(spark, books):
     report = served_orders_report(spark, books(orders=orders, payments=payments, units=HOME))
     assert by_key(report, "order_unique_id", "nr", "bkash", "cod") == {
         7: (100, 220, 0),
-        8: (None, None, 0),
+        0: (None, None, 0),
         None: (1, 0, 0),
     }
 

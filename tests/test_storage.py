@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -52,7 +53,8 @@ def test_a_reader_keeps_its_version_and_superseded_folders_are_listed(monthly, r
     earlier, january = monthly.read(), monthly.paths([JANUARY])
     monthly.replace_months(rows(), [JANUARY])
     assert bag(earlier) == bag(START)
-    assert monthly.superseded_folders() == january
+    assert monthly.superseded_folders(min_age=timedelta(0)) == january
+    assert monthly.superseded_folders() == []
 
 
 def test_a_second_writer_is_refused(spark, monthly, rows):
