@@ -11,7 +11,7 @@ from closebook.functions.money import ratio
 from closebook.functions.months import instant
 from closebook.operators.joins import broadcast_if_small
 from closebook.sources import SourceLike, open_source
-from closebook.workspace import reusable
+from closebook.workspace import materialize
 
 COMMISSION, CATEGORY = "service_charge_percentage", "master_category_id"
 
@@ -53,7 +53,7 @@ def partner_cost_imputation(spark: SparkSession, source: SourceLike, *, checked_
     columns = (COMMISSION, CATEGORY, "gmv_service", cost)
     is_priced = present("closed_date") & (F.col("gmv_service") > 0)
     is_early = F.col("closed_date") < instant(checked_from)
-    ratios = broadcast_if_small(reusable(cost_ratios(tables.orders(*columns, where=is_priced & is_early & (cost > 0)))))
+    ratios = broadcast_if_small(materialize(cost_ratios(tables.orders(*columns, where=is_priced & is_early & (cost > 0)))))
     orders = tables.orders(*columns, where=is_priced & (cost.isNull() | (~is_early & (cost > 0))))
     for level in LEVELS:
         ratios_of_level = ratios.withColumnRenamed("ratio", f"ratio{level}")

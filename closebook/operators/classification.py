@@ -11,7 +11,7 @@ from closebook.functions.text import contains_ci
 from closebook.operators.joins import broadcast_if_small, same_key
 from closebook.sources import Source
 from closebook.sources.schemas import BUSINESS_UNITS, DIVISION_RULES, LOCATIONS
-from closebook.workspace import reusable
+from closebook.workspace import materialize
 
 NO_DIVISION = "Unidentified"
 NO_BUSINESS_UNIT = "Others"
@@ -113,7 +113,7 @@ class DivisionRules:
             .groupBy(*(F.col(name).alias(f"_{name}") for name in RULE_INPUTS))
             .agg(F.min("rule_id").alias("rule_id"), F.min_by("division", "rule_id").alias("division"))
         )
-        decided = orders.join(broadcast_if_small(reusable(winners)), same_key(RULE_INPUTS, "_"), "left")
+        decided = orders.join(broadcast_if_small(materialize(winners)), same_key(RULE_INPUTS, "_"), "left")
         return decided.select(*orders.columns, "rule_id", "division")
 
 

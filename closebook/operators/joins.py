@@ -2,20 +2,21 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from closebook.functions.text import text_columns
 from closebook.operators.skew import HotKeys, find_hot_keys
-from closebook.session import int_setting, reads_little
+from closebook.session import int_setting
 
 # The most data that is sent to every executor.
 MAX_BROADCAST_BYTES_SETTING = "spark.closebook.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 BYTES_PER_FIELD = 16
+BYTES_PER_JSON_BYTE = 4
 
 # Blocks of ids are made so wide that most slots stay empty, and unrelated blocks seldom share one.
 SLOTS_PER_BLOCK = 32
@@ -31,12 +32,20 @@ def _max_broadcast_bytes(rows: DataFrame) -> int:
     return int_setting(rows.sparkSession, MAX_BROADCAST_BYTES_SETTING, DEFAULT_MAX_BROADCAST_BYTES)
 
 
+def _field_bytes(field: StructField) -> Column:
+    """Return about as many bytes as a value takes in memory, and never far fewer."""
+    if isinstance(field.dataType, StringType | BinaryType):
+        content = F.octet_length(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        content = F.lit(0)
+    else:
+        content = F.octet_length(F.to_json(field.name)).cast("bigint") * BYTES_PER_JSON_BYTE
+    return F.coalesce(content, F.lit(0)).cast("bigint") + BYTES_PER_FIELD
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether a table of flat columns may be broadcast: its files are small, or it measures small."""
-    if reads_little(rows):
-        return True
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in text_columns(rows))
-    row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
+    """Tell whether a table may be broadcast. Its rows are measured, as compressed files say little about them."""
+    row_bytes = reduce(add, map(_field_bytes, rows.schema))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _max_broadcast_bytes(rows)
 
 
@@ -53,10 +62,10 @@ def narrow_to(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
     match may get through, so this is never a substitute for the join.
     """
     slots = _max_broadcast_bytes(rows) // BYTES_PER_FIELD
-    if reads_little(rows) or slots <= 0:
+    if slots <= 0:
         return rows
     ids = ids.toDF("_wanted")
-    count = 0 if reads_little(ids) else ids.count()
+    count = ids.count()
     if count <= slots:
         return rows.join(F.broadcast(ids), F.col(on) == F.col("_wanted"), "left_semi")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import ColumnOrName, column
-from closebook.session import int_setting, reads_little, task_count
+from closebook.session import int_setting, task_count
 
 # Keys with fewer rows than this are never split.
 MIN_HOT_ROWS_SETTING = "spark.closebook.skew.minHotRows"
@@ -67,8 +67,6 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: Sequence[str] | N
     ``row_id`` tells the rows of a key apart; pass None where copies of a row count as rows. A key is hot if
     it alone is half of an even share of the work, so there are at most two hot keys per task.
     """
-    if reads_little(rows):
-        return HotKeys()
     spark = rows.sparkSession
     min_rows, tasks = int_setting(spark, MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS), task_count(spark)
     fraction = min(1.0, SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_rows)

@@ -15,7 +15,7 @@ from closebook.operators.medians import exact_median
 from closebook.operators.sequences import in_order, latest, previous, running_sum
 from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import ORDERS, PAYMENTS
-from closebook.workspace import materialize, reusable
+from closebook.workspace import materialize
 
 DOUBLE_POSTING_GAP = timedelta(minutes=10)
 
@@ -61,7 +61,7 @@ def refund_matching(spark: SparkSession, source: SourceLike) -> DataFrame:
     is_refund, can_match = F.col("amount") < 0, present("partner_order_id", "created_at")
     payments = tables.table(PAYMENTS)
     refunded_orders = payments.where(is_refund).select("partner_order_id")
-    movements = reusable(
+    movements = materialize(
         narrow_to(payments.where(can_match & (F.col("amount") != 0)), "partner_order_id", refunded_orders)
         .select("id", "partner_order_id", "created_at", is_refund.alias("is_refund"), F.abs("amount").alias("refunded"))
         .distinct()
@@ -109,10 +109,10 @@ def payment_amount_outliers(
         .groupBy(category, "centre", F.abs(F.col("amount") - F.col("centre")).alias("distance"))
         .agg(F.sum("n").alias("n"))
     )
-    spreads = exact_median(reusable(distances), [category, "centre"], "distance", "n").where(F.col("median") > 0)
+    spreads = exact_median(materialize(distances), [category, "centre"], "distance", "n").where(F.col("median") > 0)
     excess, mad = F.col("amount") - F.col("centre"), F.col("median")
     return (
-        priced.join(broadcast_if_small(reusable(spreads)), category)
+        priced.join(broadcast_if_small(materialize(spreads)), category)
         .where(excess > mad * min_score)
         .select(
             F.col("id").alias("payment_id"),

@@ -9,7 +9,7 @@ from closebook.operators.graphs import connected_components, subtree_totals
 from closebook.operators.joins import lookup
 from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import CREDIT_LOGS, CUSTOMERS, ORDERS, PROFILES
-from closebook.workspace import reusable
+from closebook.workspace import materialize
 
 # Mobile numbers are compared by this many final digits, which leaves out country and trunk prefixes.
 MOBILE_DIGITS = 10
@@ -41,7 +41,7 @@ def group_members(tables: Source) -> DataFrame:
     """
     customers = tables.table(CUSTOMERS).select("id", "profile_id").dropna()
     contacts = tables.table(PROFILES).select(F.col("id").alias("profile_id"), _contact_keys().alias("keys"))
-    profiles = reusable(
+    profiles = materialize(
         customers.groupBy("profile_id")
         .agg(F.min("id").alias("node"), F.count("*").alias("accounts"))
         .join(contacts, "profile_id")
@@ -62,7 +62,7 @@ def linked_customer_accounts(spark: SparkSession, source: SourceLike) -> DataFra
     Such groups show where one person collects sign-up credit many times.
     """
     tables = open_source(spark, source, [CUSTOMERS, PROFILES, CREDIT_LOGS])
-    members = reusable(group_members(tables))
+    members = materialize(group_members(tables))
     groups = (
         members.join(_granted_by_customer(tables), "id", "left")
         .groupBy("group_id")

@@ -18,7 +18,7 @@ from closebook.operators.spelling import commoner_spellings
 from closebook.session import task_count
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import DIVISION_RULES, LOCATIONS, ORDERS, PAYMENTS
-from closebook.workspace import reusable
+from closebook.workspace import materialize
 
 # Shorter names are too often one keystroke away from another person's.
 MIN_COMPARED_NAME_LENGTH = 6
@@ -88,7 +88,7 @@ def collector_name_variants(spark: SparkSession, source: SourceLike) -> DataFram
         .agg(F.count("*").alias("n_payments"))
         .where(F.length("collector") >= MIN_COMPARED_NAME_LENGTH)
     )
-    suggestions = commoner_spellings(reusable(names), "collector", "n_payments")
+    suggestions = commoner_spellings(materialize(names), "collector", "n_payments")
     return suggestions.withColumnRenamed("suggested_count", "suggested_payments")
 
 

@@ -15,7 +15,7 @@ from closebook.operators.classification import BusinessUnits
 from closebook.operators.sequences import WHOLE, in_order, running_count, running_sum
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import BUSINESS_UNITS, ORDERS
-from closebook.workspace import reusable
+from closebook.workspace import materialize
 
 # Class -> the percentage of a unit's revenue below which the larger partners must stay for a partner to get it.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -69,7 +69,7 @@ def partner_revenue_concentration(spark: SparkSession, source: SourceLike) -> Da
         .where(cents > 0)
         .withColumn("largest_first", -cents)
     )
-    ranked = in_order(reusable(partners), ["sbu"], ["largest_first", "sp_id"]).running(
+    ranked = in_order(materialize(partners), ["sbu"], ["largest_first", "sp_id"]).running(
         position=running_count(), through=running_sum(cents), whole=running_sum(cents, WHOLE)
     )
     before = from_cents(through - cents)

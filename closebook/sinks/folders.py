@@ -35,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Create a file that appears whole or not at all; an existing file is never replaced."""
         draft = self._to_path(self.location, f".draft-{uuid.uuid4().hex}")
         stream = self.files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self.files.rename(draft, self._to_path(self.location, name)):

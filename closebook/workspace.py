@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.session import reads_little
 from closebook.sinks.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+PACKAGE = Path(__file__).parent
+
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster's checkpoint folder; only a single-machine session may go without one."""
@@ -53,9 +61,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, fresh_folder(rows.sparkSession, "step"))
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` for being read several times: materialize them, unless computing them again is cheaper."""
-    return rows if reads_little(rows) else materialize(rows)
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, even where it is not installed.
+
+    A package that was itself imported from an archive has come with ``--py-files`` and is there already.
+    """
+    context = spark.sparkContext
+    if context in _shipped_to or not PACKAGE.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in PACKAGE.rglob("*.py"):
+            modules.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
+    folder, name = fresh_folder(spark, "code"), f"closebook-{uuid.uuid4().hex}.zip"
+    Folder(spark, folder).publish(name, archive.getvalue())
+    context.addPyFile(f"{folder}/{name}")
+    _shipped_to.add(context)
 
 
 class Scratch:

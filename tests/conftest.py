@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from closebook.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from closebook.operators.skew import MIN_HOT_ROWS_SETTING
-from closebook.session import SMALL_INPUT_BYTES_SETTING, build_session, overridden
+from closebook.session import build_session, overridden
 from tests.books import Books
 from tests.messy import messy_tables
 
@@ -15,7 +15,6 @@ pytest.register_assert_rewrite("tests.comparing")
 
 # Under these settings a few hundred rows take the paths that billions would: keys are hot, nothing is small.
 AS_IF_LARGE = {
-    SMALL_INPUT_BYTES_SETTING: "-1",
     MAX_BROADCAST_BYTES_SETTING: "-1",
     MIN_HOT_ROWS_SETTING: "10",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
