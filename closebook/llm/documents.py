@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import broadcast_if_small
 from closebook.workspace import materialize
 
 
@@ -34,6 +35,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")))
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Return the documents whose ``doc_id`` is not in ``rejected``, with their columns in the same order."""
+    ids = broadcast_if_small(rejected.select("doc_id").alias("rejected"))
+    return docs.alias("judged").join(ids, F.expr("judged.doc_id = rejected.doc_id"), "left_anti")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Tell whether a document is in one of several folds, which depend on its id alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

@@ -6,13 +6,23 @@ Texts and token ids are reduced to digests here, which makes the results small e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.documents import read_table, texts_of
+from closebook.llm.decontamination import find_leaks
+from closebook.llm.documents import in_fold, read_table, texts_of
+from closebook.llm.jaccard import near_copies
+from closebook.llm.language import fit_identifier, identify_languages
 from closebook.llm.lines import keep_bitmaps, kept_text, split_lines
 from closebook.llm.packing import cut_pieces, pack_pieces
+from closebook.llm.substrings import remove_repeats
 from closebook.llm.token_store import write_token_store
 from closebook.llm.tokens import Vocabulary
+from closebook.llm.toxicity import ToxicityTagger, fit_tagger, mark_spans, score_toxicity
+from closebook.llm.warc.pages import archive_pages, archived_pages
 from closebook.workspace import output_folder
 
+# The fold that each model never learns from, and the number of folds.
+TOXICITY_TEST_FOLD = (0, 5)
+LANGUAGE_TEST_FOLD = (2, 4)
+
 # What ``line_dedup`` returns, stated plainly in DuckDB's dialect.
 LINE_DEDUP_SQL = r"""
 WITH split AS (
@@ -38,6 +48,30 @@ def with_checksum_for_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def tagger_from_labels(spark: SparkSession, folder: str) -> ToxicityTagger:
+    """Fit a toxicity tagger to the folder's labelled documents outside the test fold."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
+    return fit_tagger(mark_spans(read_table(spark, folder, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity and mark its offending spans; ``held_out`` ones were not learned from."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), tagger_from_labels(spark, folder))
+    return scored.select("doc_id", in_fold(*TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted", "spans")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by sharing 80% of their five-word shingles."""
+    return near_copies(read_table(spark, folder, "documents"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from its text; ``held_out`` ones were not learned from."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(*LANGUAGE_TEST_FOLD)
+    identified = identify_languages(docs, fit_identifier(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def sequence_packing(spark: SparkSession, folder: str, *, tokenizer: str | None = None) -> DataFrame:
     """Place every piece of every document in a training sequence of at most 1024 tokens."""
     pieces = cut_pieces(read_table(spark, folder, "documents"), Vocabulary.load(tokenizer))
@@ -53,6 +87,22 @@ def token_shards(
     return with_checksum_for_ids(store.documents())
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document that quotes a benchmark item, with the item and the place."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the passages of 50 bytes or more that an earlier document has, and describe what is left of each."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Drop the lines found in ten or more documents, and describe what is left of each document."""
     texts = texts_of(read_table(spark, folder, "documents"))
@@ -62,3 +112,10 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
         F.sha2(kept_text(F.col("text"), F.col("keep")), 256).alias("kept_sha256"),
     )
+
+
+def page_archive(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Write the pages as WARC files with revisits for repeated payloads, and describe each page as it reads back."""
+    archive = output_folder(spark, output)
+    archive_pages(read_table(spark, folder, "pages"), archive)
+    return archived_pages(spark, archive).drop("payload")
