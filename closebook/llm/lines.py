@@ -33,11 +33,12 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
     row is one document, while copies under different ids count one each.
 
     ``keep`` maps ``n`` to the 64 bits of the lines from ``64 * n`` on, lowest bit first, in which 1 means that
-    the line stays. Words of only ones are left out.
+    the line stays. Words of only ones are left out. The table grows with the corpus, so it is marked to be joined by
+    partitions, however well its files compress.
     """
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.materialize(_hashed_lines(texts_of(docs)))
-        recurring = (
+        recurring = scratch.materialize(
             _first_in_each_document(lines)
             .groupBy("hash", "check")
             .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"), _first_position())
@@ -46,7 +47,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
         dropped = lookup(lines, recurring, ["hash", "check"], "inner", row_id=["doc_id", "position"])
         if keep_first:
             dropped = dropped.where("doc_id != first_doc OR position != first_position")
-        return materialize(_bitmaps(dropped))
+        return materialize(_bitmaps(dropped)).hint("shuffle_hash")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
