@@ -15,7 +15,7 @@ from closebook.llm.packing import cut_pieces, pack_pieces
 from closebook.llm.substrings import remove_repeats
 from closebook.llm.token_store import write_token_store
 from closebook.llm.tokens import Vocabulary
-from closebook.llm.toxicity import ToxicityTagger, fit_tagger, mark_spans, score_toxicity
+from closebook.llm.toxicity import ToxicityTagger, score_toxicity, train_on_documents
 from closebook.llm.warc.pages import archive_pages, archived_pages
 from closebook.workspace import output_folder
 
@@ -51,7 +51,7 @@ def with_checksum_for_ids(rows: DataFrame) -> DataFrame:
 def tagger_from_labels(spark: SparkSession, folder: str) -> ToxicityTagger:
     """Fit a toxicity tagger to the folder's labelled documents outside the test fold."""
     labels = read_table(spark, folder, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
-    return fit_tagger(mark_spans(read_table(spark, folder, "documents"), labels))
+    return train_on_documents(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,113 +1,94 @@
 """Finding toxic passages with a linear-chain conditional random field over words.
 
 ``fit_tagger`` learns from passages whose toxic spans are marked. Where only whole documents are labelled,
-``mark_spans`` first derives such marks from the words that set the toxic documents apart.
+``train_on_documents`` first derives such marks from the words and stems that set the toxic documents apart, and
+afterwards learns how much tagged text makes a document toxic.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import ColumnOrName
-from closebook.llm.arrays import list_column, mix, owners_of, ranges, run_offsets, sorted_distinct
+from closebook.llm.arrays import ranges, run_offsets, sorted_distinct
 from closebook.llm.blocks import Columns, map_blocks, of_each_text, text_blocks
-from closebook.llm.characters import SEPARATOR, decoded, folded_characters
+from closebook.llm.characters import decoded
 from closebook.llm.crf import ChainModel
 from closebook.llm.documents import one_row_per_id, text_or_empty, texts_of
+from closebook.llm.optimizers import minimize
+from closebook.llm.words import FEATURE_BITS, Words
 from closebook.operators.joins import broadcast_if_small
 from closebook.workspace import Scratch
 
 THRESHOLD = 0.5
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-# A word's features are the word itself and its first and last few characters, hashed into a table of fixed size.
-PREFIX_LENGTHS = (4, 6)
-SUFFIX_LENGTHS = (5,)
-FEATURE_BITS = 22
-WORD_HASHES = 2
-HASH_BASE = 0x9E3779B97F4A7C15
-
-PENALTY = 0.01
-MAX_TRAINING_STEPS = 60
+PENALTY = 0.05
+MAX_TRAINING_STEPS = 50
 PASSAGE_WORDS = 16
 
-# A word marks toxic text if this share of the documents with it are toxic, and if chance is unlikely to make even
-# one word of the whole vocabulary look like that.
-MIN_PRECISION = 0.8
-SIGNIFICANCE = 0.05
-
-
-class Words:
-    """The words of a block of texts: runs of letters, marks and digits, in lower case."""
-
-    def __init__(self, texts: pa.Array):
-        characters, self.text_offsets = folded_characters(texts)
-        self.starts, self.ends = np.flatnonzero(np.diff(characters != SEPARATOR, prepend=False)).reshape(-1, 2).T.copy()
-        self.offsets = np.searchsorted(self.starts, self.text_offsets)
-        self.rows = owners_of(np.diff(self.offsets))
-        self.is_first = np.diff(self.rows, prepend=-1) != 0
-        self._sums = np.zeros(len(characters) + 1, np.uint64)
-        np.cumsum(_powers(HASH_BASE, len(characters)) * characters, out=self._sums[1:])
-        self._inverse_powers = _powers(pow(HASH_BASE, -1, 2**64), len(characters))
-        self.hashes = self._hash(self.starts, self.ends)
-
-    def features(self) -> np.ndarray:
-        """The whole word is entered more than once, so that one collision in the table cannot make it toxic."""
-        parts = [self.hashes] * WORD_HASHES
-        parts += [self._hash(self.starts, np.minimum(self.ends, self.starts + length)) for length in PREFIX_LENGTHS]
-        parts += [self._hash(np.maximum(self.starts, self.ends - length), self.ends) for length in SUFFIX_LENGTHS]
-        return np.array([mix(part + kind) >> (64 - FEATURE_BITS) for kind, part in enumerate(parts)], np.int32)
-
-    def spans(self, tags: np.ndarray) -> pa.Array:
-        """Return each text's runs of tagged words, as offsets in code points."""
-        continues = tags & np.roll(tags, 1) & ~self.is_first
-        first, last = np.flatnonzero(tags & ~continues), np.flatnonzero(tags & ~np.roll(continues, -1))
-        origin = self.text_offsets[self.rows[first]]
-        offsets = np.searchsorted(first, self.offsets)
-        return list_column(offsets, start=self.starts[first] - origin, end=self.ends[last] - origin)
-
-    def tags(self, spans: pa.Array) -> np.ndarray:
-        """Tell which words start inside one of their text's spans."""
-        row, marks = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
-        origin, length = self.text_offsets[row], np.diff(self.text_offsets)[row]
-        starts, ends = (origin + marks.field(name).fill_null(0).to_numpy().clip(0, length) for name in ("start", "end"))
-        return np.sort(starts).searchsorted(self.starts, "right") > np.sort(ends).searchsorted(self.starts, "right")
-
-    def _hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+# Weights of a text's summaries (see ``_summaries``) under which it is toxic if any word is.
+ANY_WORD = (-6.0, 12.0, 0.0, 0.0)
 
+# A stem marks toxic text if this share of its uses is in toxic documents, and if chance is unlikely to make even one
+# stem of the whole vocabulary look like that.
+MIN_PRECISION = 0.75
+SIGNIFICANCE = 0.05
 
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.full(count, base, np.uint64).cumprod()
+# The word before a stem is remembered as one of so many classes.
+NEIGHBOUR_CLASSES = 64
 
 
 @dataclass(frozen=True)
 class ToxicityTagger:
+    """A ``model`` of words, and the ``pooling`` weights that turn its marginals into the log-odds of a text."""
+
     model: ChainModel
+    pooling: tuple[float, ...] = ANY_WORD
 
     def assess(self, text: ColumnOrName) -> Column:
-        """Return a text's ``score``, the highest marginal of any word, and the ``spans`` of words at 0.5 or above.
+        """Return a text's ``score`` from 0 to 1, and the ``spans`` of its words with a marginal of 0.5 or more.
 
-        A text that is null or has no words scores 0. Unlike a sum, the highest marginal does not creep up with the
-        length of a clean text, and unlike a mean, it does not let a long text dilute an insult.
+        Spans are offsets in code points. A text that is null or has no words scores 0.
         """
         return of_each_text(text, self.assess_block, f"struct<score: double, spans: {SPANS}>")
 
     def assess_block(self, texts: pa.Array) -> pa.Array:
-        words, scores = Words(texts), np.zeros(len(texts))
-        marginals = self.model.posterior(words.features(), words.is_first).marginals()
-        np.maximum.at(scores, words.rows, marginals)
+        words = Words(texts)
+        marginals = self.marginals(words)
+        scores = _sigmoid(_summaries(words, marginals) @ self.pooling) * (np.diff(words.offsets) > 0)
         return pa.StructArray.from_arrays([pa.array(scores), words.spans(marginals >= THRESHOLD)], ["score", "spans"])
 
+    def marginals(self, words: Words) -> np.ndarray:
+        return self.model.posterior(words.features(), words.is_first).marginals()
+
+
+def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Return, for each text, 1, its highest marginal, and the logarithms of its toxic words and of their share.
+
+    Only the marginals inside spans are summed, as the many tiny ones of a long clean text would add up too.
+    """
+    counts, is_tagged = np.diff(words.offsets), marginals >= THRESHOLD
+    highest, expected = np.zeros(len(counts)), np.bincount(words.rows[is_tagged], marginals[is_tagged], len(counts))
+    np.maximum.at(highest, words.rows, marginals)
+    percent = 100 * expected / np.maximum(counts, 1)
+    return np.column_stack([np.ones(len(counts)), highest, np.log1p(expected), np.log1p(percent)])
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
-    """Return each ``doc_id`` once with its ``score``, ``predicted`` (1 from a score of 0.5 on) and toxic ``spans``."""
+    """Return each ``doc_id`` once with its ``score``, ``predicted`` (1 from a score of 0.5 on) and toxic ``spans``.
+
+    Texts of any length are tagged whole. Null and empty ones score 0.
+    """
     assessed = texts_of(docs).select("doc_id", tagger.assess("text").alias("found"))
     predicted = (F.col("found.score") >= THRESHOLD).cast("int")
     return assessed.select("doc_id", "found.score", predicted.alias("predicted"), "found.spans")
@@ -136,62 +117,70 @@ def _labelled_tokens(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield words.features(), words.is_first, words.tags(spans[block])
 
 
-def mark_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_terms: int = 100_000) -> DataFrame:
-    """Turn documents whose ``labels`` say ``toxic`` 0 or 1 into passages with marked spans for ``fit_tagger``.
+def train_on_documents(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 6000, max_stems: int = 100_000
+) -> ToxicityTagger:
+    """Fit a tagger to the documents for which ``labels`` has a ``toxic`` of 0 or 1.
 
-    Words are counted over all labelled documents, and the ``max_terms`` most telling ones are marked. Passages are
-    cut from at most ``max_documents`` documents, half of them toxic. Null labels are ignored, and a document with
-    several labels is toxic if one says so.
+    Stems are counted over all labelled documents, and at most ``max_stems`` of them, the most telling, give the
+    marks. The field and the pooling are fitted to at most ``max_documents`` documents, half of them toxic. Null
+    labels are ignored, and a document with several labels is toxic if one says so.
     """
-    texts = texts_of(docs)
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic")).dropna()
-    terms = _toxic_terms(texts.join(broadcast_if_small(verdicts), "doc_id"), max_terms)
-    toxic, clean = (
-        verdicts.where(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2)
-        for verdict in (True, False)
-    )
-    sampled = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
-    return map_blocks(sampled, partial(_marked_passages, terms), f"text string, spans {SPANS}")
-
-
-def _toxic_terms(labelled: DataFrame, max_terms: int) -> np.ndarray:
-    """Return the hashes of the words that toxic documents have far more often than chance would have it.
-
-    Copies of one toxic document would make all its words look toxic. So a word counts for no more trials than it
-    has had different neighbours. The chance of its share of toxic documents is judged by the Chernoff bound.
+    texts = texts_of(docs)
+    with Scratch(docs.sparkSession) as scratch:
+        verdicts = scratch.materialize(verdicts.join(texts.select("doc_id"), "doc_id"))
+        stems = _toxic_stems(texts.join(broadcast_if_small(verdicts), "doc_id"), max_stems, scratch)
+        toxic, clean = (
+            verdicts.where(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2)
+            for verdict in (True, False)
+        )
+        sample = scratch.materialize(texts.join(F.broadcast(toxic.union(clean)), "doc_id"))
+        tagger = fit_tagger(map_blocks(sample, partial(_marked_passages, stems), f"text string, spans {SPANS}"))
+        return replace(tagger, pooling=_fit_pooling(tagger, sample, dict(verdicts.groupBy("toxic").count().collect())))
+
+
+def _toxic_stems(labelled: DataFrame, max_stems: int, scratch: Scratch) -> np.ndarray:
+    """Return the hashes of the stems that toxic documents use far more often than chance would have it.
+
+    Copies of one toxic document would make all its words look toxic. So a stem counts for no more trials than it has
+    had documents, or different neighbours. The chance of its share of toxic uses is judged by the Chernoff bound.
     """
-    tallies = map_blocks(labelled, _tally_words, "word bigint, documents bigint, toxic bigint, neighbours bigint")
-    sums = [F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic")]
-    with Scratch(labelled.sparkSession) as scratch:
-        counts = scratch.materialize(tallies.groupBy("word").agg(*sums, F.bit_or("neighbours").alias("neighbours")))
-        total = counts.agg(*sums).first()
-        if not total.toxic or total.toxic == total.documents:
-            return np.empty(0, np.uint64)
-        usual, share = total.toxic / total.documents, F.col("toxic") / F.col("documents")
-        divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
-        rivals = total.documents / F.col("documents")
-        evidence = F.least("documents", F.bit_count("neighbours")) * divergence - F.log(rivals / SIGNIFICANCE)
-        terms = counts.where((share >= max(MIN_PRECISION, usual)) & (evidence > 0)).orderBy(evidence.desc(), "word")
-        return terms.limit(max_terms).select("word").toArrow()["word"].to_numpy().view(np.uint64)
-
-
-def _tally_words(block: pa.RecordBatch) -> Columns:
-    """``neighbours`` has one of 64 bits set for each word that has stood before the word."""
-    words = Words(block["text"])
-    encoded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
-    word, size = encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
-    held, row = np.divmod(sorted_distinct(word * len(block) + words.rows), len(block))
-    neighbours, before = np.zeros(size, np.uint64), np.where(words.is_first, 0, np.roll(words.hashes, 1))
-    np.bitwise_or.at(neighbours, word, np.uint64(1) << (before % 64))
+    tallies = map_blocks(labelled, _tally_stems, "stem long, documents long, uses long, toxic long, neighbours long")
+    sums = [F.sum(name).alias(name) for name in ("documents", "uses", "toxic")]
+    counts = scratch.materialize(tallies.groupBy("stem").agg(*sums, F.bit_or("neighbours").alias("neighbours")))
+    total = counts.agg(*sums).first()
+    if not total.toxic or total.toxic == total.uses:
+        return np.empty(0, np.uint64)
+    usual, share = total.toxic / total.uses, F.col("toxic") / F.col("uses")
+    divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
+    rivals = total.documents / F.col("documents")
+    evidence = F.least("documents", F.bit_count("neighbours")) * divergence - F.log(rivals / SIGNIFICANCE)
+    telling = counts.where((share >= max(MIN_PRECISION, usual)) & (evidence > 0)).orderBy(evidence.desc(), "stem")
+    return telling.limit(max_stems).select("stem").toArrow()["stem"].to_numpy().view(np.uint64)
+
+
+def _tally_stems(block: pa.RecordBatch) -> Columns:
+    """A use is a stem after one class of neighbour in one document, so that a stuttered word counts once."""
+    words, is_toxic = Words(block["text"]), block["toxic"].to_numpy(zero_copy_only=False)
+    stems = np.array(words.stems()).view(np.int64)
+    encoded = pa.array(stems.reshape(-1)).dictionary_encode()
+    numbers, size = encoded.indices.to_numpy().astype(np.int64).reshape(stems.shape), len(encoded.dictionary)
+    before = np.where(words.is_first, 0, np.roll(words.hashes, 1) % NEIGHBOUR_CLASSES).astype(np.int64)
+    uses = sorted_distinct(((numbers * len(block) + words.rows) * NEIGHBOUR_CLASSES + before).reshape(-1))
+    stem_in_row, neighbour = np.divmod(uses, NEIGHBOUR_CLASSES)
+    (stem, row), neighbours = np.divmod(stem_in_row, len(block)), np.zeros(size, np.int64)
+    np.bitwise_or.at(neighbours, stem, 1 << neighbour)
     return {
-        "word": encoded.dictionary,
-        "documents": np.bincount(held, minlength=size),
-        "toxic": np.bincount(held[block["toxic"].to_numpy(zero_copy_only=False)[row]], minlength=size),
-        "neighbours": neighbours.view(np.int64),
+        "stem": encoded.dictionary,
+        "documents": np.bincount(stem[run_offsets(stem_in_row)[:-1]], minlength=size),
+        "uses": np.bincount(stem, minlength=size),
+        "toxic": np.bincount(stem[is_toxic[row]], minlength=size),
+        "neighbours": neighbours,
     }
 
 
-def _marked_passages(terms: np.ndarray, block: pa.RecordBatch) -> Columns:
+def _marked_passages(toxic_stems: np.ndarray, block: pa.RecordBatch) -> Columns:
     words, texts = Words(block["text"]), decoded(block["text"])
     first = np.flatnonzero(ranges(0, np.diff(words.offsets)) % PASSAGE_WORDS == 0)
     last, row = np.append(first, len(words.rows))[1:] - 1, words.rows[first]
@@ -199,4 +188,27 @@ def _marked_passages(terms: np.ndarray, block: pa.RecordBatch) -> Columns:
     bounds = zip(row, words.starts[first] - origin, words.ends[last] - origin, strict=True)
     passages = pa.array([texts[index][start:end] for index, start, end in bounds], pa.string())
     inside, is_toxic = Words(passages), block["toxic"].to_numpy(zero_copy_only=False)[row]
-    return {"text": passages, "spans": inside.spans(np.isin(inside.hashes, terms) & is_toxic[inside.rows])}
+    has_stem = np.isin(inside.stems(), toxic_stems).any(axis=0)
+    return {"text": passages, "spans": inside.spans(has_stem & is_toxic[inside.rows])}
+
+
+def _summarize_block(tagger: ToxicityTagger, block: pa.RecordBatch) -> Columns:
+    words = Words(block["text"])
+    return {"toxic": block["toxic"], "summary": _summaries(words, tagger.marginals(words)).tolist()}
+
+
+def _fit_pooling(tagger: ToxicityTagger, sample: DataFrame, labelled: dict[bool, int]) -> tuple[float, ...]:
+    """Fit a logistic regression, in which both kinds of document weigh as they do among all that are ``labelled``."""
+    if len(labelled) < 2:
+        return ANY_WORD
+    rows = map_blocks(sample, partial(_summarize_block, tagger), "toxic boolean, summary array<double>").collect()
+    toxic, summaries = (np.array(values) for values in zip(*sorted(rows), strict=True))
+    shares = np.where(toxic, labelled[True] / toxic.sum(), labelled[False] / (~toxic).sum())
+    weights = shares / shares.mean()
+
+    def loss(pooling: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = summaries @ pooling
+        value = weights @ (np.logaddexp(0, log_odds) - toxic * log_odds) + PENALTY * (pooling @ pooling) / 2
+        return value, (weights * (_sigmoid(log_odds) - toxic)) @ summaries + PENALTY * pooling
+
+    return tuple(minimize(loss, np.zeros(len(ANY_WORD)), MAX_TRAINING_STEPS))
