@@ -49,18 +49,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     is_response = F.col("record_type") == "response"
     stated_bytes = F.substring_index("http_header", " ", -1).cast("bigint")
     stated_digest = F.substring_index("payload_digest", ":", -1)
-    return (
-        read_warc(spark, folder)
-        .where(F.col("record_type").isin("response", "revisit"))
-        .select(
-            F.col("headers")[PAGE_FIELD.lower()].cast("bigint").alias("page_id"),
-            F.when(is_response, F.octet_length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
-            F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
-            "record_type",
-            F.col("headers")[ORIGINAL_FIELD.lower()].cast("bigint").alias("refers_to"),
-            F.col("target_uri").alias("url"),
-            F.when(is_response, F.col("payload")).alias("payload"),
-        )
+    return read_warc(spark, folder, where=F.col("record_type").isin("response", "revisit")).select(
+        F.col("headers")[PAGE_FIELD.lower()].cast("bigint").alias("page_id"),
+        F.when(is_response, F.octet_length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        F.when(is_response, F.sha2("payload", 256)).otherwise(stated_digest).alias("payload_digest"),
+        "record_type",
+        F.col("headers")[ORIGINAL_FIELD.lower()].cast("bigint").alias("refers_to"),
+        F.col("target_uri").alias("url"),
+        F.when(is_response, F.col("payload")).alias("payload"),
     )
 
 

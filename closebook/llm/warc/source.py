@@ -22,8 +22,9 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,10 +87,16 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, **options: Any) -> DataFrame:
-    """Read a WARC file, or all those below a folder. A damaged record fails the read, naming its file."""
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options: Any) -> DataFrame:
+    """Read the records that meet ``where`` from a WARC file, or from all those below a folder.
+
+    A damaged record fails the read, naming its file. Only ``where`` is pushed down: Spark 4.1 keeps one set of pushed
+    conditions for all scans of a loaded Python source, so differently filtered uses of it would get each other's
+    rows. The last filter here is always true, but Spark cannot move others past it.
+    """
     register(spark)
-    return spark.read.format(WarcSource.name()).options(**options).load(absolute(path))
+    records = spark.read.format(WarcSource.name()).options(**options).load(absolute(path))
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options: Any) -> None:
