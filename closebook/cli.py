@@ -6,12 +6,13 @@ import logging
 import os
 import re
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal, InvalidOperation
 from typing import Any, get_args
 
 from closebook.catalog import Job, jobs, options_of
 from closebook.functions.pricing import PromoWindow
+from closebook.reports.export import ReportChoice
 from closebook.session import build_session
 from closebook.sources import FrameSource, JdbcSettings, JdbcSource, ParquetSource
 from closebook.sources.jdbc import ENVIRONMENT
@@ -25,6 +26,10 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def moment(text: str) -> datetime:
+    return datetime.fromisoformat(text)
+
+
 def duration(text: str) -> timedelta:
     match = re.fullmatch(r"([0-9]+)([smhd])", text)
     if not match:
@@ -51,9 +56,11 @@ OPTION_FORMATS: dict[type, dict[str, Any]] = {
     float: {"type": float, "metavar": "SHARE"},
     str: {"metavar": "FOLDER"},
     date: {"type": day, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": moment, "metavar": "YYYY-MM-DDTHH:MM"},
     timedelta: {"type": duration, "metavar": "N{s,m,h,d}"},
     Decimal: {"type": amount, "metavar": "AMOUNT"},
     PromoWindow: {"type": window, "metavar": "START..END"},
+    ReportChoice: {"type": ReportChoice, "choices": list(ReportChoice)},
 }
 
 

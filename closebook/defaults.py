@@ -4,7 +4,7 @@ They describe one close: the database snapshot of 10 April 2021, whose books ope
 The command line replaces ``AS_OF`` with today's date.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from closebook.functions.pricing import PromoWindow
 
@@ -12,5 +12,9 @@ AS_OF = date(2021, 4, 10)
 BOOKS_OPENED = date(2020, 1, 1)
 SHOP_PROMO = PromoWindow.between("2020-01-15", "2021-02-01")
 
+# When the source's orders were copied, and the instant for which they are rebuilt from the change log.
+SNAPSHOT_AT = datetime(2021, 4, 10)
+LOOKED_BACK_AT = datetime(2021, 4, 20, 16)
+
 # Models learn from the orders before this day, and are checked on those from it on.
 CHECKED_FROM = date(2021, 1, 1)

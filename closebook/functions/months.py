@@ -115,11 +115,6 @@ def instant(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
-def in_previous_month(time: ColumnOrName, as_of: date, shift: timedelta = NO_SHIFT) -> Column:
-    """Tell whether ``time`` minus ``shift`` lies in the calendar month before ``as_of``."""
-    return Period.of(Month.before(as_of)).covers(time, shift)
-
-
 def month_of(time: ColumnOrName, shift: timedelta = NO_SHIFT) -> Column:
     """Return the first day of the month of ``time`` minus ``shift``: a cheap key to group by."""
     shifted = column(time) - F.lit(shift) if shift else column(time)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebook.operators.grouping import one_row_per
 from closebook.operators.joins import narrow_to
 from closebook.session import run_all
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.dumps import DUMP_FIELDS, parse_dump_lines
@@ -20,9 +21,9 @@ def quarantine(spark: SparkSession, folder: str) -> MonthlyTable:
     return MonthlyTable(spark, f"{folder}/dump_quarantine")
 
 
-def stored_payments(spark: SparkSession, folder: str) -> MonthlyTable:
+def stored_payments(spark: SparkSession, folder: str) -> KeyedTable:
     """Return the payments table that dumps are merged into; ``line_id`` is the line that last set a row."""
-    return MonthlyTable(spark, f"{folder}/payments", "created_at")
+    return KeyedTable(spark, f"{folder}/payments", ["id"], "created_at")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -62,26 +63,23 @@ def payment_dump_ingest(spark: SparkSession, source: SourceLike, *, output: str
     return stored.select("line_id", "reject_reason", *DUMP_FIELDS)
 
 
-def merge_lines(payments: MonthlyTable, lines: DataFrame, scratch: Scratch) -> None:
+def merge_lines(payments: KeyedTable, lines: DataFrame, scratch: Scratch) -> None:
     """Let each payment's last line replace or add it, unless a later line has been merged already."""
     stored = narrow_to(payments.read(), "id", lines.select("id")).select(
-        "id", "recorded_at", "origin", F.col("line_id").alias("merged_line")
+        "id", "recorded_at", "origin", F.col("line_id").alias("merged_line"), F.struct("id", "created_at").alias("old")
     )
-    changed = (
+    changed = scratch.materialize(
         latest_lines(lines)
         .join(stored, "id", "left")
         .where(F.col("merged_line").isNull() | (F.col("merged_line") < F.col("line_id")))
         .withColumn("origin", F.when(F.col("origin").isin(SNAPSHOT, UPDATED), UPDATED).otherwise(INSERTED))
     )
-    payments.upsert(scratch.materialize(changed.select(payments.schema.names)), ["id"], rows_may_move=True)
+    payments.upsert(changed.select(payments.schema.names), withdrawn=changed.dropna(subset="old").select("old.*"))
 
 
-def payment_dump_merge(spark: SparkSession, source: SourceLike, *, output: str | None = None) -> DataFrame:
-    """Merge the new and corrected payments of the dumps into the stored payments, and return that table.
-
-    The first run stores the snapshot. Lines may be merged again, or in any order, with the same result.
-    """
-    folder, tables = output_folder(spark, output), open_source(spark, source, [PAYMENTS, DUMP_LINES])
+def merge_dumps(tables: Source, folder: str) -> DataFrame:
+    """Bring the payments stored in ``folder`` up to date, quarantine the bad lines, and return those payments."""
+    spark = tables.spark
     payments = stored_payments(spark, folder)
 
     def store_snapshot() -> None:
@@ -97,4 +95,14 @@ def payment_dump_merge(spark: SparkSession, source: SourceLike, *, output: str |
     with Scratch(spark) as scratch:
         prepared = run_all(spark, snapshot=store_snapshot, lines=lambda: screen_lines(scratch))
         merge_lines(payments, prepared["lines"], scratch)
-    return payments.read().select(*DUMP_FIELDS, "origin")
+    return payments.read()
+
+
+def payment_dump_merge(spark: SparkSession, source: SourceLike, *, output: str | None = None) -> DataFrame:
+    """Merge the new and corrected payments of the dumps into the stored payments, and return that table.
+
+    The first run stores the snapshot, and each merge writes only the payments that it changes. Lines may be merged
+    again, or in any order, with the same result.
+    """
+    folder, tables = output_folder(spark, output), open_source(spark, source, [PAYMENTS, DUMP_LINES])
+    return merge_dumps(tables, folder).select(*DUMP_FIELDS, "origin")

@@ -1,15 +1,20 @@
 """The order change log: applying it to the stored orders, and keeping it as a history of states."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.defaults import LOOKED_BACK_AT, SNAPSHOT_AT
 from closebook.functions.columns import each_of, record
+from closebook.functions.months import instant
 from closebook.functions.text import lowered_or_unknown
 from closebook.operators.grouping import one_row_per
 from closebook.operators.joins import narrow_to
 from closebook.operators.sequences import in_order, previous, running_sum
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
-from closebook.sources import SourceLike, open_source
+from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import ORDER_CHANGES, ORDERS
 from closebook.workspace import Scratch, output_folder
 
@@ -28,36 +33,33 @@ def latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
     return one_row_per(slim, ["id"], CHANGE_ORDER, last=True)
 
 
-def stored_orders(spark: SparkSession, folder: str) -> MonthlyTable:
+def stored_orders(spark: SparkSession, folder: str) -> KeyedTable:
     """Return the orders table that changes are merged into.
 
     A deleted order stays there marked ``deleted``. That keeps an older change from bringing it back, and
     lets a newer one bring it back with its other columns.
     """
-    return MonthlyTable(spark, f"{folder}/orders", "closed_date")
+    return KeyedTable(spark, f"{folder}/orders", ["id"], "closed_date")
 
 
-def merge_changes(orders: MonthlyTable, changes: DataFrame) -> None:
+def merge_changes(orders: KeyedTable, changes: DataFrame) -> None:
     """Apply each order's last change, unless the table already reflects that one or a later one."""
     stored = narrow_to(orders.read(), "id", changes.select("partner_order_id"))
     applied = record(changed_at="last_changed_at", change_id="last_change_id")
     changed = (
         latest_changes(changes, *CHANGED_COLUMNS)
-        .join(stored.drop("deleted", *CHANGED_COLUMNS), "id", "left")
+        .join(stored.withColumn("old", F.struct("id", "closed_date")).drop("deleted", *CHANGED_COLUMNS), "id", "left")
         .where(F.col("last_change_id").isNull() | (applied < F.struct(*CHANGE_ORDER)))
         .withColumns({"last_changed_at": F.col("changed_at"), "last_change_id": F.col("change_id")})
     )
     with Scratch(orders.spark) as scratch:
-        orders.upsert(scratch.materialize(changed.select(orders.schema.names)), ["id"], rows_may_move=True)
+        changed = scratch.materialize(changed)
+        orders.upsert(changed.select(orders.schema.names), withdrawn=changed.dropna(subset="old").select("old.*"))
 
 
-def order_changes_upsert(spark: SparkSession, source: SourceLike, *, output: str | None = None) -> DataFrame:
-    """Apply the change log's inserts, updates and deletes to the stored orders, and return those that remain.
-
-    The first run stores the snapshot. Changes may arrive in any order and any number of times.
-    """
-    tables = open_source(spark, source, [ORDERS, ORDER_CHANGES])
-    orders = stored_orders(spark, output_folder(spark, output))
+def merge_change_log(tables: Source, folder: str) -> DataFrame:
+    """Bring the orders stored in ``folder`` up to date, and return those that have not been deleted."""
+    orders = stored_orders(tables.spark, folder)
     if not orders.exists:
         unchanged = {
             "last_changed_at": F.lit(None).cast("timestamp_ntz"),
@@ -66,10 +68,41 @@ def order_changes_upsert(spark: SparkSession, source: SourceLike, *, output: str
         }
         orders.overwrite(tables.table(ORDERS).distinct().withColumns(unchanged))
     merge_changes(orders, tables.table(ORDER_CHANGES))
-    remaining = orders.read().where(~F.col("deleted"))
+    return orders.read().where(~F.col("deleted"))
+
+
+def order_changes_upsert(spark: SparkSession, source: SourceLike, *, output: str | None = None) -> DataFrame:
+    """Apply the change log's inserts, updates and deletes to the stored orders, and return those that remain.
+
+    The first run stores the snapshot, and each merge writes only the orders that it changes. Changes may arrive in
+    any order and any number of times.
+    """
+    remaining = merge_change_log(open_source(spark, source, [ORDERS, ORDER_CHANGES]), output_folder(spark, output))
     return remaining.select("id", "order_code", "sp_id", *CHANGED_COLUMNS, "last_change_id")
 
 
+def orders_as_of(
+    spark: SparkSession, source: SourceLike, *, at: datetime = LOOKED_BACK_AT, snapshot_at: datetime = SNAPSHOT_AT
+) -> DataFrame:
+    """Rebuild the order table as it stood ``at`` an instant, so that a past report can be reproduced.
+
+    The source's orders are those of ``snapshot_at``, and nothing earlier can be rebuilt. Nothing is written. To report
+    from the result, put it into a ``FrameSource`` in the place of the orders.
+    """
+    if at < snapshot_at:
+        raise ValueError(f"{at} lies before the snapshot of {snapshot_at}")
+    tables = open_source(spark, source, [ORDERS, ORDER_CHANGES])
+    known = tables.table(ORDER_CHANGES).where(F.col("changed_at") <= instant(at))
+    applied = latest_changes(known, *CHANGED_COLUMNS).select("id", F.struct("*").alias("change"))
+    change, snapshot = F.col("change"), tables.table(ORDERS).distinct()
+    return (
+        snapshot.join(applied, "id", "full")
+        .where(change.isNull() | ~change["deleted"])
+        .withColumns({name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in CHANGED_COLUMNS})
+        .select(*snapshot.columns, change["change_id"].alias("last_change_id"))
+    )
+
+
 def state_periods(changes: DataFrame) -> DataFrame:
     """Collapse each order's distinct changes into one row per run of the same ``state``.
 

@@ -1,9 +1,9 @@
 """Charging spends to credit grants, soonest-lapsing grant first.
 
 The rule is sequential: what a spend draws on depends on every earlier spend. An ordinary account is
-simply replayed in one task. A hot account is cut into slices of time and solved exactly in four
-parallel steps, using the fact that the rule builds a maximum matching in a convex bipartite graph
-(Glover 1967; Dekel and Sahni 1984):
+settled by running sums if it can be, and else replayed in one task. A hot account is cut into slices of time and
+solved exactly in four parallel steps, using the fact that the rule builds a maximum matching in a convex bipartite
+graph (Glover 1967; Dekel and Sahni 1984):
 
 1. Replay each slice alone. What a grant gives there might as well be available from the slice's start,
    and its rest from the start of the next slice. Grants now open only on slice boundaries.
@@ -17,9 +17,10 @@ parallel steps, using the fact that the rule builds a maximum matching in a conv
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.money import negative_part, positive_part
 from closebook.operators.replay import replay
 from closebook.operators.skew import HotKeys, Slicer, find_hot_keys
 from closebook.workspace import materialize
@@ -45,7 +46,27 @@ def draw_down(movements: DataFrame) -> DataFrame:
 
 
 def _draw_down_whole(movements: DataFrame) -> DataFrame:
-    return _replay_forwards(movements, ["account"]).select(*GRANT_COLUMNS, F.col("drawn").alias("used"))
+    """Only the accounts that have both a spend and a grant that lapses need a replay."""
+    account, is_grant = Window.partitionBy("account"), F.col("cents") > 0
+    spends, lapses = (F.bool_or(flag).over(account) for flag in (~is_grant, is_grant & (F.col("lapses") < NEVER)))
+    sorted_out = materialize(movements.withColumn("needs_replay", spends & lapses))
+    replayed = _replay_forwards(sorted_out.where("needs_replay"), ["account"])
+    simple = _first_in_first_out(sorted_out.where("NOT needs_replay"))
+    return replayed.select(*GRANT_COLUMNS, F.col("drawn").alias("used")).union(simple)
+
+
+def _first_in_first_out(movements: DataFrame) -> DataFrame:
+    """Where nothing lapses, grants are used up in order, by all that was spent less the deepest overdraft."""
+    account = Window.partitionBy("account")
+    so_far = account.orderBy("at", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    drawn = F.sum(negative_part("cents")).over(account) - negative_part(F.min("balance").over(account))
+    granted_before = F.sum(positive_part("cents")).over(so_far) - F.col("cents")
+    return (
+        movements.withColumn("balance", F.sum("cents").over(so_far))
+        .withColumn("used", F.least(positive_part(drawn - granted_before), "cents"))
+        .where("cents > 0")
+        .select(*GRANT_COLUMNS, "used")
+    )
 
 
 def _sliced(movements: DataFrame, hot: HotKeys) -> DataFrame:

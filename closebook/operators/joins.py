@@ -57,15 +57,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def narrow_to(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
     """Spare a later join, without a shuffle, most rows whose column ``on`` is not in the one-column table ``ids``.
 
-    Few ids are broadcast as they are. Too many are coarsened to blocks of neighbouring ids, in a fixed number
-    of slots. Ids grow with time, so one month's blocks still shut out most of the history. Rows that do not
-    match may get through, so this is never a substitute for the join.
+    The range of the ids goes into the scan, where it can skip files. Within it, few ids are broadcast as they are.
+    Too many are coarsened to blocks of neighbouring ids, in a fixed number of slots. Ids grow with time, so one
+    month's blocks still shut out most of the history. Rows that do not match may get through.
     """
-    slots = _max_broadcast_bytes(rows) // BYTES_PER_FIELD
+    ids, slots = ids.toDF("_wanted"), _max_broadcast_bytes(rows) // BYTES_PER_FIELD
+    count, lowest, highest = ids.agg(F.count("*"), F.min("_wanted"), F.max("_wanted")).first()
+    rows = rows.where(F.col(on).between(F.lit(lowest), F.lit(highest)))
     if slots <= 0:
         return rows
-    ids = ids.toDF("_wanted")
-    count = ids.count()
     if count <= slots:
         return rows.join(F.broadcast(ids), F.col(on) == F.col("_wanted"), "left_semi")
 
@@ -76,6 +76,11 @@ def narrow_to(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(taken), slot_of(on) == F.col("_slot"), "left_semi")
 
 
+def keep_matching(rows: DataFrame, on: str, ids: DataFrame) -> DataFrame:
+    """Keep exactly the rows, copies included, whose column ``on`` is in the one-column table ``ids``."""
+    return narrow_to(rows, on, ids).join(ids.toDF("_listed"), F.col(on) == F.col("_listed"), "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closebook.functions.columns import ColumnOrName, column
 from closebook.operators.joins import same_key
 from closebook.operators.skew import HotKeys, Slicer, find_hot_keys, whole_table
+from closebook.workspace import materialize
 
 SLICE, CARRIED = "_slice", "_carried_"
 
@@ -132,9 +133,11 @@ def in_order(
 ) -> Sequences:
     """Prepare ``rows`` for running measures per ``key``; an empty key makes the table one sequence.
 
-    The ``order`` columns must be free of nulls and unique within a key.
+    The ``order`` columns must be free of nulls and unique within a key. Rows with hot keys among them are written out
+    once, as every measure reads them twice.
     """
     if hot is None:
         hot = find_hot_keys(rows, key, order) if key else whole_table(rows, order)
-    sliced = Slicer(rows, key, order, hot).number(rows, SLICE, order) if hot else rows.withColumn(SLICE, F.lit(0))
-    return Sequences(sliced, key, order, descending, hot)
+    if not hot:
+        return Sequences(rows.withColumn(SLICE, F.lit(0)), key, order, descending, hot)
+    return Sequences(materialize(Slicer(rows, key, order, hot).number(rows, SLICE, order)), key, order, descending, hot)

@@ -20,6 +20,10 @@ from closebook.session import int_setting, task_count
 MIN_HOT_ROWS_SETTING = "spark.closebook.skew.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 50_000
 
+# Keys with this many times that are always split, however large the rest of the table is.
+ALWAYS_HOT_FACTOR = 40
+MAX_HOT_KEYS = 100_000
+
 # Pieces reach tasks by their hash, so it takes many small ones to load the tasks evenly.
 PIECES_PER_TASK = 16
 MAX_PIECES = 8192
@@ -65,26 +69,21 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_id: Sequence[str] | N
     """Estimate the heaviest values of ``key`` from a sample.
 
     ``row_id`` tells the rows of a key apart; pass None where copies of a row count as rows. A key is hot if
-    it alone is half of an even share of the work, so there are at most two hot keys per task.
+    it alone is half of an even share of the work, or too large for a task's memory in any case.
     """
     spark = rows.sparkSession
     min_rows, tasks = int_setting(spark, MIN_HOT_ROWS_SETTING, DEFAULT_MIN_HOT_ROWS), task_count(spark)
     fraction = min(1.0, SAMPLED_ROWS_OF_SMALLEST_HOT_KEY / min_rows)
     sampled = _sample(rows, [*key, *row_id], fraction, SAMPLE_SEED) if row_id else rows.sample(fraction, SAMPLE_SEED)
-    all_then_heaviest = (
-        sampled.select(key_hash(key).alias("hash"))
-        .rollup("hash")
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") >= min_rows)
-        .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
-        .take(1 + 2 * tasks)
-    )
+    counts = sampled.select(key_hash(key).alias("hash")).rollup("hash").agg((F.count("*") / fraction).alias("rows"))
+    heavy, always_hot = counts.where(F.col("rows") >= min_rows), ALWAYS_HOT_FACTOR * min_rows
+    all_then_heaviest = heavy.orderBy(F.desc("rows"), F.asc_nulls_first("hash")).take(1 + max(2 * tasks, MAX_HOT_KEYS))
     if not all_then_heaviest:
         return HotKeys()
     everything, *heaviest = all_then_heaviest
-    hot = [count for count in heaviest if count.rows >= everything.rows / tasks / 2]
+    hot = [count for count in heaviest if count.rows >= min(everything.rows / tasks / 2, always_hot)]
     hot_rows = round(sum(count.rows for count in hot))
-    pieces = min(PIECES_PER_TASK * min(tasks, hot_rows // min_rows), MAX_PIECES)
+    pieces = min(PIECES_PER_TASK * max(min(tasks, hot_rows // min_rows), hot_rows // always_hot), MAX_PIECES)
     return HotKeys(tuple(count.hash for count in hot), hot_rows, max(1, pieces))
 
 

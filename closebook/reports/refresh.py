@@ -1,52 +1,52 @@
 """Keeping the stored collection report complete while new and backdated payments are entered."""
 
-from datetime import datetime
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.columns import present
 from closebook.functions.money import total_if
-from closebook.functions.months import Month, Period, instant, month_text
+from closebook.functions.months import Month, Period, month_of, month_text
 from closebook.functions.text import sanitize_text
 from closebook.operators.classification import DivisionRules
-from closebook.reports.collection import COLLECTIONS, collection_rows
+from closebook.operators.joins import narrow_to
+from closebook.reports.collection import COLLECTIONS, PAYMENT_COLUMNS, collection_rows, payments_of
 from closebook.sinks.reports import MONTH, ReportStore
 from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import ORDERS, PAYMENTS
-from closebook.workspace import output_folder
+from closebook.workspace import Scratch, output_folder
 
-# The note, committed with the report, that holds the latest ``recorded_at`` that the report reflects.
-SEEN_THROUGH = "seen_through"
+# The note, committed with the report, that holds a checksum of the payment rows seen in each month.
+SEEN = "seen"
 
 
 def refresh_collections(tables: Source, store: ReportStore) -> list[Month]:
-    """Rewrite exactly the months of the collection report that have gained a payment, and return them."""
-    report, payments = store.table(COLLECTIONS.name), tables.table(PAYMENTS)
-    recent = _not_surely_seen(payments, report.notes.get(SEEN_THROUGH))
-    # An entry time mistyped into the future must not hide the payments that are entered until then.
-    latest_entry = F.max(F.when(F.col("recorded_at") <= F.localtimestamp(), F.col("recorded_at"))).cast("string")
-    months, latest = report.missing(recent, "payment_id").agg(F.collect_set(MONTH), latest_entry).first()
-    gaining = sorted(map(Month.parse, months))
-    if gaining or not report.exists:
-        due = reduce(or_, (period.covers("created_at") for period in Period.runs_of(gaining)), F.lit(False))
-        orders, rules = tables.table(ORDERS), DivisionRules.of(tables)
-        rows = collection_rows(payments.where(due), orders, rules, month_text("created_at"))
-        store.write_months(COLLECTIONS.name, sanitize_text(rows), gaining, **({SEEN_THROUGH: latest} if latest else {}))
-    return gaining
+    """Rewrite exactly the months of the collection report that have gained a payment, and return them.
 
+    Neither ids nor entry times tell what is new, as a database may commit payments out of order. So each month's ids
+    are summed up, in one pass without a shuffle of rows, and the months whose sum has changed are looked at closely.
+    """
+    report, checksums = store.table(COLLECTIONS.name), _checksums(tables.table(PAYMENTS))
+    changed = [Month.parse(month) for month, _ in checksums.items() - report.notes.get(SEEN, {}).items()]
+    if report.exists and not changed:
+        return []
+    with Scratch(tables.spark) as scratch:
+        none = tables.table(PAYMENTS).limit(0).select("id", *PAYMENT_COLUMNS)
+        spans = (payments_of(tables, period) for period in Period.runs_of(changed))
+        payments = scratch.materialize(reduce(DataFrame.union, spans, none).withColumn(MONTH, month_text("created_at")))
+        gaining = report.months_of(report.missing(payments.withColumnRenamed("id", "payment_id"), "payment_id"))
+        due = payments.where(F.col(MONTH).isin(gaining))
+        orders = narrow_to(tables.table(ORDERS), "id", due.select("partner_order_id"))
+        rows = collection_rows(due, orders, DivisionRules.of(tables), F.col(MONTH))
+        report.replace_months(sanitize_text(rows), gaining, **{SEEN: checksums})
+    return sorted(map(Month.parse, gaining))
 
-def _not_surely_seen(payments: DataFrame, seen_through: str | None) -> DataFrame:
-    """Payments entered at the very instant last seen, or at no known time, may be new as well."""
-    if seen_through:
-        entered = F.col("recorded_at")
-        payments = payments.where(entered.isNull() | (entered >= instant(datetime.fromisoformat(seen_through))))
-    return (
-        payments.where(F.col("created_at").isNotNull())
-        .select(F.col("id").alias("payment_id"), month_text("created_at").alias(MONTH), "recorded_at")
-        .distinct()
-    )
+
+def _checksums(payments: DataFrame) -> dict[str, str]:
+    by_month = payments.where(present("created_at")).groupBy(month_of("created_at").alias("month"))
+    sums = by_month.agg(F.sum(F.xxhash64("id").cast("decimal(38, 0)")).cast("string").alias("checksum"))
+    return dict(sums.select(month_text("month"), "checksum").collect())
 
 
 def refresh_collection_report(spark: SparkSession, source: SourceLike, *, output: str | None = None) -> DataFrame:

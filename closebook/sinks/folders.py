@@ -2,6 +2,10 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        self._to_path = self._hadoop.Path
         self.location = self._to_path(path)
         self.files = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,11 +24,12 @@ class Folder:
     def is_local(self) -> bool:
         return self.files.getUri().getScheme() == "file"
 
-    def names(self) -> list[str]:
-        """Return the sorted names in the folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """Return the sorted names in the folder that match a glob pattern; none if it does not exist."""
         if not self.files.exists(self.location):
             return []
-        return sorted(status.getPath().getName() for status in self.files.listStatus(self.location))
+        names = (status.getPath().getName() for status in self.files.listStatus(self.location))
+        return sorted(name for name in names if fnmatchcase(name, pattern))
 
     def has(self, name: str) -> bool:
         return self.files.exists(self._to_path(self.location, name))
@@ -46,22 +52,48 @@ class Folder:
         if self.has(name) or not self.files.rename(draft, self._to_path(self.location, name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def move(self, name: str, target: str) -> None:
+        """Give an entry, or with ``.`` the folder itself, the path ``target``. A file there gets the new content."""
+        destination, options = self._to_path(target), self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        self.files.mkdirs(destination.getParent())
+        self._hadoop.FileUtil.rename(self.files, self._to_path(self.location, name), destination, options)
+
+
+@contextmanager
+def draft_in(spark: SparkSession, parent: str) -> Iterator[Folder]:
+    """Yield a new, hidden folder in which to prepare output. Whatever has not been moved out is removed afterwards."""
+    own = Folder(spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+    try:
+        yield Folder(spark, f"{own.path}/unfinished")
+    finally:
+        own.files.delete(own.location, True)
+
 
 class Journal:
     """Numbered JSON records of which the newest one holds. Adding a record is a commit."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        numbers = [int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")]
-        self._number = max(numbers, default=0)
-        self.latest: dict | None = json.loads(self._folder.read(self._name(self._number))) if numbers else None
+        self._number = self._count_records()
+        self.latest: dict | None = json.loads(self._folder.read(self._name(self._number))) if self._number else None
 
     def add(self, record: dict) -> None:
-        """Commit a record; fails if another writer has added one since this journal was opened."""
+        """Commit a record; fails if another writer has added one since this journal was opened.
+
+        Two writers at the very same moment are told apart only where a rename refuses to replace, as on HDFS.
+        """
         self._folder.publish(self._name(self._number + 1), json.dumps(record, indent=1))
         self._number += 1
         self.latest = record
 
+    def _count_records(self) -> int:
+        """Records are numbered without gaps, so the last is found by bisection instead of listing them all."""
+        beyond = 1
+        while self._folder.has(self._name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda at: not self._folder.has(self._name(at)))
+
     @staticmethod
     def _name(number: int) -> str:
         return f"{number:010d}.json"

@@ -1,7 +1,7 @@
 """A Parquet table, stored by month, that can be updated safely without a table format library."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.months import month_text
-from closebook.operators.joins import broadcast_if_small, narrow_to, same_key
+from closebook.operators.joins import narrow_to
 from closebook.sinks.folders import Folder, Journal
 
 PARTITION = "stored_month"
@@ -97,27 +97,8 @@ class MonthlyTable:
         self.replace_months(rows, self.folders, **notes)
 
     def replace_months(self, rows: DataFrame, months: Iterable[str], **notes: Any) -> None:
-        """Empty ``months`` and add ``rows``. There is no shuffle: each task writes a file for each of its months."""
-        folder = self.new_folder()
-        rows.withColumn(PARTITION, self._month(rows)).write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
-        self.commit(rows.schema, self._subfolders(folder), months, **notes)
-
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], rows_may_move: bool = False, keep: Column | None = None, **notes: Any
-    ) -> None:
-        """Put ``rows`` in the place of the stored rows with the same ``key``; nulls in a key are equal.
-
-        Rows that fail ``keep`` only remove their predecessor. With ``rows_may_move`` a predecessor is looked
-        for in every month, not just in that of the new row. ``rows`` is read several times.
-        """
-        arriving = rows if keep is None else rows.where(keep)
-        if not self.folders:
-            self.append(arriving, **notes)
-            return
-        keys = broadcast_if_small(rows.select(*(F.col(name).alias(f"_{name}") for name in key)))
-        months = self.months_of(self.read().join(keys, same_key(key, "_"), "left_semi") if rows_may_move else rows)
-        untouched = self.read(months).join(keys, same_key(key, "_"), "left_anti")
-        self.replace_months(untouched.unionByName(arriving), months, **notes)
+        """Empty ``months`` and add ``rows``."""
+        self.commit(rows.schema, self._write(rows, self.new_folder()), months, **notes)
 
     def new_folder(self) -> str:
         """Return an unused folder, relative to the table's path, that readers ignore until it is committed."""
@@ -129,8 +110,8 @@ class MonthlyTable:
         """In one step, drop the ``replaced`` months and add the folder ``written`` for each month."""
         replaced = set(replaced)
         folders = {month: kept for month, kept in self.folders.items() if month not in replaced}
-        if folders and _types(schema) != _types(self.schema):
-            raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {schema.simpleString()}")
+        if folders:
+            self._check_columns(schema)
         columns = self.schema if folders else schema
         for month, folder in written.items():
             folders[month] = [*folders.get(month, ()), folder]
@@ -143,6 +124,20 @@ class MonthlyTable:
         written = {f"{self.path}/{folder}" for write in writes for folder in self._subfolders(write).values()}
         return sorted(written - set(self.paths()))
 
+    def _check_columns(self, schema: StructType) -> None:
+        if _types(schema) != _types(self.schema):
+            raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {schema.simpleString()}")
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write each month as files of a good size, and return its folder.
+
+        Files are sorted by the first column, usually an id, so that a search for a range of ids skips most pages.
+        """
+        by_month = rows.withColumn(PARTITION, self._month(rows)).hint("rebalance", PARTITION)
+        in_order = by_month.sortWithinPartitions(PARTITION, rows.columns[0])
+        in_order.write.partitionBy(PARTITION).parquet(f"{self.path}/{folder}")
+        return self._subfolders(folder)
+
     def _month(self, rows: DataFrame) -> Column:
         if self._month_from is None:
             return F.lit(NO_MONTH)

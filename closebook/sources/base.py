@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from closebook.functions.columns import ColumnOrName
+from closebook.functions.months import NO_SHIFT, Period
 from closebook.session import run_all
 from closebook.sources.schemas import CREDIT_LOGS, ORDER_CHANGES, ORDERS, PAYMENTS, SCHEMAS, check_schema
 
@@ -39,6 +41,10 @@ class Source(ABC):
             self._tables[name] = rows if columns == rows.columns else rows.select(columns)
         return self._tables[name]
 
+    def within(self, name: str, time_column: str, period: Period, shift: timedelta = NO_SHIFT) -> DataFrame:
+        """Return the rows of a table, repeats included, whose time minus ``shift`` lies in a period."""
+        return self.table(name).where(period.covers(time_column, shift))
+
     def check(self, names: Iterable[str]) -> None:
         """Open tables side by side, failing at once if one is missing or has the wrong columns."""
         run_all(self.spark, **{name: partial(self.table, name) for name in names if name not in self._tables})
@@ -86,6 +92,10 @@ class FrameSource(Source):
             raise KeyError(f"no table named {name} was given")
         return self._fallback.table(name)
 
+    def within(self, name: str, time_column: str, period: Period, shift: timedelta = NO_SHIFT) -> DataFrame:
+        holder = self._fallback if name not in self._frames and self._fallback else super()
+        return holder.within(name, time_column, period, shift)
+
     def stream(self, name: str) -> DataFrame:
         if name not in self._frames and self._fallback:
             return self._fallback.stream(name)

@@ -1,24 +1,18 @@
 """Running a stream into stored tables so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.session import overridden
 from closebook.sinks.folders import Folder
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.workspace import Scratch
 
-# The ids seen so far outgrow the heap, so state is kept in RocksDB unless the session says otherwise.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # On a local disk, Spark's usual way of renaming a checkpoint file starts several helper processes each time.
 LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -47,10 +41,9 @@ class Batch:
         if self._is_due(table):
             table.overwrite(rows, **self._notes)
 
-    def upsert(self, table: MonthlyTable, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
+    def upsert(self, table: KeyedTable, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         if self._is_due(table):
-            is_read_again = table.folders and rows is not self.rows
-            table.upsert(self.scratch.materialize(rows) if is_read_again else rows, key, keep=keep, **self._notes)
+            table.upsert(rows, withdrawn, **self._notes)
 
     @property
     def _notes(self) -> dict[str, str | int]:
@@ -63,9 +56,7 @@ class Batch:
         return self.number > applied
 
 
-def follow(
-    stream: DataFrame, folder: str, apply: Callable[[Batch], None], every: timedelta | None, mode: str = "append"
-) -> None:
+def follow(stream: DataFrame, folder: str, apply: Callable[[Batch], None], every: timedelta | None) -> None:
     """Pass each micro-batch to ``apply``, until what has been delivered is used up or else ``every`` so often."""
     spark = stream.sparkSession
 
@@ -75,8 +66,8 @@ def follow(
             apply(Batch(stream_id, number, scratch.materialize(rows), scratch))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if Folder(spark, folder).is_local else {})
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    defaults = LOCAL_DISK_SETTINGS if Folder(spark, folder).is_local else {}
     with overridden(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
@@ -85,10 +76,7 @@ def follow(
         query.stop()
 
 
-def keep_current(
-    totals: DataFrame, folder: str, key: Sequence[str], month_from: str | None, every: timedelta | None
-) -> DataFrame:
-    """Keep one current row per ``key`` of a streaming aggregation in a stored table, and return that table."""
-    table = MonthlyTable(totals.sparkSession, f"{folder}/table", month_from).create(totals.schema)
-    follow(totals, folder, lambda batch: batch.upsert(table, batch.rows, key), every, mode="update")
-    return table.read()
+def added_to(totals: KeyedTable, increments: DataFrame) -> DataFrame:
+    """Return the new totals of the keys that have ``increments``; all columns of those but the key are summed."""
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in totals.key)
+    return increments.union(totals.matching(increments).select(increments.columns)).groupBy(totals.key).agg(*sums)

@@ -12,6 +12,7 @@ from closebook.functions.months import Month
 from closebook.operators.joins import narrow_to
 from closebook.operators.nearby import count_nearby
 from closebook.session import run_all
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import CREDIT_LOGS, PAYMENTS
@@ -42,7 +43,8 @@ def _related_entries(ledger: MonthlyTable, arrived: DataFrame) -> DataFrame:
     affected = ledger.months_of(arrived.select(F.explode(edges).alias("created_at")))
     adjoining = {str(Month.parse(month) + step) for month in affected for step in (-1, 0, 1)}
     entries = ledger.read(affected).where("is_payment").union(ledger.read(adjoining).where("NOT is_payment"))
-    return narrow_to(entries, "partner_order_id", arrived.select("partner_order_id"))
+    of_orders = narrow_to(entries, "partner_order_id", arrived.select("partner_order_id"))
+    return of_orders.join(arrived.select(KEY).distinct(), KEY, "left_semi")
 
 
 def stream_bonus_spend_matching(
@@ -57,7 +59,7 @@ def stream_bonus_spend_matching(
     folder = f"{output_folder(spark, output)}/live_bonus_matches"
     tables = open_source(spark, source, [PAYMENTS, CREDIT_LOGS])
     ledger = MonthlyTable(spark, f"{folder}/ledger", "created_at").create(LEDGER)
-    matches = MonthlyTable(spark, f"{folder}/table", "created_at").create(MATCHES)
+    matches = KeyedTable(spark, f"{folder}/table", ["payment_id"], "created_at").create(MATCHES)
 
     def add_entries(batch: Batch) -> None:
         entries = with_stored(batch.rows, _related_entries(ledger, batch.rows))
@@ -65,7 +67,7 @@ def stream_bonus_spend_matching(
         run_all(
             spark,
             ledger=lambda: batch.append(ledger, entries.where("is_new").drop("is_new")),
-            matches=lambda: batch.upsert(matches, counted.toDF(*matches.schema.names), ["payment_id"]),
+            matches=lambda: batch.upsert(matches, counted.toDF(*matches.schema.names)),
         )
 
     payments = _entries(tables.stream(PAYMENTS).where(is_bonus()), F.col("amount"), is_payment=True)

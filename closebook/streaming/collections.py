@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from closebook.functions.columns import present
 from closebook.functions.methods import method_bucket
-from closebook.functions.money import AMOUNT, total
+from closebook.functions.money import AMOUNT, TOTAL, total
 from closebook.functions.months import month_text
 from closebook.functions.text import sanitize_text
 from closebook.operators.classification import DivisionRules, division_or_default, orders_with_division
 from closebook.operators.joins import lookup, narrow_to
 from closebook.operators.skew import find_hot_keys
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import DIVISION_RULES, LOCATIONS, ORDERS, PAYMENTS
-from closebook.streaming.batches import Batch, follow, keep_current
-from closebook.streaming.repeats import first_arrivals
+from closebook.streaming.batches import Batch, added_to, follow
+from closebook.streaming.repeats import follow_first_arrivals
 from closebook.workspace import output_folder
 
 COLLECTED = (
     "payment_id bigint, report_month string, order_code string, sp_id bigint, divisions string,"
     f" collected_by string, method string, amount {AMOUNT}"
 )
+DAILY_TOTALS = f"day date, method_bucket string, n_payments bigint, amount {TOTAL}"
 
 
 def stream_collection_report(
@@ -67,10 +69,13 @@ def stream_daily_collections(
 ) -> DataFrame:
     """Keep live collection totals per day and method bucket, corrected whenever a late payment arrives."""
     folder = f"{output_folder(spark, output)}/live_daily_collections"
+    totals = KeyedTable(spark, f"{folder}/table", ["day", "method_bucket"], "day").create(DAILY_TOTALS)
     day, bucket = F.col("created_at").cast("date").alias("day"), method_bucket().alias("method_bucket")
-    totals = (
-        first_arrivals(open_source(spark, source), PAYMENTS, day, bucket, "amount", where=present("created_at"))
-        .groupBy("day", "method_bucket")
-        .agg(F.count("*").alias("n_payments"), total("amount").alias("amount"))
-    )
-    return keep_current(totals, folder, ["day", "method_bucket"], None, every)
+
+    def add_payments(batch: Batch) -> None:
+        figures = F.count("*").alias("n_payments"), total("amount").alias("amount")
+        batch.upsert(totals, added_to(totals, batch.rows.groupBy(day, bucket).agg(*figures)))
+
+    payments = open_source(spark, source).stream(PAYMENTS).where(present("created_at"))
+    follow_first_arrivals(payments.select("id", "created_at", "method", "amount"), folder, add_payments, every)
+    return totals.read()

@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import present
-from closebook.functions.money import negative_part, positive_part, total
+from closebook.functions.money import TOTAL, negative_part, positive_part, total
 from closebook.functions.months import credit_month_of, month_text
 from closebook.functions.text import sanitize_text
-from closebook.reports.credit import CONTACT_COLUMNS, with_contact
-from closebook.sinks.table import MonthlyTable
+from closebook.reports.credit import with_contact
+from closebook.sinks.keyed import KeyedTable
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import CREDIT_LOGS, CUSTOMERS, PROFILES
-from closebook.streaming.batches import Batch, follow, keep_current
-from closebook.streaming.repeats import first_arrivals
+from closebook.streaming.batches import Batch, added_to
+from closebook.streaming.repeats import follow_first_arrivals
 from closebook.workspace import output_folder
 
 BURST_WINDOW, BURST_WINDOW_STEP = "1 hour", "15 minutes"
 
+LOG_COLUMNS = ("id", "created_at", "user_id", "amount")
+CUSTOMER_MONTHS = (
+    f"month string, user_id bigint, n_logs bigint, granted {TOTAL}, spent {TOTAL}, name string, mobile string"
+)
+GRANT_WINDOWS = f"user_id bigint, window_start timestamp_ntz, n_grants bigint, granted {TOTAL}"
+
 
 def stream_credit_disbursements(
     spark: SparkSession, source: SourceLike, *, output: str | None = None, every: timedelta | None = None
@@ -26,24 +32,19 @@ def stream_credit_disbursements(
     """Keep each customer's credit granted and spent per credit month up to date, with name and mobile."""
     folder = f"{output_folder(spark, output)}/live_credit"
     tables = open_source(spark, source, [CREDIT_LOGS, CUSTOMERS, PROFILES])
-    month = credit_month_of("created_at").alias("month")
-    totals = (
-        first_arrivals(tables, CREDIT_LOGS, month, "user_id", "amount", where=present("created_at"))
-        .groupBy("month", "user_id")
-        .agg(
+    customers = KeyedTable(spark, f"{folder}/table", ["month", "user_id"], "month").create(CUSTOMER_MONTHS)
+
+    def add_movements(batch: Batch) -> None:
+        increments = batch.rows.groupBy(month_text(credit_month_of("created_at")).alias("month"), "user_id").agg(
             F.count("*").alias("n_logs"),
             total(positive_part("amount")).alias("granted"),
             total(negative_part("amount")).alias("spent"),
         )
-        .withColumn("month", month_text("month"))
-    )
-    columns = totals.withColumns({name: F.lit(None).cast("string") for name in CONTACT_COLUMNS}).schema
-    customers = MonthlyTable(spark, f"{folder}/table", "month").create(columns)
-
-    def update_customers(batch: Batch) -> None:
-        batch.upsert(customers, sanitize_text(with_contact(tables, batch.rows)), ["month", "user_id"])
+        totals = batch.scratch.materialize(added_to(customers, increments))
+        batch.upsert(customers, sanitize_text(with_contact(tables, totals, keep=batch.scratch.materialize)))
 
-    follow(totals, folder, update_customers, every, mode="update")
+    logs = tables.stream(CREDIT_LOGS).where(present("created_at"))
+    follow_first_arrivals(logs.select(*LOG_COLUMNS), folder, add_movements, every)
     return customers.read()
 
 
@@ -57,11 +58,14 @@ def stream_credit_burst_alerts(
 ) -> DataFrame:
     """Alert when one customer receives many credit grants within an hour, a sign of abuse or a faulty campaign."""
     folder = f"{output_folder(spark, output)}/live_credit_bursts"
+    windows = KeyedTable(spark, f"{folder}/table", ["user_id", "window_start"], "window_start").create(GRANT_WINDOWS)
+    window_start = F.window("created_at", BURST_WINDOW, BURST_WINDOW_STEP)["start"].alias("window_start")
+
+    def add_grants(batch: Batch) -> None:
+        figures = F.count("*").alias("n_grants"), total("amount").alias("granted")
+        batch.upsert(windows, added_to(windows, batch.rows.groupBy("user_id", window_start).agg(*figures)))
+
     is_grant = present("user_id", "created_at") & (F.col("amount") > 0)
-    bursts = (
-        first_arrivals(open_source(spark, source), CREDIT_LOGS, "user_id", "created_at", "amount", where=is_grant)
-        .groupBy("user_id", F.window("created_at", BURST_WINDOW, BURST_WINDOW_STEP)["start"].alias("window_start"))
-        .agg(F.count("*").alias("n_grants"), total("amount").alias("granted"))
-        .where(F.col("n_grants") >= min_grants)
-    )
-    return keep_current(bursts, folder, ["user_id", "window_start"], "window_start", every)
+    grants = open_source(spark, source).stream(CREDIT_LOGS).where(is_grant)
+    follow_first_arrivals(grants.select(*LOG_COLUMNS), folder, add_grants, every)
+    return windows.read().where(F.col("n_grants") >= min_grants)

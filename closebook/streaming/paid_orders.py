@@ -11,6 +11,7 @@ from closebook.functions.months import month_of
 from closebook.operators.joins import lookup, narrow_to
 from closebook.operators.sequences import WHOLE, in_order, running_sum
 from closebook.operators.skew import find_hot_keys
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import Source, SourceLike, open_source
 from closebook.sources.schemas import ORDERS, PAYMENTS
@@ -21,8 +22,12 @@ from closebook.workspace import output_folder
 ORDER = "partner_order_id"
 LEDGER = f"id bigint, {ORDER} bigint, created_at timestamp_ntz, cents bigint"
 
-# What is known of an order, in cents: its bill, all that was paid, and the payment that first covered the bill.
-PROGRESS = f"{ORDER} bigint, order_month date, billed bigint, paid bigint, payment_id bigint, paid_at timestamp_ntz"
+# What is known of an order: its bill and all that was paid, in cents, the payment that first covered the bill, and
+# the months under which the ledger holds its payments.
+PROGRESS = (
+    f"{ORDER} bigint, order_month date, billed bigint, paid bigint, payment_id bigint, paid_at timestamp_ntz,"
+    " months array<date>"
+)
 
 
 def advance(payments: DataFrame) -> DataFrame:
@@ -43,9 +48,19 @@ def advance(payments: DataFrame) -> DataFrame:
         (F.max(opening) + F.sum("cents")).alias("paid"),
         first_covering["id"].alias("payment_id"),
         first_covering["at"].alias("paid_at"),
+        F.array_union(F.coalesce(F.max("months"), F.array()), F.collect_set(month_of("created_at"))).alias("months"),
     )
 
 
+def _payments_to_replay(ledger: MonthlyTable, orders: DataFrame) -> DataFrame:
+    """Return the orders' stored payments from ``since`` on, and some others, from just the months that have any."""
+    if not ledger.folders:
+        return ledger.read()
+    held = orders.select(ORDER, "since", F.explode("months").alias("created_at"))
+    needed = held.where(F.col("created_at") >= month_of("since"))
+    return narrow_to(ledger.read(ledger.months_of(needed)), ORDER, needed.select(ORDER))
+
+
 def _orders_paid_into(tables: Source, arrived: DataFrame) -> DataFrame:
     """Return the billed orders that have a payment in ``arrived``, with the time of the earliest as ``since``."""
     billed = tables.table(ORDERS).where(F.col("billed_amount") > 0).select(
@@ -67,18 +82,18 @@ def stream_order_paid_in_full(
     """
     folder, tables = f"{output_folder(spark, output)}/live_paid_orders", open_source(spark, source, [PAYMENTS, ORDERS])
     ledger = MonthlyTable(spark, f"{folder}/ledger", "created_at").create(LEDGER)
-    progress = MonthlyTable(spark, f"{folder}/table", "order_month").create(PROGRESS)
+    progress = KeyedTable(spark, f"{folder}/table", [ORDER], "order_month").create(PROGRESS)
 
     def add_payments(batch: Batch) -> None:
         """The progress is committed first: until the ledger follows, a replay finds the same payments new."""
-        touched = batch.rows.select(ORDER)
-        earlier = narrow_to(progress.read().drop("order_month", "billed"), ORDER, touched)
-        orders = _orders_paid_into(tables, batch.rows).join(earlier, ORDER, "left")
-        stored = narrow_to(ledger.read_from(batch.rows), ORDER, touched)
+        touched = batch.scratch.materialize(_orders_paid_into(tables, batch.rows))
+        earlier = batch.scratch.materialize(progress.matching(touched).drop("order_month", "billed"))
+        orders = touched.join(earlier, ORDER, "left")
+        stored = _payments_to_replay(ledger, orders)
         hot = find_hot_keys(batch.rows.unionByName(stored), [ORDER])
         payments = lookup(with_stored(batch.rows, stored), orders, ORDER, "inner", hot=hot)
         replayed = batch.scratch.materialize(payments.where(F.col("created_at") >= F.col("since")))
-        batch.upsert(progress, advance(replayed), [ORDER])
+        batch.upsert(progress, advance(replayed))
         batch.append(ledger, replayed.where("is_new").select(ledger.schema.names))
 
     usable = tables.stream(PAYMENTS).where(present(ORDER, "created_at", "amount"))

@@ -1,36 +1,40 @@
 """Telling a row's first arrival from its repeats, however late those come."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import ColumnOrName
-from closebook.sources import Source
+from closebook.sinks.table import MonthlyTable
+from closebook.streaming.batches import Batch, follow
 
 
-def first_arrivals(tables: Source, name: str, *columns: ColumnOrName, where: Column) -> DataFrame:
-    """Stream the rows of a table that meet ``where``, each once. The ids seen are kept in the state store.
+def follow_first_arrivals(
+    stream: DataFrame, folder: str, apply: Callable[[Batch], None], every: timedelta | None
+) -> None:
+    """Like ``follow``, but ``apply`` gets each row, known by its ``id``, only once.
 
-    On a stream, Spark shuffles every copy of a row to the one task that knows its id. Copies that arrive
-    together are therefore dropped beforehand, so that a feed stuck on one row cannot swamp that task.
+    The ids seen are filed by the month of ``created_at``, so a batch looks only at its own months and range of ids.
+    Copies within a batch collapse before the shuffle. The ids are committed last: until then, a replay finds the same
+    rows new.
     """
+    columns = ["id", "created_at"]
+    seen = MonthlyTable(stream.sparkSession, f"{folder}/seen", "created_at").create(stream.select(columns).schema)
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["id"].to_numpy(), return_index=True)
-            yield batch.take(first_places)
+    def apply_once(batch: Batch) -> None:
+        new = batch.scratch.materialize(seen.missing(batch.rows.distinct(), "id"))
+        apply(replace(batch, rows=new))
+        batch.append(seen, new.select(columns))
 
-    rows = tables.stream(name).where(where).select("id", *columns)
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(["id"])
+    follow(stream, folder, apply_once, every)
 
 
 def with_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Return each row of both tables once, with ``is_new`` true for those that were not stored yet.
 
-    A job that reads its own ledger anyway finds repeats this way, and needs no state store.
+    A job that reads its own ledger anyway finds repeats this way.
     """
     both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     return both.groupBy(arrived.columns).agg(F.bool_and("is_new").alias("is_new"))

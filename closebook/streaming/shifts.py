@@ -10,11 +10,11 @@ from closebook.functions.methods import is_cash
 from closebook.functions.money import TOTAL, total
 from closebook.functions.months import block_of, epoch_micros
 from closebook.functions.text import collector_name
-from closebook.sinks.table import MonthlyTable
+from closebook.sinks.keyed import KeyedTable
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import PAYMENTS
-from closebook.streaming.batches import Batch, follow
-from closebook.streaming.repeats import first_arrivals
+from closebook.streaming.batches import Batch
+from closebook.streaming.repeats import follow_first_arrivals
 from closebook.workspace import output_folder
 
 SHIFTS = f"collector string, shift_start timestamp_ntz, shift_end timestamp_ntz, n_payments bigint, amount {TOTAL}"
@@ -52,7 +52,7 @@ def join_shifts(stretches: DataFrame, longest_break: timedelta) -> DataFrame:
     )
 
 
-def _within_reach(shifts: MonthlyTable, payments: DataFrame, longest_break: timedelta) -> DataFrame:
+def _within_reach(shifts: KeyedTable, payments: DataFrame, longest_break: timedelta) -> DataFrame:
     """Return the stored shifts that ``payments`` might extend or join."""
     before, after = (F.col("created_at") + F.lit(sign * longest_break) for sign in (-1, 1))
     reach = payments.groupBy("collector").agg(F.min(before).alias("earliest"), F.max(after).alias("latest"))
@@ -80,15 +80,14 @@ def stream_collector_shifts(
     if longest_break <= timedelta(0):
         raise ValueError("the longest break must be positive")
     folder = f"{output_folder(spark, output)}/live_shifts"
-    shifts = MonthlyTable(spark, f"{folder}/table", "shift_end").create(SHIFTS)
+    shifts = KeyedTable(spark, f"{folder}/table", ["collector", "shift_start"], "shift_end").create(SHIFTS)
 
     def add_payments(batch: Batch) -> None:
         reached = _within_reach(shifts, batch.rows, longest_break)
         joined = join_shifts(stretches_of_work(batch.rows, longest_break).union(reached), longest_break)
-        withdrawn = reached.withColumn("n_payments", F.lit(0))
-        batch.upsert(shifts, joined.union(withdrawn), ["collector", "shift_start"], keep=F.col("n_payments") > 0)
+        batch.upsert(shifts, joined, withdrawn=reached)
 
-    usable = is_cash() & present("created_at", collector_name())
-    columns = (collector_name().alias("collector"), "created_at", "amount")
-    follow(first_arrivals(open_source(spark, source), PAYMENTS, *columns, where=usable), folder, add_payments, every)
+    usable = open_source(spark, source).stream(PAYMENTS).where(is_cash() & present("created_at", collector_name()))
+    payments = usable.select("id", "created_at", collector_name().alias("collector"), "amount")
+    follow_first_arrivals(payments, folder, add_payments, every)
     return shifts.read()

@@ -67,3 +67,8 @@ def table(columns: str, *rows: tuple, **same_in_all: Any) -> list[dict]:
 def files_in(folder: str | Path) -> dict[Path, int]:
     """Return the data files under a folder with the time at which each was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def rows_in(folder: str | Path) -> int:
+    """Count the rows of all Parquet files under a folder, whether they are current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in files_in(folder))

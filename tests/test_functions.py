@@ -15,7 +15,6 @@ from closebook.functions.months import (
     Month,
     Period,
     epoch_micros,
-    in_previous_month,
     micros,
 )
 from closebook.functions.pricing import PromoWindow
@@ -54,7 +53,8 @@ def test_the_month_range_agrees_with_comparing_month_texts(spark, as_of, shift):
     edges = [edge + hours for edge in (month.start, month.end) for hours in (NO_SHIFT, CREDIT_MONTH_SHIFT)]
     times = [edge + timedelta(microseconds=step) for edge in edges for step in (-1, 0, 1)]
     expected = [f"{time - shift:%Y-%m}" == str(month) for time in times]
-    assert evaluate(spark, in_previous_month("t", as_of, shift), "t timestamp_ntz", [*times, None]) == [*expected, None]
+    in_last_month = Period.of(Month.before(as_of)).covers("t", shift)
+    assert evaluate(spark, in_last_month, "t timestamp_ntz", [*times, None]) == [*expected, None]
 
 
 def test_epoch_micros_are_exact_in_any_century(spark):

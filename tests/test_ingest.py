@@ -1,13 +1,17 @@
 """Loading feeds in pieces, out of order, twice and after a failure gives what loading them at once gives."""
 
+from datetime import datetime
+
 import pytest
 
 from closebook.ingest.dumps import payment_dump_ingest, payment_dump_merge, quarantine, stored_payments
-from closebook.ingest.order_changes import order_changes_upsert, order_status_history, stored_orders
+from closebook.ingest.order_changes import order_changes_upsert, order_status_history, orders_as_of, stored_orders
+from closebook.reports.served_orders import served_orders_report
 from closebook.sinks.table import MonthlyTable
+from closebook.sources import FrameSource, ParquetSource
 from closebook.sources.schemas import ORDERS, SCHEMAS
 from closebook.specs import with_views
-from tests.books import table
+from tests.books import rows_in, table
 from tests.comparing import assert_matches_statement, bag, by_key, run_sql
 from tests.messy import messy_tables
 
@@ -70,3 +74,38 @@ def test_a_deleted_order_comes_back_with_its_other_columns(spark, books, output)
     orders = stored_orders(spark, output).read()
     assert by_key(orders, "id", "order_code", "promo", "status") == {1: ("D-1", "SPRING", "Closed")}
     assert set(SCHEMAS[ORDERS].names) <= set(orders.columns)
+
+
+@pytest.mark.parametrize("job", [payment_dump_merge, order_changes_upsert])
+def test_one_correction_writes_its_row_and_withdraws_the_old_one(spark, books, output, job):
+    source = books(**MESSY)
+    job(spark, source, output=output)
+    stored = rows_in(output)
+    source.deliver(
+        lines=[{"line_id": 10**6, "file_name": "late", "line": "7\t1\t2020-05-05 10:00:00\tAda\tDebit\tSsl\t5"}],
+        changes=[{"change_id": 10**6, "partner_order_id": 7, "op": "update", "changed_at": "2021-06-01"}],
+    )
+    assert_matches_statement(job(spark, source, output=output), job.__name__, source)
+    assert rows_in(output) == stored + 2
+
+
+def test_a_past_report_is_reproduced_from_the_orders_of_its_instant(spark, books):
+    served = {"closed_date": "2021-03-10", "master_category_id": 1}
+    changes = table(
+        "change_id op changed_at revenue",
+        (1, "delete", "2021-04-12", None),
+        (2, "update", "2021-04-12", 20),
+        (3, "update", "2021-04-14", 30),
+        partner_order_id=1,
+        **served,
+    )
+    order, units = {"id": 1, "order_media": "App", "revenue": 10, **served}, [(1, "Home", True)]
+    source = books(orders=[order], changes=changes, units=table("master_category_id sbu reported", *units))
+
+    def revenue_reported_at(*instant):
+        orders = orders_as_of(spark, source, at=datetime(*instant))
+        return served_orders_report(spark, FrameSource(spark, {ORDERS: orders}, ParquetSource(spark, source))).first().gr
+
+    assert [revenue_reported_at(2021, 4, day) for day in (10, 12)] == [10, 20]
+    with pytest.raises(ValueError, match="before the snapshot"):
+        revenue_reported_at(2021, 4, 9, 23, 59)

@@ -15,7 +15,7 @@ from closebook.operators.skew import find_hot_keys
 from closebook.session import overridden
 from closebook.sources import ParquetSource
 from closebook.sources.schemas import DIVISION_RULES, LOCATIONS, ORDERS
-from tests.books import table
+from tests.books import files_in, table
 from tests.comparing import bag, by_key, largest_task_share
 
 
@@ -36,6 +36,20 @@ def test_hot_keys_include_null(skewed, as_if_large):
     assert bag(skewed.where(hot.covers(["key"])).select("key")) == {(0,): 2000, (None,): 2000}
 
 
+def test_dense_ids_in_a_tiny_file_are_not_broadcast_and_their_hot_key_is_found(spark, output):
+    dense = spark.range(5_000_000).withColumn("key", F.lit(7))
+    dense.write.options(compression="zstd", **{"parquet.writer.version": "v2"}).parquet(output)
+    stored = spark.read.parquet(output)
+    assert sum(path.stat().st_size for path in files_in(output)) < 1_000_000
+    assert not is_small(stored)
+    assert find_hot_keys(stored, ["key"])
+
+
+def test_a_key_too_large_for_one_task_is_hot_even_as_a_small_share(spark, as_if_large):
+    rows = spark.range(50_000).withColumn("key", F.greatest("id", F.lit(499)))
+    assert find_hot_keys(rows, ["key"]).rows == 500
+
+
 def test_small_or_even_input_has_no_hot_keys(skewed, request):
     assert not find_hot_keys(skewed, ["key"])
     request.getfixturevalue("as_if_large")

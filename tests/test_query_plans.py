@@ -1,21 +1,25 @@
 """The plans have the properties that matter on large data."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
 
+from closebook import workspace
 from closebook.catalog import jobs, options_of
 from closebook.functions.months import Month, Period
 from closebook.operators.sequences import SLICE
+from closebook.plans.credit.balances import customer_credit_ledger
 from closebook.plans.payments.collectors import top_collectors_by_division
 from closebook.plans.payments.orders import order_payment_split
 from closebook.reports.batch import REPORTS
 from closebook.reports.served_orders import BOOKING, served_orders_of
 from closebook.session import overridden
 from closebook.sources import ParquetSource
+from closebook.sources.schemas import CREDIT_LOGS
 
 READ_ONLY_JOBS = [
     job
@@ -31,11 +35,39 @@ def plan_of(rows: DataFrame) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize(("report", "time"), list(zip(REPORTS, ["created_at", "closed_date", "created_at"])))
-def test_a_reports_month_reaches_the_scan_and_no_python_runs(spark, messy_books, report, time):
-    plan = plan_of(report.rows(ParquetSource(spark, messy_books), Period.of(Month(2021, 3))))
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the intermediate tables that are written during a test."""
+    plans, write = [], workspace._write_and_read
+
+    def record_and_write(spark, rows, path):
+        plans.append(plan_of(rows))
+        return write(spark, rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_read", record_and_write)
+    return plans
+
+
+def source_scans(plans: list[str]) -> Counter:
+    return Counter(re.findall(r"FileScan .*/(\w+)\.parquet\]", "\n".join(plans)))
+
+
+@pytest.mark.parametrize(
+    ("report", "time", "joined_by"),
+    list(zip(REPORTS, ["created_at", "closed_date", "created_at"], ["id", "partner_order_id", "id"])),
+)
+def test_a_report_reads_each_source_once_by_month_or_id_range(spark, messy_books, written_plans, report, time, joined_by):
+    plans = [plan_of(report.rows(ParquetSource(spark, messy_books), Period.of(Month(2021, 3)))), *written_plans]
+    plan = "\n".join(plans)
     assert re.search(rf"PushedFilters: [^]]*GreaterThanOrEqual\({time},2021-03-01.*LessThan\({time},2021-04-01", plan)
+    assert re.search(rf"PushedFilters: [^]]*GreaterThanOrEqual\({joined_by},.*LessThanOrEqual\({joined_by},", plan)
+    assert set(source_scans(plans).values()) == {1}
     assert "Python" not in plan
+    assert "min(struct" not in plan
+
+
+def test_chained_running_measures_read_their_source_once(spark, messy_books, as_if_large, written_plans):
+    assert source_scans([plan_of(customer_credit_ledger(spark, messy_books)), *written_plans]) == {CREDIT_LOGS: 1}
 
 
 @pytest.mark.parametrize("report", REPORTS[:2], ids=lambda report: report.name)

@@ -1,10 +1,8 @@
 """The monthly reports: their finer rules, and what running, rerunning and restarting them leaves behind."""
 
-import csv
 import logging
 from dataclasses import replace
 from datetime import date
-from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.defaults import SHOP_PROMO
 from closebook.functions.months import Month
-from closebook.reports import export
+from closebook.ingest.dumps import quarantine
 from closebook.reports.batch import (
     REPORTS,
     BatchFailed,
@@ -24,13 +22,13 @@ from closebook.reports.batch import (
 )
 from closebook.reports.collection import COLLECTIONS, collection_report
 from closebook.reports.credit import CREDITS, credit_disbursement_report
-from closebook.reports.export import credit_report_text_export, export_store, monthly_report_export
 from closebook.reports.refresh import refresh_collection_report
+from closebook.reports.reissue import corrected_month_reissue
 from closebook.reports.served_orders import served_orders_report
-from closebook.sinks.delimited import read_csv, write_csv
+from closebook.reports.snapshot import MonthCopy, month_close_snapshot
 from closebook.sinks.reports import ReportStore
 from closebook.sources import FrameSource, ParquetSource
-from closebook.sources.schemas import CREDIT_LOGS, PROFILES, SchemaMismatch
+from closebook.sources.schemas import CREDIT_LOGS, ORDERS, PAYMENTS, PROFILES, SchemaMismatch
 from tests.books import files_in, table
 from tests.comparing import assert_matches_statement, bag, by_key
 
@@ -191,38 +189,87 @@ def test_an_entry_time_in_the_future_hides_no_later_payment(spark, books, output
     assert by_key(months, "report_month", "rewritten") == {"2021-01": False, "2021-02": True}
 
 
-def test_every_short_text_of_awkward_characters_survives_an_export(spark, output):
-    texts = ["".join(letters) for length in range(5) for letters in product('",\\ #\ufeff\u2028a', repeat=length)]
-    rows = spark.createDataFrame(list(zip(texts, reversed(texts))), "first string, second string")
-    write_csv(rows, output)
-    assert bag(read_csv(spark, output, rows.schema)) == bag(rows)
+def test_a_payment_delivered_after_a_later_entry_is_not_missed(spark, books, output):
+    columns = "id created_at recorded_at"
+    source = books(payments=table(columns, (2, "2021-02-01", "2021-02-01"), (9, "2021-03-05", "2021-03-09 10:00:05")))
+    refresh_collection_report(spark, source, output=output)
+    source.deliver(payments=table(columns, (1, "2021-02-05", "2021-03-09 10:00:04")))
+    months = refresh_collection_report(spark, source, output=output)
+    assert by_key(months, "report_month", "rows_after", "rewritten") == {"2021-02": (2, True), "2021-03": (1, False)}
 
 
-def test_an_export_is_plain_csv_and_a_rerun_replaces_it(spark, books, output):
-    note = ' "নোট", a\\b '
+def test_a_restart_with_another_promo_rebuilds_that_report_and_leaves_one_copy_of_the_stopped_one(spark, books, output):
+    order = SERVED | {"id": 1, "closed_date": "2021-01-10", "service_category_id": 562, "gmv": 36_900}
+    tables, january = ParquetSource(spark, books(orders=[order], units=HOME)), Month(2021, 1)
+
+    class StoppingStore(ReportStore):
+        def write_files(self, rows, folder):
+            super().write_files(rows, folder)
+            if CREDITS.name in folder:
+                raise InterruptedError
+
+    with pytest.raises(BatchFailed):
+        run_reports(tables, StoppingStore(spark, output), january)
+    assert not list(Path(output).rglob(january.label(CREDITS.name)))
+    monthly_report_batch(spark, tables, as_of=date(2021, 2, 1), output=output, promo=SHOP_PROMO, resume=True)
+    assert ReportStore(spark, output).read("FIN_Data", january).first().sp_share == 31_900
+    assert [len(list(Path(output).rglob(january.label(report.name)))) for report in (COLLECTIONS, CREDITS)] == [1, 1]
+
+
+def test_a_reissue_lists_what_the_corrections_change_and_a_rerun_doubles_nothing(spark, books, output):
+    paid = {"partner_order_id": 1, "created_at": "2021-03-02", "created_by_name": "Ada", "method": "Bkash"}
+    # These dump lines, the bad one included, are made up for the test.
+    lines = ["1|1|2021-03-02 00:00:00|ADA|\\N|Bkash|15", "2|1|2021-04-02 00:00:00|Ada|\\N|Bkash|20", "bad"]
+    lines.append("3|\\N|2021-03-03 00:00:00|Ada|\\N|Ssl|7")
     source = books(
-        credit_logs=[{"id": 1, "user_id": 1, "note": note, "reason": "", "created_at": "2021-03-02 00:00:00.000001"}],
-        customers=[{"id": 1, "profile_id": 1}],
-        profiles=[{"id": 1, "mobile": "+007"}],
+        payments=table("id amount", (1, 10), (2, 20), (4, 1), **paid),
+        orders=table("id order_unique_id revenue", (1, 7, 100), (2, None, 50), (3, 8, 60), **SERVED),
+        lines=table("line_id line", *enumerate(line.replace("|", "\t") for line in lines), file_name="dump"),
+        changes=[{"change_id": 1, "partner_order_id": 2, "op": "delete", "changed_at": "2021-04-11"}],
+        units=HOME,
     )
-    credit_report_text_export(spark, source, output=output)
-    assert credit_report_text_export(spark, source, output=output).count() == 1
-    (folder,) = map(Path, export_store(spark, output).table(CREDITS.name).paths())
-    (row,) = (row for path in files_in(folder) for row in csv.DictReader(path.read_text("utf-8").splitlines()))
-    assert folder.name == "Credit_Disbursement_March_2021"
-    assert list(row)[:2] == ["id", "user_id"]
-    assert [row[name] for name in ("note", "reason", "amount", "name", "mobile")] == [note, "", "", "None", "+007"]
-    assert row["created_at"] == "2021-03-02 00:00:00.000001"
-
-
-def test_the_released_batch_is_exported_and_an_incomplete_export_is_refused(spark, books, output, monkeypatch):
-    source = books(payments=table("id created_at amount", (1, "2021-03-10", 5), (2, "2021-03-11", 7)))
-    released = bag(monthly_report_batch(spark, source, output=output))
-    source.deliver(payments=[{"id": 3, "created_at": "2021-03-12"}])
-    assert bag(monthly_report_export(spark, source, output=output)) == released
-
-    exported = export_store(spark, output).table(COLLECTIONS.name).paths()
-    monkeypatch.setattr(export, "write_csv", lambda rows, folder: write_csv(rows.limit(1), folder))
-    with pytest.raises(RuntimeError, match="reads back as 1 rows"):
-        monthly_report_export(spark, source, output=output)
-    assert export_store(spark, output).table(COLLECTIONS.name).paths() == exported
+    monthly_report_batch(spark, source, output=output)
+    for _ in range(2):
+        assert bag(corrected_month_reissue(spark, source, output=output)) == bag(
+            [
+                (COLLECTIONS.name, 1, "changed", "collected_by,amount", 10, 15),
+                (COLLECTIONS.name, 2, "removed", None, 20, None),
+                (COLLECTIONS.name, 3, "added", None, None, 7),
+                ("FIN_Data", 7, "changed", "bkash", 100, 100),
+                ("FIN_Data", None, "removed", None, 50, None),
+            ]
+        )
+    released = {receipt.report: receipt.total for receipt in BatchLog(ReportStore(spark, output), MARCH).released()}
+    assert released == {COLLECTIONS.name: "23.00", "FIN_Data": "160.00", CREDITS.name: "0.00"}
+    assert quarantine(spark, output).read().count() == 1
+
+
+def test_reports_from_a_landed_copy_equal_those_from_the_source(spark, messy_books, output):
+    month_close_snapshot(spark, messy_books, output=output)
+    statements = ["collection_report", "served_orders_report", "credit_disbursement_report"]
+    for report, statement in zip(REPORTS, statements, strict=True):
+        assert_matches_statement(ReportStore(spark, output).read(report.name, MARCH), statement, messy_books)
+
+
+def test_a_copy_is_whole_although_rows_are_entered_meanwhile_or_else_invisible(spark, books, output):
+    source = books()
+
+    class ChangingSource(ParquetSource):
+        """Gains an order with its payment just before the month's payments are fetched."""
+
+        def table(self, name):
+            return self._load(name)
+
+        def within(self, name, *arguments):
+            if name == PAYMENTS:
+                payment = {"id": 1, "partner_order_id": 1, "created_at": "2021-03-09"}
+                source.deliver(orders=[{"id": 1}], payments=[payment])
+            return super().within(name, *arguments)
+
+    MonthCopy(spark, output, MARCH).land(ChangingSource(spark, source))
+    with pytest.raises(KeyError):
+        MonthCopy(spark, output, MARCH).land(FrameSource(spark, {}))
+    copy = MonthCopy(spark, output, MARCH).open()
+    assert [copy.table(name).count() for name in (PAYMENTS, ORDERS)] == [1, 1]
+    with pytest.raises(FileNotFoundError):
+        MonthCopy(spark, output, FEBRUARY).open()

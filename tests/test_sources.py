@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.defaults import AS_OF
-from closebook.functions.months import in_previous_month
+from closebook.functions.months import Month, Period
 from closebook.ingest.database import extract_month
 from closebook.reports.batch import monthly_report_batch
 from closebook.session import overridden
@@ -16,6 +16,8 @@ from closebook.sources.schemas import PAYMENTS, SCHEMAS, SchemaMismatch
 from tests.books import table
 from tests.comparing import assert_matches_statement, assert_same_table, bag, by_key, run_sql
 
+MARCH = Period.of(Month.before(AS_OF))
+
 # These credentials are made up for the tests.
 USER, PASSWORD = "finance", "made-up-secret"
 
@@ -85,15 +87,24 @@ def test_the_time_zone_of_the_jvm_shifts_no_time(spark, payments, output, set_jv
     set_jvm_zone("Asia/Dhaka")
     assert bag(database.table(PAYMENTS)) == bag(payments)
     extracted = extract_month(spark, database, output=output)
-    assert bag(extracted) == bag(payments.where(in_previous_month("created_at", AS_OF)))
+    assert bag(extracted) == bag(payments.where(MARCH.covers("created_at")))
 
 
 def test_a_month_filter_is_sent_to_the_database(spark, payments, capsys):
     database = embedded_database(spark, **{PAYMENTS: payments})
-    march = database.table(PAYMENTS).where(in_previous_month("created_at", AS_OF))
+    march = database.table(PAYMENTS).where(MARCH.covers("created_at"))
     march.explain("formatted")
     assert "*GreaterThanOrEqual(CREATED_AT,2021-03-01" in capsys.readouterr().out
-    assert bag(march) == bag(payments.where(in_previous_month("created_at", AS_OF)))
+    assert bag(march) == bag(payments.where(MARCH.covers("created_at")))
+
+
+def test_a_month_is_fetched_by_stretches_of_time_in_any_zone(spark, payments, set_jvm_zone):
+    database = embedded_database(spark, **{PAYMENTS: payments})
+    set_jvm_zone("Asia/Dhaka")
+    march = FrameSource(spark, {}, fallback=database).within(PAYMENTS, "created_at", MARCH)
+    assert "Filter" not in march._jdf.queryExecution().optimizedPlan().toString()
+    assert march.select(F.spark_partition_id()).distinct().count() > 1
+    assert bag(march) == bag(payments.where(MARCH.covers("created_at")))
 
 
 def test_an_extract_refuses_a_table_with_other_types(spark, payments, output):

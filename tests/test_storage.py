@@ -5,10 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.sinks import keyed
 from closebook.sinks import table as stored
+from closebook.sinks.folders import Journal
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.workspace import CHECKPOINT_SETTING, Scratch, materialize, output_folder, shared_folder
-from tests.books import files_in
+from tests.books import files_in, rows_in
 from tests.comparing import bag
 
 JANUARY, FEBRUARY = "2021-01", "2021-02"
@@ -22,23 +25,46 @@ def rows(spark):
 
 @pytest.fixture
 def monthly(spark, output, rows):
-    table = MonthlyTable(spark, output, "month")
+    table = KeyedTable(spark, output, ["id"], "month")
     table.append(rows(*START), run=1)
     return table
 
 
-def test_an_upsert_rewrites_only_the_months_that_it_touches(monthly, rows):
+def test_an_upsert_writes_only_the_rows_that_it_changes(monthly, rows):
     february = monthly.paths([FEBRUARY])
-    monthly.upsert(rows((None, JANUARY, "new"), (5, JANUARY, "added")), ["id"])
+    monthly.upsert(rows((None, JANUARY, "new"), (5, JANUARY, "added")))
     assert bag(monthly.read([JANUARY])) == bag([(1, JANUARY, "a"), (None, JANUARY, "new"), (5, JANUARY, "added")])
     assert monthly.paths([FEBRUARY]) == february
+    assert rows_in(monthly.path) == len(START) + 2
 
 
 def test_an_upsert_can_move_and_remove_rows(monthly, rows):
-    changes = rows((3, JANUARY, "moved"), (4, None, None))
-    monthly.upsert(changes, ["id"], rows_may_move=True, keep=F.col("value").isNotNull())
-    assert bag(monthly.read()) == bag([*START[:2], (3, JANUARY, "moved")])
-    assert list(monthly.folders) == [JANUARY]
+    monthly.upsert(rows((3, JANUARY, "moved")), withdrawn=rows(*START[2:]).drop("value"))
+    assert bag(monthly.read()) == bag(monthly.read([JANUARY])) == bag([*START[:2], (3, JANUARY, "moved")])
+    monthly.upsert(rows((3, FEBRUARY, "back")), withdrawn=rows((3, JANUARY, "moved"), (3, FEBRUARY, "c")))
+    assert bag(monthly.read()) == bag([*START[:2], (3, FEBRUARY, "back")])
+
+
+def test_a_month_with_many_patches_is_compacted_alone(monthly, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PATCHES_PER_MONTH", 2)
+    monthly.upsert(rows((3, JANUARY, "moved")), withdrawn=rows(START[2]))
+    for value in ("second", "third"):
+        monthly.upsert(rows((1, JANUARY, value)))
+    assert [len(monthly.folders[month]) for month in (JANUARY, FEBRUARY)] == [2, 2]
+    assert bag(monthly.read()) == bag([(1, JANUARY, "third"), START[1], (3, JANUARY, "moved"), START[3]])
+
+
+def test_a_write_from_many_tasks_makes_one_file_for_each_small_month(spark, output):
+    spread = spark.range(400, numPartitions=8).withColumn("month", F.expr("concat('2021-0', id % 4 + 1)"))
+    MonthlyTable(spark, output, "month").append(spread)
+    assert len(files_in(output)) == 4
+
+
+def test_a_journal_finds_its_last_record(spark, output):
+    for number in range(10):
+        journal = Journal(spark, output)
+        assert journal.latest == ({"number": number - 1} if number else None)
+        journal.add({"number": number})
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, monthly, rows):

@@ -9,6 +9,7 @@ from time import monotonic, sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import FrameSource, ParquetSource
 from closebook.sources.schemas import PAYMENTS, SCHEMAS
@@ -18,7 +19,7 @@ from closebook.streaming.credit import stream_credit_burst_alerts, stream_credit
 from closebook.streaming.paid_orders import stream_order_paid_in_full
 from closebook.streaming.revenue import stream_unit_revenue
 from closebook.streaming.shifts import stream_collector_shifts
-from tests.books import table
+from tests.books import rows_in, table
 from tests.comparing import assert_matches_statement, bag
 from tests.messy import messy_tables
 
@@ -28,10 +29,10 @@ FEEDS = ("payments", "credit_logs", "changes")
 # Job -> how many tables it commits in a batch.
 STREAMS = {
     stream_collection_report: 1,
-    stream_daily_collections: 1,
-    stream_credit_disbursements: 1,
-    stream_credit_burst_alerts: 1,
-    stream_collector_shifts: 1,
+    stream_daily_collections: 2,
+    stream_credit_disbursements: 2,
+    stream_credit_burst_alerts: 2,
+    stream_collector_shifts: 2,
     stream_unit_revenue: 2,
     stream_order_paid_in_full: 2,
     stream_bonus_spend_matching: 2,
@@ -81,6 +82,21 @@ def test_deliveries_in_time_order_that_end_on_month_ends(spark, books, output, a
     assert_matches_statement(result, job.__name__, source)
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_small_delivery_writes_a_few_rows_whatever_is_stored_already(spark, books, output, job):
+    source, at = books(**MESSY), "2021-03-15 12:00"
+    job(spark, source, output=output)
+    stored = rows_in(output)
+    methods = table("id method", (10**6, "Bonus"), (10**6 + 1, "Cash On Delivery"), created_by_name="Ada", amount=7.77)
+    source.deliver(
+        payments=[payment | {"partner_order_id": 5, "created_at": at} for payment in methods],
+        credit_logs=[{"id": 10**6, "user_id": 1, "created_at": at, "amount": 5}],
+        changes=[{"change_id": 10**6, "partner_order_id": 5, "op": "delete", "changed_at": "2021-05-01"}],
+    )
+    assert_matches_statement(job(spark, source, output=output), job.__name__, source)
+    assert rows_in(output) - stored <= 6 < stored / 10
+
+
 def test_late_rows_move_or_withdraw_the_moment_of_full_payment(spark, books, output):
     source = books(orders=[{"id": 1, "billed_amount": 100}])
 
@@ -127,7 +143,7 @@ def test_a_stream_that_keeps_running_picks_up_new_deliveries(spark, books, outpu
     def wait_for_total(amount: int) -> None:
         deadline = monotonic() + 120
         while True:
-            live = MonthlyTable(spark, f"{output}/live_daily_collections/table")
+            live = KeyedTable(spark, f"{output}/live_daily_collections/table", ["day", "method_bucket"], "day")
             if live.folders and live.read().first().amount == amount:
                 return
             assert running.is_alive() and monotonic() < deadline
