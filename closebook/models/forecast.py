@@ -1,8 +1,8 @@
 """A forecast of daily collections for cash planning."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.defaults import AS_OF
@@ -13,58 +13,75 @@ from closebook.functions.months import Month, instant, month_of
 from closebook.sources import Source, SourceLike, open_source
 
 CHANNELS = ("cash", "other")
-HISTORY = timedelta(weeks=52)
 
-# A shorter history says too little about growth to carry it a month ahead.
-MIN_DAYS_FOR_TREND = 56
+# A day counts half as much as the day a year later.
+HALF_LIFE_DAYS = 364
 
+# Growth is shrunk towards none: by half for a history of this length, and hardly at all for a long one.
+DAYS_FOR_HALF_GROWTH = 56
 
-def daily_totals(tables: Source, first_day: date, end: date) -> DataFrame:
-    """Return each channel's ``actual`` total and ``n_payments`` for every day from ``first_day`` up to ``end``."""
-    paid_at = F.col("created_at")
+
+def daily_totals(tables: Source, covering: date, end: date) -> DataFrame:
+    """Return each channel's ``actual`` total and ``n_payments`` for every day up to ``end``.
+
+    The days start with the channel's first payment, or with ``covering`` if that is earlier.
+    """
     payments = tables.payments(
         F.when(is_cash(), "cash").otherwise("other").alias("channel"),
-        paid_at.cast("date").alias("day"),
+        F.col("created_at").cast("date").alias("day"),
         "amount",
-        where=present("amount") & (paid_at >= instant(first_day)) & (paid_at < instant(end)),
-    )
-    calendar = constant_rows(tables.spark, [{"channel": name} for name in CHANNELS], "channel string").withColumn(
-        "day", F.explode(F.sequence(F.lit(first_day), F.lit(end - timedelta(days=1))))
+        where=present("amount") & (F.col("created_at") < instant(end)),
     )
+    first_days = [{"channel": name, "day": str(covering)} for name in CHANNELS]
+    next_paid = F.coalesce(F.lead("paid_on").over(Window.partitionBy("channel").orderBy("paid_on")), F.lit(end))
+    is_paid_on = F.col("day") == F.col("paid_on")
     return (
-        payments.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("channel", "day")
+        constant_rows(tables.spark, first_days, "channel string, day date")
+        .unionByName(payments, allowMissingColumns=True)
+        .groupBy("channel", F.col("day").alias("paid_on"))
         .agg(total("amount").alias("actual"), F.count("id").alias("n_payments"))
+        .withColumn("next_paid", next_paid)
+        .withColumn("day", F.explode(F.sequence("paid_on", F.date_sub("next_paid", 1))))
+        .withColumns({name: F.when(is_paid_on, F.col(name)).otherwise(0) for name in ("actual", "n_payments")})
+        .select("channel", "day", "actual", "n_payments")
     )
 
 
 def with_forecast(days: DataFrame, first_unknown: date) -> DataFrame:
     """Append a ``forecast`` fitted to the days before ``first_unknown``: a straight trend times a weekday factor.
 
-    The days before a channel's first payment are left out of the fit.
+    The fit is by weighted least squares, over all days from a channel's first payment on.
     """
     channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", F.dayofweek("day"))
-    ahead, known, trend = F.datediff("day", F.lit(first_unknown)), F.col("known"), F.col("trend")
+    ahead, actual = F.datediff("day", F.lit(first_unknown)), F.col("actual").cast("double")
+    weight, offset, trend = F.col("weight"), F.col("offset"), F.col("trend")
     has_begun = F.sum("n_payments").over(channel.orderBy("day")) > 0
-    has_history = F.count(known).over(channel) >= MIN_DAYS_FOR_TREND
-    growth = F.when(has_history, F.regr_slope(known, ahead).over(channel)).otherwise(0)
-    weekday_factor = F.try_divide(F.sum(known).over(weekday), F.sum(F.when(present(known), trend)).over(weekday))
+
+    def weighted(value: Column, within: WindowSpec = channel) -> Column:
+        return F.sum(weight * value).over(within)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(weighted(value), weighted(F.lit(1)))
+
+    growth = weighted(offset * actual) / (weighted(offset * offset) + DAYS_FOR_HALF_GROWTH**3 / 12)
+    weekday_factor = F.try_divide(weighted(actual, weekday), weighted(trend, weekday))
     return (
-        days.withColumn("known", F.when((ahead < 0) & has_begun, F.col("actual").cast("double")))
-        .withColumn("trend", F.avg(known).over(channel) + growth * (ahead - F.regr_avgx(known, ahead).over(channel)))
+        days.withColumn("weight", F.when((ahead < 0) & has_begun, F.pow(2.0, ahead / HALF_LIFE_DAYS)))
+        .withColumn("offset", ahead - mean(ahead))
+        .withColumn("trend", mean(actual) + growth * offset)
         .withColumn("forecast", F.round(F.coalesce(trend * weekday_factor, trend, F.lit(0.0)), 2))
-        .drop("known", "trend")
+        .drop("weight", "offset", "trend")
     )
 
 
 def daily_collection_forecast(spark: SparkSession, source: SourceLike, *, as_of: date = AS_OF) -> DataFrame:
-    """Forecast last month's daily cash and other collections from the year before it, beside what came in.
+    """Forecast last month's daily cash and other collections from all days before it, beside what came in.
 
     The ``baseline`` to beat is the mean day of the month before. Payments are summed by day first, so the
-    fit sees some 800 rows however many payments there are.
+    fit sees two rows a day however many payments there are.
     """
     month = Month.before(as_of)
-    days = daily_totals(open_source(spark, source), month.first_day - HISTORY, (month + 1).first_day)
+    days = daily_totals(open_source(spark, source), (month - 1).first_day, (month + 1).first_day)
     in_month_before = month_of("day") == F.lit((month - 1).first_day)
     baseline = F.avg(F.when(in_month_before, F.col("actual").cast("double"))).over(Window.partitionBy("channel"))
     return (

@@ -15,10 +15,12 @@ from closebook.workspace import materialize
 
 COMMISSION, CATEGORY = "service_charge_percentage", "master_category_id"
 
-# Groups of comparable orders, from the closest to all orders. The first with enough examples is used.
-PEER_GROUPS = ((COMMISSION, CATEGORY), (COMMISSION,), (CATEGORY,), ())
+# Groups of comparable orders, from all orders to the closest.
+PEER_GROUPS = ((), (CATEGORY,), (COMMISSION,), (COMMISSION, CATEGORY))
 LEVELS = range(len(PEER_GROUPS))
-MIN_PEERS = 20
+
+# Against a closer group's own median, the estimate from the wider groups weighs as much as this many examples.
+WIDER_GROUPS_WEIGHT = 3
 
 # Cost ratios are compared in steps of 0.1%, so a median needs a few thousand counters for any number of orders.
 LOG_RATIO_DIGITS = 3
@@ -30,16 +32,14 @@ def _peer_key(level: int) -> Column:
 
 
 def cost_ratios(examples: DataFrame) -> DataFrame:
-    """Return the median ``ratio`` of cost to price for each group of ``peers`` that has enough examples."""
+    """Return the median ``log_ratio`` of cost to price for each group of ``peers``, and its ``n`` examples."""
     log_ratio = F.round(F.log(ratio("sp_cost_service", "gmv_service")), LOG_RATIO_DIGITS)
     return (
         examples.groupBy(COMMISSION, CATEGORY, log_ratio.alias("log_ratio"))
         .agg(F.count("*").alias("n"))
         .withColumn("peers", F.explode(F.array_compact(F.array(*map(_peer_key, LEVELS)))))
         .groupBy("peers")
-        .agg(F.exp(F.percentile("log_ratio", 0.5, F.col("n"))).alias("ratio"), F.sum("n").alias("n"))
-        .where((F.col("n") >= MIN_PEERS) | (F.col("peers") == _peer_key(LEVELS[-1])))
-        .drop("n")
+        .agg(F.percentile("log_ratio", 0.5, F.col("n")).alias("log_ratio"), F.sum("n").alias("n"))
     )
 
 
@@ -47,16 +47,20 @@ def partner_cost_imputation(spark: SparkSession, source: SourceLike, *, checked_
     """Estimate the missing service cost that leaves an order's partner share null, so that it can be accrued.
 
     The estimate is the service's price times the median ratio of cost to price among comparable orders
-    closed before ``checked_from``. Later orders with a recorded cost are estimated too, as a check.
+    closed before ``checked_from``. The fewer those are, the more it leans on wider groups. Later orders with a
+    recorded cost are estimated too, as a check.
     """
     tables, cost = open_source(spark, source), F.col("sp_cost_service")
     columns = (COMMISSION, CATEGORY, "gmv_service", cost)
     is_priced = present("closed_date") & (F.col("gmv_service") > 0)
     is_early = F.col("closed_date") < instant(checked_from)
-    ratios = broadcast_if_small(materialize(cost_ratios(tables.orders(*columns, where=is_priced & is_early & (cost > 0)))))
+    examples = tables.orders(*columns, where=is_priced & is_early & (cost > 0))
+    ratios = broadcast_if_small(materialize(cost_ratios(examples)))
     orders = tables.orders(*columns, where=is_priced & (cost.isNull() | (~is_early & (cost > 0))))
+    orders, wider, own = orders.withColumn("blend", F.lit(None).cast("double")), F.col("blend"), F.col("log_ratio")
+    blend = F.coalesce(own + (wider - own) * WIDER_GROUPS_WEIGHT / (F.col("n") + WIDER_GROUPS_WEIGHT), own, wider)
     for level in LEVELS:
-        ratios_of_level = ratios.withColumnRenamed("ratio", f"ratio{level}")
-        orders = orders.withColumn("peers", _peer_key(level)).join(ratios_of_level, "peers", "left")
-    closest = F.coalesce(*(f"ratio{level}" for level in LEVELS), F.lit(1.0))
-    return orders.select("id", cost.alias("actual"), (F.col("gmv_service") * closest).alias("estimate"))
+        with_peers = orders.withColumn("peers", _peer_key(level)).join(ratios, "peers", "left")
+        orders = with_peers.withColumn("blend", blend).drop(*ratios.columns)
+    estimate = F.col("gmv_service") * F.exp(F.coalesce("blend", F.lit(0.0)))
+    return orders.select("id", cost.alias("actual"), estimate.alias("estimate"))

@@ -115,6 +115,13 @@ def test_the_forecast_carries_on_growth_and_the_weekly_pattern(spark, books):
     assert [row.forecast for row in rows] == [pytest.approx(float(row.actual), rel=0.02) for row in rows]
 
 
+def test_a_payment_of_any_age_bears_on_the_forecast(spark, books):
+    source = books(payments=table("id created_at amount", (1, "2021-02-01", 700)))
+    recent_only = bag(daily_collection_forecast(spark, source).select("forecast"))
+    source.deliver(payments=table("id created_at amount", (2, "2020-01-06", 900)))
+    assert bag(daily_collection_forecast(spark, source).select("forecast")) != recent_only
+
+
 def test_suggested_units_are_mostly_right(spark, sample):
     checked = business_unit_suggestion(spark, sample).where("sbu IS NOT NULL")
     assert checked.selectExpr("avg(int(sbu = suggested_sbu))").first()[0] >= 0.75
@@ -147,7 +154,7 @@ def test_an_unseen_kind_of_order_falls_back_on_wider_peers(spark, books):
     examples = [(number, 10, 90) for number in range(20)] + [(number, 20, 80) for number in range(20, 50)]
     source = books(orders=table(columns, *examples, (101, 10, None), (102, 33, None), (103, None, None), **priced))
     estimates = by_key(partner_cost_imputation(spark, source), "id", "estimate")
-    assert estimates == pytest.approx({101: 90, 102: 80, 103: 80}, rel=0.001)
+    assert estimates == pytest.approx({101: 90 ** (20 / 23) * 80 ** (3 / 23), 102: 80, 103: 80}, rel=0.001)
 
 
 def test_segments_are_tight_and_numbered_by_their_first_partner(spark, sample):
