@@ -56,14 +56,17 @@ def map_blocks(
 
 
 def map_groups(rows: DataFrame, key: list[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
-    """Turn each group of rows into any number of rows. The caller sees to it that groups are small."""
+    """Turn each group of rows into any number of rows. The caller sees to it that groups are small.
+
+    Groups are dealt out by their whole key, as Spark would otherwise make do with a partitioning by a part of it.
+    """
     ship_package(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_pydict(compute(group), arrow_schema)
 
-    return rows.groupBy(*key).applyInArrow(run, schema)
+    return rows.repartition(*key).groupBy(*key).applyInArrow(run, schema)
 
 
 def of_each_text(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
