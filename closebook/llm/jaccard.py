@@ -7,13 +7,11 @@ The work shrinks step by step, and no step loses a link:
 3. The others' shingles are counted and merged into atoms (see ``prefixes``). Sets that then differ only in
    shingles of their own, like one page with different time stamps, become one *node*.
 4. Each node's prefix is lengthened for as long as that lowers its estimated cost.
-5. Nodes that share a prefix atom meet at its *hub*, the smallest of them. A crowded hub is split into tiles of
-   bounded size. In each tile, the pairs with enough prefix matches are verified.
+5. Nodes that share a prefix atom meet (see ``hubs``), and the pairs with enough prefix matches are verified.
 
-A tile returns one row per node rather than per pair. Shingles are compared by 64-bit hashes.
+Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -24,12 +22,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from closebook.llm.arrays import mix, offsets_of, sorted_distinct
-from closebook.llm.blocks import Columns, map_batches, map_blocks, map_groups
+from closebook.llm.blocks import Columns, map_blocks
 from closebook.llm.documents import one_row_per_id, texts_of, without
-from closebook.llm.prefixes import Threshold, choose_prefix, links_in_tile
+from closebook.llm.hubs import BLOCK_NODES, Linker
+from closebook.llm.prefixes import Threshold
 from closebook.llm.sharing import shared_keys
 from closebook.llm.shingles import SHINGLE_WORDS, shingle_hashes
-from closebook.operators.graphs import connected_components
 from closebook.operators.joins import broadcast_if_small, lookup
 from closebook.workspace import Scratch, materialize
 
@@ -38,19 +36,22 @@ DEFAULT_PERCENT = 80
 # The screening prefix asks for one match per so many shingles of a set.
 SHINGLES_PER_SCREENING_MATCH = 5
 
-# A hub's nodes are dealt into blocks of about this size at most; a tile holds two blocks.
-BLOCK_NODES = 1024
-BLOCK_ATOMS = 500_000
-
 
 def near_copies(
-    docs: DataFrame, percent: int = DEFAULT_PERCENT, shingle_words: int = SHINGLE_WORDS, block_nodes: int = BLOCK_NODES
+    docs: DataFrame,
+    percent: int = DEFAULT_PERCENT,
+    shingle_words: int = SHINGLE_WORDS,
+    count_links: bool = False,
+    block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``percent`` or more.
 
-    Returns each ``doc_id`` once, with the size of its set ``n_shingles``, the smallest id that its links lead to as
-    ``component_id``, and ``n_links``, the number of documents that it is linked to directly. A text with fewer words
-    than a shingle is one shingle. A null or blank text has none and is linked to nothing, not even to another.
+    Returns each ``doc_id`` once, with the size of its set ``n_shingles`` and the smallest id that its links lead to
+    as ``component_id``. A text with fewer words than a shingle is one shingle. A null or blank text has none and is
+    linked to nothing, not even to another.
+
+    ``count_links`` adds ``n_links``, the number of documents that each is linked to directly. That takes work in the
+    square of the size of a group of different near copies, which the components alone do not.
     """
     texts, threshold = texts_of(docs), Threshold(percent)
     with Scratch(docs.sparkSession) as scratch:
@@ -61,11 +62,11 @@ def near_copies(
         sets = scratch.materialize(equal.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
         contenders = scratch.materialize(_screen(texts, sets, shingle_words, threshold))
         profiles = scratch.materialize(_profiles(texts, contenders, shingle_words, threshold, scratch))
-        linked = _link_sets(profiles, threshold, block_nodes, scratch)
+        linked = _link_sets(profiles, Linker(threshold, block_nodes, scratch), count_links)
         found = lookup(described, sets.join(linked, "set_id", "left"), identity, row_id="doc_id")
-        component = F.coalesce("component", "set_id", "doc_id")
-        links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
-        return materialize(found.select("doc_id", "n_shingles", component.alias("component_id"), links.alias("n_links")))
+        component = F.coalesce("component", "set_id", "doc_id").alias("component_id")
+        links = [(F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links")] if count_links else []
+        return materialize(found.select("doc_id", "n_shingles", component, *links))
 
 
 def drop_near_copies(docs: DataFrame, percent: int = DEFAULT_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -141,62 +142,21 @@ def _profiles(
     )
 
 
-def _link_sets(profiles: DataFrame, threshold: Threshold, block_nodes: int, scratch: Scratch) -> DataFrame:
-    """Return each linked ``set_id`` with its ``component`` and its ``links`` to documents of other sets.
+def _link_sets(profiles: DataFrame, linker: Linker, count_links: bool) -> DataFrame:
+    """Return each linked ``set_id`` with its ``component`` and, if counted, its ``links`` to other sets' documents.
 
     The sets of one node share all their atoms. They are linked to each other if that is enough, and to the same
     other nodes in any case.
     """
     nodes = profiles.groupBy("profile").agg(F.min("set_id").alias("node"), F.sum("copies").alias("documents"))
-    members = scratch.materialize(lookup(profiles, nodes, "profile", "inner", row_id="set_id"))
+    members = linker.scratch.materialize(lookup(profiles, nodes, "profile", "inner", row_id="set_id"))
     leaders = members.where("set_id = node").select("node", "documents", "n_shingles", "atoms")
-    tiles = _tiles(leaders, threshold, block_nodes, scratch)
-    tile_key, schema = ["hub", "left_block", "right_block"], "node bigint, root bigint, links bigint"
-    found = scratch.materialize(map_groups(tiles, tile_key, partial(links_in_tile, threshold), schema))
-    are_alike = threshold.is_met(F.col("shared"), F.col("n_shingles"), F.col("n_shingles"))
+    reach = linker.components_with_links(leaders) if count_links else linker.components(leaders)
+    are_alike = linker.threshold.is_met(F.col("shared"), F.col("n_shingles"), F.col("n_shingles"))
     within = F.when(are_alike, F.col("documents") - F.col("copies")).otherwise(0)
-    beyond = found.groupBy("node").agg(F.sum("links").alias("beyond"))
-    reach = beyond.join(connected_components(found.select("node", "root")), "node", "left")
+    links = [(within + F.zeroifnull("links")).alias("links")] if count_links else []
     return (
         lookup(members, reach, "node", row_id="set_id")
-        .withColumns({"component": F.coalesce("component", "node"), "links": within + F.coalesce("beyond", F.lit(0))})
-        .where("links > 0")
-        .select("set_id", "component", "links")
-    )
-
-
-def _choose_prefixes(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        atoms, offsets = batch["atoms"].flatten(), offsets_of(batch["atoms"].value_lengths())
-        holders, weights = atoms.field("holders").to_numpy(), atoms.field("weight").to_numpy()
-        chosen = [
-            choose_prefix(holders[start:end], weights[start:end], size, threshold)
-            for (start, end), size in zip(pairwise(offsets), batch["n_shingles"].to_pylist(), strict=True)
-        ]
-        columns = [*batch.columns, *np.array(chosen, np.int64).reshape(-1, 3).T]
-        yield dict(zip([*batch.schema.names, "shortest", "prefix", "matches"], columns, strict=True))
-
-
-def _tiles(nodes: DataFrame, threshold: Threshold, block_nodes: int, scratch: Scratch) -> DataFrame:
-    """Send each node to the hubs of its shortest prefix, and there to the tiles of its block."""
-    schema = f"{nodes.schema.toDDL()}, shortest int, prefix int, matches bigint"
-    nodes = scratch.materialize(map_batches(nodes, partial(_choose_prefixes, threshold), schema))
-    postings = nodes.select("node", F.explode(F.slice("atoms.atom", 1, F.col("shortest"))).alias("atom"))
-    hubs = postings.groupBy("atom").agg(F.min("node").alias("hub"), F.count("*").alias("nodes")).where("nodes > 1")
-    visits = lookup(postings, hubs, "atom", "inner", row_id="node").select("node", "hub").groupBy("node")
-    routed = scratch.materialize(nodes.join(visits.agg(F.sort_array(F.collect_set("hub")).alias("hubs")), "node"))
-    guests = routed.select("*", F.posexplode("hubs").alias("visit", "hub"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum(F.size("atoms")) / BLOCK_ATOMS))
-    return (
-        lookup(guests, guests.groupBy("hub").agg(blocks.alias("blocks")), "hub", "inner", row_id="node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            *nodes.columns,
-            "hub",
-            "block",
-            F.slice("hubs", 1, F.col("visit")).alias("earlier_hubs"),
-            F.least("block", "other_block").alias("left_block"),
-            F.greatest("block", "other_block").alias("right_block"),
-        )
+        .where(are_alike | F.col("component").isNotNull())
+        .select("set_id", F.coalesce("component", "node").alias("component"), *links)
     )

@@ -30,7 +30,7 @@ ODD_ROWS = [
     (0, ""),
     (1, " \t\r\n\n "),
     (2, "one"),
-    (3, "ক্রেডিট 😀 İstanbul    x\x00y <|endoftext|> it's  12.5% !\n\n end "),
+    (3, "ক্রেডিট 😀 İstanbul\u00a0 \u2003 x\x00y <|endoftext|> it's  12.5% !\n\n end "),
     (4, prose(4, 60)),
     (4, prose(4, 60)),
     (5, prose(4, 60)),

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from closebook.llm import hubs
 from closebook.llm.jaccard import drop_near_copies, near_copies
 from closebook.llm.prefixes import Threshold, choose_prefix
 from closebook.llm.queries import near_copy_groups
@@ -15,7 +16,7 @@ def shingles(text, width):
     return {tuple(parts[start : start + width]) for start in range(max(len(parts) - width + 1, bool(parts)))}
 
 
-def plain_join(texts, percent=80, width=5):
+def plain_join(texts, percent=80, width=5, count_links=True):
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     links, groups = dict.fromkeys(texts, 0), {doc_id: {doc_id} for doc_id in texts}
     for one, other in combinations(texts, 2):
@@ -25,7 +26,8 @@ def plain_join(texts, percent=80, width=5):
             merged = groups[one] | groups[other]
             groups |= dict.fromkeys(merged, merged)
     return {
-        doc_id: {"n_shingles": len(sets[doc_id]), "component_id": min(groups[doc_id]), "n_links": links[doc_id]}
+        doc_id: {"n_shingles": len(sets[doc_id]), "component_id": min(groups[doc_id])}
+        | ({"n_links": links[doc_id]} if count_links else {})
         for doc_id in texts
     }
 
@@ -45,19 +47,19 @@ def test_links_at_the_edges_of_the_definition(spark):
         7: numbered("c", 0, 104),
         8: "Two  words",
         9: "\x0btwo\nWORDS ",
-        10: "two words",
+        10: "two\xa0words",
         11: "É",
         12: "é",
         13: f"{numbered('d', 0, 24)} x y z",
         14: f"{numbered('d', 0, 24)} u v w",
     }
-    found = by_id(near_copies(table(spark, texts)))
+    found = by_id(near_copies(table(spark, texts), count_links=True))
     assert [found[doc_id]["component_id"] for doc_id in texts] == [1, 1, 3, 4, 5, 5, 5, 8, 8, 10, 11, 12, 13, 14]
     assert found == plain_join(texts)
 
 
-@pytest.mark.parametrize(("percent", "width", "block_nodes"), [(80, 5, 16), (50, 1, 1024)])
-def test_crowded_groups_of_edited_copies_match_brute_force(spark, as_if_large, percent, width, block_nodes):
+@pytest.mark.parametrize(("percent", "width", "count_links"), [(80, 5, False), (80, 5, True), (50, 1, True)])
+def test_crowded_groups_of_edited_copies_match_brute_force(spark, as_if_large, percent, width, count_links):
     draw, texts = random.Random(percent), {}
     for doc_id in draw.sample(range(1000), 400):
         family = draw.choice([0, 0, 1, draw.randrange(40)])
@@ -65,13 +67,31 @@ def test_crowded_groups_of_edited_copies_match_brute_force(spark, as_if_large, p
         for _ in range(draw.choice([0, 1, 1, 2, 3, 12])):
             text[draw.choice([-1, draw.randrange(len(text))])] = draw.choice(["edit", f"own{doc_id}"])
         texts[doc_id] = " ".join(text + words(99, draw.choice([0, 12])))
-    assert by_id(near_copies(table(spark, texts), percent, width, block_nodes)) == plain_join(texts, percent, width)
+    found = by_id(near_copies(table(spark, texts), percent, width, count_links, block_nodes=16))
+    assert found == plain_join(texts, percent, width, count_links)
+
+
+def test_a_crowd_of_different_near_copies_is_connected_with_a_few_visits_each(spark, monkeypatch):
+    draw, page = random.Random(1), words(1, 250)
+    texts = {}
+    for doc_id in range(1500):
+        edits = draw.sample(range(len(page)), 2)
+        texts[doc_id] = " ".join(f"own{doc_id}" if place in edits else word for place, word in enumerate(page))
+    visits, map_groups = [], hubs.map_groups
+
+    def count_visits(tiles, *arguments):
+        visits.extend(row["count"] for row in tiles.groupBy("hub", "node").count().collect())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(hubs, "map_groups", count_visits)
+    assert {row.component_id for row in near_copies(table(spark, texts), block_nodes=64).collect()} == {0}
+    assert max(visits) == 2
 
 
 def test_odd_documents_match_brute_force(spark):
     more = {8: LONG_TEXT[5000:], 9: None}
     docs = with_clashing_columns(table(spark, [*ODD_ROWS, *more.items()]))
-    assert by_id(near_copies(docs)) == plain_join(ODD_TEXTS | more | {9: ""})
+    assert by_id(near_copies(docs, count_links=True)) == plain_join(ODD_TEXTS | more | {9: ""})
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
@@ -91,4 +111,4 @@ def test_a_prefix_grows_over_rare_atoms_and_stops_before_common_ones():
 
 
 def test_the_sample_matches_brute_force(spark, sample_folder, sample_texts):
-    assert by_id(near_copy_groups(spark, sample_folder)) == plain_join(sample_texts)
+    assert by_id(near_copy_groups(spark, sample_folder)) == plain_join(sample_texts, count_links=False)

@@ -11,7 +11,7 @@ def texts_after(spark, texts, **options):
 
 
 def test_a_line_goes_from_the_threshold_on_and_repeats_within_a_document_count_once(spark):
-    texts = {1: "Menu\nrare\nrare\n\nÉ", 2: " MENU\t\r\nrare\n \né\nmenu", 3: "\x0bmenu\x0c", 4: " menu\n\nÉ"}
+    texts = {1: "Menu\nrare\nrare\n\nÉ", 2: " MENU\t\r\nrare\n \né\nmenu", 3: "\x0bmenu\x0c", 4: "\u00a0menu\n\nÉ"}
     assert texts_after(spark, texts, min_documents=3) == {1: "rare\nrare\n\nÉ", 2: "rare\n \né", 3: "", 4: texts[4]}
 
 

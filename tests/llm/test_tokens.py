@@ -15,7 +15,7 @@ from closebook.llm.tokens import TOKEN, Vocabulary
 from closebook.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import ODD_TEXTS, by_id, odd_table, prose, table
 
-TRICKY = [*"ab st'1.,!?<é© \n\t\r\x1c\x85\xa0 　 あ😀", "  ", "'ll", "<|endoftext|>", " the"]
+TRICKY = [*"ab st'1.,!?<é© \n\t\r\x1c\x85\xa0\u2003\u3000\u1680あ😀", "  ", "'ll", "<|endoftext|>", " the"]
 
 
 @settings(max_examples=400, deadline=None)
