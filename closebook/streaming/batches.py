@@ -37,10 +37,6 @@ class Batch:
         if self._is_due(table):
             table.append(rows, **self._notes)
 
-    def overwrite(self, table: MonthlyTable, rows: DataFrame) -> None:
-        if self._is_due(table):
-            table.overwrite(rows, **self._notes)
-
     def upsert(self, table: KeyedTable, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         if self._is_due(table):
             table.upsert(rows, withdrawn, **self._notes)

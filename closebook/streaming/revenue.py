@@ -10,10 +10,11 @@ from closebook.functions.months import month_of, month_text
 from closebook.ingest.order_changes import CHANGE_ORDER, latest_changes
 from closebook.operators.classification import BusinessUnits
 from closebook.operators.joins import narrow_to
+from closebook.sinks.keyed import KeyedTable
 from closebook.sinks.table import MonthlyTable
 from closebook.sources import SourceLike, open_source
 from closebook.sources.schemas import BUSINESS_UNITS, ORDER_CHANGES, ORDERS
-from closebook.streaming.batches import Batch, follow
+from closebook.streaming.batches import Batch, added_to, follow
 from closebook.workspace import output_folder
 
 FIGURES = ("closed_date", "master_category_id", "revenue")
@@ -38,10 +39,9 @@ def _contributions(versions: DataFrame, sign: int = 1) -> DataFrame:
 
 
 def _summed(contributions: DataFrame) -> DataFrame:
-    sums = contributions.groupBy("month", "sbu").agg(
+    return contributions.groupBy("month", "sbu").agg(
         F.sum("n_orders").alias("n_orders"), total("gr").alias("gr"), F.sum("nr").alias("nr")
     )
-    return sums.where(F.col("n_orders") > 0)
 
 
 def stream_unit_revenue(
@@ -55,7 +55,8 @@ def stream_unit_revenue(
     folder = f"{output_folder(spark, output)}/live_unit_revenue"
     tables = open_source(spark, source, [ORDER_CHANGES, ORDERS, BUSINESS_UNITS])
     units = BusinessUnits.of(tables)
-    versions, totals = MonthlyTable(spark, f"{folder}/versions", "changed_at"), MonthlyTable(spark, f"{folder}/table")
+    versions = MonthlyTable(spark, f"{folder}/versions", "changed_at")
+    totals = KeyedTable(spark, f"{folder}/table", ["month", "sbu"])
     if not versions.exists:
         unchanged = {
             "changed_at": F.lit(None).cast("timestamp_ntz"),
@@ -78,7 +79,8 @@ def stream_unit_revenue(
             _versions(latest_changes(batch.rows, *FIGURES), units).join(current, "id", "left").where(is_newer)
         )
         withdrawn = _contributions(changed.select("old.*"), sign=-1)
-        batch.overwrite(totals, _summed(totals.read().union(_contributions(changed)).union(withdrawn)))
+        sums = batch.scratch.materialize(added_to(totals, _summed(_contributions(changed).union(withdrawn))))
+        batch.upsert(totals, sums.where("n_orders > 0"), withdrawn=sums.where("n_orders = 0"))
         batch.append(versions, changed.drop("old"))
 
     changes = tables.stream(ORDER_CHANGES).select("partner_order_id", "op", *CHANGE_ORDER, *FIGURES)

@@ -21,6 +21,14 @@ AS_IF_LARGE = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
+# Thousands of tiny jobs spend more time on compiling code than on running it.
+SHORT_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -30,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SHORT_JOBS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -32,7 +32,7 @@ NAMES = [
     "Amara Quill", "amara quill ", "Amara Quil", "Amara\x00 Quill", "Bmara Quill", "Amara Quills", "Téo Varn",
     "Teo Varn", "রবিন খান", "রবিন খাম", "Ono \U0001f600 Pell", "Ono  Pell", "Ada", "Adb", "", " \n",
 ]
-TEXTS = ["plain", "", " padded ", 'a,"b"\\c', "line\nbreak\t\x00\x1f", "\x7f kept", "বাংলা", "+007", "None"]
+TEXTS = ["plain", "", " padded ", 'a,"b"\\c', "line\nbreak\t\x00\x1f", "\x7f\u00a0kept", "বাংলা", "+007", "None"]
 MEDIA = ["App", "App", "web", "WEB", "b2b", "Bondhu", "Bondhu ", "bondhu-app", "E-Shop", "resource-app", "we\tb"]
 PLACES = ["North Quay", "north quay", "North Quay ", "Old Mill", "Nowhere"]
 

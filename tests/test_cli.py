@@ -1,4 +1,4 @@
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -23,6 +23,8 @@ def test_options_are_read_by_their_types():
     assert parse("partner_weekly_payouts --minimum 10.50").minimum == Decimal("10.50")
     assert parse("partner_share_promo_window --promo 2020-01-15..2021-02-01").promo == SHOP_PROMO
     assert parse("monthly_report_batch --output reports --resume").resume is True
+    assert parse("orders_as_of --at 2021-04-20T16:00").at == datetime(2021, 4, 20, 16)
+    assert parse("export_report --output reports --report collections").report == "collections"
     assert parse("receivables_aging").as_of >= date.today() - timedelta(days=1)
 
 

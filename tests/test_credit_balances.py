@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from closebook.operators import allocation
 from closebook.plans.credit.balances import credit_expiry_breakage, customer_credit_ledger
 from tests.books import table
 from tests.comparing import by_key
@@ -71,6 +72,14 @@ def test_spends_draw_on_the_soonest_lapsing_grant(spark, books):
     assert by_key(breakage, "id", *OUTCOME) == {2: (25, 0, 75), 3: (30, 20, 0)}
 
 
+def test_credit_that_never_lapses_or_is_never_spent_is_settled_without_a_replay(spark, books, monkeypatch):
+    never_lapsing = [row | {"valid_till": None} for row in busy_accounts(7, 0.5)[:1500]]
+    never_spent = [row | {"user_id": 100} for row in busy_accounts(8, 0)[1500:]]
+    logs, replay = never_lapsing + never_spent, allocation.replay
+    monkeypatch.setattr(allocation, "replay", lambda rows, *more, **options: replay(rows.limit(0), *more, **options))
+    assert by_key(credit_expiry_breakage(spark, books(credit_logs=logs)), "id", *OUTCOME) == replayed_breakage(logs)
+
+
 def test_breakage_of_messy_logs(spark, books, at_any_size):
     logs = messy_tables(seed=2)["credit_logs"]
     assert by_key(credit_expiry_breakage(spark, books(credit_logs=logs)), "id", *OUTCOME) == replayed_breakage(logs)
