@@ -8,6 +8,9 @@ import pyarrow as pa
 # The multipliers of the SplitMix64 finalizer.
 MIX_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# An odd multiplier for rolling hashes: 2**64 divided by the golden ratio.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one, so that every bit depends on all others."""

@@ -44,7 +44,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY, pool_pieces
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     pools = max(1, math.ceil(pieces.count() / pool_pieces))
-    dealt = pieces.select("doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools)).alias("pool"))
+    pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(pools))
+    dealt = pieces.select("doc_id", "piece", "length", pool.alias("pool"))
     schema = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
     return pieces.join(map_groups(dealt, ["pool"], partial(_pack_pool, capacity, pools), schema), ["doc_id", "piece"])
 

@@ -8,7 +8,7 @@ of diagonals that overlap by k, and only the bands that reach the bound are alig
 import numpy as np
 import pyarrow as pa
 
-from closebook.llm.arrays import offsets_of, owners_of, ranges, run_offsets, slices_within
+from closebook.llm.arrays import owners_of, ranges, run_offsets, slices_within
 from closebook.llm.characters import SEPARATOR, folded_characters
 
 BAND_STEP = 16
@@ -81,7 +81,7 @@ class WindowIndex:
         self._may_occur[self._grams >> self._shift] = True
 
     def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Return ``row``, ``item``, ``start``, ``end`` and ``edits`` for the best alignment in each band that has one."""
+        """Return ``row``, ``item``, ``start``, ``end`` and ``edits`` for each band with an alignment in budget."""
         text = Normalized(texts, self._margin)
         windows, diagonals = self._promising_bands(text.characters)
         parts = [slice(first, first + BANDS_AT_ONCE) for first in range(0, max(1, len(windows)), BANDS_AT_ONCE)]

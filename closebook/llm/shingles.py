@@ -5,13 +5,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from closebook.llm.arrays import mix, offsets_of, ranges
+from closebook.llm.arrays import SPREAD, mix, offsets_of, ranges
 
 SHINGLE_WORDS = 5
 
-# An odd multiplier: 2**64 divided by the golden ratio.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
-
 
 def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Return the hashes of all runs of ``width`` words, text after text and with repeats, and the texts' offsets.

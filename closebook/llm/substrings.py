@@ -1,43 +1,26 @@
 """Removing every passage that an earlier document already has, exactly, with a suffix array per shard.
 
-A *window* is a string of the minimum length, and its *anchor* is the smallest hash among its half-length
-substrings. Equal windows have equal anchors, and neighbouring windows mostly share theirs. So the corpus can be cut
-into short overlapping *segments*, one per run of windows with the same anchor, and dealt into shards by anchor
-without parting any two equal windows.
-
-1. Find the anchors that occur more than once. The other segments hold no repeat and stay where they are.
-2. Deal the rest into small shards. The windows of a very common anchor are dealt one by one, by their own hash.
+1. Find the anchors (see ``segments``) that several texts have. Segments with other anchors hold no repeat.
+2. Deal the rest into small shards, which never parts two equal strings of the minimum length.
 3. In each shard, derive common prefixes from the Burrows-Wheeler transform, stopping at the minimum length. The
-   suffixes that are still undivided then start with the same window, which only their earliest document keeps.
+   suffixes that are still undivided then start with the same string, which only their earliest document keeps.
 """
 
 import math
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import (
-    binary_column,
-    flat_bytes,
-    list_column,
-    merge_spans,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-)
+from closebook.llm.arrays import binary_column, flat_bytes, list_column, merge_spans, offsets_of, owners_of, ranges
 from closebook.llm.blocks import Columns, map_blocks, map_groups
 from closebook.llm.bwt import bounded_common_prefixes
 from closebook.llm.documents import texts_of
-from closebook.llm.sharing import buckets_of, in_repeatable_order, shared_keys, tags_of
-from closebook.llm.shingles import SPREAD
+from closebook.llm.segments import NO_DOCUMENT, PACKETS, Dealer, Windows, distinct_segments, settled_places, shards_of
+from closebook.llm.sharing import in_repeatable_order, shared_keys
 from closebook.operators.joins import lookup
 from closebook.session import task_count
 from closebook.workspace import Scratch, materialize
@@ -46,13 +29,12 @@ MIN_LENGTH = 50
 
 # Sorting a shard takes about 50 bytes of memory for each of its bytes.
 SHARD_BYTES = 1 << 20
+SHARDS_PER_CRATE = 16
+CRATES_PER_TASK = 4
 
 # The most anchors that every task is told to split. Any others only make their shards larger.
 MAX_HOT_ANCHORS = 4_000_000
 
-PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
-NO_DOCUMENT = np.iinfo(np.int64).max
-
 RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -76,74 +58,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
         dealer = _plan_shards(shared, windows, shard_bytes)
         tags = shared.dropna(subset="owner").groupBy("owner").agg(F.collect_set("tag").alias("tags"))
         suspects = materialize(tags.join(originals, "owner").select(F.col("original").alias("doc_id"), "tags"))
-    packets = map_blocks(
-        in_repeatable_order(texts.join(suspects, "doc_id")), dealer.deal, "shard bigint, places binary, segments binary"
-    )
-    repeats = map_groups(packets, ["shard"], partial(_repeats_in_shard, min_length), "doc_id bigint, start int, end int")
+    packets = map_blocks(in_repeatable_order(texts.join(suspects, "doc_id")), dealer.deal, PACKETS)
+    repeats = map_groups(packets, ["crate"], partial(_repeats_in_crate, min_length), "doc_id long, start int, end int")
     spans = repeats.union(copies).repartition("doc_id").groupBy("doc_id")
     marked = texts.join(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "doc_id", "left")
     return map_blocks(marked, _cut_block, RESULT)
 
 
-@dataclass(frozen=True)
-class Runs:
-    """Runs of ``count`` consecutive windows from ``start`` on, each dealt by its ``key``."""
-
-    key: np.ndarray
-    start: np.ndarray
-    count: np.ndarray
-
-    def __getitem__(self, chosen: np.ndarray) -> "Runs":
-        return Runs(self.key[chosen], self.start[chosen], self.count[chosen])
-
-    def split(self, longest: np.ndarray | int) -> "Runs":
-        longest = np.broadcast_to(longest, self.count.shape)
-        parts = -(-self.count // longest)
-        run = owners_of(parts)
-        skipped = ranges(0, parts) * longest[run]
-        return Runs(self.key[run], self.start[run] + skipped, np.minimum(self.count[run] - skipped, longest[run]))
-
-
-@dataclass(frozen=True)
-class Windows:
-    length: int
-
-    @property
-    def anchor_length(self) -> int:
-        return max(1, (self.length - 1) // 2)
-
-    @property
-    def usual_run(self) -> int:
-        return (self.length - self.anchor_length + 2) // 2
-
-    def runs(self, data: np.ndarray, offsets: np.ndarray) -> Runs:
-        """Return the runs of windows that lie within one text and have one anchor."""
-        anchors = _substring_hashes(data, self.anchor_length)
-        covered, wanted = 1, self.length - self.anchor_length + 1
-        while covered < wanted:
-            step = min(covered, wanted - covered)
-            anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
-        window_ends = np.maximum(offsets[1:] - self.length + 1, offsets[:-1])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-        is_cut[offsets] = is_cut[window_ends] = True
-        cuts = np.flatnonzero(is_cut)
-        first = np.searchsorted(cuts, offsets[:-1])
-        inside = ranges(first, np.searchsorted(cuts, window_ends) - first)
-        return Runs(mix(anchors[cuts[inside]]), cuts[inside], np.diff(cuts)[inside])
-
-
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash every substring of a length, eight bytes at a time."""
-    width = 8 if length >= 8 else 1
-    hashes = np.zeros(max(0, len(data) - length + 1), np.uint64)
-    for place in [*range(0, length - width, width), length - width] if len(hashes) else []:
-        hashes ^= hashes >> 32
-        hashes += np.ndarray(len(hashes), f"<u{width}", data, place, (1,))
-        hashes *= SPREAD
-    return hashes
-
-
 def _digests(texts: DataFrame) -> DataFrame:
     digest, n_bytes = F.unhex(F.sha2("text", 256)), F.octet_length("text")
     return texts.select("doc_id", F.xxhash64("text").alias("owner"), digest.alias("digest"), n_bytes.alias("n_bytes"))
@@ -165,54 +86,6 @@ def _anchors_of_block(windows: Windows, block: pa.RecordBatch) -> tuple[np.ndarr
     return runs.key, owners.repeat(np.diff(np.searchsorted(runs.start, offsets)))
 
 
-@dataclass(frozen=True)
-class Dealer:
-    """Deals the segments with a shared anchor into ``shards``."""
-
-    windows: Windows
-    shards: int
-    hot_tags: np.ndarray
-
-    def deal(self, block: pa.RecordBatch) -> Columns:
-        """Return one compressed packet per shard for a block in the order of ids.
-
-        A segment that an earlier document of the block has too is a repeat already. Only its place is sent, in a
-        packet without segments, so a passage that is everywhere reaches its shard once per block.
-        """
-        data, offsets = flat_bytes(block["text"])
-        runs = self._wanted_runs(data, offsets, block["tags"].flatten())
-        row = np.searchsorted(offsets, runs.start, "right") - 1
-        lengths, doc_ids = runs.count + self.windows.length - 1, block["doc_id"].to_numpy()
-        places = np.rec.fromarrays([doc_ids[row], runs.start - offsets[row], lengths], PLACE).view(np.ndarray)
-        segments = binary_column(data.take(ranges(runs.start, lengths)), offsets_of(lengths))
-        _, kind, earliest = _distinct(segments, places["doc_id"])
-        is_open = places["doc_id"] == earliest[kind]
-
-        shard = buckets_of(runs.key, self.shards)
-        order = np.flatnonzero(is_open)[np.argsort(shard[is_open], kind="stable")]
-        bounds, (text, text_offsets) = run_offsets(shard[order]), flat_bytes(segments.take(order))
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed_places = [*binary_column(places[order], bounds).to_pylist(), places[~is_open].tobytes()]
-        return {
-            "shard": [*shard[order[bounds[:-1]]].tolist(), int(doc_ids[0]) % self.shards],
-            "places": list(map(compress, packed_places)),
-            "segments": [*map(compress, binary_column(text, text_offsets[bounds]).to_pylist()), None],
-        }
-
-    def _wanted_runs(self, data: np.ndarray, offsets: np.ndarray, shared_tags: pa.Array) -> Runs:
-        """No run has more windows than a window has bytes, so that the repeats within it form one span."""
-        runs = self.windows.runs(data, offsets)
-        runs = runs[pc.is_in(tags_of(runs.key), shared_tags).to_numpy(zero_copy_only=False)]
-        runs = runs.split(np.where(self._is_hot(runs), 1, self.windows.length))
-        if (is_hot := self._is_hot(runs)).any():
-            runs.key[is_hot] = mix(_substring_hashes(data, self.windows.length)[runs.start[is_hot]])
-        return runs
-
-    def _is_hot(self, runs: Runs) -> np.ndarray:
-        tags = tags_of(runs.key)
-        return np.searchsorted(self.hot_tags, tags, "right") > np.searchsorted(self.hot_tags, tags)
-
-
 def _plan_shards(shared: DataFrame, windows: Windows, shard_bytes: int) -> Dealer:
     """An anchor is hot if its segments alone would fill a shard."""
     shard_segments = max(1, shard_bytes // (windows.length + windows.usual_run))
@@ -220,37 +93,26 @@ def _plan_shards(shared: DataFrame, windows: Windows, shard_bytes: int) -> Deale
     hot = shared.where(F.col("occurrences") > shard_segments)
     if hot.count() > MAX_HOT_ANCHORS:
         hot = hot.orderBy(F.desc("occurrences")).limit(MAX_HOT_ANCHORS)
-    shards = max(task_count(shared.sparkSession), math.ceil(segments / shard_segments))
-    return Dealer(windows, shards, np.sort(hot.select("tag").toArrow()["tag"].to_numpy()))
-
-
-def _distinct(segments: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Return the distinct segments, which of them each segment is, and the earliest document of each."""
-    encoded = segments.dictionary_encode()
-    kind, earliest = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), NO_DOCUMENT)
-    np.minimum.at(earliest, kind, doc_ids)
-    return encoded.dictionary, kind, earliest
+    shards = max(1, math.ceil(segments / shard_segments))
+    crates = max(min(shards, CRATES_PER_TASK * task_count(shared.sparkSession)), math.ceil(shards / SHARDS_PER_CRATE))
+    return Dealer(windows, crates, math.ceil(shards / crates), np.sort(hot.select("tag").toArrow()["tag"].to_numpy()))
 
 
-def _unpack(packets: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, packets.to_pylist())), dtype)
+def _repeats_in_crate(min_length: int, crate: pa.Table) -> Columns:
+    found = (_repeats_in_shard(places, segments, min_length) for places, segments in shards_of(crate))
+    repeats = np.concatenate([settled_places(crate), *found])
+    doc_ids, starts, lengths = (np.ascontiguousarray(repeats[name]) for name in ("doc_id", "start", "length"))
+    return {"doc_id": doc_ids, "start": starts, "end": starts + lengths}
 
 
-def _repeats_in_shard(min_length: int, packets: pa.Table) -> Columns:
-    has_segments = packets["segments"].is_valid()
-    settled = _unpack(packets["places"].filter(pc.invert(has_segments)), PLACE)
-    places = _unpack(packets["places"].filter(has_segments), PLACE)
-    segments = binary_column(_unpack(packets["segments"].drop_null(), np.uint8), offsets_of(places["length"]))
-    distinct, kind, earliest = _distinct(segments, places["doc_id"])
+def _repeats_in_shard(places: np.ndarray, segments: pa.Array, min_length: int) -> np.ndarray:
+    """Return the places that hold a repeat, cut down to it. Of equal segments only the earliest is indexed."""
+    distinct, kind, earliest = distinct_segments(segments, places["doc_id"])
     starts, ends = repeated_spans(distinct, earliest, min_length)
-
-    is_later = places["doc_id"] > earliest[kind]
-    whole, partly = np.concatenate([settled, places[is_later]]), ~is_later & (ends > 0)[kind]
-    return {
-        "doc_id": np.concatenate([whole["doc_id"], places["doc_id"][partly]]),
-        "start": np.concatenate([whole["start"], (places["start"] + starts[kind])[partly]]),
-        "end": np.concatenate([whole["start"] + whole["length"], (places["start"] + ends[kind])[partly]]),
-    }
+    is_earliest = places["doc_id"] == earliest[kind]
+    places["start"][is_earliest] += starts[kind[is_earliest]]
+    places["length"][is_earliest] = (ends - starts)[kind[is_earliest]]
+    return places[places["length"] > 0]
 
 
 def repeated_spans(segments: pa.Array, doc_ids: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from closebook.llm.arrays import binary_column, flat_bytes, offsets_of, sorted_distinct
+from closebook.llm.characters import decoded
 
 TOKEN = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -66,7 +67,7 @@ class _TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Batches of one text keep the tokenizer on this thread, as Spark has a task running on each core."""
-        batches = ([text.decode(errors="replace")] for text in texts.cast(pa.large_binary()).to_pylist())
+        batches = ([text] for text in decoded(texts))
         encodings = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0] for batch in batches)
         ids = [np.array(encoding.ids, TOKEN) for encoding in encodings]
         return np.concatenate([np.empty(0, TOKEN), *ids]), offsets_of(np.fromiter(map(len, ids), np.int64))

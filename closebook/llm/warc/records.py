@@ -58,7 +58,7 @@ def encode_record(fields: Mapping[str, str], http_header: str | None, payload: b
     if malformed := [name for name in fields if not FIELD_NAME.fullmatch(name)]:
         raise ValueError(f"not the name of a WARC field: {malformed[0]!r}")
     block = payload if http_header is None else http_header.encode() + 2 * LINE_END + payload
-    lines = [f"{name}: {CONTROL_CHARACTERS.sub(lambda found: quote(found[0]), value)}" for name, value in fields.items()]
+    lines = [f"{name}: {CONTROL_CHARACTERS.sub(lambda hit: quote(hit[0]), value)}" for name, value in fields.items()]
     return LINE_END.join([VERSION, *map(str.encode, lines), b"Content-Length: %d" % len(block), b"", block, b"", b""])
 
 

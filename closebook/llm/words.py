@@ -4,16 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from closebook.llm.arrays import list_column, mix, owners_of
+from closebook.llm.arrays import SPREAD, list_column, mix, owners_of
 from closebook.llm.characters import SEPARATOR, folded_characters
 
 PREFIX_LENGTHS = (4, 5, 6)
 SUFFIX_LENGTH = 5
 FEATURE_BITS = 22
 
-# Any odd base has an inverse modulo 2**64, which gives the hash of a substring from two running sums.
-HASH_BASE = 0x9E3779B97F4A7C15
-
 
 class Words:
     """The words of a block of texts: runs of letters, marks and digits, in lower case."""
@@ -25,8 +22,8 @@ class Words:
         self.rows = owners_of(np.diff(self.offsets))
         self.is_first = np.diff(self.rows, prepend=-1) != 0
         self._sums = np.zeros(len(characters) + 1, np.uint64)
-        np.cumsum(_powers(HASH_BASE, len(characters)) * characters, out=self._sums[1:])
-        self._inverse_powers = _powers(pow(HASH_BASE, -1, 2**64), len(characters))
+        np.cumsum(_powers(int(SPREAD), len(characters)) * characters, out=self._sums[1:])
+        self._inverse_powers = _powers(pow(int(SPREAD), -1, 2**64), len(characters))
         self.hashes = mix(self._hash(self.starts, self.ends))
 
     def stems(self) -> list[np.ndarray]:
@@ -58,6 +55,7 @@ class Words:
         return np.sort(starts).searchsorted(self.starts, "right") > np.sort(ends).searchsorted(self.starts, "right")
 
     def _hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """An odd base has an inverse modulo 2**64, which gives the hash of any substring from two running sums."""
         return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
 
 

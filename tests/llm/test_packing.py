@@ -32,7 +32,8 @@ def plain_packing(lengths, capacity):
 def test_bins_are_as_full_as_by_plain_matching_and_best_fit(lengths):
     bins = fill_bins(lengths, 30)
     assert sorted(item for items in bins for item in items) == list(range(len(lengths)))
-    assert sorted(sum(lengths[item] for item in items) for items in bins) == sorted(map(sum, plain_packing(lengths, 30)))
+    loads = [sum(lengths[item] for item in items) for items in bins]
+    assert sorted(loads) == sorted(map(sum, plain_packing(lengths, 30)))
 
 
 def test_an_oversized_item_is_refused():

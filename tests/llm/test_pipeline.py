@@ -21,7 +21,8 @@ TOXIC = {doc_id: f"{prose(doc_id, 20)} grobnik {prose(-doc_id - 1, 20)} grobnik"
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     texts = CLEAN | TOXIC | {doc_id: f"{CLEAN[doc_id]}\n{FOOTER}" for doc_id in range(100, 112)}
-    texts |= {50: f"{CLEAN[150]} grobnik grobnik", 300: f"{CLEAN[100]} more", 301: f"{prose(301, 40)} {ITEM}", 302: None}
+    texts |= {50: f"{CLEAN[150]} grobnik grobnik", 300: f"{CLEAN[100]} more"}
+    texts |= {301: f"{prose(301, 40)} {ITEM}", 302: None}
     path = tmp_path_factory.mktemp("corpus")
     table(spark, texts).withColumn("n_chars", F.length("text")).write.parquet(f"{path}/documents.parquet")
     labels = [(doc_id, int(doc_id in TOXIC)) for doc_id in CLEAN | TOXIC]
@@ -44,4 +45,5 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, folder, is_empty):
         docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == columns
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
-    assert {piece.doc_id for piece in pack(spark, docs, folder).collect()} == (set() if is_empty else {*ODD_TEXTS} - {5})
+    packed = {piece.doc_id for piece in pack(spark, docs, folder).collect()}
+    assert packed == (set() if is_empty else {*ODD_TEXTS} - {5})

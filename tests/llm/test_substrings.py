@@ -47,7 +47,7 @@ def test_a_passage_goes_from_fifty_bytes_on_and_only_in_later_documents(spark):
     passage = "".join(chr(ord("A") + place) for place in range(50))
     texts = {
         1: f"{passage} {passage}",
-        2: f"<{passage[:49]}>",
+        2: f"({passage[:49]})",
         3: f"<{passage}|{passage}{passage}>",
         4: "." * 30 + passage[:25],
         5: passage[25:] + "," * 30,
