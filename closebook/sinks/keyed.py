@@ -42,7 +42,9 @@ class KeyedTable(MonthlyTable):
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """Return the stored rows that have the key of one of ``rows``; only the months of those are read."""
-        return _join_on_key(self.read(self.months_of(rows)), rows, self.key, "left_semi") if self.folders else self.read()
+        if not self.folders:
+            return self.read()
+        return _join_on_key(self.read(self.months_of(rows)), rows, self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, **notes: Any) -> None:
         """Remove the ``withdrawn`` rows, and put ``rows`` in the place of those with the same key and month.

@@ -103,8 +103,8 @@ def test_a_past_report_is_reproduced_from_the_orders_of_its_instant(spark, books
     source = books(orders=[order], changes=changes, units=table("master_category_id sbu reported", *units))
 
     def revenue_reported_at(*instant):
-        orders = orders_as_of(spark, source, at=datetime(*instant))
-        return served_orders_report(spark, FrameSource(spark, {ORDERS: orders}, ParquetSource(spark, source))).first().gr
+        past = {ORDERS: orders_as_of(spark, source, at=datetime(*instant))}
+        return served_orders_report(spark, FrameSource(spark, past, ParquetSource(spark, source))).first().gr
 
     assert [revenue_reported_at(2021, 4, day) for day in (10, 12)] == [10, 20]
     with pytest.raises(ValueError, match="before the snapshot"):

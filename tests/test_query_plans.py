@@ -56,7 +56,7 @@ def source_scans(plans: list[str]) -> Counter:
     ("report", "time", "joined_by"),
     list(zip(REPORTS, ["created_at", "closed_date", "created_at"], ["id", "partner_order_id", "id"])),
 )
-def test_a_report_reads_each_source_once_by_month_or_id_range(spark, messy_books, written_plans, report, time, joined_by):
+def test_a_report_scans_each_source_once_and_by_range(spark, messy_books, written_plans, report, time, joined_by):
     plans = [plan_of(report.rows(ParquetSource(spark, messy_books), Period.of(Month(2021, 3)))), *written_plans]
     plan = "\n".join(plans)
     assert re.search(rf"PushedFilters: [^]]*GreaterThanOrEqual\({time},2021-03-01.*LessThan\({time},2021-04-01", plan)
