@@ -36,12 +36,13 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
     the line stays. Words of only ones are left out. The table grows with the corpus, so it is marked to be joined by
     partitions, however well its files compress.
     """
+    first_occurrence = F.min("doc_id").alias("first_doc"), F.min_by("position", "doc_id").alias("first_position")
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.materialize(_hashed_lines(texts_of(docs)))
         recurring = scratch.materialize(
             _first_in_each_document(lines)
             .groupBy("hash", "check")
-            .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"), _first_position())
+            .agg(F.count("*").alias("documents"), *first_occurrence)
             .where(F.col("documents") >= min_documents)
         )
         dropped = lookup(lines, recurring, ["hash", "check"], "inner", row_id=["doc_id", "position"])
@@ -63,13 +64,13 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 10, keep_first: b
 
 
 def kept_text(text: Column, keep: Column) -> Column:
-    """Apply a bitmap to a text; a null bitmap keeps everything."""
-
-    def stays(_: Column, position: Column) -> Column:
-        word = F.coalesce(F.try_element_at(keep, _word_of(position)), F.lit(ALL_KEPT))
-        return F.bit_get(word, position % WORD_BITS) == 1
-
-    return F.when(keep.isNull(), text).otherwise(F.array_join(F.filter(split_lines(text), stays), "\n"))
+    """Apply a bitmap to a text; a null bitmap keeps everything. The bitmap is unpacked once, not searched per line."""
+    stored = F.sequence(F.lit(0), F.array_max(F.map_keys(keep)))
+    words = F.transform(stored, lambda number: F.coalesce(F.try_element_at(keep, number), F.lit(ALL_KEPT)))
+    places = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
+    bits = F.flatten(F.transform(words, lambda word: F.transform(places, lambda place: F.bit_get(word, place))))
+    kept_or_null = F.zip_with(split_lines(text), bits, lambda line, bit: F.when(~bit.eqNullSafe(0), line))
+    return F.when(keep.isNull(), text).otherwise(F.array_join(kept_or_null, "\n"))
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -96,18 +97,10 @@ def _first_in_each_document(lines: DataFrame) -> DataFrame:
     )
 
 
-def _first_position() -> Column:
-    return F.min_by("position", "doc_id").alias("first_position")
-
-
-def _word_of(position: Column) -> Column:
-    return (position / WORD_BITS).cast("int")
-
-
 def _bitmaps(dropped: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position") % WORD_BITS)
     return (
-        dropped.groupBy("doc_id", _word_of(F.col("position")).alias("word"))
+        dropped.groupBy("doc_id", (F.col("position") / WORD_BITS).cast("int").alias("word"))
         .agg(F.bitwise_not(F.bit_or(bit)).alias("bits"), F.count("*").alias("lines"))
         .groupBy("doc_id")
         .agg(
