@@ -1,7 +1,6 @@
 """Running numpy code over a table, a block of documents at a time.
 
-Spark sizes Arrow batches mainly by rows. Array code needs tens of bytes per byte of text, so batches are cut
-again by the size of their texts.
+Array code needs tens of bytes of memory per byte of text, so Arrow batches are cut again by the size of their texts.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -20,6 +19,10 @@ from closebook.workspace import ship_package
 
 BLOCK_BYTES = 1 << 20
 
+# On its way to Python a batch is held several times over, all outside the executor's heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 Columns = Mapping[str, Any]
 
 
@@ -27,6 +30,19 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
     return slices_within(pc.binary_length(texts).to_numpy(), block_bytes)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the code, and make Arrow batches small unless the session has chosen their size."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses its workers, and Arrow and numpy would each hold on to their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
@@ -35,11 +51,12 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into other batches, given as columns by name."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in compute(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in compute(batches))
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -60,7 +77,7 @@ def map_groups(rows: DataFrame, key: list[str], compute: Callable[[pa.Table], Co
 
     Groups are dealt out by their whole key, as Spark would otherwise make do with a partitioning by a part of it.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -71,7 +88,7 @@ def map_groups(rows: DataFrame, key: list[str], compute: Callable[[pa.Table], Co
 
 def of_each_text(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """Return a column with one value per text, computed by blocks; a null text is handed over as empty."""
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     @F.arrow_udf(data_type)
     def by_blocks(texts: pa.Array) -> pa.Array:

@@ -9,7 +9,6 @@ import json
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,11 +22,9 @@ TOKEN = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
 DEFAULT_END_ID = 2
 
-# Larger blocks than usual, as each distinct word of a block costs one look-up.
+# Larger blocks than usual, as each block has all remembered words indexed anew.
 ENCODING_BLOCK_BYTES = 2 << 20
-
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 48
+REMEMBERED_BYTES = 4 << 20
 WORDS_PER_CALL = 256
 
 WORD_BLANKS = b" \n"
@@ -78,7 +75,7 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
         ids = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
         self._token_bytes[list(ids.values())] = list(map(len, ids))
@@ -86,31 +83,25 @@ class _WordEncoder(_TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = sorted_distinct(np.concatenate([offsets, _word_ends(data)]))
-        words = binary_column(data, cuts).dictionary_encode()
-        ids, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        numbers = self._learn(binary_column(data, cuts))
+        ids, word_offsets = flat_bytes(self._ids.take(numbers))
         return ids.view(TOKEN), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """Common words are met early, so it is the later half of the known words that makes room."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        new = [index for index, found in enumerate(ids) if found is None]
-        for index, found in zip(new, self._tokenize(distinct.take(pa.array(new, pa.int64()))), strict=True):
-            ids[index] = found
-            if len(words[index]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[index]] = found
-        return pa.array(ids, pa.large_binary())
-
-    def _tokenize(self, words: pa.Array) -> list[bytes]:
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Return each word's place among the known ones. Common words are met early, so the later ones make room."""
+        kept = int(np.searchsorted(flat_bytes(self._words)[1], REMEMBERED_BYTES, "right")) - 1
+        encoded = pa.concat_arrays([self._words[:kept], words]).dictionary_encode()
+        new_ids = self._tokenize(encoded.dictionary[kept:])
+        self._words, self._ids = encoded.dictionary, pa.concat_arrays([self._ids[:kept], new_ids])
+        return encoded.indices[kept:]
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
         """Words go in as one text wherever the tokenizer will part them again; token lengths tell where it did."""
         data, offsets = flat_bytes(words)
         unsafe_joints = np.setdiff1d(offsets, _word_ends(data), assume_unique=True)
         cuts = sorted_distinct(np.concatenate([unsafe_joints, offsets[::WORDS_PER_CALL]]))
         ids, _ = super().encode(binary_column(data, cuts))
-        by_word = binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-        return by_word.to_numpy(zero_copy_only=False).tolist()
+        return binary_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=1)
