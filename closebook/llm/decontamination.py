@@ -46,6 +46,8 @@ def find_leaks(
     ``start`` and ``end`` enclose, in code points, all that matches, and ``edits`` is that of the best window. Null
     and empty texts match nothing. Repeated rows count once, equal items under different ids are all reported, and
     items without an id are reported under a null one.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
     """
     texts = texts_of(docs)
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct()

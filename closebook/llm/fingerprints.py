@@ -86,5 +86,8 @@ class MinHasher:
 
 
 def fingerprint_documents(docs: DataFrame, hasher: MinHasher | None = None) -> DataFrame:
-    """Return each ``doc_id`` with the binary ``fingerprint`` of its whole text; a repeated row gives one."""
+    """Return each ``doc_id`` with the binary ``fingerprint`` of its whole text; null and blank texts share one.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
+    """
     return texts_of(docs).select("doc_id", (hasher or MinHasher()).fingerprint("text").alias("fingerprint"))

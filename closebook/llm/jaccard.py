@@ -52,6 +52,8 @@ def near_copies(
 
     ``count_links`` adds ``n_links``, the number of documents that each is linked to directly. That takes work in the
     square of the size of a group of different near copies, which the components alone do not.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
     """
     texts, threshold = texts_of(docs), Threshold(percent)
     with Scratch(docs.sparkSession) as scratch:

@@ -154,7 +154,11 @@ class LanguageIdentifier:
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Return each ``doc_id`` once, with the ``lang_pred`` and ``score`` of its whole text."""
+    """Return each ``doc_id`` once, with the ``lang_pred`` and ``score`` of its whole text.
+
+    A text that is null or has no letter is ``und``, and a tie goes to the language that sorts first.
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
+    """
     return texts_of(docs).select("doc_id", identifier.identify("text").alias("found")).select("doc_id", "found.*")
 
 

@@ -35,6 +35,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
     ``keep`` maps ``n`` to the 64 bits of the lines from ``64 * n`` on, lowest bit first, in which 1 means that
     the line stays. Words of only ones are left out. The table grows with the corpus, so it is marked to be joined by
     partitions, however well its files compress.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
     """
     first_occurrence = F.min("doc_id").alias("first_doc"), F.min_by("position", "doc_id").alias("first_position")
     with Scratch(docs.sparkSession) as scratch:

@@ -31,6 +31,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = DEFAULT_
 
     Only a document longer than ``capacity`` is cut, into full pieces after a first one that takes the remainder.
     ``start`` counts the document's ids before the piece. A null or empty text is one piece, the end id alone.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
     """
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return map_blocks(texts_of(docs), partial(_cut_block, vocabulary, capacity), schema, ENCODING_BLOCK_BYTES)

@@ -44,6 +44,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     Returns each ``doc_id`` once, with ``n_bytes``, the maximal ``removed`` spans as byte offsets into its UTF-8 text,
     and the ``kept`` bytes, which may begin or end inside a character. Strings are judged on the input and never cross
     documents. A repeat within one document stays. Null, empty and shorter texts lose nothing, even as copies.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
     """
     if min_length < 1:
         raise ValueError("the minimum length must be positive")

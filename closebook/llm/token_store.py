@@ -108,7 +108,10 @@ class TokenStore:
 def write_token_store(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, shard_tokens: int = SHARD_TOKENS
 ) -> TokenStore:
-    """Tokenize documents into a new store. A null or empty text is the end id alone, and no document is split."""
+    """Tokenize documents into a new store. A null or empty text is the end id alone, and no document is split.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
+    """
     spark, folder = docs.sparkSession, absolute(folder)
     if Folder(spark, folder).has("manifest"):
         raise FileExistsError(f"{folder} already holds a token store")

@@ -88,6 +88,8 @@ def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """Return each ``doc_id`` once with its ``score``, ``predicted`` (1 from a score of 0.5 on) and toxic ``spans``.
 
     Texts of any length are tagged whole. Null and empty ones score 0.
+
+    Missing ids, repeated rows, extra columns, very long texts and empty tables follow the rules in ``closebook.llm``.
     """
     assessed = texts_of(docs).select("doc_id", tagger.assess("text").alias("found"))
     predicted = (F.col("found.score") >= THRESHOLD).cast("int")
