@@ -51,7 +51,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(params=["small", "large"])
 def at_any_size(request: pytest.FixtureRequest) -> None:
-    """Run a test once on the paths for small input and once on those for large input."""
+    """Run a test once as it is, and once with its keys counting as hot and nothing broadcast."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
 
@@ -59,6 +59,8 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
