@@ -1,7 +1,7 @@
 """Dropping lines that recur across documents, such as menus and licence notices, with Spark's own functions only.
 
 Lines travel as 128-bit hashes. These are range-partitioned and sorted by hash, document and position, so that a
-line's first occurrence in each document can be picked out as the rows stream by. The verdict goes back to each
+line's first occurrence in each document can be picked out as the rows stream by. The outcome goes back to each
 document as a compressed bitmap, and only then is the text touched again.
 """
 

@@ -128,18 +128,18 @@ def train_on_documents(
     marks. The field and the pooling are fitted to at most ``max_documents`` documents, half of them toxic. Null
     labels are ignored, and a document with several labels is toxic if one says so.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic")).dropna()
+    classes = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic")).dropna()
     texts = texts_of(docs)
     with Scratch(docs.sparkSession) as scratch:
-        verdicts = scratch.materialize(verdicts.join(texts.select("doc_id"), "doc_id"))
-        stems = _toxic_stems(texts.join(broadcast_if_small(verdicts), "doc_id"), max_stems, scratch)
+        classes = scratch.materialize(classes.join(texts.select("doc_id"), "doc_id"))
+        stems = _toxic_stems(texts.join(broadcast_if_small(classes), "doc_id"), max_stems, scratch)
         toxic, clean = (
-            verdicts.where(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2)
-            for verdict in (True, False)
+            classes.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2)
+            for kind in (True, False)
         )
         sample = scratch.materialize(texts.join(F.broadcast(toxic.union(clean)), "doc_id"))
         tagger = fit_tagger(map_blocks(sample, partial(_marked_passages, stems), f"text string, spans {SPANS}"))
-        return replace(tagger, pooling=_fit_pooling(tagger, sample, dict(verdicts.groupBy("toxic").count().collect())))
+        return replace(tagger, pooling=_fit_pooling(tagger, sample, dict(classes.groupBy("toxic").count().collect())))
 
 
 def _toxic_stems(labelled: DataFrame, max_stems: int, scratch: Scratch) -> np.ndarray:
