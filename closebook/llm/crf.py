@@ -72,7 +72,10 @@ class ChainModel:
     coupling: float
 
     def posterior(self, features: np.ndarray, is_first: np.ndarray) -> Posterior:
-        return Posterior(self.weights.take(features).sum(axis=0, dtype=float) + self.bias, self.coupling, is_first)
+        emissions = np.full(len(is_first), self.bias, float)
+        for kind in features:
+            emissions += self.weights.take(kind)
+        return Posterior(emissions, self.coupling, is_first)
 
     @classmethod
     def fit(
@@ -91,8 +94,9 @@ class ChainModel:
             gradient = np.append(by_feature, [errors.sum(), posterior.expected_pairs() - pairs])
             return penalty * (point @ point) / 2 - posterior.log_probability(tags), gradient + penalty * point
 
-        start, weights = np.zeros(used + 2), np.zeros(size, np.float32)
+        start = np.zeros(used + 2)
         start[used] = np.log((tags.sum() + 1) / (len(tags) + 2))
         best = minimize(loss, start, max_steps) if len(tags) else start
+        weights = np.zeros(size, np.float32)
         weights[is_used] = best[:used]
         return cls(weights, *best[used:])

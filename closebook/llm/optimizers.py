@@ -26,7 +26,7 @@ def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.n
             step /= 2
         if value - new_value <= RELATIVE_TOLERANCE * abs(value):
             break
-        history.append((step, new_gradient - gradient))
+        history.append(np.array([step, new_gradient - gradient], np.float32))
         point, value, gradient = point + step, new_value, new_gradient
     return point
 

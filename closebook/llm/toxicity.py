@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.columns import ColumnOrName
 from closebook.llm.arrays import ranges, run_offsets, sorted_distinct
-from closebook.llm.blocks import Columns, map_blocks, of_each_text, text_blocks
+from closebook.llm.blocks import Columns, map_blocks, of_each_text, release_memory, text_blocks
 from closebook.llm.characters import decoded
 from closebook.llm.crf import ChainModel
 from closebook.llm.documents import one_row_per_id, text_or_empty, texts_of
@@ -109,6 +109,7 @@ def fit_tagger(passages: DataFrame, max_passages: int = 40_000) -> ToxicityTagge
     marked = passages.select(text_or_empty().alias("text"), F.col("spans").cast(SPANS))
     sample = marked.orderBy(F.xxhash64("text"), "spans").limit(max_passages).toArrow()
     features, is_first, tags = (np.concatenate(parts, axis=-1) for parts in zip(*_labelled_tokens(sample), strict=True))
+    release_memory()
     return ToxicityTagger(ChainModel.fit(features, is_first, tags, 1 << FEATURE_BITS, PENALTY, MAX_TRAINING_STEPS))
 
 
