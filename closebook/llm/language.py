@@ -183,6 +183,7 @@ def fit_identifier(
 
 
 def _excerpts(docs: DataFrame, max_documents: int) -> pa.Table:
+    """A document's turn is about its place in a shuffle of its language. Late turns are dropped before the sort."""
     labelled = docs.where(F.col("lang").isNotNull())
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1)))
     turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("count")
@@ -190,6 +191,7 @@ def _excerpts(docs: DataFrame, max_documents: int) -> pa.Table:
         labelled.where(F.col("text").rlike(ANY_LETTER))
         .join(broadcast_if_small(labelled.groupBy("lang").count()), "lang")
         .select("doc_id", "lang", turn.alias("turn"), F.substr("text", start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+        .where(F.col("turn") <= max_documents)
         .orderBy("turn", "doc_id")
         .limit(max_documents)
         .toArrow()
