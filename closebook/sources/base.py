@@ -45,6 +45,10 @@ class Source(ABC):
         """Return the rows of a table, repeats included, whose time minus ``shift`` lies in a period."""
         return self.table(name).where(period.covers(time_column, shift))
 
+    def divided_for(self, name: str, id_column: str, ids: DataFrame) -> DataFrame:
+        """Return a whole table, divided so that many tasks share its rows in the range of the one-column ``ids``."""
+        return self.table(name)
+
     def check(self, names: Iterable[str]) -> None:
         """Open tables side by side, failing at once if one is missing or has the wrong columns."""
         run_all(self.spark, **{name: partial(self.table, name) for name in names if name not in self._tables})
@@ -96,6 +100,10 @@ class FrameSource(Source):
         holder = self._fallback if name not in self._frames and self._fallback else super()
         return holder.within(name, time_column, period, shift)
 
+    def divided_for(self, name: str, id_column: str, ids: DataFrame) -> DataFrame:
+        holder = self._fallback if name not in self._frames and self._fallback else super()
+        return holder.divided_for(name, id_column, ids)
+
     def stream(self, name: str) -> DataFrame:
         if name not in self._frames and self._fallback:
             return self._fallback.stream(name)

@@ -8,6 +8,7 @@ from closebook.defaults import AS_OF
 from closebook.functions.months import Month, Period
 from closebook.ingest.database import extract_month
 from closebook.reports.batch import monthly_report_batch
+from closebook.reports.definition import related
 from closebook.session import overridden
 from closebook.sources import FrameSource, JdbcSettings, JdbcSource, ParquetSource
 from closebook.sources.dumps import parse_dump_lines
@@ -107,6 +108,15 @@ def test_a_month_is_fetched_by_stretches_of_time_in_any_zone(spark, payments, se
     assert bag(march) == bag(payments.where(MARCH.covers("created_at")))
 
 
+@pytest.mark.parametrize(("wanted", "shares"), [([*range(270, 301), 10**12, None], [10, 10, 11]), ([], [])])
+def test_the_rows_related_to_a_month_come_over_all_connections(spark, books, wanted, shares):
+    rows = table("id partner_order_id", *((number, number) for number in range(301)), (301, None))
+    database = embedded_database(spark, **{PAYMENTS: ParquetSource(spark, books(payments=rows)).table(PAYMENTS)})
+    orders = spark.createDataFrame([(order,) for order in wanted], "id bigint")
+    fetched = related(MARCH, FrameSource(spark, {}, fallback=database), PAYMENTS, "partner_order_id", orders)
+    assert sorted(row["count"] for row in fetched.groupBy(F.spark_partition_id()).count().collect()) == shares
+
+
 def test_an_extract_refuses_a_table_with_other_types(spark, payments, output):
     database = embedded_database(spark, **{PAYMENTS: payments.withColumn("amount", F.col("amount").cast("double"))})
     with pytest.raises(SchemaMismatch, match="amount is double"):
