@@ -86,6 +86,19 @@ def map_groups(rows: DataFrame, key: list[str], compute: Callable[[pa.Table], Co
     return rows.repartition(*key).groupBy(*key).applyInArrow(run, schema)
 
 
+def stream_groups(
+    rows: DataFrame, key: list[str], compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, but a group comes batch by batch, so only what ``compute`` keeps of it must be small."""
+    prepare_session(rows.sparkSession)
+    arrow_schema = _arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in compute(batches))
+
+    return rows.repartition(*key).groupBy(*key).applyInArrow(run, schema)
+
+
 def of_each_text(text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """Return a column with one value per text, computed by blocks; a null text is handed over as empty."""
     prepare_session(SparkSession.active())

@@ -2,11 +2,11 @@
 
 A key's high bits choose its bucket, and only its low 32 bits, its *tag*, travel there, packed with the others of
 its block into one row. A key that repeats within a block counts as shared whatever the other blocks hold. Its bucket
-gets just a count from that block, so a key that is in every document does not swamp it.
+gets just a count from that block and adds those up as they arrive, so a key that is everywhere does not swamp it.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from closebook.llm.arrays import binary_column, flat_bytes, run_offsets
-from closebook.llm.blocks import Columns, map_blocks, map_groups
+from closebook.llm.blocks import Columns, map_blocks, stream_groups
 from closebook.session import task_count
 
 KEYS_PER_BUCKET = 1_000_000
@@ -50,7 +50,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOfBlock, expected_keys: int) -> D
     buckets = max(task_count(texts.sparkSession), math.ceil(expected_keys / KEYS_PER_BUCKET))
     schema = "bucket bigint, kind tinyint, tags binary, values binary"
     packed = map_blocks(in_repeatable_order(texts), partial(_pack_block, keys_of, buckets), schema)
-    return map_groups(packed, ["bucket"], _repeats_in_bucket, "owner bigint, tag int, occurrences bigint")
+    return stream_groups(packed, ["bucket"], _repeats_in_bucket, "owner bigint, tag int, occurrences bigint")
 
 
 def _pack_block(keys_of: KeysOfBlock, buckets: int, block: pa.RecordBatch) -> Columns:
@@ -79,25 +79,40 @@ def _packed_rows(kind: int, buckets: np.ndarray, keys: np.ndarray, values: np.nd
     }
 
 
-def _unpacked(bucket: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = bucket.filter(pc.equal(bucket["kind"], kind))
+def _unpacked(batch: pa.RecordBatch, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = batch.filter(pc.equal(batch["kind"], kind))
     return flat_bytes(rows["tags"])[0].view(np.int32), flat_bytes(rows["values"])[0].view(np.int64)
 
 
-def _repeats_in_bucket(bucket: pa.Table) -> Columns:
-    alone_tags, alone_owners = _unpacked(bucket, ALONE)
-    counted_tags, counts = _unpacked(bucket, COUNTED)
-    settled_tags, settled_owners = _unpacked(bucket, SETTLED)
-    tags = np.concatenate([alone_tags, counted_tags])
+def _joined(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    tags, values = zip(*parts, strict=True)
+    return np.concatenate(tags), np.concatenate(values)
+
+
+def _summed(tags: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(tags)
+    first = run_offsets(tags[order])[:-1]
+    return tags[order[first]], np.add.reduceat(counts[order], first)
+
+
+def _owner_rows(tags: np.ndarray, owners: np.ndarray) -> Columns:
+    return {"owner": owners, "tag": tags, "occurrences": pa.nulls(len(owners), pa.int64())}
+
+
+def _repeats_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    alone, counted = [], (np.empty(0, np.int32), np.empty(0, np.int64))
+    for batch in batches:
+        alone.append(_unpacked(batch, ALONE))
+        counted = _summed(*_joined(counted, _unpacked(batch, COUNTED)))
+        yield _owner_rows(*_unpacked(batch, SETTLED))
+    tags, values = _joined(*alone, counted)
+    alone.clear()
     order = np.argsort(tags)
     offsets = run_offsets(tags[order])
-    first, is_alone, values = offsets[:-1], order < len(alone_tags), np.concatenate([alone_owners, counts])[order]
-    differs = ~is_alone | (values != values[first].repeat(np.diff(offsets)))
-    is_shared, totals = np.logical_or.reduceat(differs, first), np.add.reduceat(np.where(is_alone, 1, values), first)
+    first, is_alone, ordered = offsets[:-1], order < len(tags) - len(counted[0]), values[order]
+    differs = ~is_alone | (ordered != ordered[first].repeat(np.diff(offsets)))
+    is_shared, totals = np.logical_or.reduceat(differs, first), np.add.reduceat(np.where(is_alone, 1, ordered), first)
     reported = np.sort(order[is_alone & is_shared.repeat(np.diff(offsets))])
-    owners = np.concatenate([alone_owners[reported], settled_owners])
-    return {
-        "owner": pa.concat_arrays([pa.array(owners), pa.nulls(is_shared.sum(), pa.int64())]),
-        "tag": np.concatenate([alone_tags[reported], settled_tags, tags[order[first[is_shared]]]]),
-        "occurrences": pa.concat_arrays([pa.nulls(len(owners), pa.int64()), pa.array(totals[is_shared])]),
-    }
+    yield _owner_rows(tags[reported], values[reported])
+    shared_tags = tags[order[first[is_shared]]]
+    yield {"owner": pa.nulls(len(shared_tags), pa.int64()), "tag": shared_tags, "occurrences": totals[is_shared]}
