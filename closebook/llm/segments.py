@@ -167,20 +167,36 @@ def distinct_segments(segments: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array
     return encoded.dictionary, kind, earliest
 
 
-def settled_places(crate: pa.Table) -> np.ndarray:
-    """Return the places in a crate's packets that are known to be repeats."""
-    return _unpack(crate["places"].filter(crate["segments"].is_null()), PLACE)
-
-
-def shards_of(crate: pa.Table) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Yield the places and segments of each shard in a crate's packets."""
-    packets = crate.drop_null()
-    places = _unpack(packets["places"], PLACE)
-    segments = binary_column(_unpack(packets["segments"], np.uint8), offsets_of(places["length"]))
-    for shard in np.unique(places["shard"]):
-        is_in_shard = places["shard"] == shard
-        yield places[is_in_shard], segments.filter(is_in_shard)
-
-
-def _unpack(packets: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+class Crate:
+    """Gathers the ``shards`` of one crate, each as its places and segments, from packets in any order.
+
+    Of equal segments only the earliest document's are held, so a passage that is everywhere takes no more room than
+    one that is rare.
+    """
+
+    def __init__(self) -> None:
+        self.shards: dict[int, tuple[np.ndarray, pa.Array]] = {}
+
+    def receive(self, packets: pa.RecordBatch) -> np.ndarray:
+        """Take in packets, and return the places, of these or of earlier ones, that are now known to be repeats."""
+        settled, unsettled = packets["places"].filter(packets["segments"].is_null()), packets.drop_null()
+        places = _unpack(unsettled["places"], PLACE)
+        segments = binary_column(_unpack(unsettled["segments"], np.uint8), offsets_of(places["length"]))
+        repeats = [_unpack(settled, PLACE)]
+        for shard in np.unique(places["shard"]).tolist():
+            is_in_shard = places["shard"] == shard
+            repeats.append(self._add(shard, places[is_in_shard], segments.filter(is_in_shard)))
+        return np.concatenate(repeats)
+
+    def _add(self, shard: int, places: np.ndarray, segments: pa.Array) -> np.ndarray:
+        if shard in self.shards:
+            held_places, held_segments = self.shards[shard]
+            places, segments = np.concatenate([held_places, places]), pa.concat_arrays([held_segments, segments])
+        _, kind, earliest = distinct_segments(segments, places["doc_id"])
+        is_first = places["doc_id"] == earliest[kind]
+        self.shards[shard] = places[is_first], segments.filter(is_first)
+        return places[~is_first]
+
+
+def _unpack(packets: pa.Array, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, packets.to_pylist())), dtype)

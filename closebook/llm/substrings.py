@@ -7,6 +7,7 @@
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import binary_column, flat_bytes, list_column, merge_spans, offsets_of, owners_of, ranges
-from closebook.llm.blocks import Columns, map_blocks, map_groups
+from closebook.llm.blocks import Columns, map_blocks, stream_groups
 from closebook.llm.bwt import bounded_common_prefixes
 from closebook.llm.documents import texts_of
-from closebook.llm.segments import NO_DOCUMENT, PACKETS, Dealer, Windows, distinct_segments, settled_places, shards_of
+from closebook.llm.segments import NO_DOCUMENT, PACKETS, Crate, Dealer, Windows, distinct_segments
 from closebook.llm.sharing import in_repeatable_order, shared_keys
 from closebook.operators.joins import lookup
 from closebook.session import task_count
@@ -35,6 +36,7 @@ CRATES_PER_TASK = 4
 # The most anchors that every task is told to split. Any others only make their shards larger.
 MAX_HOT_ANCHORS = 4_000_000
 
+SPANS = "doc_id bigint, start int, end int"
 RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -61,7 +63,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
         tags = shared.dropna(subset="owner").groupBy("owner").agg(F.collect_set("tag").alias("tags"))
         suspects = materialize(tags.join(originals, "owner").select(F.col("original").alias("doc_id"), "tags"))
     packets = map_blocks(in_repeatable_order(texts.join(suspects, "doc_id")), dealer.deal, PACKETS)
-    repeats = map_groups(packets, ["crate"], partial(_repeats_in_crate, min_length), "doc_id long, start int, end int")
+    repeats = stream_groups(packets, ["crate"], partial(_repeats_in_crate, min_length), SPANS)
     spans = repeats.union(copies).repartition("doc_id").groupBy("doc_id")
     marked = texts.join(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "doc_id", "left")
     return map_blocks(marked, _cut_block, RESULT)
@@ -100,10 +102,16 @@ def _plan_shards(shared: DataFrame, windows: Windows, shard_bytes: int) -> Deale
     return Dealer(windows, crates, math.ceil(shards / crates), np.sort(hot.select("tag").toArrow()["tag"].to_numpy()))
 
 
-def _repeats_in_crate(min_length: int, crate: pa.Table) -> Columns:
-    found = (_repeats_in_shard(places, segments, min_length) for places, segments in shards_of(crate))
-    repeats = np.concatenate([settled_places(crate), *found])
-    doc_ids, starts, lengths = (np.ascontiguousarray(repeats[name]) for name in ("doc_id", "start", "length"))
+def _repeats_in_crate(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    crate = Crate()
+    for packets in batches:
+        yield _spans_of(crate.receive(packets))
+    for places, segments in crate.shards.values():
+        yield _spans_of(_repeats_in_shard(places, segments, min_length))
+
+
+def _spans_of(places: np.ndarray) -> Columns:
+    doc_ids, starts, lengths = (places[name].copy() for name in ("doc_id", "start", "length"))
     return {"doc_id": doc_ids, "start": starts, "end": starts + lengths}
 
 

@@ -4,12 +4,16 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from closebook.llm.arrays import flat_bytes
 from closebook.llm.bwt import bounded_common_prefixes
 from closebook.llm.queries import substring_dedup
+from closebook.llm.segments import Crate, Dealer, Windows
+from closebook.llm.sharing import tags_of
 from closebook.llm.substrings import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, odd_table, prose, table
 
@@ -69,6 +73,19 @@ def test_shuffled_passages_match_brute_force(spark, as_if_large, length, shard_b
     assert by_id(result) == plain_removal(texts, length)
 
 
+def test_a_crate_holds_a_passage_once_however_many_blocks_send_it():
+    text, windows, crate = pa.array([prose(1, 40)]), Windows(50), Crate()
+    runs, dealer = windows.runs(*flat_bytes(text)), Dealer(windows, 1, 4, np.empty(0, np.int32))
+    repeats = []
+    for doc_id in random.Random(0).sample(range(200), 200):
+        block = pa.record_batch({"doc_id": [doc_id], "text": text, "tags": [tags_of(runs.key)]})
+        repeats += crate.receive(pa.record_batch(dealer.deal(block)))["doc_id"].tolist()
+        held = np.concatenate([places["doc_id"] for places, _ in crate.shards.values()])
+        assert len(held) == len(runs.key)
+    assert set(held) == {0}
+    assert sorted(repeats) == np.arange(1, 200).repeat(len(runs.key)).tolist()
+
+
 def test_odd_documents_match_brute_force(spark):
     assert by_id(remove_repeats(odd_table(spark))) == plain_removal(ODD_TEXTS, 50)
 
