@@ -28,7 +28,7 @@ class MatchRule:
     """When a document quotes an item: if it holds one of the item's windows with at most ``edit_rate`` edits each.
 
     Texts are compared in lower case, with any run of blanks and punctuation as one character. Windows have ``window``
-    characters and start a quarter of that apart. A shorter item is one window, and one below ``min_length`` is too
+    characters and start at every character. A shorter item is one window, and one below ``min_length`` is too
     common a phrase to count. The budget is lowered where it could otherwise destroy every q-gram of a window.
     """
 

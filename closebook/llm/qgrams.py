@@ -3,8 +3,14 @@
 By the q-gram lemma, a pattern of n characters that occurs with at most k edits shares at least n + 1 - q(k + 1)
 q-grams with the text, and these lie on k + 1 neighbouring diagonals. Shared q-grams are therefore counted in bands
 of diagonals that overlap by k, and only the bands that reach the bound are aligned. No occurrence is missed.
+
+The patterns are all windows of some items, one from each character on. An item's windows share its hits: those of a
+band are sorted by their place in the item, and a range as long as a window slides over them.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -50,19 +56,27 @@ def _gram_hashes(characters: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _merged(matches: np.ndarray) -> np.ndarray:
+    """Reduce the matches (row, item, start, end, edits) of each row and item to their whole span and fewest edits."""
+    rows, items, starts, ends, edits = matches[:, np.lexsort(matches[:2])]
+    firsts = np.union1d(run_offsets(rows), run_offsets(items))[:-1]
+    spans = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts)
+    return np.stack([rows[firsts], items[firsts], *spans, np.minimum.reduceat(edits, firsts)])
+
+
 class WindowIndex:
-    """Overlapping windows of some items, each with its edit budget, and the places of their q-grams."""
+    """The places of some items' q-grams, and the length and edit budget of each item's windows.
+
+    A window is known by the place of its first character.
+    """
 
     def __init__(self, items: pa.Array, window: int, edit_rate: float, q: int, min_length: int):
         self._q, self._margin = q, 2 * window + 2 * BAND_STEP
         text = Normalized(items, margin=window)
         self._characters = text.characters
         lengths = np.where(text.lengths >= max(q, min_length), text.lengths, 0)
-        stride, spare = max(1, window // WINDOW_OVERLAP), np.maximum(lengths - window, 0)
-        counts = np.where(lengths > 0, -(-spare // stride) + 1, 0)
-        self._items = owners_of(counts)
-        self._starts = text.starts[self._items] + np.minimum(ranges(0, counts) * stride, spare[self._items])
-        self._lengths = np.minimum(lengths, window)[self._items]
+        self._lengths = np.minimum(lengths, window)
+        self._first_window, self._last_window = text.starts, text.starts + lengths - self._lengths
         self._budgets = np.minimum((self._lengths * edit_rate).astype(np.int64), self._lengths // q - 1)
         self._min_shared = self._lengths + 1 - q * (self._budgets + 1)
         self._overlap = int(self._budgets.max(initial=0))
@@ -74,69 +88,83 @@ class WindowIndex:
         order = np.argsort(hashes)
         self._places, self._gram_offsets = places[order], run_offsets(hashes[order])
         self._grams = hashes[order][self._gram_offsets[:-1]]
-        self._first_window = np.searchsorted(self._starts + self._lengths - self._q, self._places).astype(np.int32)
-        self._end_window = np.searchsorted(self._starts, self._places, "right").astype(np.int32)
         self._shift = 32 - (FILTER_SLOTS_PER_GRAM * (len(self._grams) + 1)).bit_length()
         self._may_occur = np.zeros(1 << (32 - self._shift), bool)
         self._may_occur[self._grams >> self._shift] = True
 
     def search(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """Return ``row``, ``item``, ``start``, ``end`` and ``edits`` for each band with an alignment in budget."""
+        """Return ``row``, ``item``, ``start``, ``end`` and ``edits`` for each text and item with a window in budget."""
         text = Normalized(texts, self._margin)
-        windows, diagonals = self._promising_bands(text.characters)
-        parts = [slice(first, first + BANDS_AT_ONCE) for first in range(0, max(1, len(windows)), BANDS_AT_ONCE)]
-        edits, starts, ends = np.hstack([self._align(text.characters, windows[at], diagonals[at]) for at in parts])
-        found = edits <= self._budgets[windows]
-        rows = np.searchsorted(text.starts, ends[found] - 1, "right") - 1
+        matches = [np.empty((5, 0), np.int64)]
+        for windows, diagonals in self._promising_bands(text.characters):
+            edits, starts, ends = self._align(text.characters, windows, diagonals)
+            rows, items = np.searchsorted(text.starts, ends - 1, "right") - 1, self._items_at(windows)
+            matches.append(_merged(np.stack([rows, items, starts, ends, edits])[:, edits <= self._budgets[items]]))
+        rows, items, starts, ends, edits = _merged(np.hstack(matches))
         return {
             "row": rows,
-            "item": self._items[windows[found]],
-            "start": text.original_offsets(rows, starts[found]),
-            "end": text.original_offsets(rows, ends[found] - 1) + 1,
-            "edits": edits[found],
+            "item": items,
+            "start": text.original_offsets(rows, starts),
+            "end": text.original_offsets(rows, ends - 1) + 1,
+            "edits": edits,
         }
 
-    def _promising_bands(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the window and lowest diagonal of each band with enough shared q-grams."""
+    def _items_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._first_window, places, "right") - 1
+
+    def _promising_bands(self, characters: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield, in batches, the window and lowest diagonal of each band with enough shared q-grams."""
         hashes = _gram_hashes(characters, self._q)
         places = np.flatnonzero(self._may_occur.take(hashes >> self._shift))
         grams = np.minimum(np.searchsorted(self._grams, hashes[places]), len(self._grams) - 1)
         is_shared = self._grams[grams] == hashes[places]
         places, grams = places[is_shared], grams[is_shared]
-        bands = [np.empty(0, np.int64)]
         for part in slices_within(np.diff(self._gram_offsets)[grams], HITS_AT_ONCE):
             whole_bands = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self._margin))
-            bands.append(self._full_bands(places[whole_bands], grams[whole_bands]))
-        band, window = np.divmod(np.unique(np.concatenate(bands)), len(self._starts))
-        return window, band * self._step
+            bands = self._full_bands(places[whole_bands], grams[whole_bands])
+            for first in range(0, bands.shape[1], BANDS_AT_ONCE):
+                yield bands[:, first : first + BANDS_AT_ONCE]
 
-    def _full_bands(self, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """Count the hits of q-grams by band; a band is known by one number made of its rank and its window."""
+    def _hits_by_band(self, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Return the hits of q-grams in order, each as one number made of its band's rank and its place in an item."""
         entry_counts = np.diff(self._gram_offsets)[grams]
-        entries = ranges(self._gram_offsets[grams], entry_counts)
-        window_counts = self._end_window[entries] - self._first_window[entries]
-        windows = ranges(self._first_window[entries], window_counts)
-        shifts = np.repeat(np.repeat(places, entry_counts) - self._places[entries], window_counts)
-        rank, within = np.divmod(shifts + self._starts[windows], self._step)
-        hits = rank * len(self._starts) + windows
-        hits = np.sort(np.concatenate([hits, hits[within < self._overlap] - len(self._starts)]))
-        offsets = run_offsets(hits)
-        bands = hits[offsets[:-1]]
-        return bands[np.diff(offsets) >= self._min_shared[bands % len(self._starts)]]
+        item_places = self._places[ranges(self._gram_offsets[grams], entry_counts)]
+        rank, within = np.divmod(np.repeat(places, entry_counts) - item_places, self._step)
+        hits = rank * len(self._characters) + item_places
+        return np.sort(np.concatenate([hits, hits[within < self._overlap] - len(self._characters)]))
+
+    def _full_bands(self, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Return the windows that hold enough hits of one band, and the lowest diagonal of that band.
+
+        Each hit names the windows that begin after the hit before it, and reach from it to the last hit they need.
+        """
+        hits = self._hits_by_band(places, grams)
+        rank, item_places = np.divmod(hits, len(self._characters))
+        items = self._items_at(item_places)
+        last_needed = np.arange(len(hits)) + self._min_shared[items] - 1
+        slack = self._lengths[items] - self._q - (hits.take(last_needed, mode="clip") - hits)
+        slack[1:] = np.minimum(slack[1:], np.diff(hits) - 1)
+        first = np.maximum(item_places - slack, self._first_window[items])
+        last = np.minimum(item_places, self._last_window[items])
+        counts = np.where(last_needed < len(hits), np.maximum(last - first + 1, 0), 0)
+        windows = ranges(first, counts)
+        return np.stack([windows, np.repeat(rank, counts) * self._step + windows])
 
     def _align(self, characters: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Return the edits, start and end of each window's best alignment within its band.
 
         A cell holds edits times the band's width plus the diagonal on which its path began.
         """
-        width, lengths = self._step + self._overlap, self._lengths[windows]
-        band = np.arange(width)[:, None]
-        cells = np.repeat(band, len(windows), axis=1)
+        width, lengths = self._step + self._overlap, self._lengths[self._items_at(windows)]
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(windows), axis=1)
         final = cells.copy()
-        for row in range(lengths.max(initial=0)):
-            cost = cells + width * (characters[diagonals + row + band] != self._characters[self._starts[windows] + row])
+        text = characters[diagonals + np.arange(lengths.max() + width - 1)[:, None]]
+        for row in range(lengths.max()):
+            cost = cells + np.int32(width) * (text[row : row + width] != self._characters[windows + row])
             np.minimum(cost[:-1], cells[1:] + width, out=cost[:-1])
-            cells = np.minimum.accumulate(cost - band * width) + band * width
+            for below, above in pairwise(cost):
+                np.minimum(above, below + width, out=above)
+            cells = cost
             final[:, lengths == row + 1] = cells[:, lengths == row + 1]
         edits, first_diagonal = np.divmod(final.min(axis=0), width)
         return np.stack([edits, diagonals + first_diagonal, diagonals + lengths + final.argmin(axis=0)])

@@ -1,13 +1,14 @@
 """The benchmark items here are made up for the tests."""
 
 import random
+from dataclasses import asdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from closebook.llm import qgrams
-from closebook.llm.decontamination import drop_contaminated, find_leaks
+from closebook.llm.decontamination import MatchRule, drop_contaminated, find_leaks
 from closebook.llm.queries import benchmark_leaks
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, odd_table, prose, table
 
@@ -39,7 +40,7 @@ def test_the_filter_loses_no_window_that_a_full_alignment_finds(monkeypatch, hit
 
     expected = {}
     for number, item in enumerate(items):
-        windows = {item[min(start, max(0, len(item) - 40)) :][:40] for start in range(0, len(item), 10)}
+        windows = {item[start : start + 40] for start in range(max(0, len(item) - 40) + 1)}
         best = {row: min(fewest_edits(window, text) for window in windows) for row, text in enumerate(texts)}
         expected |= {(row, number): edits for row, edits in best.items() if edits <= min(len(item), 40) // 10}
 
@@ -49,6 +50,26 @@ def test_the_filter_loses_no_window_that_a_full_alignment_finds(monkeypatch, hit
     assert 40 < len(expected) < 140
 
 
+@pytest.mark.parametrize("edits", [0, 6, 7])
+def test_a_quote_of_one_window_is_judged_alike_wherever_it_starts(edits):
+    item = "".join(random.Random(3).choices("abcdefghijklmnop", k=200))
+    quotes = [list(item[start : start + 80]) for start in range(121)]
+    # Made-up damage: each edit destroys ten q-grams, so six leave just as many as the filter asks for.
+    for quote in quotes:
+        quote[9 : 10 * edits : 10] = "x" * edits
+    index = qgrams.WindowIndex(pa.array([item]), **asdict(MatchRule()))
+    found = index.search(pa.array([f"zzzzzzzz{''.join(quote)}zzzzzzzz" for quote in quotes]))
+    expected = {(row, edits) for row in range(len(quotes)) if edits <= 6}
+    assert set(zip(found["row"], found["edits"], strict=True)) == expected
+
+
+def test_documents_are_dropped_whichever_window_they_quote(spark):
+    item, around = prose(1, 40), prose(3, 30)
+    texts = {start: f"{around} {item[start : start + 80]} {around}" for start in range(len(item) - 79)}
+    kept = drop_contaminated(table(spark, texts | {-1: around}), table(spark, {1: item}, "item_id"))
+    assert set(by_id(kept)) == {-1}
+
+
 def test_quotes_are_found_whole_edited_restyled_and_in_part(spark):
     item, short, around = prose(1, 40), prose(2, 7), prose(3, 30)
     benchmark = [(1, item), (1, item), (2, short), (3, None), (4, ""), (5, "ka lo"), (None, prose(9, 20)), (6, short)]
