@@ -61,8 +61,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that are linked by sharing 80% of their five-word shingles."""
-    return near_copies(read_table(spark, folder, "documents"))
+    """Group the documents that are linked by sharing 80% of their five-word shingles, and count each one's links."""
+    return near_copies(read_table(spark, folder, "documents"), count_links=True)
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,5 +110,13 @@ def test_a_prefix_grows_over_rare_atoms_and_stops_before_common_ones():
     assert choose_prefix(np.array([3] * 16 + [10_000] * 34), weights, 50, threshold) == (11, 16, 6)
 
 
+def test_a_folders_groups_come_with_each_documents_direct_links(spark, tmp_path):
+    chain = {start: " ".join(f"w{number}" for number in range(start, start + 100)) for start in (0, 8, 16)}
+    table(spark, chain | {20: chain[0], 21: "on its own"}).write.parquet(f"{tmp_path}/documents.parquet")
+    groups = near_copy_groups(spark, str(tmp_path))
+    assert groups.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert {row.doc_id: row.n_links for row in groups.collect()} == {0: 2, 8: 3, 16: 1, 20: 2, 21: 0}
+
+
 def test_the_sample_matches_brute_force(spark, sample_folder, sample_texts):
-    assert by_id(near_copy_groups(spark, sample_folder)) == plain_join(sample_texts, count_links=False)
+    assert by_id(near_copy_groups(spark, sample_folder)) == plain_join(sample_texts)
