@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from closebook.llm.arrays import owners_of, ranges, run_offsets, slices_within
+from closebook.llm.arrays import ranges, run_offsets, slices_within
 from closebook.llm.characters import SEPARATOR, folded_characters
 
 BAND_STEP = 16
