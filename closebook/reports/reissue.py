@@ -1,6 +1,7 @@
 """Issuing a month's reports again once payments and orders have been corrected."""
 
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from closebook.defaults import AS_OF
 from closebook.functions.columns import classify
-from closebook.functions.months import Month, Period
+from closebook.functions.months import NO_SHIFT, Month, Period
 from closebook.functions.pricing import PromoWindow
-from closebook.ingest.dumps import merge_dumps
-from closebook.ingest.order_changes import merge_change_log
+from closebook.ingest.dumps import merge_dumps, stored_payments
+from closebook.ingest.order_changes import merge_change_log, stored_orders
 from closebook.reports.batch import run_reports
 from closebook.reports.collection import COLLECTIONS
 from closebook.reports.definition import Report
@@ -25,13 +26,30 @@ from closebook.workspace import output_folder
 DIFFERENCES = "Reissue_Differences"
 
 
+class _MergedSource(FrameSource):
+    """The payments and orders stored in ``folder``. They are filed by month, so a period needs only its own files."""
+
+    def __init__(self, frames: Mapping[str, DataFrame], folder: str, fallback: Source):
+        super().__init__(fallback.spark, frames, fallback)
+        self._payments, self._orders = stored_payments(self.spark, folder), stored_orders(self.spark, folder)
+
+    def within(self, name: str, time_column: str, period: Period, shift: timedelta = NO_SHIFT) -> DataFrame:
+        if (name, time_column, shift) == (PAYMENTS, "created_at", NO_SHIFT):
+            rows = self._payments.read(self._payments.months_in(period))
+        elif (name, time_column, shift) == (ORDERS, "closed_date", NO_SHIFT):
+            rows = self._orders.read(self._orders.months_in(period)).where(~F.col("deleted"))
+        else:
+            return super().within(name, time_column, period, shift)
+        return rows.where(period.covers(time_column)).select(SCHEMAS[name].names)
+
+
 def corrected_source(tables: Source, folder: str) -> Source:
     """Merge the dumps and the change log into the tables stored in ``folder``, and return a source that reads those."""
     merged = run_all(
         tables.spark, payments=partial(merge_dumps, tables, folder), orders=partial(merge_change_log, tables, folder)
     )
     frames = {PAYMENTS: merged["payments"], ORDERS: merged["orders"]}
-    return FrameSource(tables.spark, {name: rows.select(SCHEMAS[name].names) for name, rows in frames.items()}, tables)
+    return _MergedSource({name: rows.select(SCHEMAS[name].names) for name, rows in frames.items()}, folder, tables)
 
 
 def differences(first: DataFrame, second: DataFrame, key: str, amount: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.defaults import SHOP_PROMO
-from closebook.functions.months import Month
+from closebook.functions.months import CREDIT_MONTH_SHIFT, Month, Period
 from closebook.ingest.dumps import quarantine
 from closebook.reports.batch import (
     REPORTS,
@@ -23,7 +23,7 @@ from closebook.reports.batch import (
 from closebook.reports.collection import COLLECTIONS, collection_report
 from closebook.reports.credit import CREDITS, credit_disbursement_report
 from closebook.reports.refresh import refresh_collection_report
-from closebook.reports.reissue import corrected_month_reissue
+from closebook.reports.reissue import corrected_month_reissue, corrected_source
 from closebook.reports.served_orders import served_orders_report
 from closebook.reports.snapshot import MonthCopy, month_close_snapshot
 from closebook.sinks.reports import ReportStore
@@ -244,6 +244,34 @@ def test_a_reissue_lists_what_the_corrections_change_and_a_rerun_doubles_nothing
     assert quarantine(spark, output).read().count() == 1
 
 
+def test_a_corrected_month_is_read_from_its_own_files_alone(spark, books, output):
+    times = [(1, "2021-03-02"), (1, "2021-03-02"), (2, "2021-02-02"), (3, "2021-03-03"), (4, None)]
+    times += [(5, "2021-03-05"), (6, "2021-03-06"), (6, "2021-04-01 05:00"), (None, "2021-03-07")]
+    moves = [(2, "2021-03-20 00:00:00"), (3, "2021-04-20 00:00:00"), (5, "2021-03-21 00:00:00")]
+    changes = [(key, key, "delete" if key == 5 else "update", time) for key, time in moves]
+    # These dump lines are made up for the test.
+    lines = [(key, f"{key}\t\\N\t{time}\t\\N\t\\N\tSsl\t7") for key, time in moves]
+    source = books(
+        payments=table("id created_at", *times),
+        orders=table("id closed_date", *times, created_date="2021-01-05"),
+        lines=table("line_id line", *lines, file_name="dump"),
+        changes=table("change_id partner_order_id op closed_date", *changes, changed_at="2021-04-21"),
+    )
+    corrected, march = corrected_source(ParquetSource(spark, source), output), Period.of(MARCH)
+
+    def ids_of(rows):
+        return sorted(row.id or 0 for row in rows.select("id").collect())
+
+    for name, time, ids in [(PAYMENTS, "created_at", [0, 1, 2, 5, 6]), (ORDERS, "closed_date", [0, 1, 2, 6])]:
+        rows = corrected.within(name, time, march)
+        assert ids_of(rows) == ids
+        assert bag(rows) == bag(corrected.table(name).where(march.covers(time)))
+        assert corrected.within(name, time, Period.of(MARCH - 2)).isEmpty()
+        assert {Path(file).parent.name for file in rows.inputFiles()} == {"stored_month=2021-03"}
+    assert ids_of(corrected.within(PAYMENTS, "created_at", march, CREDIT_MONTH_SHIFT)) == [0, 1, 2, 5, 6, 6]
+    assert ids_of(corrected.within(ORDERS, "created_date", Period.of(MARCH - 2))) == [0, 1, 2, 3, 4, 6, 6]
+
+
 def test_reports_from_a_landed_copy_equal_those_from_the_source(spark, messy_books, output):
     month_close_snapshot(spark, messy_books, output=output)
     statements = ["collection_report", "served_orders_report", "credit_disbursement_report"]
