Fingerprints (op8): look up which bin fills an empty one

Symptom: Fingerprinting spent most of its CPU in Python, and short texts cost far more than their size suggests.
Evidence: In a profile over 54 MB of text, filling empty bins took 4.2 of 7.9 seconds. One short text kept its whole block probing, for about 1,400 passes a block.
Fix: All texts share the order in which bins try each other, so it is tabulated once from the number of bins alone, and each text looks up its earliest filled donor. Fingerprints stay the same bit for bit. Above 1,024 bins the table would be large, and probing stays as it was.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 557 -> 353 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4245 -> 1990 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 372 -> 263 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -6,6 +6,7 @@ are stored (Li and König, 2010).
 """
 
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -24,6 +25,9 @@ EMPTY = np.iinfo(np.uint64).max
 # Fingerprints are compared this many bits at a time.
 CHUNK_BITS = 32
 
+# The order in which bins try each other is tabulated up to this many bins, as the table grows with their square.
+MAX_TABULATED_BINS = 1024
+
 
 @dataclass(frozen=True)
 class MinHasher:
@@ -73,18 +77,47 @@ class MinHasher:
         """The high bits choose the bin, which leaves the low bits that are stored uniform."""
         return ((hashes >> 32) * self.bins >> 32).astype(np.int64)
 
+    def _donors(self, attempt: int | np.ndarray) -> np.ndarray:
+        """Return the bin that each bin tries at an attempt, which is one number for all or one for each."""
+        return self._bin_of(mix(np.arange(self.bins, dtype=np.uint64) + attempt * self.bins))
+
     def _densify(self, minima: np.ndarray) -> np.ndarray:
-        """Each empty bin tries other bins, in a random order of its own that all texts share, until one is filled."""
+        """Each empty bin tries other bins, in a random order of its own that all texts share, until one is filled.
+
+        A short text would need hundreds of attempts, so the earliest that meets one of its filled bins is looked up.
+        """
+        if self.bins > MAX_TABULATED_BINS:
+            return self._densify_stepwise(minima)
+        is_filled, first_attempts = minima != EMPTY, _first_attempts(self)
+        attempts = np.zeros_like(minima)
+        for row in np.flatnonzero(is_filled.any(axis=1) & ~is_filled.all(axis=1)):
+            attempts[row] = first_attempts[is_filled[row]].min(axis=0)
+        return np.where(is_filled, minima, np.take_along_axis(minima, self._donors(attempts), axis=1))
+
+    def _densify_stepwise(self, minima: np.ndarray) -> np.ndarray:
         dense, is_empty = minima.copy(), minima == EMPTY
         rows, bins = np.nonzero(is_empty & ~is_empty.all(axis=1, keepdims=True))
         attempts = count(1)
         while len(rows):
-            donors = self._bin_of(mix(np.arange(self.bins, dtype=np.uint64) + next(attempts) * self.bins))
-            dense[rows, bins] = borrowed = minima[rows, donors[bins]]
+            dense[rows, bins] = borrowed = minima[rows, self._donors(next(attempts))[bins]]
             rows, bins = rows[borrowed == EMPTY], bins[borrowed == EMPTY]
         return dense
 
 
+@cache
+def _first_attempts(hasher: MinHasher) -> np.ndarray:
+    """Return, at ``[donor, bin]``, the first attempt at which a bin tries a donor."""
+    first, bins = np.zeros((hasher.bins, hasher.bins), np.uint32), np.arange(hasher.bins)
+    attempt, untried = 0, first.size
+    while untried:
+        attempt += 1
+        donors = hasher._donors(attempt)
+        is_new = first[donors, bins] == 0
+        first[donors[is_new], bins[is_new]] = attempt
+        untried -= is_new.sum()
+    return first.astype(np.min_scalar_type(attempt))
+
+
 def fingerprint_documents(docs: DataFrame, hasher: MinHasher | None = None) -> DataFrame:
     """Return each ``doc_id`` with the binary ``fingerprint`` of its whole text; null and blank texts share one.
 

@@ -1,9 +1,12 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.llm.fingerprints import MinHasher, fingerprint_documents
+from closebook.llm.arrays import mix
+from closebook.llm.fingerprints import MAX_TABULATED_BINS, MinHasher, fingerprint_documents
 from closebook.llm.shingles import shingle_hashes
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, odd_table, prose, table
 
@@ -28,6 +31,26 @@ def test_a_bin_stores_the_lowest_bits_of_its_smallest_hash_or_of_another_bins():
     assert set(stored) == {hashed % 256 for hashed in minima.values()}
 
 
+@pytest.mark.parametrize("bins", [4, 100, 256, MAX_TABULATED_BINS, MAX_TABULATED_BINS + 4])
+def test_an_empty_bin_takes_the_first_filled_one_that_it_tries(bins):
+    texts = pa.array(["", " ", "one", "one", *(prose(words, words) for words in (5, 6, 9, 60, 900, 9000))])
+    tried = (mix(np.arange(bins * bins * 20, dtype=np.uint64)) >> 32) * bins >> 32
+    tried[:bins] = np.arange(bins)
+    for text, stored in zip(texts, MinHasher(bins, bits=8).fingerprints_of(texts).to_pylist(), strict=True):
+        hashes = sorted(shingle_hashes(pa.array([text]))[0].tolist(), reverse=True)
+        lowest = {(hashed >> 32) * bins >> 32: hashed % 256 for hashed in hashes} or dict.fromkeys(range(bins), 255)
+        donors = (next(donor for donor in tried[place::bins] if donor in lowest) for place in range(bins))
+        assert stored == bytes(lowest[donor] for donor in donors)
+
+
+def test_short_texts_take_one_pass_however_many_attempts_their_bins_need():
+    hasher, texts = MinHasher(), pa.array(["one", prose(1, 7), prose(2, 60)])
+    expected = hasher.fingerprints_of(texts)
+    with patch("closebook.llm.fingerprints.mix", wraps=mix) as passes:
+        assert hasher.fingerprints_of(texts) == expected
+    assert passes.call_count == 1
+
+
 @pytest.mark.parametrize("bits", [1, 4, 8])
 @pytest.mark.parametrize(("shared", "own"), [(800, 100), (300, 300), (10, 5)])
 def test_estimates_are_unbiased_even_if_most_bins_are_empty(spark, bits, shared, own):
