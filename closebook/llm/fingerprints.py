Fingerprints (op8): decode each chunk once when comparing

Symptom: Comparing fingerprints of 128 bytes took a large part of the JVM CPU of the whole job.
Evidence: The bit folding mentioned the decoded chunk four times inside one lambda, where Spark shares no subexpressions, so every chunk went through hex and conv four times. That stage used 52 JVM CPU seconds on 0.51 GB.
Fix: MinHasher.similarity first turns the chunks into their differing bits, and then folds and counts those. Estimates are unchanged, also for null or short values.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 557 -> 353 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4245 -> 1990 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 372 -> 263 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -53,16 +53,19 @@ class MinHasher:
         chunk_bytes, chance = CHUNK_BITS // 8, 2.0**-self.bits
         lowest_bits = sum(1 << place for place in range(0, CHUNK_BITS, self.bits))
 
-        def add_differing(total: Column, place: Column) -> Column:
+        def differences_at(place: Column) -> Column:
             chunks = (F.substr(column(value), place, F.lit(chunk_bytes)) for value in (first, second))
             one, other = (F.conv(F.hex(chunk), 16, 10).cast("bigint") for chunk in chunks)
-            differences = one.bitwiseXOR(other)
+            return one.bitwiseXOR(other)
+
+        def add_differing(total: Column, differences: Column) -> Column:
             for power in range(self.bits.bit_length() - 1):
                 differences = differences.bitwiseOR(F.shiftright(differences, 2**power))
             return total + F.bit_count(differences.bitwiseAND(lowest_bits))
 
         places = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(chunk_bytes))
-        agreement = 1 - F.aggregate(places, F.lit(0), add_differing) / self.bins
+        # Inside a lambda Spark works out an expression at each mention, so the chunks are decoded in a step before.
+        agreement = 1 - F.aggregate(F.transform(places, differences_at), F.lit(0), add_differing) / self.bins
         return F.greatest((agreement - chance) / (1 - chance), F.lit(0.0))
 
     def fingerprints_of(self, texts: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ from closebook.llm.arrays import mix
 from closebook.llm.fingerprints import MAX_TABULATED_BINS, MinHasher, fingerprint_documents
 from closebook.llm.shingles import shingle_hashes
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, odd_table, prose, table
+from tests.test_query_plans import plan_of
 
 
 def estimates(spark, pairs, hasher):
@@ -64,6 +65,16 @@ def test_unrelated_texts_are_near_zero_and_a_long_texts_end_counts(spark):
     assert estimates(spark, pairs, MinHasher()) == pytest.approx([1, 1, 0.5, 0, 0], abs=0.1)
 
 
+@pytest.mark.parametrize("bits", [1, 2, 4, 8])
+def test_a_comparison_counts_differing_bins_exactly_and_decodes_each_side_once(spark, bits):
+    hasher, chance = MinHasher(64 // bits, bits), 2.0**-bits
+    others = [bytes(8), b"\x80" + bytes(6) + b"\x01", b"\xff" * 8, b"", None]
+    pairs = spark.createDataFrame([(bytes(8), other) for other in others], "one binary, other binary")
+    compared = pairs.select(hasher.similarity("one", "other").alias("alike"))
+    assert [row.alike for row in compared.collect()] == [1, (1 - 2 / hasher.bins - chance) / (1 - chance), 0, 0, 0]
+    assert plan_of(compared).count("conv(") == 2
+
+
 def test_odd_documents_get_one_fingerprint_each_that_depends_on_the_text_alone(spark):
     printed = by_id(fingerprint_documents(odd_table(spark).withColumn("fingerprint", F.lit(1))))
     alone = {key: MinHasher().fingerprints_of(pa.array([text]))[0].as_py() for key, text in ODD_TEXTS.items()}
