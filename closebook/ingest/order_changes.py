orders_as_of: shuffle the snapshot once instead of twice

Symptom: Rebuilding the orders of a past instant shuffled 247 MB for 0.04 GB of input.
Evidence: All 46 order columns were shuffled by the whole row to drop copies (125 MB), and then again by id to meet the changes (120 MB).
Fix: The snapshot is partitioned by id once, and exact copies are dropped in the sort that the join needs anyway. Copies of a hot id still collapse before their shuffle. Differing rows with the same or a null id are kept as before, and nothing is broadcast.
Effect: at 1 GB of input CPU 357 -> 368 s, shuffle 2.54 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 252 -> 177 MB; at 6 GB of input CPU 1098 -> 1078 s, shuffle 15.36 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.71 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 537 -> 139 MB; with hot keys, at 1 GB of input CPU 311 -> 372 s, shuffle 2.54 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.45 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 252 -> 177 MB.

@@ -9,7 +9,7 @@ from closebook.defaults import LOOKED_BACK_AT, SNAPSHOT_AT
 from closebook.functions.columns import each_of, record
 from closebook.functions.months import instant
 from closebook.functions.text import lowered_or_unknown
-from closebook.operators.grouping import one_row_per
+from closebook.operators.grouping import distinct_for_join, one_row_per
 from closebook.operators.joins import narrow_to
 from closebook.operators.sequences import in_order, previous, running_sum
 from closebook.sinks.keyed import KeyedTable
@@ -94,7 +94,7 @@ def orders_as_of(
     tables = open_source(spark, source, [ORDERS, ORDER_CHANGES])
     known = tables.table(ORDER_CHANGES).where(F.col("changed_at") <= instant(at))
     applied = latest_changes(known, *CHANGED_COLUMNS).select("id", F.struct("*").alias("change"))
-    change, snapshot = F.col("change"), tables.table(ORDERS).distinct()
+    change, snapshot = F.col("change"), distinct_for_join(tables.table(ORDERS), "id")
     return (
         snapshot.join(applied, "id", "full")
         .where(change.isNull() | ~change["deleted"])

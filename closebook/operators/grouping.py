@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.columns import named
 from closebook.functions.money import from_cents, to_cents
+from closebook.operators.skew import find_hot_keys
 
 
 def one_row_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], last: bool = False) -> DataFrame:
@@ -39,3 +40,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)
+
+
+def distinct_for_join(rows: DataFrame, key: str) -> DataFrame:
+    """Return the distinct rows partitioned and sorted by ``key``, so that a join on it does not shuffle them again.
+
+    Only the rows of hot keys are shuffled twice: their copies collapse first, or they would all meet in one task.
+    """
+    if hot := find_hot_keys(rows, [key], row_id=None):
+        is_hot = hot.covers([key])
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    # Copies are dropped in the sort that the join needs anyway; ``distinct`` would hold hash tables beside it.
+    whole_row = [key, *(name for name in rows.columns if name != key)]
+    return top_per_group(rows.repartition(key), whole_row, [F.col(key)], 1, "_copy").drop("_copy")

@@ -109,3 +109,17 @@ def test_a_past_report_is_reproduced_from_the_orders_of_its_instant(spark, books
     assert [revenue_reported_at(2021, 4, day) for day in (10, 12)] == [10, 20]
     with pytest.raises(ValueError, match="before the snapshot"):
         revenue_reported_at(2021, 4, 9, 23, 59)
+
+
+def test_past_orders_lose_only_exact_copies(spark, books, at_any_size):
+    distinct = [(1, "A"), (2, "B"), (2, "b"), (2, None), (3, "C"), (None, "D"), (None, "E"), (None, None)]
+    changes = [(1, 2, "update"), (1, 2, "update"), (2, 3, "delete"), (3, 4, "insert"), (4, None, "update")]
+    source = books(
+        orders=table("id order_code", *distinct * 2, *[(1, "A")] * 100, status="Open"),
+        changes=table("change_id partner_order_id op", *changes, changed_at="2021-04-11"),
+    )
+    unchanged = [(key, code, "Open", None) for key, code in distinct if key in (1, None)]
+    changed = [(2, "B", None, 1), (2, "b", None, 1), (2, None, None, 1), (4, None, None, 3), (None, None, None, 4)]
+    past = orders_as_of(spark, source).select("id", "order_code", "status", "last_change_id")
+    assert bag(past) == bag(unchanged + changed)
+    assert orders_as_of(spark, books()).isEmpty()

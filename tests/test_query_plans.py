@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from closebook import workspace
 from closebook.catalog import jobs, options_of
 from closebook.functions.months import Month, Period
+from closebook.ingest.order_changes import orders_as_of
 from closebook.operators.sequences import SLICE
 from closebook.plans.credit.balances import customer_credit_ledger
 from closebook.plans.payments.collectors import top_collectors_by_division
@@ -89,6 +90,18 @@ def test_bookings_are_joined_where_they_were_grouped(spark, messy_books, as_if_l
     assert sorted(key.split(", ") for key in shuffle_keys) == [BOOKING, BOOKING, [*BOOKING, "partner_order_id"]]
 
 
+def test_past_orders_and_their_changes_are_each_shuffled_once(spark, books):
+    source = books(orders=[{"id": 1}, {"id": 1}], changes=[{"partner_order_id": 1, "changed_at": "2021-04-11"}])
+    plan = re.sub(r"#\d+L?", "", plan_of(orders_as_of(spark, source)))
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan) == ["id", "id"]
+    assert not re.search("Broadcast|HashAggregate", plan)
+
+
+def test_the_copies_of_a_hot_order_collapse_before_their_shuffle(spark, books, as_if_large):
+    plan = plan_of(orders_as_of(spark, books(orders=[{"id": 1}] * 100 + [{"id": 2}])))
+    assert re.search(r"Exchange .*\n.*HashAggregate.*\n.*Filter .*xxhash64\(id", plan)
+
+
 def test_only_the_needed_columns_are_read(spark, messy_books):
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan_of(order_payment_split(spark, messy_books)))) == [
         "id:bigint",
